@@ -1,0 +1,103 @@
+"""Graphs held as edge tables: connected components and repeated passes along the edges."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from reelmill.operators.joins import SLICE, HotKeys, salted_join, shuffle_partitions
+from reelmill.scratch import cached, checkpoint
+
+PASSES_PER_CHECKPOINT = 4
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """A ``component`` label for every ``node`` with an edge to another node. The label is one of its nodes.
+
+    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the lowest
+    hash, and the graph of these groups is contracted again. It shrinks by a constant factor each time, so
+    a chain of any length takes a logarithmic number of steps.
+    """
+    both_ways = F.inline(
+        F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in [(left, right), (right, left)]])
+    )
+    links = checkpoint(edges.where(F.col(left) != F.col(right)).select(both_ways).distinct())
+    contractions = []
+    while not links.isEmpty():
+        # Each hash serves twice: a hub first takes over its lowest neighbour's, then attracts the rest.
+        groups, links = _contract(links, seed=len(contractions) // 2)
+        contractions.append(groups)
+
+    labels = contractions.pop() if contractions else links.withColumnRenamed("other", "component")
+    for groups in reversed(contractions):
+        later = labels.select(F.col("node").alias("component"), F.col("component").alias("_later"))
+        followed = salted_join(groups, later, ["component"], spread_by="node", how="left")
+        labels = checkpoint(followed.select("node", F.coalesce("_later", "component").alias("component")))
+    return labels
+
+
+def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each node's group, and the links that remain between different groups."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+
+    lowest = F.min(F.least(ranked("node"), ranked("other")))["node"]
+    groups = checkpoint(links.groupBy("node").agg(lowest.alias("component"), F.count("*").alias("degree")))
+    hubs = HotKeys.from_sizes(groups, ["node"], "degree")
+    groups = groups.drop("degree")
+
+    def rename_and_turn(edges: DataFrame) -> DataFrame:
+        joined = hubs.join(edges, groups, spread_by="other")
+        return joined.select(F.col("other").alias("node"), F.col("component").alias("other"))
+
+    remaining = rename_and_turn(rename_and_turn(links)).where(F.col("node") != F.col("other"))
+    return groups, checkpoint(remaining.distinct())
+
+
+class Adjacency:
+    """Edges partitioned by their source, so that each pass moves node values and never the edges.
+
+    The edges of a hub are spread over several tasks.
+    """
+
+    def __init__(self, edges: DataFrame, hubs: HotKeys, target: str):
+        self._edges = edges
+        self._hubs = hubs
+        self._target = target
+
+    def send(self, values: DataFrame) -> GroupedData:
+        """Put each source's ``values`` on its edges and group the edges by target, ready to aggregate."""
+        replicated = self._hubs.replicate(values).hint("shuffle_hash")
+        return self._edges.join(replicated, self._hubs.join_keys).drop(SLICE).groupBy(self._target)
+
+
+@contextmanager
+def adjacency(edges: DataFrame, source: str, target: str) -> Iterator[Adjacency]:
+    """Cache checkpointed ``edges`` for passes from ``source`` to ``target`` inside the block."""
+    hubs = HotKeys.count(edges, [source])
+    partitioned = hubs.scatter(edges, target).repartition(shuffle_partitions(edges.sparkSession), *hubs.join_keys)
+    with cached(partitioned):
+        # The planner only relies on the partitioning of a cache that has been filled.
+        partitioned.write.format("noop").mode("append").save()
+        yield Adjacency(partitioned, hubs, target)
+
+
+def bipartite_rank(edges: DataFrame, side: str, other_side: str, iterations: int, damping: float = 0.85) -> DataFrame:
+    """PageRank of the ``side`` nodes of an undirected two-sided graph, as ``degree`` and ``score``.
+
+    All nodes start at 1 and change at once. A side's scores depend only on the other side's scores of the
+    iteration before, so only the alternating half that leads to the result is computed.
+    """
+    edges = checkpoint(edges.select(side, other_side).distinct())
+    degree = F.count("*").alias("degree")
+    with adjacency(edges, other_side, side) as inward, adjacency(edges, side, other_side) as outward:
+        scores = edges.groupBy(other_side if iterations % 2 else side).agg(degree, F.lit(1.0).alias("score"))
+        for passes_left in reversed(range(iterations)):
+            links = outward if passes_left % 2 else inward
+            received = F.sum(F.col("score") / F.col("degree"))
+            scores = links.send(scores).agg(degree, (1 - damping + damping * received).alias("score"))
+            if passes_left % PASSES_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
+    return scores

@@ -1,0 +1,57 @@
+"""Files that each hold one JSON array of irregular objects."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from reelmill.functions.columns import evaluated_once, first_label
+from reelmill.functions.json_values import parse_json
+
+_ELEMENTS = ArrayType(StringType())
+_STRING_OPENING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
+
+
+def array_elements(files: DataFrame) -> DataFrame:
+    """One row per element of each ``file_text``, beside the file's other columns.
+
+    ``record_no`` is the element's position from 0 and ``record_json`` its text. ``problem`` is null for an
+    object and ``not_an_object`` otherwise. A file that isn't one valid array gives a single row with its
+    whole text and the problem ``unreadable_file``.
+    """
+    text, elements = F.col("file_text"), F.col("_elements")
+    described = F.zip_with(
+        elements,
+        _without_strings_like_objects(text, elements),
+        lambda element, unmasked: _element(element, first_label({"not_an_object": ~unmasked.startswith("{")})),
+    )
+    unreadable = F.array(_element(text, F.lit("unreadable_file")))
+    carried = [name for name in files.columns if name != "file_text"]
+    return (
+        files.withColumn("_elements", evaluated_once(parse_json(text, _ELEMENTS)))
+        .select(*carried, F.posexplode(F.coalesce(described, unreadable)).alias("record_no", "_element"))
+        .select(*carried, "record_no", "_element.*")
+    )
+
+
+def records_of(elements: DataFrame) -> DataFrame:
+    """The objects among ``array_elements``."""
+    return elements.where(F.isnull("problem")).drop("problem")
+
+
+def rejects_of(elements: DataFrame) -> DataFrame:
+    """The unreadable files and skipped elements among ``array_elements``, with their ``raw_text``."""
+    return elements.where(F.isnotnull("problem")).withColumnRenamed("record_json", "raw_text")
+
+
+def _element(text: Column, problem: Column) -> Column:
+    return F.struct(text.alias("record_json"), problem.alias("problem"))
+
+
+def _without_strings_like_objects(text: Column, elements: Column) -> Column:
+    """The elements such that only objects start with a brace.
+
+    Read as text, the string ``"{}"`` looks like the object ``{}``. The rare file with such a string is parsed
+    again with a space in front of the brace.
+    """
+    padded = parse_json(F.regexp_replace(text, _STRING_OPENING_WITH_BRACE, '" '), _ELEMENTS)
+    return F.when(text.contains('"{') | text.contains('"\\u007'), padded).otherwise(elements)
