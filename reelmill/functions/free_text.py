@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions import patterns
-from reelmill.functions.columns import first_label, with_value
+from reelmill.functions.columns import first_label, text_array, with_value
 
 # Dollar amounts, as in "$21.5 million" and "$12,345,678", and the lower end of a range of them.
 SCALED_DOLLARS = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
@@ -12,7 +12,8 @@ GROUPED_DOLLARS = r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
 RANGE_START = r"\$.*[-—–](?![a-z])"
 
 # Date formats from most to least precise: "March 12, 1999", "1999-03-12", "March 1999" and "1999".
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH = f"(?:{'|'.join(MONTHS)})"
 DATE_FORMS = (
     MONTH + r"\s[123]\d,\s\d{4}",
     r"\d{4}.[01]\d.[123]\d",
@@ -80,9 +81,17 @@ def date(text: Column) -> Column:
     Days 1 to 9 fit neither full format, so such dates fall back to their year. An impossible date and the
     year 0 give null.
     """
-    dashed = F.regexp_replace(find_date(text), r"(?s)\A(\d{4}).(\d\d).(\d\d)\z", "$1-$2-$3")
-    real_year = patterns.strip(patterns.replace(dashed, r"\s", " "), "0000")
-    return F.try_to_date(real_year, "[MMMM [d, ]]yyyy[-MM-dd]")
+
+    def read(found: Column) -> Column:
+        is_numeric = patterns.contains(found, DATE_FORMS[1])
+        year = F.regexp_extract(found, r"\d{4}", 0)
+        named_month = F.array_position(text_array(MONTHS), F.regexp_extract(found, "[A-Za-z]+", 0))
+        month = F.when(is_numeric, F.substring(found, 6, 2)).otherwise(F.greatest(named_month, F.lit(1)).cast("string"))
+        day = F.when(is_numeric, F.substring(found, 9, 2)).otherwise(patterns.capture_group(found, r"(\d\d),", 1))
+        written = F.concat_ws("-", year, month, F.coalesce(day, F.lit("1")))
+        return F.when(year != "0000", written).try_cast("date")
+
+    return with_value(find_date(text), read)
 
 
 def minutes(text: Column) -> Column:

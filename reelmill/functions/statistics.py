@@ -30,3 +30,8 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
 def clip(value: Column, low: float, high: float) -> Column:
     """The value moved into the range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's elements, as a double."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

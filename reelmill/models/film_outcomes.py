@@ -1,22 +1,22 @@
 """Popularity, revenue and genre of films, learned with Spark ML from earlier films.
 
-Categories and words are hashed, so no model grows with the data. Each function learns only from ``training``
-and reads from ``films`` only its inputs, never what it predicts.
+No model grows with the data. Each function learns only from ``training`` and reads from ``films`` only its
+inputs, never what it predicts.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.columns import text_array, with_value
 from reelmill.functions.free_text import entry_names
 from reelmill.functions.patterns import words
 from reelmill.functions.statistics import clip
+from reelmill.models.linear import LinearModel
 
 # The catalog columns that are known before a film's release, and those that are known only after it.
 RELEASE_COLUMNS = ("budget", "runtime", "release_date", "belongs_to_collection", "genres", "original_language")
@@ -24,9 +24,8 @@ RECEPTION_COLUMNS = ("popularity", "vote_count", "vote_average")
 
 # Smaller amounts are unknown (0) or were entered in millions.
 SMALLEST_REAL_AMOUNT = 1_000
-CATEGORY_SLOTS = 256
-WORD_SLOTS = 2**15
-MAX_GENRE_WEIGHTS = 2**23
+COMMON_CATEGORIES = 40
+MAX_WORD_WEIGHTS = 1_000_000
 
 
 def _log_dollars(amount: Column) -> Column:
@@ -45,16 +44,17 @@ def _release_inputs(budget: Column, runtime: Column) -> list[Column]:
     ]
 
 
-def _with_features(films: DataFrame, numbers: Sequence[Column]) -> DataFrame:
-    """Add ``features``: the numbers, a flag for each that is unknown, and the hashed genres and language."""
-    filled = F.array(*[part for number in numbers for part in (F.zeroifnull(number), F.isnull(number).cast("double"))])
-    language = F.array(F.concat(F.lit("language "), "original_language"))
-    categories = F.array_compact(F.concat(F.coalesce(entry_names(F.col("genres")), F.array()), language))
-    films = films.withColumns({"numbers": array_to_vector(filled), "categories": categories})
-    hashed = HashingTF(inputCol="categories", outputCol="hashed", numFeatures=CATEGORY_SLOTS, binary=True).transform(films)
-    assembler = VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features")
-    sized = VectorSizeHint(inputCol="numbers", size=2 * len(numbers), handleInvalid="optimistic").transform(hashed)
-    return assembler.transform(sized)
+def _features(training: DataFrame, numbers: Sequence[Column]) -> Column:
+    """The numbers, a flag for each that is unknown, and a flag for each common genre and language."""
+    language = F.concat(F.lit("language "), "original_language")
+    categories = F.array_compact(F.array_append(F.coalesce(entry_names(F.col("genres")), F.array()), language))
+    counts = training.select(F.explode(categories).alias("name")).groupBy("name").count()
+    common = [row.name for row in counts.orderBy(F.desc("count"), "name").limit(COMMON_CATEGORIES).collect()]
+    flags = with_value(
+        categories, lambda own: F.transform(text_array(common), lambda name: F.array_contains(own, name).cast("double"))
+    )
+    filled = F.transform(F.array(*numbers), lambda number: F.array(F.zeroifnull(number), F.isnull(number).cast("double")))
+    return F.concat(F.flatten(filled), flags)
 
 
 def popularity_chances(training: DataFrame, films: DataFrame) -> DataFrame:
@@ -65,17 +65,15 @@ def popularity_chances(training: DataFrame, films: DataFrame) -> DataFrame:
     popular_share = training.agg(F.avg(F.col("is_popular").cast("double"))).first()[0]
     if popular_share in (None, 0.0, 1.0):
         return films.withColumn("score", F.lit(0.5 if popular_share is None else popular_share))
-    catalog_budget = F.col("budget")
-    real_budgets = [F.when(amount >= SMALLEST_REAL_AMOUNT, amount) for amount in (catalog_budget, F.col("wiki_budget"))]
-    inputs = _release_inputs(F.coalesce(*real_budgets, catalog_budget), F.coalesce(F.nullifzero("runtime"), "running_time"))
-    examples = _with_features(training, inputs).select("features", F.col("is_popular").cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4, family="binomial").fit(examples)
-    scored = model.transform(_with_features(films, inputs))
-    return scored.select(*films.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    real_budgets = [F.when(F.col(name) >= SMALLEST_REAL_AMOUNT, F.col(name)) for name in ("budget", "wiki_budget")]
+    inputs = _release_inputs(F.coalesce(*real_budgets, "budget"), F.coalesce(F.nullifzero("runtime"), "running_time"))
+    features = _features(training, inputs)
+    model = LinearModel.logistic(training, features, F.col("is_popular"), penalty=0.02)
+    return films.withColumn("score", model.probability(features))
 
 
 def revenue_estimates(training: DataFrame, films: DataFrame) -> DataFrame:
-    """Add ``estimate``, in dollars, by ridge regression of log revenue on the other columns of clean catalog rows."""
+    """Add ``estimate``, in dollars, by ridge regression of log revenue on the other catalog columns."""
     low, high = training.agg(F.min(F.log("revenue")), F.max(F.log("revenue"))).first()
     if low == high:
         return films.withColumn("estimate", F.lit(float(SMALLEST_REAL_AMOUNT) if low is None else math.exp(low)))
@@ -85,28 +83,28 @@ def revenue_estimates(training: DataFrame, films: DataFrame) -> DataFrame:
         clip(F.log(F.col("vote_count") + 1.0), 0.0, 16.0),
         clip(F.nullifzero("vote_average"), 0.0, 10.0) - 6,
     ]
-    examples = _with_features(training, inputs).select("features", F.log("revenue").alias("label"))
-    model = LinearRegression(regParam=0.01, solver="normal").fit(examples)
-    estimate = F.round(F.exp(clip(F.col("prediction"), low, high)))
-    return model.transform(_with_features(films, inputs)).select(*films.columns, estimate.alias("estimate"))
+    features = _features(training, inputs)
+    model = LinearModel.ridge(training, features, F.log("revenue"), penalty=0.01)
+    return films.withColumn("estimate", F.rint(F.exp(clip(model.value(features), low, high))))
 
 
 def genre_suggestions(training: DataFrame, films: DataFrame) -> DataFrame:
-    """Add ``predicted_genre`` by naive Bayes on the words of the whole ``overview``; null without training films.
+    """Add ``predicted_genre`` from the words of the whole ``overview``; null without training films.
 
-    A training film teaches each of its genres, with its weight shared among them.
+    Complement naive Bayes (Rennie et al., 2003) copes with genres of very different sizes. A training film
+    teaches each of its genres, with its weight shared among them.
     """
-    genres = entry_names(F.col("genres"))
-    examples = training.select("overview", (1 / F.size(genres)).alias("weight"), F.explode(genres).alias("genre"))
-    labels = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    if not labels.labels:
-        return films.withColumn("predicted_genre", F.lit(None).cast("string"))
-    slots = max(2, min(WORD_SLOTS, MAX_GENRE_WEIGHTS // len(labels.labels)))
-
-    def with_words(df: DataFrame) -> DataFrame:
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
-        return hashing.transform(df.withColumn("words", words(F.col("overview"))))
-
-    model = NaiveBayes(modelType="complement", weightCol="weight").fit(with_words(labels.transform(examples)))
+    genres, overview_words = entry_names(F.col("genres")), words(F.col("overview"))
+    training = training.select(overview_words.alias("words"), genres.alias("genres"))
+    examples = training.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
+    labels = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
+    vocabulary_size = max(1, MAX_WORD_WEIGHTS // max(len(labels.labels), 1))
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
+    vocabulary = vocabulary.fit(training)
+    if len(labels.labels) < 2 or not vocabulary.vocabulary:
+        return films.withColumn("predicted_genre", F.lit(next(iter(labels.labels), None)).cast("string"))
+
+    model = NaiveBayes(modelType="complement", weightCol="weight").fit(vocabulary.transform(labels.transform(examples)))
+    predicted = model.transform(vocabulary.transform(films.withColumn("words", overview_words)))
     named = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels.labels)
-    return named.transform(model.transform(with_words(films))).select(*films.columns, "predicted_genre")
+    return named.transform(predicted).select(*films.columns, "predicted_genre")

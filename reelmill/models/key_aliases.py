@@ -6,91 +6,98 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions import json_values, patterns
-from reelmill.functions.columns import text_array
+from reelmill.functions.columns import evaluated_once, text_array, with_value
 from reelmill.functions.statistics import clip, jaccard, share
 from reelmill.operators.dedup import keep_first
 from reelmill.operators.joins import salted_join
-from reelmill.operators.records import RECORD, Aliases, all_cells, parse_records, spellings
-from reelmill.scratch import checkpoint, checkpoint_table
+from reelmill.operators.records import RECORD, Aliases, all_cells, spellings
+from reelmill.scratch import checkpoint
 
-WEIGHTS = {"name_similarity": 0.4, "value_similarity": 0.4, "exclusivity": 0.2}
 MIN_SCORE = 0.35
 
 
 def suggest_aliases(
-    pages: DataFrame, canonical_keys: Sequence[str], aliases: Aliases, min_score: float = MIN_SCORE
+    records: DataFrame, canonical_keys: Sequence[str], aliases: Aliases, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """For each key that no rule knows, the canonical key it most resembles, if the ``score`` is high enough.
 
-    The score blends three signs, each from 0 to 1:
+    Only parsed ``records`` with a third of the canonical keys count; the rest describe something else. Three
+    signs, each from 0 to 1, make up the score:
 
     - ``name_similarity``: the trigram similarity of the key to the nearest known spelling;
     - ``value_similarity``: how much of the key's items, with digits masked, is found under that canonical key
       rather than under another or none;
-    - ``exclusivity``: how much rarer the canonical key is on pages with this key than on all pages, because a
-      page seldom uses two spellings of one thing.
+    - ``exclusivity``: how much rarer the canonical key is beside this key than elsewhere. A page seldom uses
+      two spellings of one thing, so like values count in full only with this sign.
     """
     known = {spelling: key for key in canonical_keys for spelling in spellings(aliases, key)}
     meaning = F.map_from_arrays(text_array(known), text_array(known.values()))
     present = F.array_distinct(F.array_compact(F.transform(F.map_keys(RECORD), lambda key: meaning[key])))
-    parsed = parse_records(pages).select(RECORD, present.alias("present"))
-    cells = checkpoint_table(
-        all_cells(parsed).select(
-            "field",
-            meaning[F.col("field")].alias("canonical_key"),
-            F.when(~F.col("field").isin(*known), F.col("present")).alias("present"),
-            json_values.items(F.col("value")).alias("items"),
+    typical = checkpoint(
+        records.select(RECORD, evaluated_once(present).alias("present")).where(
+            3 * F.size("present") >= len(canonical_keys)
         )
     )
-    usual = parsed.agg(F.array(*[F.avg(F.array_contains("present", key).cast("int")) for key in canonical_keys])).first()[0]
+    cells = all_cells(typical).withColumn("canonical_key", meaning[F.col("field")])
 
-    unknown = cells.where(F.isnull("canonical_key"))
-    together = F.array(*[F.avg(F.array_contains("present", key).cast("int")) for key in canonical_keys])
-    place = F.col("place")
+    from_values = F.col("value_similarity") * (0.6 + 0.4 * F.col("exclusivity"))
+    scored = (
+        _name_and_exclusivity(typical, cells.where(F.isnull("canonical_key")), canonical_keys, aliases)
+        .join(_value_similarity(cells, canonical_keys), ["field", "canonical_key"], "left")
+        .fillna({"value_similarity": 0.0})
+        .withColumn("score", F.round((F.col("name_similarity") + from_values) / 2, 6))
+    )
+    return keep_first(scored.where(F.col("score") >= min_score), ["field"], [F.desc("score"), "canonical_key"])
+
+
+def _name_and_exclusivity(
+    records: DataFrame, unknown_cells: DataFrame, canonical_keys: Sequence[str], aliases: Aliases
+) -> DataFrame:
+    """One row for each unknown key and each of the few canonical keys."""
+    presence = F.array(*[F.zeroifnull(F.avg(F.array_contains("present", key).cast("int"))) for key in canonical_keys])
+    usual_presence = F.lit(records.agg(presence).first()[0])
     names = F.array(*[text_array(spellings(aliases, key)) for key in canonical_keys])
-    options = (
-        unknown.groupBy("field")
-        .agg(F.count("*").alias("record_count"), together.alias("together"))
-        .select("field", "record_count", F.posexplode("together").alias("place", "together"))
+    place = F.col("place")
+    return (
+        unknown_cells.groupBy("field")
+        .agg(F.count("*").alias("record_count"), presence.alias("presence"))
+        .select("field", "record_count", F.posexplode("presence").alias("place", "presence"))
         .select(
             "field",
             text_array(canonical_keys)[place].alias("canonical_key"),
             "record_count",
             _name_similarity(F.col("field"), names[place]).alias("name_similarity"),
-            (1 - clip(share("together", F.lit([value or 0.0 for value in usual])[place]), 0.0, 1.0)).alias("exclusivity"),
+            (1 - clip(share("presence", usual_presence[place]), 0.0, 1.0)).alias("exclusivity"),
         )
     )
-    scored = (
-        options.join(_value_similarity(cells, canonical_keys), ["field", "canonical_key"], "left")
-        .fillna({"value_similarity": 0.0})
-        .withColumn("score", F.round(sum(F.col(sign) * weight for sign, weight in WEIGHTS.items()), 6))
-    )
-    best = keep_first(scored.where(F.col("score") >= min_score), ["field"], [F.desc("score"), "canonical_key"])
-    return best.select("field", "canonical_key", "record_count", *WEIGHTS, "score")
 
 
 def _name_similarity(key: Column, names: Column) -> Column:
+    """Dice's coefficient, which is kinder than Jaccard's to a name that extends another."""
+
     def grams(name: Column) -> Column:
         return patterns.trigrams(patterns.letters_and_digits(name))
 
-    return F.zeroifnull(F.array_max(F.transform(names, lambda name: jaccard(grams(key), grams(name)))))
+    nearest = F.zeroifnull(F.array_max(F.transform(names, lambda name: jaccard(grams(key), grams(name)))))
+    return with_value(nearest, lambda value: 2 * value / (1 + value))
 
 
 def _value_similarity(cells: DataFrame, canonical_keys: Sequence[str]) -> DataFrame:
     """Per unknown and canonical key: the mean, over the former's items, of the item's share under the latter."""
-    item = patterns.replace(F.lower(F.trim("item")), r"\d+", "9").alias("item")
-    owner = F.coalesce("canonical_key", "field").alias("field")
-    items = cells.select("field", "canonical_key", F.explode("items").alias("item"))
-    counts = checkpoint(items.groupBy(owner, item).agg(F.count("*").alias("uses")))
+    item = F.explode(json_values.items(F.col("value"))).alias("item")
+    masked = patterns.replace(F.lower(F.trim("item")), r"\d", "9").alias("item")
+    items = cells.select(F.coalesce("canonical_key", "field").alias("field"), item)
+    counts = checkpoint(items.groupBy("field", masked).agg(F.count("*").alias("uses")))
+
     is_canonical = F.col("field").isin(*canonical_keys)
     # An item has at most one row per canonical key.
-    owners = counts.where(is_canonical).select(
-        "item",
-        F.col("field").alias("canonical_key"),
-        (F.col("uses") / F.sum("uses").over(Window.partitionBy("item"))).alias("share"),
-    )
+    item_share = (F.col("uses") / F.sum("uses").over(Window.partitionBy("item"))).alias("share")
+    owners = counts.where(is_canonical).select("item", F.col("field").alias("canonical_key"), item_share)
     unknown = counts.where(~is_canonical)
-    votes = salted_join(unknown, owners, ["item"], spread_by="field").groupBy("field", "canonical_key")
-    totals = unknown.groupBy("field").agg(F.sum("uses").alias("total"))
-    explained = votes.agg(F.sum(F.col("uses") * F.col("share")).alias("explained")).join(totals, "field")
-    return explained.select("field", "canonical_key", (F.col("explained") / F.col("total")).alias("value_similarity"))
+    return (
+        salted_join(unknown, owners, ["item"], spread_by="field")
+        .groupBy("field", "canonical_key")
+        .agg(F.sum(F.col("uses") * F.col("share")).alias("explained"))
+        .join(unknown.groupBy("field").agg(F.sum("uses").alias("total")), "field")
+        .select("field", "canonical_key", (F.col("explained") / F.col("total")).alias("value_similarity"))
+    )

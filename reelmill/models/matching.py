@@ -1,22 +1,24 @@
 """Matching film pages with catalog rows by what they say, where the link is missing or in doubt."""
 
+import math
 from dataclasses import replace
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions import json_values
-from reelmill.functions.casts import is_finite, whole_number
-from reelmill.functions.columns import first_label
+from reelmill.functions.casts import whole_number
+from reelmill.functions.columns import evaluated_once, first_label, named, stack_rows
 from reelmill.functions.free_text import entry_names, title_id
 from reelmill.functions.patterns import letters_and_digits, trigrams
 from reelmill.functions.statistics import jaccard
+from reelmill.models.linear import LinearModel
 from reelmill.operators.dedup import keep_first
-from reelmill.operators.joins import HotKeys, salted_join, shuffle_partitions, suffix_clashes
+from reelmill.operators.joins import HotKeys, salted_join, suffix_clashes
+from reelmill.operators.ordering import with_previous
 from reelmill.operators.reconcile import entry_set
 from reelmill.operators.records import value_of
+from reelmill.operators.reshape import union_all
 from reelmill.operators.similarity import similar_texts
 from reelmill.plans import infobox
 from reelmill.scratch import checkpoint
@@ -24,7 +26,11 @@ from reelmill.scratch import checkpoint
 FILM_PAGE_LINKED_OR_NOT = replace(infobox.FILM_PAGE, all_of=())
 YEAR_TOLERANCE = 1
 CANDIDATE_SIMILARITY = 0.5
-PAIR = ("src_order_wiki", "src_order_kaggle")
+DISBELIEF = 0.5
+
+PAGE = "src_order_wiki"
+CATALOG_ROW = "src_order_kaggle"
+PAIR = (PAGE, CATALOG_ROW)
 
 
 def _page_year() -> Column:
@@ -45,10 +51,10 @@ def title_matches(pages: DataFrame, films: DataFrame, threshold: float) -> DataF
     """
     text, year = letters_and_digits(F.col("title")).alias("text"), F.col("year")
     near_years = F.explode(F.sequence(year - YEAR_TOLERANCE, year + YEAR_TOLERANCE)).alias("block")
-    left = checkpoint(pages.select(F.col("src_order").alias(PAIR[0]), text, near_years))
-    right = checkpoint(films.select(F.col("src_order").alias(PAIR[1]), text, year.alias("block")))
+    left = checkpoint(pages.select(F.col("src_order").alias(PAGE), text, near_years))
+    right = checkpoint(films.select(F.col("src_order").alias(CATALOG_ROW), text, year.alias("block")))
     matches = checkpoint(similar_texts(left, right, threshold))
-    for rows, name, row_id in [(left, "left_text", PAIR[0]), (right, "right_text", PAIR[1])]:
+    for rows, name, row_id in [(left, "left_text", PAGE), (right, "right_text", CATALOG_ROW)]:
         matches = salted_join(rows.withColumnRenamed("text", name), matches, ["block", name], spread_by=row_id)
     return matches.select(*PAIR, "similarity")
 
@@ -64,19 +70,19 @@ def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Judge every id link, and find a catalog row for pages without one, with a model that never sees ids.
 
     The model learns from the linked pairs, which are mostly right, against look-alike titles with another id
-    and against pairs drawn at random. ``verdict`` is ``confirmed`` or ``suspect`` for a link, and ``proposed``
+    and against mismatched pairs. ``verdict`` is ``confirmed`` or ``suspect`` for a link, and ``proposed``
     for the likeliest row of an unlinked page if its ``probability`` is at least a half.
     """
     wiki, films = _page_facts(pages), _catalog_facts(catalog)
     look_alikes = title_matches(wiki, films, CANDIDATE_SIMILARITY)
     wiki, films = suffix_clashes(wiki, films, [], ("_wiki", "_kaggle"))
-    by_id = [side.select(row_id, F.col(name).alias("imdb_id")) for side, row_id, name in
-             [(films, PAIR[1], "imdb_id_kaggle"), (wiki, PAIR[0], "imdb_id_wiki")]]
-    links = checkpoint(salted_join(*by_id, ["imdb_id"], spread_by=PAIR[1]).select(*PAIR))
+    page_ids = wiki.select(PAGE, F.col("imdb_id_wiki").alias("imdb_id_kaggle"))
+    links = salted_join(films, page_ids, ["imdb_id_kaggle"], spread_by=CATALOG_ROW)
+    links = checkpoint(links.select(*PAIR, "companies_kaggle", "languages_kaggle"))
 
-    pairs = checkpoint(links.union(look_alikes.select(*PAIR)).union(_shuffled(links)).distinct())
-    described = salted_join(pairs, wiki, [PAIR[0]], spread_by=PAIR[1])
-    described = HotKeys.count(pairs, [PAIR[1]]).join(described, films, spread_by=PAIR[0])
+    pairs = checkpoint(union_all([links, look_alikes, _mismatched(links)]).select(*PAIR).distinct())
+    described = salted_join(pairs, wiki, [PAGE], spread_by=CATALOG_ROW)
+    described = HotKeys.count(pairs, [CATALOG_ROW]).join(described, films, spread_by=PAGE)
     examples = checkpoint(
         described.select(
             *PAIR,
@@ -84,14 +90,14 @@ def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
             "title_kaggle",
             F.isnotnull("imdb_id_wiki").alias("has_link"),
             (F.col("imdb_id_wiki") == F.col("imdb_id_kaggle")).cast("double").alias("label"),
-            F.array(*_agreements()).alias("agreements"),
+            _agreements().alias("agreements"),
         )
     )
 
     scored = _with_probability(examples)
     likely = F.col("probability") >= 0.5
     judged = scored.where(F.col("label") == 1).withColumn("verdict", first_label({"confirmed": likely}, "suspect"))
-    best = keep_first(scored.where(~F.col("has_link") & likely), [PAIR[0]], [F.desc("probability"), PAIR[1]])
+    best = keep_first(scored.where(~F.col("has_link") & likely), [PAGE], [F.desc("probability"), CATALOG_ROW])
     verdicts = judged.unionByName(best.withColumn("verdict", F.lit("proposed")))
     return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "probability", "verdict")
 
@@ -111,46 +117,71 @@ def _catalog_facts(catalog: DataFrame) -> DataFrame:
 
 
 def _facts(rows: DataFrame, year: Column, companies: Column, languages: Column) -> DataFrame:
-    sets = [entry_set(companies).alias("companies"), entry_set(languages).alias("languages")]
-    return checkpoint(rows.select("src_order", "imdb_id", "title", year.alias("year"), "runtime", "budget", "revenue", *sets))
+    derived = {
+        "title_grams": trigrams(letters_and_digits(F.col("title"))),
+        "year": year,
+        "companies": entry_set(companies),
+        "languages": entry_set(languages),
+    }
+    return checkpoint(rows.select("src_order", "imdb_id", "title", "runtime", "budget", "revenue", *named(derived)))
+
+
+def _mismatched(links: DataFrame) -> DataFrame:
+    """Wrong pairs to learn from: each linked page with the catalog row next to its own in two orders.
+
+    One order is pseudo-random. The other puts films of the same makers side by side, which teaches that
+    agreeing on those isn't enough.
+    """
+    orders = {
+        "random": {"rank": F.xxhash64(*PAIR).cast("string")},
+        "makers": {"rank": F.concat_ws("|", "companies_kaggle", "languages_kaggle")},
+    }
+    queues = links.select(*PAIR, stack_rows("queue", orders))
+    neighbours = with_previous(queues, ["queue"], ["rank", CATALOG_ROW], [CATALOG_ROW], "neighbour")
+    return neighbours.select(PAGE, "neighbour.*").dropna()
 
 
-def _shuffled(links: DataFrame) -> DataFrame:
-    """Each linked page with the catalog row of its neighbour in a pseudo-random order."""
-    draw = F.xxhash64(*PAIR)
-    queue = Window.partitionBy(F.pmod(draw, F.lit(4 * shuffle_partitions(links.sparkSession)))).orderBy(draw)
-    return links.select(PAIR[0], F.lag(PAIR[1]).over(queue).alias(PAIR[1])).dropna()
+def _amount_closeness(a: Column, b: Column) -> Column:
+    return F.when((a > 0) & (b > 0), F.pow(F.least(a, b) / F.greatest(a, b), 8))
 
 
-def _agreements() -> list[Column]:
-    """How well a pair agrees on each fact, from -1 to 1; 0 where either side doesn't know it."""
+def _set_closeness(a: Column, b: Column) -> Column:
+    return F.when((F.size(a) > 0) & (F.size(b) > 0), jaccard(a, b))
 
-    def both(fact: str) -> tuple[Column, Column]:
-        return F.col(f"{fact}_wiki"), F.col(f"{fact}_kaggle")
 
-    def ratio(a: Column, b: Column) -> Column:
-        return F.when((a > 0) & (b > 0) & is_finite(a), F.pow(F.least(a, b) / F.greatest(a, b), 8))
+def _year_closeness(a: Column, b: Column) -> Column:
+    return 1 - F.log1p(F.abs(a - b)) / math.log(100)
 
-    def overlap(a: Column, b: Column) -> Column:
-        return F.when((F.size(a) > 0) & (F.size(b) > 0), jaccard(a, b))
 
-    wiki_year, catalog_year = both("year")
-    closeness = [
-        overlap(*[trigrams(letters_and_digits(title)) for title in both("title")]),
-        F.pow(0.6, F.abs(wiki_year - catalog_year)),
-        *[ratio(*both(fact)) for fact in ("runtime", "budget", "revenue")],
-        *[overlap(*both(fact)) for fact in ("companies", "languages")],
-    ]
-    return [F.zeroifnull(value * 2 - 1) for value in closeness]
+# What the model sees of a pair: for each fact a closeness from 0 to 1, null where a side doesn't know it.
+COMPARED_FACTS = {
+    "title_grams": _set_closeness,
+    "year": _year_closeness,
+    "runtime": _amount_closeness,
+    "budget": _amount_closeness,
+    "revenue": _amount_closeness,
+    "companies": _set_closeness,
+    "languages": _set_closeness,
+}
+
+
+def _agreements() -> Column:
+    """``COMPARED_FACTS`` from -1 for disagreement to 1 for agreement, with 0 for unknown."""
+    closeness = [compare(F.col(f"{fact}_wiki"), F.col(f"{fact}_kaggle")) for fact, compare in COMPARED_FACTS.items()]
+    return F.transform(F.array(*closeness), lambda value: F.zeroifnull(value * 2 - 1))
 
 
 def _with_probability(pairs: DataFrame) -> DataFrame:
-    """Add the learned ``probability``. Without examples of both kinds, all agreements weigh the same."""
-    pairs = pairs.withColumn("features", array_to_vector("agreements"))
-    labelled = pairs.where(F.isnotnull("label"))
-    if labelled.select("label").distinct().count() == 2:
-        pairs = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4, family="binomial").fit(labelled).transform(pairs)
-        probability = vector_to_array("probability")[1]
-    else:
-        probability = 1 / (1 + F.exp(-F.aggregate("agreements", F.lit(0.0), lambda a, b: a + b)))
-    return pairs.withColumn("probability", F.round(probability, 6))
+    """Add the learned ``probability``. Without examples of both kinds, all facts weigh the same.
+
+    Some links are wrong, so the model is fitted again without the labels that it first disbelieves.
+    """
+    features, label = F.col("agreements"), F.col("label")
+    labelled = pairs.where(F.isnotnull(label))
+    model = LinearModel([1.0] * len(COMPARED_FACTS), 0.0)
+    for _ in range(2):
+        if labelled.agg(F.avg(label)).first()[0] in (None, 0.0, 1.0):
+            break
+        model = LinearModel.logistic(labelled, features, label, penalty=0.003)
+        labelled = labelled.where(F.abs(model.probability(features) - label) < DISBELIEF)
+    return pairs.withColumn("probability", evaluated_once(model.probability(features)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.columns import column
+from reelmill.functions.statistics import array_sum
 from reelmill.plans.ratings import COUNT_COLUMNS
 from reelmill.scratch import checkpoint
 
@@ -17,19 +18,19 @@ def cluster_shapes(distribution: DataFrame, clusters: int = 5, min_ratings: int
     """
     counts = F.array(*[F.zeroifnull(column(name)) for name in COUNT_COLUMNS.values()])
     films = checkpoint(
-        distribution.withColumn("rating_count", F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b))
+        distribution.withColumn("rating_count", array_sum(counts).cast("bigint"))
         .where(F.col("rating_count") >= max(min_ratings, 1))
         .select("movie_id", "rating_count", F.transform(counts, lambda n: n / F.col("rating_count")).alias("shape"))
         .sortWithinPartitions("movie_id")
     )
     if films.isEmpty():
-        assigned = films.withColumn("cluster_no", F.lit(0))
-    else:
-        points = films.withColumn("features", array_to_vector("shape"))
-        assigned = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(points).transform(points)
+        return films.select("movie_id", "rating_count", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+    points = films.withColumn("features", array_to_vector("shape"))
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(points)
+    assigned = model.transform(points)
     mean_shape = F.array(*[F.avg(F.col("shape")[place]) for place in range(len(COUNT_COLUMNS))])
     # One row per cluster.
     centres = F.broadcast(assigned.groupBy("cluster_no").agg(mean_shape.alias("centre")))
     squares = F.zip_with("shape", "centre", lambda share, centre: (share - centre) * (share - centre))
-    distance = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance")
+    distance = array_sum(squares).alias("distance")
     return assigned.join(centres, "cluster_no").select("movie_id", "rating_count", "cluster_no", distance)

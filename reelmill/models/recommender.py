@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.cooccurrence import most_similar
 from reelmill.operators.dedup import top_per_group
-from reelmill.operators.joins import HotKeys, salted_join, shuffle_partitions
+from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.partitioning import shuffle_partitions
 from reelmill.operators.reshape import union_all
 from reelmill.scratch import checkpoint, checkpoint_table
 

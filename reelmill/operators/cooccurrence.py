@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_group
-from reelmill.operators.joins import HotKeys, shuffle_partitions
+from reelmill.operators.joins import HotKeys
+from reelmill.operators.partitioning import shuffle_partitions
 from reelmill.scratch import checkpoint, checkpoint_table
 
 HUB_COUNT = 63

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import SLICE, HotKeys, salted_join, shuffle_partitions
+from reelmill.operators.joins import SLICE, HotKeys, salted_join
+from reelmill.operators.partitioning import shuffle_partitions
 from reelmill.scratch import cached, checkpoint
 
 PASSES_PER_CHECKPOINT = 4

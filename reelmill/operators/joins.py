@@ -4,59 +4,68 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side has usually just been grouped by the join key, so hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.columns import all_of
-from reelmill.scratch import checkpoint
-
-ROWS_PER_SLICE = 100_000
-MAX_HOT_KEYS = 10_000
-SLICE = "_slice"
+from reelmill.operators.partitioning import estimated_bytes, shuffle_partitions
 
+# Below these sizes a key, or a whole table, is too little work to be worth spreading.
+MIN_HOT_ROWS = 2_000
+MIN_TABLE_BYTES = 2 * 2**20
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# Slices are hashed to tasks, which evens out only if each is a small part of a task's share.
+SLICES_PER_TASK = 16
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, and into how many slices each is cut.
+    """The keys with more rows than one shuffle task's fair share, and into how many slices each is cut.
 
-    ``slices`` holds two numbers for each of at most ``MAX_HOT_KEYS`` keys, so it is safe to broadcast; it is
-    None if no key is hot. Any key beyond those holds under 0.01% of the rows and is joined unsliced.
+    There can't be more such keys than shuffle partitions, and ``slices`` holds two numbers for each, so it is
+    safe to collect and broadcast at any table size. It is None if no key is hot.
     """
 
     keys: Sequence[str]
-    slices: DataFrame | None
+    slices: DataFrame | None = None
 
     @classmethod
     def count(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys of ``rows``, in one pass over the key columns."""
-        return cls.from_sizes(rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys, "_size")
+        """Find the hot keys of ``rows`` by counting its key columns."""
+        if estimated_bytes(rows) < MIN_TABLE_BYTES:
+            return cls(keys)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+        return cls._among(sizes, keys, rows.count)
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Find the hot keys in a table that already gives each key's number of rows."""
-        wanted = F.least(F.ceil(F.col(size) / ROWS_PER_SLICE), F.lit(4 * shuffle_partitions(sizes.sparkSession)))
-        hot = (
-            sizes.where(F.col(size) > ROWS_PER_SLICE)
-            .orderBy(F.desc(size))
-            .limit(MAX_HOT_KEYS)
-            .select(F.xxhash64(*keys).alias("_key_hash"), wanted.alias("_slices"))
-        )
-        return cls(keys, None if hot.isEmpty() else checkpoint(hot))
+    def from_sizes(cls, lookup: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+        """Find the hot keys in a table whose column ``size`` already gives each key's number of rows."""
+        sizes = lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size"))
+        return cls._among(sizes, keys, lambda: sizes.agg(F.sum("size")).first()[0])
+
+    @classmethod
+    def _among(cls, sizes: DataFrame, keys: Sequence[str], count_rows: Callable[[], int]) -> "HotKeys":
+        tasks = shuffle_partitions(sizes.sparkSession)
+        largest = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size")).limit(tasks).collect()
+        fair_share = count_rows() / tasks if largest else 0
+        hot = {key: math.ceil(SLICES_PER_TASK * size / fair_share) for key, size in largest if size > fair_share}
+        if not hot:
+            return cls(keys)
+        slices = pa.table({"_key_hash": list(hot), "_slices": list(hot.values())})
+        return cls(keys, sizes.sparkSession.createDataFrame(slices))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet their replicated partners."""
         return list(self.keys) if self.slices is None else [*self.keys, SLICE]
 
-    def scatter(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Send each row to one slice of its key, by a hash of ``spread_by`` so that a retry agrees."""
         return self._with_slice(rows, lambda slices: F.pmod(F.xxhash64(spread_by), slices))
 
@@ -64,15 +73,17 @@ class HotKeys:
         """Copy each row to every slice of its key."""
         return self._with_slice(lookup, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows``, which has these hot keys, with ``lookup``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
-        if self.slices is not None and rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+        if self.slices is None:
+            return rows.join(lookup, self.join_keys, how)
+        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
             raise TypeError(f"the key columns {list(self.keys)} must have the same types on both sides")
         return self.scatter(rows, spread_by).join(self.replicate(lookup), self.join_keys, how).drop(SLICE)
 
-    def _with_slice(self, df: DataFrame, choose) -> DataFrame:
+    def _with_slice(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self.slices is None:
             return df
         return (
@@ -84,7 +95,7 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with ``lookup``, which has few rows per key.
 

@@ -7,6 +7,7 @@ absent; see ``functions.json_values`` for reading it.
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ def _last_of_each_key(record: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
+@cache
 def value_of(*spellings: str) -> Column:
     """The record's value under the first spelling that is present, even if it holds JSON null."""
     record = F.col(RECORD)

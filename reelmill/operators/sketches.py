@@ -44,7 +44,8 @@ def frequent_values(df: DataFrame, name: str, one_in: int) -> DataFrame:
         .groupBy("_group")
         .agg(F.call_function("approx_top_k_accumulate", F.col(name), size).alias("_sketch"), F.count("*").alias("_rows"))
     )
-    merged = partial.agg(
+    # Grouped by a constant, because merging no sketches at all fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("_sketch"), size).alias("_sketch"),
         F.sum("_rows").alias("total_rows"),
     )

@@ -5,6 +5,7 @@ Pages are a DataFrame of ``src_order`` (any sortable type; the lowest is first)
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,18 +125,18 @@ def film_pages(pages: DataFrame, *keys: str) -> DataFrame:
     return films.withColumn("imdb_id", free_text.title_id(merged_text("imdb_link")))
 
 
-def typed_columns() -> list[Column]:
-    """The columns of the film table that are read from a parsed record."""
-    return named(
-        {
-            **{key: merged_text(key) for key in TEXT_KEYS},
-            "box_office": free_text.dollars(merged_text("Box office")),
-            "budget": budget_dollars(merged_text("Budget")),
-            "release_date": free_text.date(merged_text("Release date")),
-            "running_time": free_text.minutes(merged_text("Running time")),
-            **{name: json_values.items(merged_value(key)) for name, key in LIST_COLUMNS.items()},
-        }
-    )
+@cache
+def typed_columns() -> tuple[Column, ...]:
+    """The columns of the film table that are read from a parsed record. They are slow to build, hence cached."""
+    columns = {
+        **{key: merged_text(key) for key in TEXT_KEYS},
+        "box_office": free_text.dollars(merged_text("Box office")),
+        "budget": budget_dollars(merged_text("Budget")),
+        "release_date": free_text.date(merged_text("Release date")),
+        "running_time": free_text.minutes(merged_text("Running time")),
+        **{name: json_values.items(merged_value(key)) for name, key in LIST_COLUMNS.items()},
+    }
+    return tuple(named(columns))
 
 
 def typed_films(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reelmill.operators.ordering import with_previous
 from reelmill.plans import catalog
 from reelmill.plans.catalog import FLAG_VALUES, TYPE_RULES, is_not_adult
 from reelmill.plans.updates import VERSION_ORDER
-from reelmill.sinks.destination import Destination
+from reelmill.sinks.destination import Destination, Target
 from reelmill.sources.tables import read_table
 
 TRACKED_FIELDS = ("title", "budget", "revenue", "runtime", "release_date")
@@ -24,7 +24,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_rows")
 
 
-def clean_catalog(spark: SparkSession, data_dir: str, destination: str | None = None, strict: bool = False) -> DataFrame:
+def clean_catalog(spark: SparkSession, data_dir: str, destination: Target = None, strict: bool = False) -> DataFrame:
     """Drop adult and corrupt catalog rows and type the rest.
 
     Corrupt and untypeable rows are stored with their reason in ``catalog_rejects``. If ``strict``, an

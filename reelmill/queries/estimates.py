@@ -11,14 +11,14 @@ from reelmill.functions.columns import stack_rows
 from reelmill.operators import records, sketches
 from reelmill.plans.ratings import has_ids, is_dated
 from reelmill.queries import inputs
-from reelmill.sinks.destination import Destination
+from reelmill.sinks.destination import Destination, Target
 from reelmill.sources.tables import read_table
 
 PERCENTS = (1, 25, 50, 75, 99)
 
 
 def approx_film_audience(
-    spark: SparkSession, data_dir: str, destination: str | None = None, recent_from: int = 2020
+    spark: SparkSession, data_dir: str, destination: Target = None, recent_from: int = 2020
 ) -> DataFrame:
     """Estimate each film's distinct raters, overall and in recent years.
 

@@ -14,8 +14,9 @@ from reelmill.operators.profiling import SPARSE_SHARE
 from reelmill.operators.records import RECORD, KeyFilter, parse_records, value_of
 from reelmill.plans import infobox
 from reelmill.plans.infobox import ALIASES, ALT_TITLE_KEYS, FILM_PAGE, FREE_TEXT_KEYS, FilmRecords
+from reelmill.queries import inputs
 from reelmill.scratch import checkpoint
-from reelmill.sinks.destination import Destination
+from reelmill.sinks.destination import Destination, Target
 from reelmill.sources import json_arrays
 from reelmill.sources.tables import read_table
 
@@ -26,14 +27,14 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wiki_records")
 
 
-def clean_wiki(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def clean_wiki(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Turn scraped pages into one typed row per film.
 
     Stores ``infobox_films``, which also has the alternate titles and every other well-filled key, and lists
     unreadable amounts and dates in ``infobox_rejects``. Returns the fixed columns of the stored films.
     """
     target = Destination.at(spark, destination)
-    films = FilmRecords.from_pages(_pages(spark, data_dir))
+    films = FilmRecords.from_pages(inputs.pages_to_clean(spark, data_dir))
     target.table("infobox_rejects").replace(infobox.unreadable_values(films.rows))
     table = target.table("infobox_films")
     table.replace(films.typed_table())
@@ -140,7 +141,7 @@ def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("src_order", "field", json_values.items(F.col("value")).alias("items"))
 
 
-def records_to_table(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def records_to_table(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Spread the pages into a wide table with one column per key.
 
     Stores ``wide_pages`` and, in ``wide_page_columns``, the key behind each column. Returns the filled cells
@@ -156,13 +157,13 @@ def records_to_table(spark: SparkSession, data_dir: str, destination: str | None
 
 
 def drop_sparse_columns(
-    spark: SparkSession, data_dir: str, destination: str | None = None, null_share: float = SPARSE_SHARE
+    spark: SparkSession, data_dir: str, destination: Target = None, null_share: float = SPARSE_SHARE
 ) -> DataFrame:
     """Report how empty each infobox column is, and store the films without the sparse ones.
 
     The table is ``dense_infoboxes``. A column goes if at least ``null_share`` of it is null.
     """
-    films = FilmRecords.from_pages(_pages(spark, data_dir), null_share)
+    films = FilmRecords.from_pages(inputs.pages_to_clean(spark, data_dir), null_share)
     Destination.at(spark, destination).table("dense_infoboxes").replace(films.untyped_table())
     return films.key_usage
 

@@ -11,14 +11,14 @@ from reelmill.plans.rating_loads import load_in_batches
 from reelmill.plans.ratings import film_means
 from reelmill.plans.updates import StoredCatalog, StoredInfoboxes, StoredMovies, StoredRatingCounts
 from reelmill.queries import inputs
-from reelmill.sinks.destination import Destination
+from reelmill.sinks.destination import Destination, Target
 from reelmill.sinks.jdbc import nested_as_json
 from reelmill.sinks.table import step_name
 from reelmill.sources.tables import read_table
 
 
 def load_movies_table(
-    spark: SparkSession, data_dir: str, destination: str | None = None, credentials: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, destination: Target = None, credentials: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Create ``movies`` in a database or folder, with lists as JSON text. An existing table is refused."""
     table = Destination.at(spark, destination, credentials).table("movies")
@@ -26,14 +26,14 @@ def load_movies_table(
     return table.read(split_by="kaggle_id")
 
 
-def sink_create(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def sink_create(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Create ``credits`` from the film table. An existing table is refused."""
     table = Destination.at(spark, destination).table("credits")
     table.create(film_credits(inputs.film_table(spark, data_dir)))
     return table.read(split_by="billing")
 
 
-def sink_append(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def sink_append(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Append the clean catalog, then its clean exports, to ``catalog_history``; a rerun adds nothing."""
     table = Destination.at(spark, destination).table("catalog_history")
     exports = clean_catalog(read_table(spark, data_dir, "catalog_updates"))
@@ -43,14 +43,14 @@ def sink_append(spark: SparkSession, data_dir: str, destination: str | None = No
     return table.read(split_by="src_order")
 
 
-def sink_replace(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def sink_replace(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Replace ``film_means`` by each film's current number of ratings and mean rating."""
     table = Destination.at(spark, destination).table("film_means")
     table.replace(film_means(read_table(spark, data_dir, "ratings")))
     return table.read(split_by="movie_id")
 
 
-def load_audit(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Load the ratings in batches of a million rows and report which rows each batch covered.
 
     The audit is also stored, with the elapsed time, in ``batch_audit``.
@@ -58,7 +58,7 @@ def load_audit(spark: SparkSession, data_dir: str, destination: str | None = Non
     return load_in_batches(read_table(spark, data_dir, "ratings"), Destination.at(spark, destination)).drop("elapsed_seconds")
 
 
-def upsert_catalog(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def upsert_catalog(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Merge the monthly exports into the stored clean catalog: update known films and insert new ones."""
     stored = StoredCatalog(Destination.at(spark, destination))
     stored.start(read_table(spark, data_dir, "catalog_rows"))
@@ -66,23 +66,23 @@ def upsert_catalog(spark: SparkSession, data_dir: str, destination: str | None =
     return stored.read()
 
 
-def refresh_movies(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def refresh_movies(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Bring the stored film table up to date with the exports, rebuilding only the films they touch."""
     stored = StoredMovies(Destination.at(spark, destination))
-    stored.start(read_table(spark, data_dir, "wiki_records"), read_table(spark, data_dir, "catalog_rows"))
+    stored.start(inputs.pages_to_clean(spark, data_dir), read_table(spark, data_dir, "catalog_rows"))
     stored.refresh(read_table(spark, data_dir, "catalog_updates"))
     return stored.read()
 
 
-def merge_recrawl(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def merge_recrawl(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Add the films of the second crawl to the stored infoboxes; the first record of each film stays."""
     stored = StoredInfoboxes(Destination.at(spark, destination))
-    stored.start(read_table(spark, data_dir, "wiki_records"))
+    stored.start(inputs.pages_to_clean(spark, data_dir))
     stored.merge(read_table(spark, data_dir, "wiki_files"))
     return stored.read().select("imdb_id", "origin", "url", "title", "recrawl_copies")
 
 
-def merge_rating_counts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def merge_rating_counts(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Add the delivered rating files to the stored counts per film and rating without recounting history."""
     stored = StoredRatingCounts(Destination.at(spark, destination))
     stored.start(read_table(spark, data_dir, "ratings"))

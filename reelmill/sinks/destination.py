@@ -22,9 +22,11 @@ class Destination:
     batch_rows: int = BATCH_ROWS
 
     @classmethod
-    def at(cls, spark: SparkSession, address: str | None, options: Mapping[str, str] | None = None) -> "Destination":
-        """The destination at ``address``, or without one a new folder in the cluster's shared folder."""
-        return cls(spark, address or new_folder(spark, "tables"), options or {})
+    def at(cls, spark: SparkSession, target: "Target", options: Mapping[str, str] | None = None) -> "Destination":
+        """The destination that ``target`` is or names; for None, a new folder in the cluster's shared folder."""
+        if isinstance(target, Destination):
+            return target
+        return cls(spark, target or new_folder(spark, "tables"), options or {})
 
     @property
     def is_database(self) -> bool:
@@ -48,3 +50,6 @@ class Destination:
         if self.is_database:
             return f"{shared_folder(self.spark)}/progress-{step_name(self.address)}/{job}"
         return f"{self.address}/_progress/{job}"
+
+
+Target = Destination | str | None

@@ -15,11 +15,12 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill import filesystem
-from reelmill.sinks.table import BATCH_ROWS, Mode, Table, counted, step_name
+from reelmill.sinks.table import BATCH_ROWS, Mode, Table, step_name
 
 
 class Write(NamedTuple):
@@ -78,7 +79,8 @@ class FolderTable(Table):
     def _write(self, df: DataFrame, mode: Mode, step: str | None) -> int:
         attempt = uuid.uuid4().hex[:8]
         write = Write(f"{len(self.history()) + 1:08d}", mode, step_name(step) if step else "unnamed", attempt)
-        rows, observation = counted(df)
+        observation = Observation()
+        rows = df.observe(observation, F.count("*").alias("rows"))
         rows.write.option("maxRecordsPerFile", self._batch_rows).parquet(self._folder(write))
         self._schema_of[write] = df.schema
         built = observation.get["rows"]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from reelmill.functions.columns import column
-from reelmill.sinks.table import BATCH_ROWS, Mode, Table, counted, step_name
+from reelmill.scratch import checkpoint_table
+from reelmill.sinks.table import BATCH_ROWS, Mode, Table, step_name
 
 STEPS_TABLE = "load_steps"
 DEFAULT_OPTIONS = {"numPartitions": "16", "fetchsize": "10000"}
@@ -59,10 +60,11 @@ class JdbcTable(Table):
 
     def _write(self, df: DataFrame, mode: Mode, step: str | None) -> int:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        rows, observation = counted(nested_as_json(df))
+        # Built first, by the whole cluster instead of by the few tasks that hold a connection.
+        rows = checkpoint_table(nested_as_json(df))
+        built = rows.count()
         try:
             rows.write.jdbc(self._url, staging, mode="errorifexists", properties=self._options)
-            built = observation.get["rows"]
             with self._transaction() as database:
                 self._check_rows(built, database.count(staging))
                 self._publish(database, staging, mode, step)

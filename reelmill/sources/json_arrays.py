@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from reelmill.functions.columns import evaluated_once, first_label
+from reelmill.functions.columns import evaluated_once, is_true
 from reelmill.functions.json_values import parse_json
 
 _ELEMENTS = ArrayType(StringType())
@@ -22,7 +22,7 @@ def array_elements(files: DataFrame) -> DataFrame:
     described = F.zip_with(
         elements,
         _without_strings_like_objects(text, elements),
-        lambda element, unmasked: _element(element, first_label({"not_an_object": ~unmasked.startswith("{")})),
+        lambda element, unmasked: _element(element, F.when(~is_true(unmasked.startswith("{")), "not_an_object")),
     )
     unreadable = F.array(_element(text, F.lit("unreadable_file")))
     carried = [name for name in files.columns if name != "file_text"]

@@ -1,14 +1,17 @@
 """The Spark session and the data folders that the tests share."""
 
+import itertools
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from reelmill import filesystem
 from reelmill.session import build_session
 from reelmill.sinks.destination import Destination
 from tests import awkward_rows
-from tests.support import write_tables
+from tests.support import CLUSTER_SETTINGS, make_keys_hot_early, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +62,7 @@ def destination(spark, tmp_path) -> Destination:
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Change session settings for one test."""
     before = {}
 
@@ -74,7 +77,31 @@ def settings(spark):
 
 
 @pytest.fixture
-def like_a_cluster(settings, monkeypatch):
+def like_a_cluster(session_settings, monkeypatch):
     """Plan small tables as large ones: no automatic broadcasts, no merged partitions, and keys soon hot."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("reelmill.operators.joins.ROWS_PER_SLICE", 2)
+    session_settings(CLUSTER_SETTINGS)
+    make_keys_hot_early(monkeypatch)
+
+
+@pytest.fixture
+def database(spark) -> Destination:
+    """An empty Derby database in the memory of Spark's own process."""
+    return Destination(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", {"numPartitions": "2"})
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Make the n-th write to a folder table fail once, after its files are written but before they count."""
+    publish = filesystem.create_empty_file
+
+    def arrange(table: str, write_no: int = 1) -> None:
+        writes = itertools.count(1)
+
+        def publish_or_stop(spark, path: str) -> None:
+            if f"/{table}/_published/" in path and next(writes) == write_no:
+                raise InterruptedError("stopped by the test")
+            publish(spark, path)
+
+        monkeypatch.setattr(filesystem, "create_empty_file", publish_or_stop)
+
+    return arrange

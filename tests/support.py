@@ -1,17 +1,43 @@
 """Building small tables, and comparing Spark results with DuckDB's."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmill.sources.tables import SCHEMAS
 
 ARROW_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string(), "DATE": pa.date32()}
 SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def make_keys_hot_early(patch) -> None:
+    """Salt joins even in tables of a few rows."""
+    patch.setattr("reelmill.operators.joins.MIN_HOT_ROWS", 2)
+    patch.setattr("reelmill.operators.joins.MIN_TABLE_BYTES", 0)
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of tuples, built without starting Python workers."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), schema)
+
+
+def evaluate(spark: SparkSession, function, inputs, input_type: str = "STRING") -> list:
+    """A column function's result for each input, in order."""
+    results = frame(spark, enumerate(inputs), f"place INT, x {input_type}").select("place", function(F.col("x")))
+    return [value for _, value in sorted(results.collect(), key=lambda row: row.place)]
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -32,6 +58,25 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the source tables."""
+    with duck(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
+def delivered_files(data_dir: str, table: str) -> list[tuple[int, str]]:
+    """The (file_no, file_text) rows of a table of deliveries."""
+    return query(data_dir, f"SELECT file_no, file_text FROM {table}")
+
+
+def lay_out(folder: Path, files, extension: str) -> str:
+    """Write (file_no, file_text) pairs as numbered files."""
+    folder.mkdir(exist_ok=True)
+    for file_no, text in files:
+        (folder / f"delivery_{file_no}.{extension}").write_bytes(text.encode())
+    return str(folder)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     return in_order(zip(*[values.to_pylist() for values in df.toArrow().columns]))
@@ -70,6 +115,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(df: DataFrame) -> None:
+    """The plan has no join without keys, no window over the whole table and no Python evaluation."""
+    plan = plan_of(df)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))

@@ -1,37 +1,53 @@
-"""Every job that has a DuckDB statement of its result gives exactly that result."""
+"""Every job that has a DuckDB statement of its result gives exactly that result, with a plan that scales."""
 
 import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reelmill import queries
-from tests.support import assert_matches_sql
+from reelmill.queries.index import JOBS
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql, assert_scalable, make_keys_hot_early
 
+DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
 
-def _jobs_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                job = getattr(jobs, name.lower(), None)
-                if name.isupper() and getattr(job, "__module__", None) == jobs.__name__ and not name.startswith("_"):
-                    yield pytest.param(job, sql, id=job.__name__)
 
+def _sql_of(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
 
-each_job = pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
 
+STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _sql_of(job))}
 
-@each_job
-def test_on_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons side by side, because each is too small to keep the cores busy."""
+    cluster_like = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        cluster_like.conf.set(key, value)
 
-@each_job
-def test_on_awkward_rows_planned_like_large_tables(spark, awkward_dir, like_a_cluster, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+    def compare(session, name: str, data_dir: str) -> None:
+        result = JOBS[name](session, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        make_keys_hot_early(patch)
+        yield {
+            (case["name"], case["dataset"]): pool.submit(
+                compare,
+                cluster_like if case["dataset"] == "awkward_dir" else spark,
+                case["name"],
+                request.getfixturevalue(case["dataset"]),
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
