@@ -46,13 +46,16 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("--to", required=needs_destination, help="a folder or a JDBC URL")
-        sub.add_argument("--jdbc-options", type=Path, help="a JSON file of Spark JDBC options, such as user and password")
+        sub.add_argument(
+            "--jdbc-options", type=Path, help="a JSON file of Spark JDBC options, such as user and password"
+        )
         return sub
 
     load = add_command("load", _load)
     for source in ("infoboxes", "catalog", "ratings"):
         load.add_argument(source, help="a file, folder or glob")
     load.add_argument("--strict", action="store_true", help="stop before any write if a catalog value can't be typed")
+    load.add_argument("--json-lines", action="store_true", help="the infobox files hold one page per line")
 
     add_command("append-ratings", _append_ratings).add_argument("folder")
 
@@ -82,7 +85,8 @@ def _print_report(report: LoadReport) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Load the film warehouse from infobox, catalog and rating files."""
-    for report in warehouse.load_warehouse(args.infoboxes, args.catalog, args.ratings, _destination(args), args.strict):
+    paths = args.infoboxes, args.catalog, args.ratings
+    for report in warehouse.load_warehouse(*paths, _destination(args), args.strict, args.json_lines):
         _print_report(report)
 
 

@@ -1,15 +1,30 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop storage."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def plain_names(spark: SparkSession, folder: str) -> list[str]:
+    """A folder's names of only letters, digits and dashes. They are fetched in one call, however many."""
+    storage, location = _resolve(spark, folder)
+    if not storage.exists(location):
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.findall(r"/([\w-]+)[,}](?=\w+:/|$)", listing)
+
+
 def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names of the folder's zero-byte files, which Spark's file sources pass over."""
     storage, location = _resolve(spark, folder)

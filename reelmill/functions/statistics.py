@@ -1,4 +1,4 @@
-"""Statistics that give null, not an error, where they are undefined."""
+"""Statistics and arithmetic that never raise where they are undefined."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def count_total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, 0 for an empty whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -53,7 +53,9 @@ def _features(training: DataFrame, numbers: Sequence[Column]) -> Column:
     flags = with_value(
         categories, lambda own: F.transform(text_array(common), lambda name: F.array_contains(own, name).cast("double"))
     )
-    filled = F.transform(F.array(*numbers), lambda number: F.array(F.zeroifnull(number), F.isnull(number).cast("double")))
+    filled = F.transform(
+        F.array(*numbers), lambda number: F.array(F.zeroifnull(number), F.isnull(number).cast("double"))
+    )
     return F.concat(F.flatten(filled), flags)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions import json_values, patterns
-from reelmill.functions.free_text import TITLE_ID, title_id
-from reelmill.operators.graph import connected_components
+from reelmill.functions.free_text import TITLE_ID
+from reelmill.operators.components import connected_components
 from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.records import value_of
 from reelmill.plans import infobox
@@ -47,7 +47,7 @@ def _page_identifiers(pages: DataFrame) -> DataFrame:
     return infobox.parse_pages(pages, "url", "imdb_link").select(
         F.lit("wiki").alias("source"),
         "src_order",
-        title_id(infobox.merged_text("imdb_link")).alias("title_id"),
+        infobox.linked_title_id().alias("title_id"),
         F.concat(F.lit("address "), address).alias("own_id"),
     )
 

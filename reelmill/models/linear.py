@@ -30,12 +30,14 @@ class LinearModel:
 
     @classmethod
     def _fit(cls, estimator, rows: DataFrame, features: Column, label: Column) -> "LinearModel":
-        model = estimator.fit(rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label")))
+        examples = rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))
+        model = estimator.fit(examples)
         return cls(model.coefficients.toArray().tolist(), model.intercept)
 
     def value(self, features: Column) -> Column:
         """The weighted sum of the features plus the intercept."""
-        return array_sum(F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight)) + self.intercept
+        terms = F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight)
+        return array_sum(terms) + self.intercept
 
     def probability(self, features: Column) -> Column:
         """``value`` through the logistic function, to six decimals so that the order of summation doesn't show."""

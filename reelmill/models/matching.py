@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.functions import json_values
 from reelmill.functions.casts import whole_number
 from reelmill.functions.columns import evaluated_once, first_label, named, stack_rows
-from reelmill.functions.free_text import entry_names, title_id
+from reelmill.functions.free_text import entry_names
 from reelmill.functions.patterns import letters_and_digits, trigrams
 from reelmill.functions.statistics import jaccard
 from reelmill.models.linear import LinearModel
@@ -40,8 +40,7 @@ def _page_year() -> Column:
 
 
 def _parse_film_pages(pages: DataFrame, *keys: str) -> DataFrame:
-    parsed = infobox.parse_pages(pages, "year", *keys, *infobox.FILM_PAGE.keys).where(FILM_PAGE_LINKED_OR_NOT.accepts())
-    return parsed.withColumns({"imdb_id": title_id(infobox.merged_text("imdb_link")), "year": _page_year()})
+    return infobox.film_pages(pages, "year", *keys, rule=FILM_PAGE_LINKED_OR_NOT).withColumn("year", _page_year())
 
 
 def title_matches(pages: DataFrame, films: DataFrame, threshold: float) -> DataFrame:
@@ -104,9 +103,13 @@ def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _page_facts(pages: DataFrame) -> DataFrame:
     """The first page of each title id and every page without one, in the catalog's terms."""
-    typed = _parse_film_pages(pages, *infobox.TYPED_KEYS).select("src_order", "imdb_id", "year", *infobox.typed_columns())
-    typed = typed.withColumn("film", F.coalesce("imdb_id", F.col("src_order").cast("string")))
-    first = keep_first(typed, ["film"], ["src_order"]).withColumnsRenamed({"running_time": "runtime", "box_office": "revenue"})
+    first = (
+        _parse_film_pages(pages, *infobox.TYPED_KEYS)
+        .select("src_order", "imdb_id", "year", *infobox.typed_columns())
+        .withColumn("film", F.coalesce("imdb_id", F.col("src_order").cast("string")))
+        .transform(keep_first, ["film"], ["src_order"])
+        .withColumnsRenamed({"running_time": "runtime", "box_office": "revenue"})
+    )
     year = F.coalesce("year", F.year("release_date"))
     return _facts(first, year, F.col("production_companies"), F.col("languages"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.statistics import clip
-from reelmill.operators.graph import PASSES_PER_CHECKPOINT, adjacency
+from reelmill.operators.bipartite import PASSES_PER_CHECKPOINT, passes_between
 from reelmill.operators.joins import HotKeys
 from reelmill.plans.ratings import SCALE
 from reelmill.scratch import checkpoint, checkpoint_table
@@ -40,14 +40,14 @@ class RatingOffsets:
 
         film_offset = offset(F.col("user_offset"), FILM_DAMPING).alias("film_offset")
         user_offset = offset(F.col("film_offset"), USER_DAMPING).alias("user_offset")
-        with adjacency(pairs, "movie_id", "user_id") as to_users, adjacency(pairs, "user_id", "movie_id") as to_films:
-            films = pairs.withColumn("user_offset", F.lit(0.0)).groupBy("movie_id").agg(film_offset)
+        films = pairs.withColumn("user_offset", F.lit(0.0)).groupBy("movie_id").agg(film_offset)
+        with passes_between(pairs, few="movie_id", many="user_id") as (to_users, to_films):
             for iteration in range(1, iterations):
                 if 2 * iteration % PASSES_PER_CHECKPOINT == 0:
                     films = checkpoint(films)
-                films = to_films.send(to_users.send(films).agg(user_offset)).agg(film_offset)
-            films = checkpoint(films)
-            return cls(mean, films, checkpoint(to_users.send(films).agg(user_offset)))
+                films = to_films(to_users(films).agg(user_offset)).agg(film_offset)
+            films = checkpoint_table(films)
+            return cls(mean, films, checkpoint_table(to_users(films).agg(user_offset)))
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """Add ``predicted``, within the rating scale. A film or user that wasn't seen has no offset."""

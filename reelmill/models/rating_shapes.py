@@ -1,5 +1,7 @@
 """Films grouped by the shape of their rating distribution, such as loved, disliked or divisive."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,14 +9,18 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.columns import column
 from reelmill.functions.statistics import array_sum
-from reelmill.plans.ratings import COUNT_COLUMNS
+from reelmill.plans.ratings import COUNT_COLUMNS, SCALE
 from reelmill.scratch import checkpoint
 
+# A start can leave a cluster empty, in which case the next seed is tried.
+SEEDS = (1, 2, 3)
+
 
-def cluster_shapes(distribution: DataFrame, clusters: int = 5, min_ratings: int = 50, seed: int = 1) -> DataFrame:
+def cluster_shapes(distribution: DataFrame, clusters: int = 5, min_ratings: int = 50) -> DataFrame:
     """k-means over the ten shares of each film in a ``rating_distribution`` that has enough ratings.
 
     Gives movie_id, rating_count, cluster_no and the squared ``distance`` to the mean shape of its cluster.
+    Clusters are numbered from the worst rated to the best.
     """
     counts = F.array(*[F.zeroifnull(column(name)) for name in COUNT_COLUMNS.values()])
     films = checkpoint(
@@ -25,12 +31,23 @@ def cluster_shapes(distribution: DataFrame, clusters: int = 5, min_ratings: int
     )
     if films.isEmpty():
         return films.select("movie_id", "rating_count", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+
+    labelled, centres = _k_means(films, clusters)
+    labels = sorted(centres, key=lambda label: math.sumprod(SCALE, centres[label]))
+    cluster_no = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int")
+    centre = F.lit([centres[label] for label in labels])[cluster_no]
+    distance = array_sum(F.zip_with("shape", centre, lambda share, mean: F.pow(share - mean, 2)))
+    return labelled.select("movie_id", "rating_count", cluster_no.alias("cluster_no"), distance.alias("distance"))
+
+
+def _k_means(films: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:
+    """The films with a ``label``, and the mean shape of each label."""
     points = films.withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(points)
-    assigned = model.transform(points)
-    mean_shape = F.array(*[F.avg(F.col("shape")[place]) for place in range(len(COUNT_COLUMNS))])
-    # One row per cluster.
-    centres = F.broadcast(assigned.groupBy("cluster_no").agg(mean_shape.alias("centre")))
-    squares = F.zip_with("shape", "centre", lambda share, centre: (share - centre) * (share - centre))
-    distance = array_sum(squares).alias("distance")
-    return assigned.join(centres, "cluster_no").select("movie_id", "rating_count", "cluster_no", distance)
+    mean_shape = F.array(*[F.avg(F.get("shape", place)) for place in range(len(COUNT_COLUMNS))])
+    for seed in SEEDS:
+        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="label").fit(points)
+        labelled = model.transform(points)
+        centres = dict(labelled.groupBy("label").agg(mean_shape).collect())
+        if len(centres) == clusters:
+            break
+    return labelled, centres

@@ -35,13 +35,14 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     rated = checkpoint_table(rated)
     users = checkpoint(rated.groupBy("user_id").agg(F.count("*").alias("films_seen")))
     audiences = rated.groupBy("movie_id").agg(F.count("*").alias("raters"))
-    chart = checkpoint(number_rows(audiences, [F.desc("raters"), "movie_id"], "chart_place"))
+    chart = checkpoint_table(number_rows(audiences, [F.desc("raters"), "movie_id"], "chart_place"))
     chart = chart.withColumn("popularity", F.col("raters") / max(users.count(), 1))
 
     active = users.where(F.col("films_seen") >= min_films)
     seen = HotKeys.from_sizes(active, ["user_id"], "films_seen").join(rated, active, spread_by="movie_id", how="semi")
     popularity = chart.select(F.col("movie_id").alias("similar_id"), "popularity")
-    neighbours = salted_join(checkpoint(similar_films(history)), popularity, ["similar_id"], spread_by="movie_id")
+    neighbours = checkpoint(similar_films(history).select("movie_id", "similar_id", "similarity"))
+    neighbours = checkpoint_table(salted_join(neighbours, popularity, ["similar_id"], spread_by="movie_id"))
     near_liked = HotKeys.from_sizes(chart, ["movie_id"], "raters").join(seen.where("liked"), neighbours, "user_id")
 
     evidence = [

@@ -42,7 +42,8 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     )
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(item, "other")
     similarity = (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity")
-    best = top_per_group(overlaps.select(both_ways, "shared", similarity), [item], [F.desc("similarity"), "other"], count)
+    scored = overlaps.select(both_ways, "shared", similarity)
+    best = top_per_group(scored, [item], [F.desc("similarity"), "other"], count)
     return best.select(item, "place", "other", "shared", "similarity")
 
 

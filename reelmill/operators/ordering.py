@@ -95,7 +95,8 @@ def _position_in_blocks(df: DataFrame, blocks: DataFrame, key: str, name: str) -
     place = F.row_number().over(Window.partitionBy("_block").orderBy(key))
     return (
         df.withColumn("_block", F.shiftright(key, BLOCK_BITS))
-        .join(blocks, "_block")
+        # The window needs the rows shuffled by block anyway, so a broadcast would save nothing.
+        .join(blocks.hint("shuffle_hash"), "_block")
         .withColumn(name, F.col("_start") + place - 1)
         .drop("_block", "_rows", "_start")
     )

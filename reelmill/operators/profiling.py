@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from reelmill.functions import patterns
-from reelmill.functions.columns import any_of, column, is_true, named, stack_rows, text_array
+from reelmill.functions.columns import any_of, column, is_true, named, stack_rows
 from reelmill.functions.statistics import count_total
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.reshape import text_rows, union_all
 from reelmill.scratch import checkpoint
 
 SPARSE_SHARE = 0.9
@@ -122,8 +123,7 @@ def summarize_fields(counts: DataFrame, row_count: int, null_share: float = SPAR
 
 def profile_columns(df: DataFrame, null_share: float = SPARSE_SHARE) -> DataFrame:
     """``summarize_fields`` for every column of a table, even an empty one."""
-    fields = df.sparkSession.range(1, numPartitions=1).select(F.explode(text_array(df.columns)).alias("field"))
-    counts = count_values(df, df.columns).unionByName(fields, allowMissingColumns=True)
+    counts = union_all([count_values(df, df.columns), text_rows(df.sparkSession, "field", df.columns)])
     return summarize_fields(counts, df.count(), null_share)
 
 

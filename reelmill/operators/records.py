@@ -162,22 +162,6 @@ def chosen_cells(records: DataFrame, fields: Sequence[str], aliases: Aliases | N
     return stacked.where(json_values.has_value(F.col("value"))).drop(RECORD)
 
 
-def key_census(records: DataFrame, order: str) -> DataFrame:
-    """Per key (``field``): how many records have it, what it holds there, and its lowest ``order``."""
-    kind = F.col("kind")
-    return (
-        all_cells(records)
-        .withColumn("kind", json_values.kind(F.col("value")))
-        .groupBy("field")
-        .agg(
-            F.count("*").alias("record_count"),
-            *[F.count_if(kind == name).alias(f"{name}_count") for name in ("null", "string", "list")],
-            F.count_if(~kind.isin("null", "string", "list")).alias("other_count"),
-            F.min(order).alias(f"first_{order}"),
-        )
-    )
-
-
 def column_keys(fields: DataFrame, max_width: int = MAX_TABLE_WIDTH) -> list[str]:
     """The sorted distinct values of ``field``, to become columns. Raises if no table could be that wide."""
     found = fields.select("field").distinct().orderBy("field").limit(max_width + 1).collect()
@@ -204,8 +188,10 @@ def column_names(keys: Sequence[str], taken: Iterable[str] = ()) -> dict[str, st
 
 def spread_records(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Replace ``record`` by one column of items per key, named as ``column_names`` gives."""
-    cells = F.transform(text_array(names), lambda key: with_value(F.col(RECORD)[key], json_values.items))
-    columns = [f"{RECORD}[{place}] AS {quoted(name)}" for place, name in enumerate(names.values())]
+    wanted = F.map_filter(RECORD, lambda key, _: key.isin(*names))
+    items = F.transform_values(wanted, lambda _, value: json_values.items(value))
+    cells = F.transform_keys(items, lambda key, _: F.array_position(text_array(names), key))
+    columns = [f"{RECORD}[{place}] AS {quoted(name)}" for place, name in enumerate(names.values(), 1)]
     return records.withColumn(RECORD, cells).selectExpr("*", *columns).drop(RECORD)
 
 

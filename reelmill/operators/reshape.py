@@ -1,12 +1,12 @@
-"""Counting events per entity and value, in long and in wide form."""
+"""Stacking and renaming tables, and counting events per entity and value in long and in wide form."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.columns import all_of, column
+from reelmill.functions.columns import all_of, column, text_array
 
 MAX_PIVOT_WIDTH = 1_000
 
@@ -16,6 +16,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def text_rows(spark: SparkSession, name: str, texts: Iterable[str]) -> DataFrame:
+    """A few texts as a one-column table, built without a Python worker."""
+    return spark.range(1, numPartitions=1).select(F.explode(text_array(texts)).alias(name))
+
+
 def prefix_columns(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Put ``prefix`` before the name of every column but those in ``keep``."""
     return df.toDF(*[name if name in keep else prefix + name for name in df.columns])

@@ -20,9 +20,13 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     never compared all against all: by prefix filtering (Xiao, Wang, Lin and Yu, 2008), two that are similar
     enough share one of their few rarest trigrams, so only those are joined.
     """
-    sides = [df.select("block", "text", F.lit(is_left).alias("is_left")) for df, is_left in [(left, True), (right, False)]]
-    distinct = sides[0].unionByName(sides[1]).dropna().distinct()
-    texts = checkpoint(distinct.withColumns({"text_id": F.monotonically_increasing_id(), "grams": trigrams(F.col("text"))}))
+    texts = checkpoint(
+        left.select("block", "text", F.lit(True).alias("is_left"))
+        .union(right.select("block", "text", F.lit(False)))
+        .dropna()
+        .distinct()
+        .withColumns({"text_id": F.monotonically_increasing_id(), "grams": trigrams(F.col("text"))})
+    )
 
     def side(name: str, *others: str) -> DataFrame:
         return texts.select(*others, *[F.col(part).alias(f"{name}_{part}") for part in ("text_id", "text", "grams")])
@@ -37,7 +41,11 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
 
 def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of text ids whose prefixes meet early enough for the rest to reach the threshold."""
+    """The pairs of text ids whose prefixes meet early enough for the rest to reach the threshold.
+
+    ``rest`` counts a text's trigrams from this one on, rarest first. A trigram that many texts still share
+    is cut into slices, so that no task pairs them all.
+    """
     gram = ["block", "gram"]
     grams = texts.select("block", "is_left", "text_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     usage = checkpoint(grams.groupBy(*gram).agg(F.count("*").alias("uses"), F.count_if("is_left").alias("lefts")))
@@ -47,7 +55,8 @@ def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
         HotKeys.from_sizes(usage, gram, "uses")
         .join(grams, usage, spread_by="text_id")
         .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where((F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator) & (lefts > 0) & (rights > 0))
+        .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .where((lefts > 0) & (rights > 0))
         .withColumn("slices", F.ceil(rights / PARTNERS_PER_SLICE))
         .transform(checkpoint)
     )

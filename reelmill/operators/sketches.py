@@ -1,56 +1,79 @@
-"""Distinct counts, quantiles and frequent values from mergeable summaries of bounded size."""
+"""Distinct counts, quantiles and frequent values from mergeable sketches of bounded size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A theta sketch of 2^13 hashes takes at most 64 KiB, is exact below that many values and off by 1% above.
-SKETCH_BITS = 13
-QUANTILE_ACCURACY = 4_000
-MERGE_GROUPS = 64
+DISTINCT_SKETCH_BITS = 13
+# A KLL sketch of this size misplaces a value by about 0.02% of the rows.
+QUANTILE_SKETCH_SIZE = 16_384
+MERGE_GROUPS = 256
 
+Aggregate = Callable[[Column], Column]
 
-def distinct_sketch(value: Column | str) -> Column:
+
+def distinct_sketch(value: Column) -> Column:
     """Aggregate: a sketch of the distinct values, which can be stored and merged later."""
-    return F.theta_sketch_agg(value, SKETCH_BITS)
+    return F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS)
 
 
 def merged_estimate(sketch: Column) -> Column:
     """Aggregate: the distinct values in all the non-null sketches together, whatever their order."""
-    return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_BITS))
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, DISTINCT_SKETCH_BITS))
+
+
+def _summarize(df: DataFrame, value: str, by: Sequence[str], build: Aggregate, merge: Aggregate) -> DataFrame:
+    """Per group, the exact ``value_count`` of non-null values and their merged ``summary``.
+
+    A group is in nearly every task, so the tasks' sketches are merged in two steps and none reads them all.
+    """
+    return (
+        df.where(F.isnotnull(value))
+        .select(*by, value, (F.spark_partition_id() % MERGE_GROUPS).alias("_part"))
+        .groupBy(*by, "_part")
+        .agg(F.count("*").alias("value_count"), build(F.col(value)).alias("summary"))
+        .groupBy(*by)
+        .agg(F.sum("value_count").alias("value_count"), merge(F.col("summary")).alias("summary"))
+    )
+
+
+def distinct_estimates(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group, its exact ``value_count`` and a ``distinct_estimate`` that never exceeds it."""
+    summaries = _summarize(df, value, by, distinct_sketch, merged_estimate)
+    return summaries.select(*by, "value_count", F.least("summary", "value_count").alias("distinct_estimate"))
 
 
 def approx_quantiles(df: DataFrame, value: str, percents: Sequence[int], by: Sequence[str]) -> DataFrame:
-    """One row per group and percent, with an ``estimate`` whose rank is off by about n / 4000 at most."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    by_percent = F.map_from_arrays(F.lit(list(percents)), estimates).alias("_estimates")
-    summary = df.groupBy(*by).agg(F.count(value).alias("value_count"), by_percent)
-    rows = summary.select(*by, "value_count", F.explode("_estimates").alias("percent", "estimate"))
-    return rows.select(*by, "percent", "value_count", "estimate")
+    """One row per group and percent, with an ``estimate`` that is one of the group's own double values."""
+    summaries = _summarize(
+        df,
+        value,
+        by,
+        build=lambda values: F.kll_sketch_agg_double(values, QUANTILE_SKETCH_SIZE),
+        merge=lambda sketches: F.kll_merge_agg_double(sketches, QUANTILE_SKETCH_SIZE),
+    )
+    estimates = F.kll_sketch_get_quantile_double("summary", F.lit([percent / 100 for percent in percents]))
+    rows = F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("percent", "estimate")
+    return summaries.select(*by, "value_count", rows).select(*by, "percent", "value_count", "estimate")
 
 
-def frequent_values(df: DataFrame, name: str, one_in: int) -> DataFrame:
+def frequent_values(df: DataFrame, value: str, one_in: int) -> DataFrame:
     """The values that fill at least one in ``one_in`` non-null rows, with ``count_estimate`` and ``total_rows``.
 
     A frequent-items sketch never counts too low, and too high by at most 3.5 / size of all rows. With a size
-    of 8 * ``one_in`` no such value is missed, and none with under half that share is reported. The tasks'
-    sketches are merged in two steps, so that no task has to read them all.
+    of 8 * ``one_in`` no such value is missed, and none with under half that share is reported.
     """
     size = F.lit(8 * one_in)
-    partial = (
-        df.where(F.isnotnull(name))
-        .select(name, (F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
-        .groupBy("_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col(name), size).alias("_sketch"), F.count("*").alias("_rows"))
-    )
-    # Grouped by a constant, because merging no sketches at all fails.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("_sketch"), size).alias("_sketch"),
-        F.sum("_rows").alias("total_rows"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(2 * one_in))
-    return (
-        merged.select(F.inline(top).alias(name, "count_estimate"), "total_rows")
-        .where(F.col("count_estimate") * one_in >= F.col("total_rows"))
+    # Grouped by a constant, so that an empty table gives no summary instead of an unreadable one.
+    summaries = _summarize(
+        df.withColumn("_table", F.lit(0)),
+        value,
+        ["_table"],
+        build=lambda values: F.call_function("approx_top_k_accumulate", values, size),
+        merge=lambda sketches: F.call_function("approx_top_k_combine", sketches, size),
     )
+    top = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(2 * one_in)))
+    counts = summaries.select(top.alias(value, "count_estimate"), F.col("value_count").alias("total_rows"))
+    return counts.where(F.col("count_estimate") * one_in >= F.col("total_rows"))

@@ -26,6 +26,11 @@ TYPE_RULES = (
     TypeRule("vote_count", casts.whole_number),
 )
 
+NUMERIC_COLUMNS = ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count")
+
+# Of two versions of a film, the one that is later in this order is the newer.
+VERSION_ORDER = ("export_date", "src_order")
+
 
 def is_not_adult() -> Column:
     """True only for rows flagged exactly ``False``, which leaves out corrupt rows as well."""
@@ -41,8 +46,16 @@ def clean_catalog(rows: DataFrame, strict: bool = False) -> DataFrame:
     return typed.withColumn("video", casts.flag(F.col("video")))
 
 
+def accepted_updates(updates: DataFrame) -> DataFrame:
+    """The typed rows of catalog exports that pass the catalog's rules and have an id."""
+    return clean_catalog(updates).where(F.isnotnull("id"))
+
+
 def rejected_rows(rows: DataFrame, need_id: bool = False) -> DataFrame:
-    """The unchanged rows that are corrupt or fail typing, with a ``reason``. Adult films aren't rejects."""
+    """The unchanged rows that are corrupt or fail typing, with a ``reason``. Adult films aren't rejects.
+
+    ``need_id`` also rejects rows without an id, which can't be merged into a stored catalog.
+    """
     rules = [replace(rule, required=True) if need_id and rule.name == "id" else rule for rule in TYPE_RULES]
     is_corrupt = ~is_true(F.col("adult").isin(*FLAG_VALUES))
     reason = F.when(is_corrupt, "corrupt adult flag").when(is_not_adult(), validation.rejection_reason(rules))

@@ -14,7 +14,8 @@ from reelmill.functions import free_text, json_values
 from reelmill.functions.columns import evaluated_once, named, stack_rows
 from reelmill.operators import records
 from reelmill.operators.dedup import keep_first
-from reelmill.operators.profiling import SPARSE_SHARE, aggregate_rows, is_sparse
+from reelmill.operators.key_usage import key_fill
+from reelmill.operators.profiling import SPARSE_SHARE
 from reelmill.operators.records import RECORD, KeyFilter
 from reelmill.scratch import checkpoint
 
@@ -79,7 +80,10 @@ TEXT_KEYS = ("url", "title", "imdb_link")
 MONEY_KEYS = ("Box office", "Budget")
 FREE_TEXT_KEYS = (*MONEY_KEYS, "Release date", "Running time")
 TYPED_KEYS = (*TEXT_KEYS, *FREE_TEXT_KEYS, *LIST_COLUMNS.values())
-FILM_COLUMNS = ("src_order", "imdb_id", *TEXT_KEYS, "box_office", "budget", "release_date", "running_time", *LIST_COLUMNS)
+
+PARSED_COLUMNS = ("box_office", "budget", "release_date", "running_time")
+FILM_COLUMNS = ("src_order", "imdb_id", *TEXT_KEYS, *PARSED_COLUMNS, *LIST_COLUMNS)
+DERIVED_COLUMNS = ("imdb_id", "alt_titles")
 
 # A citation mark in a budget, with any letters s right after it.
 BUDGET_CITATION = r"\[\d+\]s*"
@@ -118,11 +122,15 @@ def budget_dollars(text: Column) -> Column:
     return free_text.dollars(text, ignore=BUDGET_CITATION)
 
 
-def film_pages(pages: DataFrame, *keys: str) -> DataFrame:
+def linked_title_id() -> Column:
+    """The title id in the record's link."""
+    return free_text.title_id(merged_text("imdb_link"))
+
+
+def film_pages(pages: DataFrame, *keys: str, rule: KeyFilter = FILM_PAGE) -> DataFrame:
     """The pages that describe a film, parsed as by ``parse_pages`` and with the ``imdb_id`` of their link."""
-    parsed = parse_pages(pages, *keys, *FILM_PAGE.keys) if keys else parse_pages(pages)
-    films = parsed.where(FILM_PAGE.accepts()).drop("record_json")
-    return films.withColumn("imdb_id", free_text.title_id(merged_text("imdb_link")))
+    parsed = parse_pages(pages, *keys, *rule.keys, "imdb_link") if keys else parse_pages(pages)
+    return parsed.where(rule.accepts()).drop("record_json").withColumn("imdb_id", linked_title_id())
 
 
 @cache
@@ -182,19 +190,7 @@ class FilmRecords:
     def from_pages(cls, pages: DataFrame, null_share: float = SPARSE_SHARE) -> "FilmRecords":
         """Keys that are missing in ``null_share`` of the films or more aren't kept."""
         rows = checkpoint(tidy_keys(first_per_film(film_pages(pages))))
-        row_count = F.lit(rows.count()).cast("bigint")
-        # The two derived columns take the place of any scraped key with their name.
-        derived = ("imdb_id", "alt_titles")
-        scraped = (
-            records.all_cells(rows.select(RECORD))
-            .where(~F.col("field").isin(*derived))
-            .groupBy("field")
-            .agg(F.count_if(json_values.has_value(F.col("value"))).alias("filled"))
-        )
-        own = aggregate_rows(rows, "field", {name: {"filled": F.count(name)} for name in derived})
-        null_count = row_count - F.col("filled")
-        usage = {"null_count": null_count, "row_count": row_count, "kept": ~is_sparse(null_count, row_count, null_share)}
-        return cls(rows, checkpoint(scraped.unionByName(own).select("field", *named(usage))))
+        return cls(rows, key_fill(rows, DERIVED_COLUMNS, null_share))
 
     def kept_keys(self) -> list[str]:
         """The keys that become columns. They are few, because each is in a fixed share of the records."""
@@ -203,14 +199,14 @@ class FilmRecords:
     def untyped_table(self) -> DataFrame:
         """Every film with ``src_order`` and only the kept columns, each scraped one as its items."""
         kept = self.kept_keys()
-        rows = self._with_title_items().drop(*{"imdb_id", "alt_titles"}.difference(kept))
-        scraped = [key for key in kept if key not in ("imdb_id", "alt_titles")]
+        rows = self._with_title_items().drop(*set(DERIVED_COLUMNS).difference(kept))
+        scraped = [key for key in kept if key not in DERIVED_COLUMNS]
         return records.spread_records(rows, records.column_names(scraped, taken=self.rows.columns))
 
     def typed_table(self) -> DataFrame:
         """The columns of ``clean_infoboxes`` however sparse, ``alt_titles``, and the other kept keys."""
         typed = self._with_title_items().select("src_order", "imdb_id", *typed_columns(), "alt_titles", RECORD)
-        others = [key for key in self.kept_keys() if key not in (*TYPED_KEYS, "imdb_id", "alt_titles")]
+        others = [key for key in self.kept_keys() if key not in (*TYPED_KEYS, *DERIVED_COLUMNS)]
         return records.spread_records(typed, records.column_names(others, taken=typed.columns))
 
     def _with_title_items(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions import json_values
 from reelmill.operators.records import RECORD, parse_records, value_of
 from reelmill.sinks.destination import Destination
-from reelmill.sources import csv_files, deliveries, json_arrays
+from reelmill.sources import csv_files, deliveries, json_files
 from reelmill.sources.tables import RATING_FIELDS
 
 
@@ -15,15 +15,15 @@ def take_in_pages(folder: str, destination: Destination) -> DataFrame:
 
     Unreadable files and elements that aren't objects go to ``page_rejects``.
     """
-    elements = json_arrays.array_elements(deliveries.read_files(destination.spark, folder))
-    destination.table("page_rejects").replace(json_arrays.rejects_of(elements).hint("rebalance"))
+    elements = json_files.array_elements(deliveries.read_files(destination.spark, folder))
+    destination.table("page_rejects").replace(json_files.rejects_of(elements).hint("rebalance"))
 
     def keys_holding(kind: str) -> Column:
         return F.array_size(F.filter("kinds", lambda found: found == kind))
 
     kinds = F.transform(F.map_values(RECORD), json_values.kind)
     return (
-        parse_records(json_arrays.records_of(elements))
+        parse_records(json_files.records_of(elements))
         .withColumn("kinds", kinds)
         .select(
             "file_no",

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill import filesystem
-from reelmill.functions.columns import named, text_array
+from reelmill.functions.columns import named
+from reelmill.functions.statistics import sums
 from reelmill.operators.ordering import running_total, with_position
+from reelmill.operators.reshape import text_rows
 from reelmill.plans.ratings import with_rated_at
 from reelmill.scratch import cached
 from reelmill.sinks.destination import Destination
@@ -51,9 +53,14 @@ def load_in_batches(ratings: DataFrame, destination: Destination) -> DataFrame:
     batched = numbered.withColumn("batch_no", F.expr(f"row_no DIV {destination.batch_rows:d}")).drop("row_no")
     report = table.create(with_rated_at(batched))
     bounds = {"first_src_order": F.min("src_order"), "last_src_order": F.max("src_order")}
-    batches = table.read(split_by="src_order").groupBy("batch_no").agg(F.count("*").alias("rows_loaded"), *named(bounds))
-    ranges = _with_row_ranges(batches, "batch_no").select("batch_no", "rows_loaded", "rows_before", "rows_after", *bounds)
-    audit.replace(ranges.withColumn("elapsed_seconds", F.lit(report.seconds)))
+    audit.replace(
+        table.read(split_by="src_order")
+        .groupBy("batch_no")
+        .agg(F.count("*").alias("rows_loaded"), *named(bounds))
+        .transform(_with_row_ranges, "batch_no")
+        .select("batch_no", "rows_loaded", "rows_before", "rows_after", *bounds)
+        .withColumn("elapsed_seconds", F.lit(report.seconds))
+    )
     return audit.read()
 
 
@@ -80,18 +87,18 @@ def append_deliveries(folder: str, destination: Destination, files_per_write: in
     progress = destination.progress_folder(f"deliveries-{step_name(folder)}")
     start_batches(deliveries.stream_files(spark, folder, files_per_write), progress, load_files).awaitTermination()
 
+    # The stream never sees zero-byte files, but they belong in the audit.
     names = sorted(filesystem.empty_files(spark, folder))
     if names or not audit.exists():
-        empty_files = spark.range(1).select(F.explode(text_array(names)).alias("name"))
-        load_files(empty_files.select(deliveries.file_number("name"), F.lit("").alias("file_text")), step_name(*names))
+        empty_files = text_rows(spark, "name", names).select(deliveries.file_number("name"))
+        load_files(empty_files.withColumn("file_text", F.lit("")), step_name(*names))
     return delivery_audit(destination)
 
 
 def delivery_audit(destination: Destination) -> DataFrame:
     """Per delivered file: rows loaded and rejected, and the rows loaded before it and with it."""
     files = destination.table("rating_audit").read(split_by="file_no").groupBy("file_no")
-    counts = files.agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
-    return _with_row_ranges(counts, "file_no")
+    return _with_row_ranges(files.agg(*sums("rows_loaded", "rows_rejected")), "file_no")
 
 
 def _with_row_ranges(counts: DataFrame, order: str) -> DataFrame:

@@ -8,24 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.columns import first_label
+from reelmill.functions.statistics import sums
 from reelmill.operators.dedup import first_with_totals, last_with_totals
 from reelmill.plans import catalog, infobox, movies
+from reelmill.plans.catalog import VERSION_ORDER, accepted_updates
 from reelmill.plans.ratings import rating_counts
 from reelmill.scratch import checkpoint
 from reelmill.sinks.destination import Destination
 from reelmill.sinks.table import LoadReport
-from reelmill.sources import csv_files, json_arrays
+from reelmill.sources import csv_files, json_files
 from reelmill.sources.tables import RATING_FIELDS
 
-VERSION_ORDER = ("export_date", "src_order")
 START = "start"
 
 
-def accepted_updates(updates: DataFrame) -> DataFrame:
-    """The typed rows of catalog exports that pass the catalog's rules and have an id."""
-    return catalog.clean_catalog(updates).where(F.isnotnull("id"))
-
-
 class StoredCatalog:
     """The clean catalog with the newest version of each film id."""
 
@@ -102,11 +98,11 @@ class StoredInfoboxes:
         """Merge crawl files (file_no, file_text) that haven't been merged before."""
 
         def films_of(new_files: DataFrame) -> DataFrame:
-            records = json_arrays.records_of(json_arrays.array_elements(new_files))
+            records = json_files.records_of(json_files.array_elements(new_files))
             pages = records.select("file_no", F.col("record_no").cast("bigint").alias("src_order"), "record_json")
             return self._films(pages, "recrawl", copies=1)
 
-        self.rejects.upsert(json_arrays.rejects_of(json_arrays.array_elements(files.select("file_no", "file_text"))))
+        self.rejects.upsert(json_files.rejects_of(json_files.array_elements(files.select("file_no", "file_text"))))
         return self.table.merge_files(files, films_of, self._first_arrivals)
 
     def read(self) -> DataFrame:
@@ -140,7 +136,7 @@ class StoredRatingCounts:
             return counts.withColumn("added", F.col("rating_count"))
 
         def summed(counts: DataFrame) -> DataFrame:
-            return counts.groupBy(*self.table.keys).agg(*[F.sum(name).alias(name) for name in ("rating_count", "added")])
+            return counts.groupBy(*self.table.keys).agg(*sums("rating_count", "added"))
 
         return self.table.merge_files(files, counts_of, summed)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.columns import column
 from reelmill.functions.statistics import count_total
+from reelmill.operators.partitioning import use_all_cores
 from reelmill.operators.reshape import union_all
 from reelmill.plans import catalog, infobox, movies
 from reelmill.plans.rating_loads import load_ratings
@@ -14,8 +15,8 @@ from reelmill.plans.ratings import COUNT_COLUMNS
 from reelmill.scratch import checkpoint, checkpoint_table
 from reelmill.sinks.destination import Destination
 from reelmill.sinks.table import LoadReport, TableExistsError, step_name
-from reelmill.sources import csv_files, deliveries, json_arrays
-from reelmill.sources.tables import CATALOG_COLUMNS
+from reelmill.sources import csv_files, deliveries, json_files
+from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS
 
 
 def load_warehouse(
@@ -24,69 +25,90 @@ def load_warehouse(
     ratings_path: str,
     destination: Destination,
     strict: bool = False,
+    json_lines: bool = False,
     missing_marks: Sequence[str] = csv_files.MISSING_MARKS,
 ) -> list[LoadReport]:
     """Load ``movies``, ``ratings`` and ``movies_with_ratings``, and report rows and time per table.
 
-    Each path is a file, a folder or a glob: JSON arrays of scraped pages, ordered by path; catalog CSV; and
-    ratings CSV. What can't be used goes to ``page_rejects``, ``infobox_rejects`` and ``catalog_rejects``. If
-    ``strict``, a catalog value that can't be typed stops the load before anything is written.
+    Each path is a file, a folder or a glob: scraped pages as JSON arrays or as ``json_lines``, ordered by
+    path; catalog CSV; and ratings CSV. What can't be used goes to ``page_rejects``, ``infobox_rejects`` and
+    ``catalog_rejects``. If ``strict``, a catalog value that can't be typed stops the load before any write.
 
     ``ratings`` is replaced, but the film tables are only ever created: a destination that holds those of
-    another or a finished load is refused. A stopped load resumes when it is called with the same paths.
+    another or a finished load is refused. A stopped load resumes when it is called with the same arguments,
+    and takes the files to be unchanged.
     """
     spark = destination.spark
-    step = step_name(infobox_path, catalog_path, ratings_path, tuple(missing_marks))
+    step = step_name(infobox_path, catalog_path, ratings_path, json_lines, tuple(missing_marks))
     films, rated_films = destination.table("movies"), destination.table("movies_with_ratings")
     if rated_films.exists() or (films.exists() and not films.has_step(step)):
         raise TableExistsError("the destination already holds the film tables of an earlier load")
 
-    catalog_rows = checkpoint_table(read_catalog(spark, catalog_path, missing_marks))
+    catalog_rows = _read_catalog(spark, catalog_path, missing_marks)
     clean_catalog = catalog.clean_catalog(catalog_rows, strict)
-
-    elements = json_arrays.array_elements(deliveries.read_files(spark, infobox_path))
-    pages = json_arrays.records_of(elements).select(F.struct("file_path", "record_no").alias("src_order"), "record_json")
-    first_pages = checkpoint(infobox.first_per_film(infobox.film_pages(pages, *infobox.TYPED_KEYS)))
+    elements = _read_pages(spark, infobox_path, json_lines)
+    first_pages = _first_film_pages(elements)
     infoboxes = first_pages.select("src_order", "imdb_id", *infobox.typed_columns())
 
     reports = [
-        destination.table("page_rejects").replace(json_arrays.rejects_of(elements), step),
+        destination.table("page_rejects").replace(json_files.rejects_of(elements), step),
         destination.table("infobox_rejects").replace(infobox.unreadable_values(first_pages), step),
         destination.table("catalog_rejects").replace(catalog.rejected_rows(catalog_rows).drop("src_order"), step),
         load_ratings(ratings_path, destination, step),
     ]
-    ratings = destination.table("ratings").read(split_by="user_id")
-    rated = checkpoint(movies.build_rated_movies(infoboxes, clean_catalog, ratings))
+    ratings = _ratings_to_count(ratings_path, destination)
+    rated = checkpoint_table(movies.build_rated_movies(infoboxes, clean_catalog, ratings))
     # The table that marks the load as finished comes last.
     return [*reports, films.create(rated.select(*movies.MOVIE_COLUMNS), step), rated_films.create(rated, step)]
 
 
-def read_catalog(spark: SparkSession, path: str, missing_marks: Sequence[str]) -> DataFrame:
-    """The catalog's text columns, found by their header names in files that may have more."""
-    header = csv_files.read_header(spark, path)
-    absent = [name for name in CATALOG_COLUMNS if name not in header]
-    if absent:
-        raise ValueError(f"the catalog at {path} lacks the columns {', '.join(absent)}")
-    rows = csv_files.read_text_csv(spark, path, header, missing_marks)
-    return rows.select(F.monotonically_increasing_id().alias("src_order"), *CATALOG_COLUMNS)
-
-
 def summarize_warehouse(destination: Destination) -> DataFrame:
     """Rows, distinct films and ratings in each of the three stored tables."""
     counted_ratings = sum(F.zeroifnull(column(name)) for name in COUNT_COLUMNS.values())
     measures = {
-        "movies": ("kaggle_id", "kaggle_id", F.lit(None).cast("bigint")),
-        "ratings": ("user_id", "movie_id", F.count("rating")),
-        "movies_with_ratings": ("kaggle_id", "kaggle_id", count_total(counted_ratings)),
+        "movies": ("kaggle_id", F.lit(None).cast("bigint")),
+        "ratings": ("movie_id", F.count("rating")),
+        "movies_with_ratings": ("kaggle_id", count_total(counted_ratings)),
     }
     return union_all(
         destination.table(name)
-        .read(split_by)
+        .read(split_by=film)
         .agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(film).alias("film_count"),
             rating_total.alias("rating_total"),
         )
-        for name, (split_by, film, rating_total) in measures.items()
+        for name, (film, rating_total) in measures.items()
     )
+
+
+def _read_catalog(spark: SparkSession, path: str, missing_marks: Sequence[str]) -> DataFrame:
+    """The catalog's text columns, found by their header names in files that may have more. Parsed once."""
+    header = csv_files.read_header(spark, path)
+    absent = [name for name in CATALOG_COLUMNS if name not in header]
+    if absent:
+        raise ValueError(f"the catalog at {path} lacks the columns {', '.join(absent)}")
+    rows = csv_files.read_text_csv(spark, path, header, missing_marks)
+    return checkpoint_table(rows.select(F.monotonically_increasing_id().alias("src_order"), *CATALOG_COLUMNS))
+
+
+def _read_pages(spark: SparkSession, path: str, json_lines: bool) -> DataFrame:
+    if json_lines:
+        return json_files.line_elements(spark, path)
+    return json_files.array_elements(deliveries.read_files(spark, path).drop("file_no"))
+
+
+def _first_film_pages(elements: DataFrame) -> DataFrame:
+    """The first page of each film, in the order of the columns that give an element's place. Parsed once."""
+    pages = json_files.records_of(elements)
+    place = F.struct(*pages.drop("record_json").columns)
+    pages = use_all_cores(pages.select(place.alias("src_order"), "record_json"), "src_order")
+    return checkpoint(infobox.first_per_film(infobox.film_pages(pages, *infobox.TYPED_KEYS)))
+
+
+def _ratings_to_count(path: str, destination: Destination) -> DataFrame:
+    """The loaded ratings from where they are quickest to read: Parquet beats CSV, and CSV beats a database."""
+    if destination.is_database:
+        return csv_files.read_typed_csv(destination.spark, path, RATING_FIELDS)
+    return destination.table("ratings").read()

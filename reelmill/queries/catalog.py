@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import casts
-from reelmill.functions.columns import stack_rows
 from reelmill.operators import profiling, validation
-from reelmill.operators.dedup import keep_first, repeated_keys
-from reelmill.operators.ordering import with_previous
-from reelmill.plans import catalog
-from reelmill.plans.catalog import FLAG_VALUES, TYPE_RULES, is_not_adult
-from reelmill.plans.updates import VERSION_ORDER
+from reelmill.operators.dedup import repeated_keys
+from reelmill.operators.repair import rejoin_split_rows
+from reelmill.plans import catalog, source_reports
+from reelmill.plans.catalog import FLAG_VALUES, NUMERIC_COLUMNS, TYPE_RULES, is_not_adult
 from reelmill.sinks.destination import Destination, Target
 from reelmill.sources.tables import read_table
 
-TRACKED_FIELDS = ("title", "budget", "revenue", "runtime", "release_date")
-NUMERIC_FIELDS = ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count")
-
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_rows")
@@ -36,7 +31,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, destination: Target = None
     return clean
 
 
-def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that cleaning sets aside, with the reason."""
     return catalog.rejected_rows(_rows(spark, data_dir)).select("src_order", "id", "title", "reason")
 
@@ -48,6 +43,11 @@ def corrupt_catalog_rows(
     return profiling.out_of_domain(_rows(spark, data_dir), column, allowed)
 
 
+def repair_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the rows that a line break in the overview has cut in two, and that lose most fields in cleaning."""
+    return rejoin_split_rows(_rows(spark, data_dir), order="src_order", broken_in="overview")
+
+
 def filter_out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the monthly exports whose adult flag isn't an allowed value."""
     return profiling.out_of_domain(read_table(spark, data_dir, "catalog_updates"), "adult", FLAG_VALUES)
@@ -68,7 +68,7 @@ def catalog_cast_failures(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the numeric fields of every row, corrupt ones included; unreadable text becomes null."""
-    numbers = [casts.decimal_number(F.col(name)).alias(name) for name in NUMERIC_FIELDS]
+    numbers = [casts.decimal_number(F.col(name)).alias(name) for name in NUMERIC_COLUMNS]
     return _rows(spark, data_dir).select("src_order", *numbers)
 
 
@@ -82,13 +82,14 @@ def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_to_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read both flags of every row; only the exact text ``True`` is true."""
-    return _rows(spark, data_dir).select("src_order", *[casts.flag(F.col(name)).alias(name) for name in ("adult", "video")])
+    flags = [casts.flag(F.col(name)).alias(name) for name in ("adult", "video")]
+    return _rows(spark, data_dir).select("src_order", *flags)
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every row's release date beside its text."""
-    text = F.col("release_date")
-    return _rows(spark, data_dir).select("src_order", text.alias("raw_text"), casts.iso_date(text).alias("release_date"))
+    texts = _rows(spark, data_dir).select("src_order", F.col("release_date").alias("raw_text"))
+    return texts.withColumn("release_date", casts.iso_date(F.col("raw_text")))
 
 
 def value_counts(spark: SparkSession, data_dir: str, keep_null: bool = True) -> DataFrame:
@@ -101,17 +102,6 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(filter_equals(spark, data_dir), ["id", "imdb_id"], order="src_order")
 
 
-def catalog_change_log(spark: SparkSession, data_dir: str, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
+def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how the raw texts of titles, amounts, runtimes and dates changed from version to version."""
-    usable = is_not_adult() & F.isnotnull("id")
-    first = keep_first(_rows(spark, data_dir).where(usable), ["id"], ["src_order"])
-    later = read_table(spark, data_dir, "catalog_updates").where(usable)
-    versions = later.unionByName(first, allowMissingColumns=True).select("id", *VERSION_ORDER, *fields)
-    values = {name: {"old_value": F.col("before")[name], "new_value": F.col(name)} for name in fields}
-    return (
-        with_previous(versions, ["id"], VERSION_ORDER, fields, "before")
-        .where(F.isnotnull("before"))
-        .select("src_order", "id", "export_date", stack_rows("field", values))
-        .where(~F.equal_null("old_value", "new_value"))
-        .select("src_order", "field", "id", "export_date", "old_value", "new_value")
-    )
+    return source_reports.catalog_changes(_rows(spark, data_dir), read_table(spark, data_dir, "catalog_updates"))

@@ -115,6 +115,20 @@ def fill_zero_from_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def amounts_in_millions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List catalog amounts that were entered in millions, as shown by an infobox amount about a million times theirs.
+
+    Not being 0, such an amount wins the reconciliation and distorts every return on budget.
+    """
+    in_dollars = F.col("catalog_value") * 1e6
+    return (
+        fill_zero_from_fallback(spark, data_dir)
+        .where((F.col("measure") != "runtime") & (in_dollars > 0))
+        .where(F.col("wiki_value").between(in_dollars / 2, in_dollars * 2))
+        .select(*PAIR, "measure", "catalog_value", "wiki_value", in_dollars.alias("corrected_value"))
+    )
+
+
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the sources agree on runtime, budget, revenue and date. A 0 is an unknown amount."""
     pairs = {
@@ -128,7 +142,9 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the scatter plots of infobox against catalog values to grid counts that show the outliers."""
     pairs = {
-        measure: (F.zeroifnull(in_wiki), F.zeroifnull(in_catalog)) for measure, (in_catalog, in_wiki) in MEASURES.items()
+        measure: (
+            F.zeroifnull(in_wiki), F.zeroifnull(in_catalog)
+        ) for measure, (in_catalog, in_wiki) in MEASURES.items()
     }
     pairs["release_year"] = tuple(map(F.year, DATES))
     return reconcile.scatter_grid(inputs.joined_sources(spark, data_dir), pairs, GRID_WIDTHS, SIDES)

@@ -35,7 +35,8 @@ WITH {MOVIES}
 SELECT src_order_kaggle, {_TITLES_AND_DATES}, (release_date_wiki - release_date_kaggle)::INTEGER AS gap_days
 FROM joined WHERE {DATE_CONFLICT}"""
 
-DROP_DATE_CONFLICTS = f"WITH {MOVIES} SELECT src_order_kaggle, {_TITLES_AND_DATES} FROM joined WHERE NOT {DATE_CONFLICT}"
+DROP_DATE_CONFLICTS = f"""
+WITH {MOVIES} SELECT src_order_kaggle, {_TITLES_AND_DATES} FROM joined WHERE NOT {DATE_CONFLICT}"""
 
 TITLE_MISMATCHES = f"""
 WITH {MOVIES}
@@ -48,7 +49,8 @@ FROM joined WHERE (release_date_wiki = release_date_kaggle) IS NOT TRUE"""
 
 MISSING_AFTER_JOIN = f"""
 WITH {MOVIES}
-SELECT src_order_kaggle, 'no_catalog_title' AS problem, {_TITLES_AND_DATES} FROM joined WHERE coalesce(title_kaggle, '') = ''
+SELECT src_order_kaggle, 'no_catalog_title' AS problem, {_TITLES_AND_DATES}
+FROM joined WHERE coalesce(title_kaggle, '') = ''
 UNION ALL SELECT src_order_kaggle, 'no_wiki_date', {_TITLES_AND_DATES} FROM joined WHERE release_date_wiki IS NULL"""
 
 FILTER_MISSING = f"""
@@ -63,7 +65,8 @@ FILL_NULLS = f"WITH {MOVIES} SELECT src_order_kaggle, imdb_id, {_FILLED} FROM jo
 FILTER_THRESHOLD = f"""
 WITH {MOVIES} SELECT src_order_kaggle, imdb_id, title_kaggle, {_FILLED} FROM joined WHERE joined.box_office < 1e9"""
 
-BOX_OFFICE_UNDER_BILLION = f"SELECT src_order_kaggle, imdb_id, title_kaggle, box_office, revenue FROM ({FILTER_THRESHOLD})"
+BOX_OFFICE_UNDER_BILLION = f"""
+SELECT src_order_kaggle, imdb_id, title_kaggle, box_office, revenue FROM ({FILTER_THRESHOLD})"""
 
 FILL_ZERO_FROM_FALLBACK = f"""
 WITH {_MEASURES}
@@ -71,11 +74,17 @@ SELECT src_order_kaggle, measure, imdb_id, c AS catalog_value, w AS wiki_value,
     CASE WHEN final_value IS NULL THEN 'none' WHEN c = 0 THEN 'wiki' ELSE 'catalog' END AS origin
 FROM measures WHERE NOT {DATE_CONFLICT}"""
 
+AMOUNTS_IN_MILLIONS = f"""
+WITH {_MEASURES}
+SELECT src_order_kaggle, imdb_id, measure, c AS catalog_value, w AS wiki_value, c * 1e6 AS corrected_value
+FROM measures WHERE NOT {DATE_CONFLICT} AND measure <> 'runtime' AND c > 0 AND w BETWEEN c * 5e5 AND c * 2e6"""
+
 SOURCE_AGREEMENT = f"""
 WITH {_MEASURES},
 known AS (
     SELECT measure, nullif(w, 0) AS w, nullif(c, 0) AS c, true AS is_pair FROM measures
-    UNION ALL SELECT 'release_date', release_date_wiki - DATE '1970-01-01', release_date_kaggle - DATE '1970-01-01', true
+    UNION ALL SELECT 'release_date', release_date_wiki - DATE '1970-01-01', release_date_kaggle - DATE '1970-01-01',
+        true
     FROM joined)
 SELECT measure, count(is_pair) - count(w) AS wiki_unknown, count(is_pair) - count(c) AS catalog_unknown,
     count(*) FILTER (abs(w - c) < 0.5) AS equal_count, count(*) FILTER (abs(w - c) >= 0.5) AS different_count,

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import json_values
-from reelmill.functions.casts import is_finite, utc_date
-from reelmill.functions.columns import stack_rows
+from reelmill.functions.casts import is_finite
+from reelmill.functions.columns import evaluated_once, stack_rows
 from reelmill.operators import records, sketches
-from reelmill.plans.ratings import has_ids, is_dated
+from reelmill.plans import rating_reports
 from reelmill.queries import inputs
 from reelmill.sinks.destination import Destination, Target
 from reelmill.sources.tables import read_table
@@ -25,33 +25,16 @@ def approx_film_audience(
     Stores one sketch per film and year in ``audience_sketches`` and answers both spans from that table.
     """
     table = Destination.at(spark, destination).table("audience_sketches")
-    table.replace(
-        read_table(spark, data_dir, "ratings")
-        .where(has_ids() & is_dated())
-        .groupBy("movie_id", F.year(utc_date(F.col("rated_epoch"))).alias("year"))
-        .agg(F.count("*").alias("rating_count"), sketches.distinct_sketch("user_id").alias("sketch"))
-    )
-    return (
-        table.read(split_by="movie_id")
-        .groupBy("movie_id")
-        .agg(
-            F.sum("rating_count").alias("rating_count"),
-            sketches.merged_estimate(F.col("sketch")).alias("raters"),
-            sketches.merged_estimate(F.when(F.col("year") >= recent_from, F.col("sketch"))).alias("recent_raters"),
-        )
-    )
+    table.replace(rating_reports.yearly_audiences(read_table(spark, data_dir, "ratings")))
+    spans = {"raters": F.lit(True), "recent_raters": F.col("year") >= recent_from}
+    return rating_reports.audience_estimates(table.read(split_by="movie_id"), spans)
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each infobox key holds, to tell identifiers from categories."""
-    value = F.col("value")
     cells = records.all_cells(records.parse_records(read_table(spark, data_dir, "wiki_records")))
-    estimate = F.theta_sketch_estimate(sketches.distinct_sketch(json_values.identity(value)))
-    return (
-        cells.where(json_values.has_value(value))
-        .groupBy("field")
-        .agg(F.count("*").alias("value_count"), F.least(estimate, F.count("*")).alias("distinct_estimate"))
-    )
+    values = cells.select("field", evaluated_once(json_values.identity(F.col("value"))).alias("value"))
+    return sketches.distinct_estimates(values, "value", by=["field"])
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS) -> DataFrame:

@@ -1,18 +1,12 @@
 """The reconciled film table, and reports on its genres and people."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.columns import first_label
-from reelmill.functions.free_text import entry_names
-from reelmill.functions.statistics import correlation
-from reelmill.operators.dedup import top_per_group
-from reelmill.operators.distributions import quantiles
-from reelmill.operators.joins import null_safe_join, salted_join
-from reelmill.plans import catalog, movies
-from reelmill.plans.ratings import film_means, rating_distribution
+from reelmill.operators.joins import salted_join
+from reelmill.plans import film_reports, movies
+from reelmill.plans.ratings import rating_distribution
 from reelmill.queries import inputs
-from reelmill.scratch import checkpoint
 from reelmill.sources.tables import read_table
 
 
@@ -65,90 +59,21 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.film_credits(inputs.film_table(spark, data_dir))
 
 
-def top_films_per_genre(spark: SparkSession, data_dir: str, count: int = 10, min_ratings: int = 50) -> DataFrame:
-    """Shortlist the best-rated films of each genre, among those with enough ratings."""
-    genre = F.explode(entry_names(F.col("genres"))).alias("genre")
-    film_genres = inputs.film_table(spark, data_dir).select("kaggle_id", genre).distinct()
-    means = film_means(read_table(spark, data_dir, "ratings")).where(F.col("rating_count") >= min_ratings)
-    rated = film_genres.join(means.withColumnRenamed("movie_id", "kaggle_id"), "kaggle_id")
-    best = top_per_group(rated, ["genre"], [F.desc("mean_rating"), F.desc("rating_count"), "kaggle_id"], count)
-    return best.select("genre", "place", "kaggle_id", "rating_count", "mean_rating")
+def top_films_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlist the ten best-rated films of each genre, among those with at least 50 ratings."""
+    return film_reports.top_per_genre(inputs.film_table(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up films, money and the median return by genre and year, with subtotals that count a film once."""
-    group = ["genre", "release_year"]
-    is_priced = (F.col("budget") > 0) & (F.col("revenue") > 0)
-    films = checkpoint(
-        inputs.film_table(spark, data_dir)
-        .select(
-            entry_names(F.col("genres")).alias("genres"),
-            F.year("release_date").alias("year"),
-            *[F.when(is_priced, F.col(name)).alias(name) for name in ("budget", "revenue")],
-        )
-        .where(F.isnotnull("year") & (F.array_size("genres") > 0))
-    )
-    # Null stands for "all", so a film enters each subtotal once however many genres it has.
-    members = films.withColumn("genre", F.explode(F.array_append("genres", F.lit(None).cast("string")))).withColumn(
-        "release_year", F.explode(F.array("year", F.lit(None)))
-    )
-    totals = members.groupBy(*group).agg(
-        F.count("*").alias("film_count"),
-        F.count("budget").alias("priced_count"),
-        F.sum("budget").alias("total_budget"),
-        F.sum("revenue").alias("total_revenue"),
-    )
-    returns = members.withColumn("return", F.col("revenue") / F.col("budget"))
-    medians = quantiles(returns, "return", {"median_return": 0.5}, by=group)
-    has_genre, has_year = map(F.isnotnull, group)
-    grain = first_label({"genre_year": has_genre & has_year, "genre": has_genre, "year": has_year}, otherwise="all")
-    return null_safe_join(totals, medians, group, "left").select(grain.alias("grain"), "*")
+    return film_reports.genre_year_summary(inputs.film_table(spark, data_dir))
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each film how its director's earlier films did, never looking at later releases."""
-    day = ["director", "release_date"]
-    films = (
-        inputs.film_table(spark, data_dir)
-        .groupBy("imdb_id", "director")
-        .agg(F.min("release_date").alias("release_date"), F.max("revenue").alias("revenue"))
-        .where(F.isnotnull("release_date"))
-    )
-    directors = F.array_distinct(F.array_compact(F.transform("director", movies.person_name)))
-    directed = checkpoint(films.withColumn("director", F.explode(directors)))
-
-    # One row per director and day: the calendar bounds each window, however many films a name has.
-    earned = F.when(F.col("revenue") > 0, F.col("revenue"))
-    days = directed.groupBy(*day).agg(
-        F.count("*").alias("films"), F.sum(earned).alias("earned"), F.count(earned).alias("earning_films")
-    )
-    career = Window.partitionBy("director").orderBy("release_date")
-    earlier = career.rowsBetween(Window.unboundedPreceding, -1)
-    record = days.select(
-        *day,
-        F.coalesce(F.sum("films").over(earlier), F.lit(0)).alias("prior_films"),
-        F.try_divide(F.sum("earned").over(earlier), F.sum("earning_films").over(earlier)).alias("prior_mean_revenue"),
-        F.datediff("release_date", F.lag("release_date").over(career)).alias("days_since_last"),
-    )
-    return salted_join(directed, record, day, spread_by="imdb_id").select("imdb_id", *record.columns)
-
-
-def vote_agreement(spark: SparkSession, data_dir: str, min_votes: int = 10) -> DataFrame:
+    return film_reports.director_track_record(inputs.film_table(spark, data_dir))
+
+
+def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that ratings join to the right films, by comparing them with the catalog's votes per decade."""
-    voted = (
-        catalog.first_per_id(inputs.clean_catalog(spark, data_dir))
-        .where(F.isnotnull("release_date") & F.isnotnull("vote_average") & (F.col("vote_count") >= min_votes))
-        .withColumnRenamed("id", "movie_id")
-    )
-    rated = film_means(read_table(spark, data_dir, "ratings")).where(F.col("rating_count") >= min_votes)
-    year, user_score = F.year("release_date"), F.col("mean_rating") * 2
-    return (
-        voted.join(rated, "movie_id")
-        .groupBy((year - year % 10).alias("decade"))
-        .agg(
-            F.count("*").alias("film_count"),
-            F.avg("vote_average").alias("mean_vote"),
-            F.avg(user_score).alias("mean_user_score"),
-            correlation(F.col("vote_average"), user_score).alias("correlation"),
-        )
-    )
+    return film_reports.vote_agreement(inputs.clean_catalog(spark, data_dir), read_table(spark, data_dir, "ratings"))

@@ -11,7 +11,8 @@ WITH {MOVIES} SELECT * EXCLUDE (movie_id) FROM movies LEFT JOIN ({PIVOT_RATING_C
 
 JOIN_LEFT_ENRICH = f"""
 WITH {CATALOG}
-SELECT * FROM (SELECT id AS movie_id, src_order, title FROM catalog) LEFT JOIN ({PIVOT_RATING_COUNTS}) USING (movie_id)"""
+SELECT * FROM (SELECT id AS movie_id, src_order, title FROM catalog)
+    LEFT JOIN ({PIVOT_RATING_COUNTS}) USING (movie_id)"""
 
 SELECT_COLUMNS = f"WITH {MOVIES} SELECT kaggle_id, imdb_id, title, wikipedia_url, imdb_link FROM movies"
 
@@ -33,7 +34,8 @@ FILM_CREDITS = f"WITH {CREDITS} SELECT * FROM credits"
 
 TOP_FILMS_PER_GENRE = f"""
 WITH {MOVIES}, {MEANS}, genres AS (SELECT DISTINCT kaggle_id, unnest({sql.names("genres")}) AS genre FROM movies)
-SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, rating_count DESC, kaggle_id))::INTEGER AS place,
+SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, rating_count DESC, kaggle_id))::INTEGER
+    AS place,
     kaggle_id, rating_count, mean_rating
 FROM genres JOIN means ON movie_id = kaggle_id WHERE rating_count >= 50 QUALIFY place <= 10"""
 

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.partitioning import use_all_cores
 from reelmill.plans import catalog, infobox, movies
+from reelmill.sources import json_files
 from reelmill.sources.tables import read_table
 
 
-def pages_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scraped pages, spread out for a job that parses and types all of each."""
-    return use_all_cores(read_table(spark, data_dir, "wiki_records"), "src_order")
+def recrawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages in the readable files of the second crawl."""
+    return json_files.records_of(json_files.array_elements(read_table(spark, data_dir, "wiki_files")))
 
 
 def clean_infoboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed infobox per film."""
-    return infobox.clean_infoboxes(pages_to_clean(spark, data_dir))
+    return infobox.clean_infoboxes(read_table(spark, data_dir, "wiki_records"))
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

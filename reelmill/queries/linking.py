@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.models import identity, key_aliases, matching, recommender
-from reelmill.operators.graph import bipartite_rank
-from reelmill.operators.partitioning import use_all_cores
+from reelmill.operators.bipartite import page_rank
 from reelmill.operators.records import has_key, parse_records
+from reelmill.operators.reshape import union_all
 from reelmill.plans.infobox import ALIASES, ALT_TITLE_KEYS, FILM_PAGE, TYPED_KEYS
 from reelmill.plans.movies import film_credits
 from reelmill.queries import inputs
-from reelmill.sources import json_arrays
 from reelmill.sources.tables import read_table
 
 
@@ -22,7 +21,7 @@ def fuzzy_title_links(spark: SparkSession, data_dir: str, threshold: float = 0.7
 
 def learn_film_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from linked pairs what a match looks like, then flag wrong links and match unlinked pages."""
-    return matching.learned_matches(inputs.pages_to_clean(spark, data_dir), inputs.clean_catalog(spark, data_dir))
+    return matching.learned_matches(read_table(spark, data_dir, "wiki_records"), inputs.clean_catalog(spark, data_dir))
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +31,8 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose which rare or new keys of both crawls mean the same as a canonical key."""
-    recrawl = json_arrays.records_of(json_arrays.array_elements(read_table(spark, data_dir, "wiki_files")))
-    pages = read_table(spark, data_dir, "wiki_records").select("record_json").union(recrawl.select("record_json"))
-    not_series = parse_records(use_all_cores(pages, "record_json")).where(~has_key(*FILM_PAGE.none_of))
+    pages = union_all([read_table(spark, data_dir, "wiki_records"), inputs.recrawled_pages(spark, data_dir)])
+    not_series = parse_records(pages).where(~has_key(*FILM_PAGE.none_of))
     canonical_keys = (*TYPED_KEYS, "year", "alt_titles")
     return key_aliases.suggest_aliases(not_series, canonical_keys, {**ALIASES, "alt_titles": ALT_TITLE_KEYS})
 
@@ -46,5 +44,5 @@ def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_people(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rank cast and crew by how central they are in the network of credits, as a measure of star power."""
-    scores = bipartite_rank(film_credits(inputs.film_table(spark, data_dir)), "person", "imdb_id", iterations)
+    scores = page_rank(film_credits(inputs.film_table(spark, data_dir)), "person", "imdb_id", iterations)
     return scores.select("person", F.col("degree").alias("film_count"), "score")

@@ -31,8 +31,10 @@ members AS (
 claims AS MATERIALIZED (
     SELECT {{'source': source, 'src_order': src_order}} AS member, claim FROM (
         SELECT 'wiki' AS source, src_order, 't' || imdb_id AS claim FROM verdicts
-        UNION ALL SELECT 'wiki', src_order, 'u' || raw_text FROM cells WHERE field = 'url' AND kind = 'string' AND raw_text <> ''
-        UNION ALL SELECT 'catalog', src_order, 't' || imdb_id FROM catalog_rows WHERE regexp_full_match(imdb_id, 'tt[0-9]{{7}}')
+        UNION ALL SELECT 'wiki', src_order, 'u' || raw_text
+        FROM cells WHERE field = 'url' AND kind = 'string' AND raw_text <> ''
+        UNION ALL SELECT 'catalog', src_order, 't' || imdb_id
+        FROM catalog_rows WHERE regexp_full_match(imdb_id, 'tt[0-9]{{7}}')
         UNION ALL SELECT 'catalog', src_order, 'n' || id FROM catalog_rows WHERE regexp_full_match(id, '[0-9]+'))),
 linked AS MATERIALIZED (SELECT DISTINCT a.member AS one, b.member AS other FROM claims a JOIN claims b USING (claim)),
 reached(member, other) AS (
@@ -47,7 +49,8 @@ WITH fans AS (
     SELECT *, count(*) OVER (PARTITION BY movie_id) AS size
     FROM (SELECT DISTINCT user_id, movie_id FROM ratings WHERE {HAS_IDS} AND rating IN (4.0, 4.5, 5.0))),
 pairs AS (
-    SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS shared_fans, count(*) / (a.size + b.size - count(*)) AS similarity
+    SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS shared_fans,
+        count(*) / (a.size + b.size - count(*)) AS similarity
     FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
     GROUP BY a.movie_id, b.movie_id, a.size, b.size HAVING count(*) >= 3)
 SELECT movie_id, (row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id))::INTEGER AS place,

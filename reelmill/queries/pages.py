@@ -1,23 +1,19 @@
 """The scraped pages: which keys they have, how those are tidied, and the clean infobox table."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import free_text, json_values
-from reelmill.functions.columns import evaluated_once, first_label
-from reelmill.operators import records
+from reelmill.functions.columns import evaluated_once
+from reelmill.operators import key_usage, records
 from reelmill.operators.dedup import first_with_totals
-from reelmill.operators.ordering import number_rows, take_slices
+from reelmill.operators.ordering import take_slices
 from reelmill.operators.profiling import SPARSE_SHARE
 from reelmill.operators.records import RECORD, KeyFilter, parse_records, value_of
 from reelmill.plans import infobox
 from reelmill.plans.infobox import ALIASES, ALT_TITLE_KEYS, FILM_PAGE, FREE_TEXT_KEYS, FilmRecords
 from reelmill.queries import inputs
-from reelmill.scratch import checkpoint
 from reelmill.sinks.destination import Destination, Target
-from reelmill.sources import json_arrays
 from reelmill.sources.tables import read_table
 
 PREVIEW = {"head": slice(0, 5), "middle": slice(3600, 3605), "tail": slice(-5, None)}
@@ -27,6 +23,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wiki_records")
 
 
+def _whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_records(_pages(spark, data_dir)).drop("record_json")
+
+
 def clean_wiki(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Turn scraped pages into one typed row per film.
 
@@ -34,7 +34,7 @@ def clean_wiki(spark: SparkSession, data_dir: str, destination: Target = None) -
     unreadable amounts and dates in ``infobox_rejects``. Returns the fixed columns of the stored films.
     """
     target = Destination.at(spark, destination)
-    films = FilmRecords.from_pages(inputs.pages_to_clean(spark, data_dir))
+    films = FilmRecords.from_pages(_pages(spark, data_dir))
     target.table("infobox_rejects").replace(infobox.unreadable_values(films.rows))
     table = target.table("infobox_films")
     table.replace(films.typed_table())
@@ -48,34 +48,12 @@ def preview_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every key in alphabetical place, with how often it occurs and what it holds."""
-    census = records.key_census(parse_records(_pages(spark, data_dir)), order="src_order")
-    return number_rows(census, ["field"], "place").select("field", "place", *census.columns[1:])
+    return key_usage.key_census(_whole_records(spark, data_dir), order="src_order")
 
 
 def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare key usage between the dump and the second crawl, to see which rules have gone stale.
-
-    A key has ``shifted`` if its share of the records moved by more than a tenth.
-    """
-    old = _pages(spark, data_dir).select("record_json", F.lit(False).alias("is_new"))
-    elements = json_arrays.array_elements(read_table(spark, data_dir, "wiki_files"))
-    new = json_arrays.records_of(elements).select("record_json", F.lit(True).alias("is_new"))
-    # Every record also counts under the null key, which gives both totals in the same pass.
-    keys = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.map_keys(RECORD), F.array()))
-    counts = checkpoint(
-        parse_records(old.unionByName(new))
-        .select(F.explode(keys).alias("field"), "is_new")
-        .groupBy("field")
-        .agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
-    )
-    _, old_total, new_total = counts.where(F.isnull("field")).first() or (None, 0, 0)
-    old_total, new_total = max(old_total, 1), max(new_total, 1)
-    old_count, new_count = F.col("old_count"), F.col("new_count")
-    scaled_gap = F.abs(old_count.cast("decimal(18,0)") * new_total - new_count.cast("decimal(18,0)") * old_total)
-    has_shifted = scaled_gap > Decimal(old_total * new_total // 10)
-    status = first_label({"new": old_count == 0, "gone": new_count == 0, "shifted": has_shifted}, otherwise="stable")
-    shares = {"old_share": old_count / old_total, "new_share": new_count / new_total, "status": status}
-    return counts.where(F.isnotnull("field")).withColumns(shares)
+    """Compare key usage between the dump and the second crawl, to see which rules have gone stale."""
+    return key_usage.key_drift(_whole_records(spark, data_dir), parse_records(inputs.recrawled_pages(spark, data_dir)))
 
 
 def filter_film_records(spark: SparkSession, data_dir: str, rule: KeyFilter = FILM_PAGE) -> DataFrame:
@@ -118,7 +96,7 @@ def alias_conflicts(spark: SparkSession, data_dir: str, aliases: records.Aliases
 
 def fold_keys_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each page's alternate titles into one map; lists the keys that moved and those that stay."""
-    folded = records.fold_keys(parse_records(_pages(spark, data_dir)), ALT_TITLE_KEYS, "alt_titles")
+    folded = records.fold_keys(_whole_records(spark, data_dir), ALT_TITLE_KEYS, "alt_titles")
     return folded.select(
         "src_order",
         F.sort_array(F.map_keys("alt_titles")).alias("folded_keys"),
@@ -128,7 +106,7 @@ def fold_keys_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of every page's map of alternate titles."""
-    folded = records.fold_keys(parse_records(_pages(spark, data_dir)), ALT_TITLE_KEYS, "alt_titles")
+    folded = records.fold_keys(_whole_records(spark, data_dir), ALT_TITLE_KEYS, "alt_titles")
     sizes = folded.withColumns({"folded_keys": F.size("alt_titles"), "other_keys": F.size(RECORD)})
     entries = sizes.select("*", F.explode("alt_titles").alias("alt_key", "value"))
     items = json_values.items(F.col("value")).alias("items")
@@ -137,7 +115,7 @@ def fold_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every page with alternate titles folded away and aliases merged; lists the resulting cells."""
-    cells = records.all_cells(parse_records(_pages(spark, data_dir)).transform(infobox.tidy_keys))
+    cells = records.all_cells(_whole_records(spark, data_dir).transform(infobox.tidy_keys))
     return cells.select("src_order", "field", json_values.items(F.col("value")).alias("items"))
 
 
@@ -148,7 +126,7 @@ def records_to_table(spark: SparkSession, data_dir: str, destination: Target = N
     of the stored table.
     """
     target = Destination.at(spark, destination)
-    parsed = parse_records(_pages(spark, data_dir)).drop("record_json")
+    parsed = _whole_records(spark, data_dir)
     names = records.column_names(records.column_keys(records.all_cells(parsed)), taken=parsed.columns)
     wide, columns = target.table("wide_pages"), target.table("wide_page_columns")
     wide.replace(records.spread_records(parsed, names))
@@ -163,14 +141,14 @@ def drop_sparse_columns(
 
     The table is ``dense_infoboxes``. A column goes if at least ``null_share`` of it is null.
     """
-    films = FilmRecords.from_pages(inputs.pages_to_clean(spark, data_dir), null_share)
+    films = FilmRecords.from_pages(_pages(spark, data_dir), null_share)
     Destination.at(spark, destination).table("dense_infoboxes").replace(films.untyped_table())
     return films.key_usage
 
 
 def filter_by_value_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells under any key that hold neither text nor a list: numbers, booleans and objects."""
-    cells = records.all_cells(parse_records(_pages(spark, data_dir)))
+    cells = records.all_cells(_whole_records(spark, data_dir))
     kinds = cells.select("src_order", "field", evaluated_once(json_values.kind(F.col("value"))).alias("kind"), "value")
     odd = kinds.where(F.col("kind").isin("number", "boolean", "object"))
     return odd.withColumn("value_json", F.to_json("value")).drop("value")

@@ -23,9 +23,11 @@ WITH {PAGES}, {RECRAWL},
 uses AS (
     SELECT field, false AS is_new FROM cells
     UNION ALL SELECT unnest(list_distinct(json_keys(record_json))), true FROM recrawl),
-counts AS (SELECT field, count(*) FILTER (NOT is_new) AS old_count, count(*) FILTER (is_new) AS new_count FROM uses GROUP BY 1),
+counts AS (SELECT field, count(*) FILTER (NOT is_new) AS old_count, count(*) FILTER (is_new) AS new_count
+    FROM uses GROUP BY 1),
 totals AS (
-    SELECT (SELECT greatest(count(*), 1) FROM wiki_records) AS olds, (SELECT greatest(count(*), 1) FROM recrawl) AS news)
+    SELECT (SELECT greatest(count(*), 1) FROM wiki_records) AS olds,
+        (SELECT greatest(count(*), 1) FROM recrawl) AS news)
 SELECT counts.*, old_count / olds AS old_share, new_count / news AS new_share,
     CASE WHEN old_count = 0 THEN 'new' WHEN new_count = 0 THEN 'gone'
          WHEN 10 * abs(old_count * news - new_count * olds) > olds * news THEN 'shifted' ELSE 'stable' END AS status
@@ -41,7 +43,8 @@ WITH {PAGES}
 SELECT src_order, raw_text AS imdb_link, imdb_id
 FROM cells JOIN verdicts USING (src_order) WHERE field = 'imdb_link' AND kind <> 'null'"""
 
-DEDUP_KEEP_FIRST = f"WITH {PAGES} SELECT src_order, f.imdb_id, url, title, copies FROM firsts f JOIN untyped USING (src_order)"
+DEDUP_KEEP_FIRST = f"""
+WITH {PAGES} SELECT src_order, f.imdb_id, url, title, copies FROM firsts f JOIN untyped USING (src_order)"""
 
 MERGE_ALIAS_KEYS = f"WITH {PAGES} SELECT src_order, field, source_key, items FROM merged WHERE strength IS NOT NULL"
 

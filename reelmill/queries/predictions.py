@@ -25,7 +25,8 @@ def predict_popular_films(spark: SparkSession, data_dir: str, cutoff: datetime.d
     catalog = inputs.clean_catalog(spark, data_dir).dropna(subset=["popularity", "release_date"])
     labelled = catalog.withColumn("is_popular", F.col("popularity") >= POPULAR_FROM)
     before_release = labelled.select("src_order", "id", "imdb_id", "is_popular", *film_outcomes.RELEASE_COLUMNS)
-    infoboxes = inputs.clean_infoboxes(spark, data_dir).select("imdb_id", F.col("budget").alias("wiki_budget"), "running_time")
+    wiki_budget = F.col("budget").alias("wiki_budget")
+    infoboxes = inputs.clean_infoboxes(spark, data_dir).select("imdb_id", wiki_budget, "running_time")
     films = checkpoint(salted_join(before_release, infoboxes, ["imdb_id"], spread_by="src_order", how="left"))
     is_earlier = F.col("release_date") < cutoff
     scored = film_outcomes.popularity_chances(films.where(is_earlier), films.where(~is_earlier))

@@ -1,79 +1,28 @@
 """Profiles of the raw sources, of the cleaning steps and of the finished film table."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions import json_values
-from reelmill.functions.columns import is_true, stack_rows
-from reelmill.functions.free_text import title_id
-from reelmill.functions.statistics import count_total
-from reelmill.operators import distributions, profiling, records
-from reelmill.operators.reshape import union_all
-from reelmill.operators.validation import passes_typing
-from reelmill.plans import catalog, infobox, movies
-from reelmill.plans.infobox import FILM_PAGE
+from reelmill.functions.columns import stack_rows
+from reelmill.operators import distributions, profiling
+from reelmill.plans import movies, source_reports
+from reelmill.plans.catalog import NUMERIC_COLUMNS
 from reelmill.queries import inputs
 from reelmill.sources.tables import read_table
 
-# The cleaning steps of each source, in order; each but the first loses rows of the one before.
-STAGES = (
-    ("wiki_raw", "wiki_linked", "wiki_films", "wiki_unique"),
-    ("catalog_raw", "catalog_not_adult", "catalog_clean", "joined", "movies"),
-    ("ratings_raw",),
-)
-NUMERIC_COLUMNS = ("runtime", "budget", "revenue", "popularity", "vote_average", "vote_count")
+
+def _sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("wiki_records", "catalog_rows", "ratings")]
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every field of the three raw sources: nulls, distinct values and the most frequent value."""
-    pages = read_table(spark, data_dir, "wiki_records")
-    page_values = (
-        records.all_cells(records.parse_records(pages))
-        .groupBy("field", json_values.identity(F.col("value")).alias("raw_text"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    profiles = {"wiki": profiling.summarize_fields(page_values, pages.count())}
-    for source, name in {"catalog": "catalog_rows", "ratings": "ratings"}.items():
-        profiles[source] = profiling.profile_columns(read_table(spark, data_dir, name).drop("src_order"))
-    return union_all(profile.select(F.lit(source).alias("source"), "*") for source, profile in profiles.items())
+    return source_reports.field_profiles(*_sources(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows left after each cleaning step, to see where data is lost."""
-    linked = replace(FILM_PAGE, none_of=())
-    title_groups = (
-        records.parse_records(read_table(spark, data_dir, "wiki_records"), FILM_PAGE.keys)
-        .groupBy(title_id(infobox.merged_text("imdb_link")))
-        .agg(
-            F.count("*").alias("wiki_raw"),
-            F.count_if(linked.accepts()).alias("wiki_linked"),
-            F.count_if(FILM_PAGE.accepts()).alias("wiki_films"),
-        )
-    )
-    counts = [
-        title_groups.agg(
-            *[F.sum(stage).alias(stage) for stage in ("wiki_raw", "wiki_linked", "wiki_films")],
-            F.count_if(F.col("wiki_films") > 0).alias("wiki_unique"),
-        ),
-        read_table(spark, data_dir, "catalog_rows").agg(
-            F.count("*").alias("catalog_raw"),
-            F.count_if(catalog.is_not_adult()).alias("catalog_not_adult"),
-            F.count_if(catalog.is_not_adult() & passes_typing(catalog.TYPE_RULES)).alias("catalog_clean"),
-        ),
-        inputs.joined_sources(spark, data_dir).agg(
-            F.count("*").alias("joined"), F.count_if(~is_true(movies.has_date_conflict())).alias("movies")
-        ),
-        read_table(spark, data_dir, "ratings").agg(F.count("*").alias("ratings_raw")),
-    ]
-    rows = {}
-    for steps in STAGES:
-        before = F.lit(None).cast("bigint")
-        for stage in steps:
-            rows[stage] = {"row_count": count_total(stage), "rows_lost": before - count_total(stage)}
-            before = count_total(stage)
-    return profiling.aggregate_rows(union_all(counts), "stage", rows)
+    return source_reports.stage_counts(*_sources(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +37,8 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which columns of the film table, the catalog's ``video`` flag included, hold only one value."""
-    return profiling.constant_columns(movies.reconcile_sources(inputs.joined_sources(spark, data_dir), extra=("video",)))
+    films = movies.reconcile_sources(inputs.joined_sources(spark, data_dir), extra=("video",))
+    return profiling.constant_columns(films)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

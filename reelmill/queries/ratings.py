@@ -1,26 +1,13 @@
 """The rating log: plausibility checks, counts and statistics per film, and activity per user and month."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.casts import utc_date, whole_number
-from reelmill.functions.statistics import count_total
+from reelmill.functions.casts import utc_date
 from reelmill.operators import distributions, reshape
-from reelmill.operators.dedup import keep_first, last_with_totals, top_per_group
-from reelmill.operators.joins import salted_join
 from reelmill.operators.ordering import take_slices
-from reelmill.operators.profiling import aggregate_rows
-from reelmill.plans import catalog
-from reelmill.plans.ratings import (
-    COUNT_COLUMNS,
-    has_ids,
-    is_dated,
-    is_on_scale,
-    rating_counts,
-    rating_distribution,
-    valid_ratings,
-    with_rated_at,
-)
+from reelmill.plans import catalog, rating_reports
+from reelmill.plans.ratings import COUNT_COLUMNS, is_dated, rating_counts, rating_distribution, with_rated_at
 from reelmill.queries import inputs
 from reelmill.sources.tables import read_table
 
@@ -83,103 +70,26 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, impossible values and times, repeats and unknown films before loading.
-
-    One scan is rolled up from distinct rows to pairs of user and film, and on to films.
-    """
-    row_checks = {
-        "null_user": F.isnull("user_id"),
-        "null_movie": F.isnull("movie_id"),
-        "null_rating": F.isnull("rating"),
-        "null_time": F.isnull("rated_epoch"),
-        "off_scale": ~is_on_scale(),
-        "bad_time": ~is_dated(),
-    }
-    rows = F.col("rows")
-    pairs = (
-        _ratings(spark, data_dir)
-        .groupBy("user_id", "movie_id", "rating", "rated_epoch")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.sum("copies").alias("rows"),
-            *[F.sum(F.when(fails, F.col("copies"))).alias(name) for name, fails in row_checks.items()],
-            F.sum(F.col("copies") - 1).alias("repeated_row"),
-        )
-        .withColumn("repeated_pair", F.when(has_ids(), rows - 1))
-    )
-    checks = [*row_checks, "repeated_row", "repeated_pair"]
-    films = pairs.groupBy("movie_id").agg(*[F.sum(name).alias(name) for name in ("rows", *checks)])
-    known = read_table(spark, data_dir, "catalog_rows").select(whole_number(F.col("id")).alias("known_id")).distinct()
-    checked = films.join(known, F.col("movie_id") == F.col("known_id"), "left").withColumn(
-        "unknown_movie", F.when(F.isnotnull("movie_id") & F.isnull("known_id"), rows)
-    )
-    results = {name: {"failed": count_total(name), "row_count": count_total(rows)} for name in (*checks, "unknown_movie")}
-    return aggregate_rows(checked, "check_name", results)
+    """Count nulls, impossible values and times, repeats and unknown films before loading."""
+    return rating_reports.plausibility_checks(_ratings(spark, data_dir), read_table(spark, data_dir, "catalog_rows"))
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the log to each user's current rating of each film; an older rating that arrives late loses."""
-    usable = valid_ratings(_ratings(spark, data_dir)).where(is_dated())
-    latest = last_with_totals(usable, ["user_id", "movie_id"], ["rated_epoch", "src_order"], times_rated=F.count("*"))
-    return latest.drop("src_order")
-
-
-def rating_bursts(
-    spark: SparkSession, data_dir: str, min_ratings: int = 20, factor: int = 10, prior_days: int = 30
-) -> DataFrame:
-    """Flag the days on which a film got at least ``factor`` times its daily mean of the days before."""
-    days = (
-        _ratings(spark, data_dir)
-        .where(F.isnotnull("movie_id") & is_on_scale() & is_dated())
-        .groupBy("movie_id", utc_date(F.col("rated_epoch")).alias("rated_on"))
-        .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-    )
-    # One row per film and day: the calendar bounds each window, however often the film is rated.
-    before = Window.partitionBy("movie_id").orderBy(F.unix_date("rated_on")).rangeBetween(-prior_days, -1)
-    count = F.col("rating_count")
-    return (
-        days.withColumn("prior_count", F.coalesce(F.sum(count).over(before), F.lit(0)))
-        .where((count >= min_ratings) & (count * prior_days >= F.col("prior_count") * factor))
-        .select("movie_id", "rated_on", "rating_count", "prior_count", "mean_rating")
-    )
-
-
-def monthly_trending_films(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the films whose number of distinct raters grew most in each month."""
-    month = F.trunc(utc_date(F.col("rated_epoch")), "month").alias("month_start")
-    months = (
-        _ratings(spark, data_dir)
-        .where(has_ids() & is_dated())
-        .groupBy("movie_id", month)
-        .agg(F.count_distinct("user_id").alias("raters"))
-    )
-    # One row per film and month: the calendar bounds each window.
-    month_no = F.year("month_start") * 12 + F.month("month_start")
-    month_before = Window.partitionBy("movie_id").orderBy(month_no).rangeBetween(-1, -1)
-    gains = (
-        months.withColumn("previous_raters", F.coalesce(F.sum("raters").over(month_before), F.lit(0)))
-        .withColumn("gain", F.col("raters") - F.col("previous_raters"))
-        .where(F.col("gain") > 0)
-    )
-    top = top_per_group(gains, ["month_start"], [F.desc("gain"), "movie_id"], count)
-    return top.select("month_start", "place", "movie_id", "raters", "previous_raters", "gain")
+    return rating_reports.current_ratings(_ratings(spark, data_dir))
+
+
+def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a film got far more ratings than usual, before they distort its counts."""
+    return rating_reports.bursts(_ratings(spark, data_dir))
+
+
+def monthly_trending_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten films whose number of distinct raters grew most in each month."""
+    return rating_reports.trending_films(_ratings(spark, data_dir))
 
 
 def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each user's activity, generosity and favourite genre."""
-    ratings = valid_ratings(_ratings(spark, data_dir))
-    activity = ratings.groupBy("user_id").agg(
-        F.count("*").alias("rating_count"),
-        F.count_distinct("movie_id").alias("film_count"),
-        F.avg("rating").alias("mean_rating"),
-    )
     genres = catalog.film_genres(inputs.clean_catalog(spark, data_dir))
-    genre_counts = (
-        salted_join(ratings, genres, ["movie_id"], spread_by="src_order")
-        .select("user_id", F.explode("genres").alias("top_genre"))
-        .groupBy("user_id", "top_genre")
-        .agg(F.count("*").alias("top_genre_count"))
-    )
-    favourites = keep_first(genre_counts, ["user_id"], [F.desc("top_genre_count"), "top_genre"])
-    return activity.join(favourites, "user_id", "left")
+    return rating_reports.user_profiles(_ratings(spark, data_dir), genres)

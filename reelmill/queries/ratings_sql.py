@@ -5,7 +5,8 @@ from reelmill.queries.shared_sql import DATED, FILM_GENRES, HAS_IDS, ON_SCALE, R
 
 HEAD_ROWS = "SELECT * FROM ratings ORDER BY src_order LIMIT 5"
 
-SLICE_ROWS = "SELECT row_number() OVER (ORDER BY src_order) - 1 AS row_no, * FROM ratings ORDER BY src_order DESC LIMIT 1000"
+SLICE_ROWS = """
+SELECT row_number() OVER (ORDER BY src_order) - 1 AS row_no, * FROM ratings ORDER BY src_order DESC LIMIT 1000"""
 
 EPOCH_TO_TIMESTAMP = f"SELECT src_order, user_id, movie_id, rating, {RATED_AT} AS rated_at FROM ratings"
 
@@ -13,7 +14,8 @@ GROUP_COUNT = """
 SELECT movie_id, rating, count(user_id) AS rating_count FROM ratings
 WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY ALL"""
 
-PIVOT_RATING_COUNTS = f"SELECT movie_id, {STAR_COUNTS} FROM ratings WHERE movie_id IS NOT NULL AND {ON_SCALE} GROUP BY 1"
+PIVOT_RATING_COUNTS = f"""
+SELECT movie_id, {STAR_COUNTS} FROM ratings WHERE movie_id IS NOT NULL AND {ON_SCALE} GROUP BY 1"""
 
 _WEEKDAYS = ", ".join(
     f"sum((user_id IS NOT NULL)::INTEGER) FILTER (isodow({RATED_ON}) = {day + 1})::BIGINT AS weekday_{day}"
@@ -21,7 +23,8 @@ _WEEKDAYS = ", ".join(
 )
 PREFIX_COLUMNS = f"SELECT movie_id, {_WEEKDAYS} FROM ratings WHERE movie_id IS NOT NULL AND {DATED} GROUP BY 1"
 
-FILM_RATING_STATS = f"WITH {VALID} SELECT movie_id, count(*) AS rating_count, {sql.summary('rating')} FROM valid GROUP BY 1"
+FILM_RATING_STATS = f"""
+WITH {VALID} SELECT movie_id, count(*) AS rating_count, {sql.summary('rating')} FROM valid GROUP BY 1"""
 
 DESCRIBE_RATINGS = f"SELECT count(*) AS rating_count, {sql.summary('rating')} FROM ratings WHERE isfinite(rating)"
 

@@ -108,7 +108,8 @@ def pearson(x: str, y: str) -> str:
 def summary(value: str) -> str:
     """Mean, deviation, extremes and quartiles."""
     quartiles = ", ".join(f"quantile_cont({value}, {percent / 100}) AS p{percent}" for percent in (25, 50, 75))
-    return f"avg({value}) AS mean, stddev_samp({value}) AS std, min({value}) AS lowest, {quartiles}, max({value}) AS highest"
+    return f"""avg({value}) AS mean, stddev_samp({value}) AS std,
+        min({value}) AS lowest, {quartiles}, max({value}) AS highest"""
 
 
 def ten_bins(values: str, count_name: str) -> str:
@@ -125,12 +126,29 @@ def ten_bins(values: str, count_name: str) -> str:
 
 def page_tables(pages: str = "wiki_records") -> str:
     """Named subqueries from the cells of every page to the clean infoboxes."""
-    texts = {"url": "url", "title": "title", "imdb_link": "imdb_link", "box_office": "Box office", "budget": "Budget",
-             "release_date": "Release date", "running_time": "Running time"}
-    lists = {"languages": "Language", "country": "Country", "production_companies": "Production company(s)",
-             "distributor": "Distributor", "producers": "Producer(s)", "director": "Director", "starring": "Starring",
-             "cinematography": "Cinematography", "editors": "Editor(s)", "writers": "Writer(s)",
-             "composers": "Composer(s)", "based_on": "Based on"}
+    texts = {
+        "url": "url",
+        "title": "title",
+        "imdb_link": "imdb_link",
+        "box_office": "Box office",
+        "budget": "Budget",
+        "release_date": "Release date",
+        "running_time": "Running time",
+    }
+    lists = {
+        "languages": "Language",
+        "country": "Country",
+        "production_companies": "Production company(s)",
+        "distributor": "Distributor",
+        "producers": "Producer(s)",
+        "director": "Director",
+        "starring": "Starring",
+        "cinematography": "Cinematography",
+        "editors": "Editor(s)",
+        "writers": "Writer(s)",
+        "composers": "Composer(s)",
+        "based_on": "Based on",
+    }
     spread = [f"any_value(raw_text) FILTER (field = '{key}') AS {name}" for name, key in texts.items()]
     spread += [f"any_value(items) FILTER (field = '{key}') AS {name}" for name, key in lists.items()]
     return rf"""
@@ -225,7 +243,8 @@ def movie_tables(catalog: str = "catalog") -> str:
     flagged_movies AS (
         SELECT imdb_id, id AS kaggle_id, title_kaggle AS title, original_title, tagline, belongs_to_collection,
             url AS wikipedia_url, imdb_link, if(runtime = 0, running_time, runtime) AS runtime,
-            if(budget_kaggle = 0, budget_wiki, budget_kaggle) AS budget, if(revenue = 0, box_office, revenue) AS revenue,
+            if(budget_kaggle = 0, budget_wiki, budget_kaggle) AS budget,
+                if(revenue = 0, box_office, revenue) AS revenue,
             release_date_kaggle AS release_date, popularity, vote_average, vote_count, genres, original_language,
             overview, spoken_languages, country, production_companies_kaggle AS production_companies,
             production_countries, distributor, {PEOPLE}, based_on, video
@@ -237,10 +256,12 @@ PAGES = page_tables()
 CATALOG = f"catalog AS ({typed_catalog('catalog_rows')})"
 FIRST_PER_ID = """first_per_id AS (
     SELECT * FROM catalog WHERE id IS NOT NULL QUALIFY src_order = min(src_order) OVER (PARTITION BY id))"""
-FILM_GENRES = f"{CATALOG}, {FIRST_PER_ID}, film_genres AS (SELECT id AS movie_id, unnest({names('genres')}) AS genre FROM first_per_id)"
+FILM_GENRES = f"""{CATALOG}, {FIRST_PER_ID},
+    film_genres AS (SELECT id AS movie_id, unnest({names("genres")}) AS genre FROM first_per_id)"""
 MOVIES = f"{PAGES}, {CATALOG}, {movie_tables()}"
 VALID = f"valid AS (SELECT * FROM ratings WHERE {HAS_IDS} AND {ON_SCALE})"
-MEANS = f"{VALID}, means AS (SELECT movie_id, count(*) AS rating_count, avg(rating) AS mean_rating FROM valid GROUP BY 1)"
+MEANS = f"""{VALID},
+    means AS (SELECT movie_id, count(*) AS rating_count, avg(rating) AS mean_rating FROM valid GROUP BY 1)"""
 CREDITS = rf"""{MOVIES},
     entries AS (
         SELECT imdb_id, credit, trim(regexp_replace(unnest(people), '\[\d+\]', '', 'g'), ' ') AS person,

@@ -55,7 +55,8 @@ def load_audit(spark: SparkSession, data_dir: str, destination: Target = None) -
 
     The audit is also stored, with the elapsed time, in ``batch_audit``.
     """
-    return load_in_batches(read_table(spark, data_dir, "ratings"), Destination.at(spark, destination)).drop("elapsed_seconds")
+    audit = load_in_batches(read_table(spark, data_dir, "ratings"), Destination.at(spark, destination))
+    return audit.drop("elapsed_seconds")
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
@@ -69,7 +70,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, destination: Target = Non
 def refresh_movies(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Bring the stored film table up to date with the exports, rebuilding only the films they touch."""
     stored = StoredMovies(Destination.at(spark, destination))
-    stored.start(inputs.pages_to_clean(spark, data_dir), read_table(spark, data_dir, "catalog_rows"))
+    stored.start(read_table(spark, data_dir, "wiki_records"), read_table(spark, data_dir, "catalog_rows"))
     stored.refresh(read_table(spark, data_dir, "catalog_updates"))
     return stored.read()
 
@@ -77,7 +78,7 @@ def refresh_movies(spark: SparkSession, data_dir: str, destination: Target = Non
 def merge_recrawl(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Add the films of the second crawl to the stored infoboxes; the first record of each film stays."""
     stored = StoredInfoboxes(Destination.at(spark, destination))
-    stored.start(inputs.pages_to_clean(spark, data_dir))
+    stored.start(read_table(spark, data_dir, "wiki_records"))
     stored.merge(read_table(spark, data_dir, "wiki_files"))
     return stored.read().select("imdb_id", "origin", "url", "title", "recrawl_copies")
 

@@ -1,9 +1,9 @@
 """The content of the stored tables, computed afresh in DuckDB SQL."""
 
 from reelmill.queries import shared_sql as sql
-from reelmill.queries.shared_sql import CATALOG, CREDITS, FIRST_PER_ID, MEANS, MOVIES, PAGES, PEOPLE, RATING_LINES, RECRAWL
+from reelmill.queries.shared_sql import CATALOG, CREDITS, FIRST_PER_ID, MEANS, MOVIES, PAGES, RATING_LINES, RECRAWL
 
-_LISTS = ("country", "distributor", *PEOPLE.split(", "), "based_on")
+_LISTS = ("country", "distributor", *sql.PEOPLE.split(", "), "based_on")
 _EXPORTS = f"exports AS ({sql.typed_catalog('catalog_updates')})"
 _CURRENT_CATALOG = f"""{CATALOG}, {FIRST_PER_ID}, {_EXPORTS},
 current_rows AS (
@@ -20,7 +20,8 @@ SINK_APPEND = f"WITH {CATALOG}, {_EXPORTS} SELECT * FROM exports UNION ALL BY NA
 SINK_REPLACE = f"WITH {MEANS} SELECT * FROM means"
 
 LOAD_AUDIT = """
-SELECT row_no // 1000000 AS batch_no, count(*) AS rows_loaded, min(row_no) AS rows_before, max(row_no) + 1 AS rows_after,
+SELECT row_no // 1000000 AS batch_no, count(*) AS rows_loaded, min(row_no) AS rows_before,
+    max(row_no) + 1 AS rows_after,
     min(src_order) AS first_src_order, max(src_order) AS last_src_order
 FROM (SELECT src_order, row_number() OVER (ORDER BY src_order) - 1 AS row_no FROM ratings) GROUP BY 1"""
 
@@ -42,7 +43,8 @@ arrivals AS (
 found AS (
     SELECT imdb_id, count(*) FILTER (origin = 'recrawl') AS recrawl_copies
     FROM verdicts JOIN arrivals USING (src_order) WHERE verdict = 'film' GROUP BY 1)
-SELECT imdb_id, origin, url, title, recrawl_copies FROM untyped JOIN arrivals USING (src_order) JOIN found USING (imdb_id)"""
+SELECT imdb_id, origin, url, title, recrawl_copies
+FROM untyped JOIN arrivals USING (src_order) JOIN found USING (imdb_id)"""
 
 MERGE_RATING_COUNTS = f"""
 WITH {RATING_LINES}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions import free_text, patterns
-from reelmill.functions.free_text import GROUPED_DOLLARS, SCALED_DOLLARS
+from reelmill.functions.free_text import DURATION, GROUPED_DOLLARS, SCALED_DOLLARS
 from reelmill.operators import profiling
 from reelmill.operators.records import Aliases
 from reelmill.plans import infobox
@@ -56,10 +56,10 @@ def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn running times in hours and minutes into minutes; a text without a duration gives 0."""
     text = F.col("raw_text")
     texts = _texts(spark, data_dir, ["Running time"], ALIASES).drop("field")
-    return texts.withColumns({"matched": patterns.contains(text, free_text.DURATION), "minutes": free_text.minutes(text)})
+    return texts.withColumns({"matched": patterns.contains(text, DURATION), "minutes": free_text.minutes(text)})
 
 
-def infobox_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_infobox_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the amounts and dates that the clean infobox table loses because they can't be read."""
     films = infobox.film_pages(read_table(spark, data_dir, "wiki_records"), *FREE_TEXT_KEYS)
     return infobox.unreadable_values(infobox.first_per_film(films))
@@ -106,13 +106,14 @@ def regex_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def regex_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each running time into the texts of its hours, its minutes past the hour, or its plain minutes."""
     names = ("hours", "minutes_past", "minutes_alone")
-    groups = {name: patterns.capture_group(F.col("raw_text"), free_text.DURATION, no) for no, name in enumerate(names, 1)}
+    groups = {name: patterns.capture_group(F.col("raw_text"), DURATION, no) for no, name in enumerate(names, 1)}
     return _texts(spark, data_dir, ["Running time"], ALIASES).drop("field").withColumns(groups)
 
 
 def collapse_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every money text with its dollar ranges reduced to their upper end."""
-    return _texts(spark, data_dir, MONEY_KEYS).withColumn("collapsed_text", free_text.collapse_ranges(F.col("raw_text")))
+    collapsed = free_text.collapse_ranges(F.col("raw_text"))
+    return _texts(spark, data_dir, MONEY_KEYS).withColumn("collapsed_text", collapsed)
 
 
 def strip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

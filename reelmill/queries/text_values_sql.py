@@ -32,7 +32,8 @@ NORMALIZE_MONEY = f"WITH {_TEXTS} SELECT *, {_DOLLARS} AS dollars FROM money"
 NORMALIZE_DATES = f"""
 WITH {_TEXTS}
 SELECT src_order, raw_text,
-    CASE {" ".join(f"WHEN regexp_full_match(hit, '{form}') THEN {no}" for no, form in enumerate(DATE_FORMS, 1))} END AS form,
+    CASE {" ".join(f"WHEN regexp_full_match(hit, '{form}') THEN {no}" for no, form in enumerate(DATE_FORMS, 1))} END
+        AS form,
     {sql.date_in("raw_text")} AS release_date
 FROM (SELECT *, {_FOUND_DATE} AS hit FROM dates)"""
 
@@ -40,7 +41,7 @@ NORMALIZE_DURATIONS = f"""
 WITH {_TEXTS}
 SELECT *, regexp_matches(raw_text, '{DURATION}') AS matched, {sql.minutes_in("raw_text")} AS minutes FROM durations"""
 
-INFOBOX_REJECTS = f"""
+UNREADABLE_INFOBOX_VALUES = f"""
 WITH {PAGES}
 SELECT src_order, imdb_id, field, raw_text FROM infoboxes JOIN merged USING (src_order)
 WHERE kind <> 'null' AND CASE field WHEN 'Box office' THEN box_office IS NULL WHEN 'Budget' THEN budget IS NULL
@@ -59,27 +60,32 @@ SELECT * FROM money WHERE NOT regexp_matches({sql.mark_units(_COLLAPSED)}, '(?i)
 UNION ALL SELECT * FROM texts WHERE field = 'Running time' AND NOT {_MINUTE_TESTS["minutes_loose"]}"""
 
 UNMATCHED_VALUES = f"""
-SELECT field, raw_text, count(*) AS record_count, min(src_order) AS first_src_order FROM ({FILTER_UNMATCHED}) GROUP BY ALL"""
+SELECT field, raw_text, count(*) AS record_count, min(src_order) AS first_src_order
+FROM ({FILTER_UNMATCHED}) GROUP BY ALL"""
 
 VALUE_SHAPES = rf"""
 WITH {_TEXTS}
 SELECT field,
-    regexp_replace(regexp_replace(regexp_replace(raw_text, '\p{{L}}+', 'a', 'g'), '\d+', '9', 'g'), '{SPACE}+', ' ', 'g') AS shape,
+    regexp_replace(regexp_replace(regexp_replace(raw_text, '\p{{L}}+', 'a', 'g'), '\d+', '9', 'g'), '{SPACE}+', ' ',
+        'g') AS shape,
     count(*) AS value_count, count(*) / sum(count(*)) OVER (PARTITION BY field) AS share,
     arg_min(raw_text, src_order) AS example
 FROM texts GROUP BY field, shape"""
 
-REGEX_CONTAINS = f"WITH {_TEXTS} SELECT *, {', '.join(f'{test} AS {name}' for name, test in _MONEY_TESTS.items())} FROM money"
+REGEX_CONTAINS = f"""
+WITH {_TEXTS} SELECT *, {', '.join(f'{test} AS {name}' for name, test in _MONEY_TESTS.items())} FROM money"""
 
 REGEX_FIRST_MATCH = f"WITH {_TEXTS} SELECT *, {_FOUND_DATE} AS date_text FROM dates"
 
 REGEX_GROUPS = f"""
 WITH {_TEXTS}
-SELECT *, {sql.first_match("raw_text", DURATION, 1)} AS hours, {sql.first_match("raw_text", DURATION, 2)} AS minutes_past,
+SELECT *, {sql.first_match("raw_text", DURATION, 1)} AS hours,
+    {sql.first_match("raw_text", DURATION, 2)} AS minutes_past,
     {sql.first_match("raw_text", DURATION, 3)} AS minutes_alone
 FROM durations"""
 
 COLLAPSE_RANGES = f"WITH {_TEXTS} SELECT *, {_COLLAPSED} AS collapsed_text FROM money"
 
 STRIP_PATTERNS = f"""
-WITH {_TEXTS} SELECT src_order, raw_text, {sql.without_citations("raw_text")} AS stripped_text FROM money WHERE field = 'Budget'"""
+WITH {_TEXTS} SELECT src_order, raw_text, {sql.without_citations("raw_text")} AS stripped_text
+FROM money WHERE field = 'Budget'"""

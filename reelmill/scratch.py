@@ -45,9 +45,13 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the actions inside the block. Lost partitions are recomputed from lineage."""
+    """Cache ``df`` for the actions inside the block. Lost partitions are recomputed from lineage.
+
+    The cache is filled first, because only then does the planner rely on its size and partitioning.
+    """
     df.persist()
     try:
+        df.write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

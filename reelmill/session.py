@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    "spark.checkpoint.compress": "true",
     # A nested object with a key written twice keeps its last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression costs more than planning the query.

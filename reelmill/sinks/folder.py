@@ -53,7 +53,7 @@ class FolderTable(Table):
 
     def history(self) -> list[Write]:
         """Every published write, oldest first."""
-        markers = filesystem.empty_files(self.spark, f"{self.path}/_published")
+        markers = filesystem.plain_names(self.spark, f"{self.path}/_published")
         return sorted(Write(*marker.split("-")) for marker in markers)
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import null_safe_join
+from reelmill.operators.partitioning import estimated_bytes
 from reelmill.scratch import cached
 from reelmill.sinks.folder import FolderTable
 from reelmill.sinks.table import LoadReport
 
-CHANGES_PER_REWRITE = 16
+# Between these numbers of upserts, a table is rewritten once the changes reach a share of its size.
+FEWEST_CHANGES = 16
+MOST_CHANGES = 256
+CHANGED_SHARE = 0.25
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -19,8 +23,8 @@ Transform = Callable[[DataFrame], DataFrame]
 class KeyedTable(FolderTable):
     """A folder table in which newer rows replace all older rows with the same ``keys``. Null is a key too.
 
-    An upsert appends only the changed rows, and reading lays them over the last whole version. After
-    ``CHANGES_PER_REWRITE`` upserts the table is written whole again.
+    An upsert appends only the changed rows, and reading lays them over the last whole version. When
+    enough changes have piled up, the table is written whole again.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str]):
@@ -47,7 +51,7 @@ class KeyedTable(FolderTable):
         if clearing is not None:
             changes = changes.unionByName(clearing.select(*self.keys), allowMissingColumns=True)
         report = self.append(changes.withColumn("_change", F.lit(len(self.history()))), step)
-        if len(self._current()) > CHANGES_PER_REWRITE:
+        if self._is_due_for_rewrite():
             self.replace(self.read())
         return report
 
@@ -75,3 +79,10 @@ class KeyedTable(FolderTable):
         step = uuid.uuid4().hex
         self._merged_files.append(files.select("file_no"), step)
         return self.merge(changes_of(files), combine, step)
+
+    def _is_due_for_rewrite(self) -> bool:
+        whole, *later = self._current()
+        if len(later) < FEWEST_CHANGES:
+            return False
+        whole_bytes, changed_bytes = (estimated_bytes(self.read_writes(writes)) for writes in ([whole], later))
+        return len(later) >= MOST_CHANGES or changed_bytes >= CHANGED_SHARE * whole_bytes

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -22,7 +22,7 @@ _TEXT_CSV = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n",
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of the CSV files at ``path``."""
-    return [name.strip("﻿\r") for name in spark.read.options(**_TEXT_CSV).csv(path).columns]
+    return [name.strip("\ufeff\r") for name in spark.read.options(**_TEXT_CSV).csv(path).columns]
 
 
 def read_text_csv(
@@ -36,18 +36,18 @@ def read_text_csv(
     """
     schema = StructType([StructField(name, StringType()) for name in columns])
     rows = spark.read.schema(schema).options(**_TEXT_CSV).csv(path)
-    rows = rows.select(file_number(), F.array(*map(quoted, columns)).alias("fields"))
+    fields, last_filled = F.col("fields"), F.col("last_filled")
+    filled_places = F.transform(fields, lambda field, place: F.when(F.isnotnull(field), place))
+    is_empty_crlf_line = fields[0].eqNullSafe("\r") & last_filled.eqNullSafe(0)
 
-    fields = F.col("fields")
-    last_filled = F.array_max(F.transform(fields, lambda field, place: F.when(F.isnotnull(field), place)))
-    without_cr = F.transform(
-        fields,
-        lambda field, place: F.when(place == F.col("last_filled"), F.regexp_replace(field, r"\r\z", "")).otherwise(field),
-    )
-    values = F.transform(without_cr, lambda field: F.when(~field.isin(*missing_marks), field))
+    def without_line_end(field: Column, place: Column) -> Column:
+        return F.when(place == last_filled, F.regexp_replace(field, r"\r\z", "")).otherwise(field)
+
+    values = F.transform(F.transform(fields, without_line_end), lambda text: F.when(~text.isin(*missing_marks), text))
     return (
-        rows.withColumn("last_filled", evaluated_once(last_filled))
-        .where(~(fields[0].eqNullSafe("\r") & F.col("last_filled").eqNullSafe(0)))
+        rows.select(file_number(), F.array(*map(quoted, columns)).alias("fields"))
+        .withColumn("last_filled", evaluated_once(F.array_max(filled_places)))
+        .where(~is_empty_crlf_line)
         .select("file_no", values.alias("fields"))
         .selectExpr("file_no", *[f"fields[{place}] AS {quoted(name)}" for place, name in enumerate(columns)])
     )

@@ -1,8 +1,11 @@
-"""Files that each hold one JSON array of irregular objects."""
+"""Files of irregular JSON objects: one array per file, or one object per line.
 
-from pyspark.sql import Column, DataFrame
+An array can't be split, so its file is read by one task and must fit in its memory. Lines have no such limit.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from reelmill.functions.columns import evaluated_once, is_true
 from reelmill.functions.json_values import parse_json
@@ -33,13 +36,30 @@ def array_elements(files: DataFrame) -> DataFrame:
     )
 
 
+def line_elements(spark: SparkSession, path: str) -> DataFrame:
+    """One row per non-blank line, with ``record_json`` and ``problem`` as in ``array_elements``.
+
+    The lines are in order of file_path, block_start and record_no, the last of which may have gaps.
+    """
+    line = F.col("value")
+    problem = F.when(F.isnull(parse_json(line, StructType())), "not_an_object")
+    lines = spark.read.text(path).where(F.trim(line) != "")
+    return lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("record_no"),
+        line.alias("record_json"),
+        problem.alias("problem"),
+    )
+
+
 def records_of(elements: DataFrame) -> DataFrame:
-    """The objects among ``array_elements``."""
+    """The elements that are objects."""
     return elements.where(F.isnull("problem")).drop("problem")
 
 
 def rejects_of(elements: DataFrame) -> DataFrame:
-    """The unreadable files and skipped elements among ``array_elements``, with their ``raw_text``."""
+    """The unreadable files and the elements that aren't objects, with their ``raw_text``."""
     return elements.where(F.isnotnull("problem")).withColumnRenamed("record_json", "raw_text")
 
 

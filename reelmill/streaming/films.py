@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.operators.dedup import first_with_totals, last_with_totals
 from reelmill.plans import catalog, infobox
-from reelmill.plans.updates import VERSION_ORDER, accepted_updates
+from reelmill.plans.catalog import VERSION_ORDER, accepted_updates
 from reelmill.sinks.destination import Destination
 from reelmill.streaming.batches import start_batches, start_upserts
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.functions.casts import utc_date
 from reelmill.functions.columns import first_label, is_true
+from reelmill.functions.statistics import sums
 from reelmill.operators import sessions
 from reelmill.plans.ratings import has_ids, is_dated, is_on_scale, rating_counts, with_rated_at
 from reelmill.scratch import checkpoint_table
@@ -39,10 +40,12 @@ class RatingLoader:
     def summary(self) -> DataFrame:
         """Stored rows per status and, for loaded rows, per UTC month."""
         row_count = F.count("*").alias("row_count")
-        months = self.table.read("user_id").groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month")).agg(row_count)
+        month = F.trunc(F.to_date("rated_at"), "month").alias("month")
+        months = self.table.read(split_by="user_id").groupBy(month).agg(row_count)
         month_text = F.substring(F.col("month").cast("string"), 1, 7).alias("month_text")
-        refused = self.quarantine.read("user_id").groupBy("status", F.lit("none").alias("month_text")).agg(row_count)
-        return months.select(F.lit("loaded").alias("status"), month_text, "row_count").unionByName(refused)
+        loaded = months.select(F.lit("loaded").alias("status"), month_text, "row_count")
+        refused = self.quarantine.read(split_by="src_order").groupBy("status").agg(row_count)
+        return loaded.unionByName(refused.withColumn("month_text", F.lit("none")))
 
 
 def _load_status() -> Column:
@@ -78,19 +81,21 @@ class GenreActivity:
         film_genres = checkpoint_table(film_genres)
 
         def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.table.keys).agg(*[F.sum(name).alias(name) for name in ("rating_count", "stars")])
+            return rows.groupBy(*self.table.keys).agg(*sums("rating_count", "stars"))
 
         def write(batch: DataFrame, step: str) -> None:
             # Reduced to weeks first, even the most rated film brings only a few thousand rows to the join.
-            film_weeks = batch.groupBy("movie_id", "week_start").agg(
-                F.count("*").alias("rating_count"), F.sum("rating").alias("stars")
+            genre_weeks = (
+                batch.groupBy("movie_id", F.trunc(utc_date(F.col("rated_epoch")), "week").alias("week_start"))
+                .agg(F.count("*").alias("rating_count"), F.sum("rating").alias("stars"))
+                .join(film_genres, "movie_id", "left")
+                .withColumn("genre", F.explode_outer("genres"))
+                .fillna({"genre": "unknown"})
             )
-            genre_weeks = film_weeks.join(film_genres, "movie_id", "left").withColumn("genre", F.explode_outer("genres"))
-            self.table.merge(summed(genre_weeks.fillna({"genre": "unknown"})), summed, step)
+            self.table.merge(summed(genre_weeks), summed, step)
 
         usable = ratings.where(F.isnotnull("movie_id") & is_on_scale() & is_dated())
-        weekly = usable.select("movie_id", "rating", F.trunc(utc_date(F.col("rated_epoch")), "week").alias("week_start"))
-        return start_batches(weekly, self._progress, write, every)
+        return start_batches(usable.select("movie_id", "rating", "rated_epoch"), self._progress, write, every)
 
     def read(self) -> DataFrame:
         """``rating_count`` and ``mean_rating`` per week and genre, as of the last finished batch."""

@@ -54,13 +54,39 @@ _PAGES = [
     page(1, **{"Box office": "$10–12 million", "Budget": ["$6", "[2]", " million"], "Length": ["1 h", "42"]}),
     page(1, title="A later copy"),
     page(2, **{"Release date": "December 14, 2006", "Starring": ["Bo Tarn[1]", " Bo Tarn ", "[a]", "", None, "Cy"]}),
-    page(3, **{"Released": None, "Release date": "1999-03-12", "Budget": "$1.234.567", "Box office": "$1,234,567 million"}),
+    page(
+        3,
+        **{"Released": None, "Release date": "1999-03-12", "Budget": "$1.234.567", "Box office": "$1,234,567 million"},
+    ),
     page(4, **{"Written by": None, "Story by": "Di", "Writer(s)": ["Di"], "Director": ["Ada Lanvik"], "Hangul": None}),
     page(5, **{"Language": ["English", None, ["Scots", None]], "Country": [], "Running time": 95, "Budget": True}),
     page(6, **{"Language": '["English"]', "budget": "$5 million", "Budget": {"note": "é"}, "Release date": "0000"}),
-    page(7, **{"Language": ["English"], "Productioncompany ": " Acme ", "Productioncompany": "Other", "French": ["Un", "Deux"]}),
-    page(8, **{"Language": "English", "Release date": "February 31, 1999", "Box office": "$1.5\u00a0Billion", "title": None}),
-    page(9, **{"Original release": "January\u00a01996", "Running time": "90 Minutes", "Box office": "$3 million\n$4-5 million"}),
+    page(
+        7,
+        **{
+            "Language": ["English"],
+            "Productioncompany ": " Acme ",
+            "Productioncompany": "Other",
+            "French": ["Un", "Deux"],
+        },
+    ),
+    page(
+        8,
+        **{
+            "Language": "English",
+            "Release date": "February 31, 1999",
+            "Box office": "$1.5\u00a0Billion",
+            "title": None,
+        },
+    ),
+    page(
+        9,
+        **{
+            "Original release": "January\u00a01996",
+            "Running time": "90 Minutes",
+            "Box office": "$3 million\n$4-5 million",
+        },
+    ),
     page(10, **{"Directed by": ["Ada Lanvik", "Eli Voss"], "Release date": "0999", "McCune–Reischauer": "Sip 😀"}),
     page(11, **{"No. of episodes": None}),
     page(12, **{"Directed by": None, "a.b `c`": 1.5, "": "blank key", "Durée": "x", "src_order": "7", "imdb_id": "x"}),
@@ -156,7 +182,11 @@ WIKI_FILES = [
 
 RATING_FILES = [
     (5, f"{RATINGS_HEADER}\n1,1,4.0,1700000000\n\n2, 1 ,4.00,\n,99,1e0,5\n1,1,4.0,1700000000"),
-    (1, f"{RATINGS_HEADER}\r\n1,2,3.5,7\r\n\r\n{RATINGS_HEADER}\r\n1;2;3;4\r\n1,2,3\r\n1,2,3,4,\r\n  \r\n,,,\r\n1,2,3,4\r"),
+    (
+        1,
+        f"{RATINGS_HEADER}\r\n1,2,3.5,7\r\n\r\n{RATINGS_HEADER}\r\n"
+        "1;2;3;4\r\n1,2,3\r\n1,2,3,4,\r\n  \r\n,,,\r\n1,2,3,4\r",
+    ),
     (7, f'{RATINGS_HEADER}\n1.0,2,3,4\n1,2,NaN,4\n1,2,four,4\n"1",2,3,4\n9223372036854775808,2,3,4\n+1,-2,.5,0\n'),
     (8, RATINGS_HEADER),
     (-3, "1,1,1.0,1\n2,2,2.0,2\n"),
@@ -166,7 +196,11 @@ RATING_FILES = [
 
 CATALOG_FILES = [
     (0, f'{CATALOG_HEADER}\nFalse,NA,"N/A",NaN,null,"",na, x ,"a,""b""\nc\\",\\' + ",1" * 11 + "\n\nFalse,short\n"),
-    (1, f'{CATALOG_HEADER}\r\nFalse,"two\r\nlines"' + ",2" * 18 + ',"end"\r\n\r\n#x,NA\r\n' + "3," * 24 + "\r\n \r\n,\r\nlast"),
+    (
+        1,
+        f'{CATALOG_HEADER}\r\nFalse,"two\r\nlines"{",2" * 18},"end"\r\n'
+        f"\r\n#x,NA\r\n{'3,' * 24}\r\n \r\n,\r\nlast",
+    ),
     (2, CATALOG_HEADER),
     (4, ""),
 ]

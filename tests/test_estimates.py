@@ -22,7 +22,8 @@ def assert_close(estimated: dict, exact: dict) -> None:
 def test_film_audience(spark, data_dir):
     exact = query(
         data_dir,
-        f"""SELECT movie_id, count(*), count(DISTINCT user_id), count(DISTINCT user_id) FILTER (year({RATED_ON}) >= 2020)
+        f"""SELECT movie_id, count(*), count(DISTINCT user_id),
+            count(DISTINCT user_id) FILTER (year({RATED_ON}) >= 2020)
         FROM ratings WHERE {HAS_IDS} AND {DATED} GROUP BY 1""",
     )
     found = rows_of(estimates.approx_film_audience(spark, data_dir))
@@ -34,7 +35,9 @@ def test_film_audience(spark, data_dir):
 def test_repeated_rows_do_not_change_an_audience(spark, tmp_path):
     ratings = [(user, 1, 3.0, 1_400_000_000 + user * 9_000) for user in range(30_000)]
     once, twice = (
-        estimates.approx_film_audience(spark, write_tables(tmp_path / name, ratings=[(no, *row) for no, row in enumerate(rows)]))
+        estimates.approx_film_audience(
+            spark, write_tables(tmp_path / name, ratings=[(no, *row) for no, row in enumerate(rows)])
+        )
         for name, rows in {"once": ratings, "twice": ratings[::-1] + ratings}.items()
     )
     assert_rows(once.drop("rating_count"), twice.drop("rating_count"))

@@ -14,7 +14,7 @@ AMOUNTS = {
     "$21.5 million": 21_500_000,
     "$1.5 billion": 1_500_000_000,
     "US$ 7 Million": 7_000_000,
-    "$7 million": 7_000_000,
+    "$7\u00a0million": 7_000_000,
     "$2.5 millon": 2_500_000,
     "$12,345,678": 12_345_678,
     "$10–12 million": 12_000_000,
@@ -38,7 +38,7 @@ AMOUNTS = {
 
 DATES = {
     "March 12, 1999": (1, date(1999, 3, 12)),
-    "March 12, 1999": (1, date(1999, 3, 12)),
+    "March\u00a012,\u00a01999": (1, date(1999, 3, 12)),
     "1999-03-12": (2, date(1999, 3, 12)),
     "1999/03/12": (2, date(1999, 3, 12)),
     "1999003012": (2, date(1999, 3, 12)),
@@ -58,7 +58,7 @@ DATES = {
 
 DURATIONS = {
     "102 minutes": 102,
-    "102 min": 102,
+    "102\u00a0min": 102,
     "1 hour 42 minutes": 102,
     "1h 42m": 102,
     "2 hours": 120,
@@ -113,7 +113,7 @@ def test_formatted_values_read_back(spark, amounts, days):
 
 
 def test_shapes_words_and_trigrams(spark):
-    assert evaluate(spark, patterns.shape, ["$21.5 million", " Été \t1999", ""]) == ["$9.9 a", " a 9", ""]
+    assert evaluate(spark, patterns.shape, ["$21.5 million", " Été\u00a0\t1999", ""]) == ["$9.9 a", " a 9", ""]
     assert evaluate(spark, patterns.words, ["One, TWO's 3"]) == [["one", "two", "s", "3"]]
     assert evaluate(spark, patterns.trigrams, ["ababa", "ab", "a𠀀𠀁b"]) == [["aba", "bab"], [], ["a𠀀𠀁", "𠀀𠀁b"]]
 

@@ -14,7 +14,9 @@ DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
 
 def _sql_of(job) -> str | None:
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := _sql_of(job))}

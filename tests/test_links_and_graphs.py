@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from reelmill.operators import cooccurrence, graph, similarity
+from reelmill.operators import bipartite, components, cooccurrence, similarity
 from tests.support import assert_rows, assert_scalable, frame, rows_of
 
 
@@ -13,22 +13,23 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     chain = list(range(150))
     random.Random(5).shuffle(chain)
     edges = [*itertools.pairwise(chain), *[(1_000, 1_001 + leaf) for leaf in range(200)], (-1, -2), (-2, -1), (-3, -3)]
-    labels = graph.connected_components(frame(spark, [*edges, (7, None)], "a INT, b INT"), "a", "b")
+    labels = components.connected_components(frame(spark, [*edges, (7, None)], "a INT, b INT"), "a", "b")
     members = {}
     for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-2, -1], list(range(150)), list(range(1_000, 1_201))]
 
 
-@pytest.mark.parametrize("iterations", [0, 3])
-def test_rank_equals_the_update_of_all_nodes_at_once(spark, like_a_cluster, iterations):
+@pytest.mark.parametrize(("iterations", "broadcast_limit"), [(0, 0), (3, 0), (4, 0), (3, 10_000)])
+def test_rank_equals_the_update_of_all_nodes_at_once(spark, like_a_cluster, monkeypatch, iterations, broadcast_limit):
+    monkeypatch.setattr(bipartite, "MAX_BROADCAST_BYTES", broadcast_limit)
     edges = [("star", film) for film in "abcdef"] + [("extra", "a"), ("pair", "a"), ("pair", "b"), ("lone", "g")]
     links = edges + [(film, person) for person, film in edges]
     degree = {node: sum(source == node for source, _ in links) for node, _ in links}
     score = dict.fromkeys(degree, 1.0)
     for _ in range(iterations):
         score = {node: 0.15 + 0.85 * sum(score[a] / degree[a] for a, b in links if b == node) for node in degree}
-    ranked = graph.bipartite_rank(frame(spark, edges * 2, "person STRING, film STRING"), "person", "film", iterations)
+    ranked = bipartite.page_rank(frame(spark, edges * 2, "person STRING, film STRING"), "person", "film", iterations)
     assert_rows(ranked, {(person, degree[person], score[person]) for person, _ in edges})
 
 
@@ -42,7 +43,9 @@ def test_nearest_items_are_exact_with_hubs_and_tiles(spark, like_a_cluster, monk
     members = {item: {member for other, member in edges if other == item} for item in range(40)}
     expected = []
     for item, own in members.items():
-        scored = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items()]
+        scored = [
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items()
+        ]
         best = sorted(entry for entry in scored if entry[1] != item and entry[2] >= min_shared)[:30]
         expected += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(best, 1)]
 
@@ -66,5 +69,7 @@ def test_similar_texts_are_exact(spark, like_a_cluster, monkeypatch, threshold):
     left, right = texts(), texts()
     pairs = [(block, a, b) for block, a in left for other, b in right if block == other and grams(a) & grams(b)]
     scored = [(block, a, b, len(grams(a) & grams(b)) / len(grams(a) | grams(b))) for block, a, b in pairs]
-    sides = [frame(spark, [*side, *side, (0, None), (None, "abab")], "block INT, text STRING") for side in (left, right)]
+    sides = [
+        frame(spark, [*side, *side, (0, None), (None, "abab")], "block INT, text STRING") for side in (left, right)
+    ]
     assert_rows(similarity.similar_texts(*sides, threshold), [pair for pair in scored if pair[3] >= threshold])

@@ -17,7 +17,8 @@ from tests.awkward_rows import CATALOG_ROWS, RATING_FILES, RATINGS, RATINGS_HEAD
 from tests.support import assert_matches_sql, assert_rows, lay_out, query, rows_of, write_tables
 
 LOADED_RATINGS = f"SELECT user_id, movie_id, rating, {RATED_AT} AS rated_at FROM ratings"
-PAGES = [page(number % 14, title=f"Scrape {number}", Budget="$2 million" if number % 2 else "n/a") for number in range(20)]
+# Made-up pages; six films are scraped twice, at another address.
+PAGES = [page(no % 14, url=f"https://wiki.example/{no}", Budget="$2 million" if no % 2 else "n/a") for no in range(20)]
 # SQL databases refuse NaN and the infinities.
 FINITE_RATINGS = [row for row in RATINGS if row[2] != 31]
 
@@ -30,7 +31,11 @@ def write_csv(path, header, rows) -> str:
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    tables = {"wiki_records": list(enumerate(map(json.dumps, PAGES))), "catalog_rows": CATALOG_ROWS, "ratings": FINITE_RATINGS}
+    tables = {
+        "wiki_records": list(enumerate(map(json.dumps, PAGES))),
+        "catalog_rows": CATALOG_ROWS,
+        "ratings": FINITE_RATINGS,
+    }
     return write_tables(tmp_path_factory.mktemp("landed"), **tables)
 
 
@@ -38,6 +43,7 @@ def data_dir(tmp_path_factory):
 def paths(tmp_path_factory):
     """The same data as source files. The catalog has an extra column and its own column order."""
     folder = tmp_path_factory.mktemp("sources")
+    # The last file is cut short on purpose.
     arrays = [(0, json.dumps(PAGES[:9])), (1, json.dumps([7, *PAGES[9:]], indent=1)), (2, '[{"cut')]
     header = ["homepage", *reversed(CATALOG_COLUMNS)]
     return (
@@ -47,7 +53,9 @@ def paths(tmp_path_factory):
     )
 
 
-def test_a_stopped_load_resumes_and_a_finished_one_is_refused(spark, paths, data_dir, destination, stop_before_publishing):
+def test_a_stopped_load_resumes_and_a_finished_one_is_refused(
+    spark, paths, data_dir, destination, stop_before_publishing
+):
     destination.table("ratings").create(spark.range(5))
     stop_before_publishing("movies_with_ratings")
     with pytest.raises(InterruptedError):
@@ -57,13 +65,27 @@ def test_a_stopped_load_resumes_and_a_finished_one_is_refused(spark, paths, data
     with pytest.raises(TableExistsError):
         warehouse.load_warehouse(*paths, destination, missing_marks=())
 
-    expected = {"movies": films_sql.BUILD_MOVIES, "ratings": LOADED_RATINGS, "movies_with_ratings": films_sql.MOVIES_WITH_RATINGS}
+    expected = {
+        "movies": films_sql.BUILD_MOVIES,
+        "ratings": LOADED_RATINGS,
+        "movies_with_ratings": films_sql.MOVIES_WITH_RATINGS,
+    }
     for name, sql in expected.items():
         assert_matches_sql(destination.table(name).read(), sql, data_dir)
     rejects = {name: destination.table(f"{name}_rejects").read().count() for name in ("page", "infobox", "catalog")}
     assert rejects == {"page": 2, "infobox": 7, "catalog": 6}
 
 
+def test_pages_may_come_as_lines_split_across_tasks(paths, data_dir, destination, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    lines = tmp_path / "pages.jsonl"
+    # The last three lines are corrupted on purpose.
+    lines.write_text("\n".join([*map(json.dumps, PAGES), "", "[{}]", "7", '{"cut']))
+    warehouse.load_warehouse(str(lines), *paths[1:], destination, json_lines=True, missing_marks=())
+    assert_matches_sql(destination.table("movies").read(), films_sql.BUILD_MOVIES, data_dir)
+    assert_rows(destination.table("page_rejects").read().select("raw_text"), [("[{}]",), ("7",), ('{"cut',)])
+
+
 def test_loading_into_a_database(paths, data_dir, database):
     warehouse.load_warehouse(*paths, database, missing_marks=())
     assert_matches_sql(database.table("movies").read(), stored_sql.LOAD_MOVIES_TABLE, data_dir)
@@ -91,7 +113,9 @@ def test_nothing_is_written_on_bad_values_or_over_foreign_tables(spark, paths, d
 
 def test_every_batch_of_a_replacing_load_survives(paths, data_dir, destination):
     for batch_rows in (100, 7_000):
-        assert rating_loads.load_ratings(paths[2], replace(destination, batch_rows=batch_rows)).rows == len(FINITE_RATINGS)
+        assert rating_loads.load_ratings(
+            paths[2], replace(destination, batch_rows=batch_rows)
+        ).rows == len(FINITE_RATINGS)
         assert_matches_sql(destination.table("ratings").read(), LOADED_RATINGS, data_dir)
 
 
@@ -119,7 +143,15 @@ def test_delivered_files_are_stored_once_across_stops_and_reruns(tmp_path, desti
     with pytest.raises(Exception, match="stopped by the test"):
         rating_loads.append_deliveries(folder, destination, files_per_write=2)
     lay_out(tmp_path / "in", RATING_FILES[4:], "csv")
-    expected = [(-3, 1, 0, 0, 1), (1, 2, 6, 1, 3), (5, 4, 0, 3, 7), (7, 1, 5, 7, 8), (8, 0, 0, 8, 8), (10, 0, 0, 8, 8), (11, 1, 1, 8, 9)]
+    expected = [
+        (-3, 1, 0, 0, 1),
+        (1, 2, 6, 1, 3),
+        (5, 4, 0, 3, 7),
+        (7, 1, 5, 7, 8),
+        (8, 0, 0, 8, 8),
+        (10, 0, 0, 8, 8),
+        (11, 1, 1, 8, 9),
+    ]
     for _ in range(2):
         assert_rows(rating_loads.append_deliveries(folder, destination), expected)
         assert destination.table("ratings").read().count() == 9

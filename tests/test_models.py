@@ -28,7 +28,9 @@ def altered(sample_dir, tmp_path):
     def copy(table: str, replacement: str) -> str:
         for name in SCHEMAS.keys() - {table}:
             shutil.copyfile(f"{sample_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
-        duck(sample_dir).execute(f"COPY (SELECT * REPLACE ({replacement}) FROM {table}) TO '{tmp_path}/{table}.parquet'")
+        duck(
+            sample_dir
+        ).execute(f"COPY (SELECT * REPLACE ({replacement}) FROM {table}) TO '{tmp_path}/{table}.parquet'")
         return str(tmp_path)
 
     return copy
@@ -40,12 +42,15 @@ def rmse(pairs) -> float:
 
 def test_popular_films(spark, sample_dir, altered):
     scored = predictions.predict_popular_films(spark, sample_dir)
-    sql = f"WITH {CATALOG} SELECT src_order, id, popularity >= 10 FROM catalog WHERE popularity IS NOT NULL AND {IS_RECENT}"
+    sql = f"""WITH {CATALOG} SELECT src_order, id, popularity >= 10
+        FROM catalog WHERE popularity IS NOT NULL AND {IS_RECENT}"""
     assert_rows(scored.drop("score"), query(sample_dir, sql))
     hits, others = ([row[3] for row in rows_of(scored) if row[2] is popular] for popular in (True, False))
     assert np.mean(np.sign(np.subtract.outer(hits, others)) + 1) / 2 > 0.8
 
-    changed = altered("catalog_rows", f"if({IS_RECENT}, regexp_replace(popularity, '^[0-9]+', '50'), popularity) AS popularity")
+    changed = altered(
+        "catalog_rows", f"if({IS_RECENT}, regexp_replace(popularity, '^[0-9]+', '50'), popularity) AS popularity"
+    )
     assert_rows(predictions.predict_popular_films(spark, changed).drop("is_popular"), scored.drop("is_popular"))
 
 
@@ -62,7 +67,9 @@ def test_revenue(spark, sample_dir, altered):
     assert rmse(logs) < 0.65 * rmse((usual, truth) for _, truth in logs)
 
     changed = altered("catalog_rows", f"if({IS_RECENT}, '123456', revenue) AS revenue")
-    assert_rows(predictions.estimate_missing_revenue(spark, changed).drop("known_revenue"), estimated.drop("known_revenue"))
+    assert_rows(
+        predictions.estimate_missing_revenue(spark, changed).drop("known_revenue"), estimated.drop("known_revenue")
+    )
 
 
 def test_genres(spark, sample_dir, altered):
@@ -76,7 +83,9 @@ def test_genres(spark, sample_dir, altered):
 
 def test_ratings(spark, sample_dir, altered):
     predicted = predictions.predict_ratings(spark, sample_dir)
-    assert_rows(predicted.drop("predicted"), query(sample_dir, f"WITH {LATER} SELECT * EXCLUDE (rated_epoch) FROM later"))
+    assert_rows(
+        predicted.drop("predicted"), query(sample_dir, f"WITH {LATER} SELECT * EXCLUDE (rated_epoch) FROM later")
+    )
     ((usual,),) = query(sample_dir, f"WITH {PAST} SELECT avg(rating) FROM past")
     known = dict(query(sample_dir, f"WITH {PAST} SELECT movie_id, count(*) >= 10 FROM past GROUP BY 1"))
     pairs = [(guess, truth) for _, _, film, truth, guess in rows_of(predicted) if known.get(film)]
@@ -88,7 +97,10 @@ def test_ratings(spark, sample_dir, altered):
 
 def test_recommendations_hit_as_often_as_the_chart(spark, sample_dir):
     seen, later = (
-        {user: set(films) for user, films in query(sample_dir, f"WITH {tables} SELECT user_id, list(movie_id) FROM {name} GROUP BY 1")}
+        {
+            user: set(films)
+            for user, films in query(sample_dir, f"WITH {tables} SELECT user_id, list(movie_id) FROM {name} GROUP BY 1")
+        }
         for name, tables in {"past": PAST, "later": LATER}.items()
     )
     offers = defaultdict(set)
@@ -99,7 +111,9 @@ def test_recommendations_hit_as_often_as_the_chart(spark, sample_dir):
 
     chart = [film for film, _ in Counter(film for films in seen.values() for film in films).most_common()]
     tested = offers.keys() & later.keys()
-    chart_hits = sum(bool(later[user] & set([film for film in chart if film not in seen[user]][:10])) for user in tested)
+    chart_hits = sum(
+        bool(later[user] & set([film for film in chart if film not in seen[user]][:10])) for user in tested
+    )
     assert sum(bool(later[user] & offers[user]) for user in tested) >= chart_hits
 
 
@@ -107,8 +121,14 @@ def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeyp
     monkeypatch.setattr(recommender, "PLACES_PER_ROW", 7)
     chance = np.random.default_rng(6)
     sizes = [30, 28, 22, *chance.integers(1, 12, size=40)]
-    history = {(user, int(film)): float(chance.choice([2, 5])) for user, size in enumerate(sizes) for film in chance.permutation(30)[:size]}
-    df = frame(spark, [(*pair, stars) for pair, stars in history.items()], "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    history = {
+        (user, int(film)): float(chance.choice([2, 5]))
+        for user, size in enumerate(sizes)
+        for film in chance.permutation(30)[:size]
+    }
+    df = frame(
+        spark, [(*pair, stars) for pair, stars in history.items()], "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
+    )
     similarity = {(film, other): round(value, 7) for film, _, other, _, value in rows_of(recommender.similar_films(df))}
     raters = Counter(film for _, film in history)
     expected = []
@@ -125,10 +145,15 @@ def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeyp
 
 
 def test_rating_shapes(spark, sample_dir):
-    counts = query(sample_dir, f"WITH {VALID} SELECT movie_id, {STAR_COUNTS} FROM valid GROUP BY 1 HAVING count(*) >= 50 ORDER BY 1")
+    counts = query(
+        sample_dir,
+        f"WITH {VALID} SELECT movie_id, {STAR_COUNTS} FROM valid GROUP BY 1 HAVING count(*) >= 50 ORDER BY 1",
+    )
     shapes = np.array([[count or 0 for count in row[1:]] for row in counts])
     shapes = shapes / shapes.sum(axis=1, keepdims=True)
-    films, _, clusters, distances = map(np.array, zip(*sorted(rows_of(predictions.cluster_rating_shapes(spark, sample_dir)))))
+    films, _, clusters, distances = map(
+        np.array, zip(*sorted(rows_of(predictions.cluster_rating_shapes(spark, sample_dir))))
+    )
     assert films.tolist() == [row[0] for row in counts] and set(clusters) == set(range(5))
     to_centres = np.array([((shapes - shapes[clusters == no].mean(axis=0)) ** 2).sum(axis=1) for no in range(5)])
     assert np.allclose(distances, to_centres[clusters, range(len(films))])
@@ -140,7 +165,9 @@ def test_the_matcher_finds_removed_links_and_doubts_wrong_ones(spark, sample_dir
     is_wrong = f"{DATE_CONFLICT} AND title_wiki <> title_kaggle"
     links = query(sample_dir, f"WITH {MOVIES} SELECT src_order_wiki, src_order_kaggle, {is_wrong} FROM joined")
     hidden = {(page, row) for page, row, is_wrong in links if page % 5 == 0 and not is_wrong}
-    changed = altered("wiki_records", "if(src_order % 5 = 0, replace(record_json, '/tt', '/'), record_json) AS record_json")
+    changed = altered(
+        "wiki_records", "if(src_order % 5 = 0, replace(record_json, '/tt', '/'), record_json) AS record_json"
+    )
     verdicts = {row[:2]: row[-1] for row in rows_of(linking.learn_film_matcher(spark, changed))}
 
     hidden_pages = {page for page, _ in hidden}
@@ -162,9 +189,22 @@ def test_aliases_hidden_from_the_rules_are_suggested(spark, sample_dir):
 
 def test_new_spellings_are_suggested_and_unrelated_keys_are_not(spark, sample_dir):
     suggested = {row[0]: row[1] for row in rows_of(linking.suggest_key_aliases(spark, sample_dir))}
-    renamed = {"Languages": "Language", "Countries": "Country", "Release dates": "Release date", "Box Office": "Box office"}
+    renamed = {
+        "Languages": "Language",
+        "Countries": "Country",
+        "Release dates": "Release date",
+        "Box Office": "Box office",
+    }
     assert renamed.items() <= suggested.items()
-    assert not suggested.keys() & {"No. of episodes", "Occupation", "Website", "Aspect ratio", "Sound mix", "Born", "Pages"}
+    assert not suggested.keys() & {
+        "No. of episodes",
+        "Occupation",
+        "Website",
+        "Aspect ratio",
+        "Sound mix",
+        "Born",
+        "Pages",
+    }
 
 
 @pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir"])

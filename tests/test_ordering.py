@@ -35,13 +35,17 @@ def test_running_totals_cross_range_bounds(rows):
 
 def test_numbering_follows_any_order(rows):
     ranked = sorted(ROWS, key=lambda row: (-row[2], row[0]))
-    assert_rows(ordering.number_rows(rows, [F.desc("amount"), "key"], "no"), [(*row, no) for no, row in enumerate(ranked, 1)])
+    assert_rows(
+        ordering.number_rows(rows, [F.desc("amount"), "key"], "no"), [(*row, no) for no, row in enumerate(ranked, 1)]
+    )
     assert_rows(ordering.with_position(rows, "key", "position"), [(*row, no) for no, row in enumerate(ROWS)])
 
 
 def test_previous_rows_cross_range_bounds(rows):
     expected = [(row[0], before and before[0]) for group in groups() for before, row in zip([None, *group], group)]
-    assert_rows(ordering.with_previous(rows, ["kind"], ["key"], ["key"], "before").select("key", "before.key"), expected)
+    assert_rows(
+        ordering.with_previous(rows, ["kind"], ["key"], ["key"], "before").select("key", "before.key"), expected
+    )
 
 
 def test_slices_are_those_of_a_list(rows):

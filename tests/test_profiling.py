@@ -10,7 +10,11 @@ from tests.support import assert_rows, frame, query, rows_of
 
 
 def test_summaries_of_continuous_values_match_numpy(spark, like_a_cluster):
-    samples = {"many": np.random.default_rng(1).lognormal(size=1_002) + 1e6, "two": np.array([-1.0, 4.0]), None: np.ones(5)}
+    samples = {
+        "many": np.random.default_rng(1).lognormal(size=1_002) + 1e6,
+        "two": np.array([-1.0, 4.0]),
+        None: np.ones(5),
+    }
     rows = [(name, float(value)) for name, values in samples.items() for value in values]
     df = frame(spark, [*rows, ("many", None), ("many", float("nan")), ("void", float("inf"))], "name STRING, x DOUBLE")
     expected = [

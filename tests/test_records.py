@@ -19,7 +19,14 @@ def parsed(spark, *texts, keys=None):
 
 @pytest.mark.parametrize("keys", [None, ["k"], ["k", "K"]])
 def test_absent_null_list_and_string_stay_apart(spark, keys):
-    texts = ['{"K": 1}', '{"k": null}', '{"k": []}', '{"k": "[1]"}', '{"k": 0, "k": [1, null, ["é"], "x"]}', '{"k": 1} x']
+    texts = [
+        '{"K": 1}',
+        '{"k": null}',
+        '{"k": []}',
+        '{"k": "[1]"}',
+        '{"k": 0, "k": [1, null, ["é"], "x"]}',
+        '{"k": 1} x',
+    ]
     value = records.value_of("k")
     cells = parsed(spark, *texts, keys=keys).select(
         "place", json_values.kind(value), json_values.items(value), json_values.joined_text(value, "|")
@@ -104,5 +111,7 @@ def test_cleaning_stores_titles_other_keys_and_rejects(spark, ten_films, destina
     pages.clean_wiki(spark, ten_films, destination)
     films = destination.table("infobox_films").read()
     assert films.columns[-3:] == ["alt_titles", "common", "year"]
-    assert dict(films.select("src_order", "alt_titles").collect()) == {**dict.fromkeys(range(10)), 0: {"French": ["Un"]}}
+    assert dict(
+        films.select("src_order", "alt_titles").collect()
+    ) == {**dict.fromkeys(range(10)), 0: {"French": ["Un"]}}
     assert rows_of(destination.table("infobox_rejects").read()) == [(0, "tt0000000", "Budget", "$950")]

@@ -44,7 +44,9 @@ def test_a_named_step_happens_once(spark, either):
 def test_a_failed_write_leaves_the_old_rows(spark, either, mode):
     table = either.table("numbers")
     table.create(spark.range(3))
-    breaking = spark.range(0, 100, 1, 2).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    breaking = spark.range(0, 100, 1, 2).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
     with pytest.raises(Exception, match="lost"):
         getattr(table, mode)(breaking, step="load")
     assert_rows(table.read(), spark.range(3))
@@ -81,7 +83,7 @@ def test_files_hold_at_most_one_batch_and_old_ones_are_only_listed(spark, destin
 
 
 def test_upserts_insert_replace_and_delete_across_rewrites(spark, destination, monkeypatch):
-    monkeypatch.setattr(keyed, "CHANGES_PER_REWRITE", 3)
+    monkeypatch.setattr(keyed, "FEWEST_CHANGES", 3)
     table = destination.keyed_table("pairs", ["key"])
     expected = {}
     for changes in [{1: "a", 2: "b", None: "c"}, {1: "d", 3: "e"}, {2: None, None: "f"}, {3: None, 2: "g"}, {1: None}]:

@@ -26,7 +26,7 @@ def _elements(text: str) -> list | None:
 
 
 @each_dataset
-def test_json_arrays_read_as_by_the_standard_library(request, tmp_path, destination, dataset):
+def test_json_files_read_as_by_the_standard_library(request, tmp_path, destination, dataset):
     files = delivered_files(request.getfixturevalue(dataset), "wiki_files")
     expected, rejects = [], []
     for file_no, text in files:
@@ -59,7 +59,7 @@ def test_text_csv_reads_as_by_the_standard_library(request, spark, tmp_path, dat
 
 
 def test_missing_marks_are_a_parameter(spark, tmp_path):
-    folder = lay_out(tmp_path, [(1, '﻿a,b.c,d,e\r\nNA,"",,-\r\n')], "csv")
+    folder = lay_out(tmp_path, [(1, '\ufeffa,b.c,d,e\r\nNA,"",,-\r\n')], "csv")
     header = csv_files.read_header(spark, folder)
     assert header == ["a", "b.c", "d", "e"]
     assert rows_of(csv_files.read_text_csv(spark, folder, header, ["-"])) == [(1, "NA", "", None, None)]
@@ -69,8 +69,12 @@ def test_missing_marks_are_a_parameter(spark, tmp_path):
 @each_dataset
 def test_rating_files_split_into_good_and_bad_lines(request, tmp_path, destination, dataset):
     data_dir = request.getfixturevalue(dataset)
-    good = intake.take_in_ratings(lay_out(tmp_path / "in", delivered_files(data_dir, "rating_files"), "csv"), destination)
-    assert_matches_sql(good, f"WITH {RATING_LINES} SELECT * EXCLUDE (is_good) FROM rating_lines WHERE is_good", data_dir)
+    good = intake.take_in_ratings(
+        lay_out(tmp_path / "in", delivered_files(data_dir, "rating_files"), "csv"), destination
+    )
+    assert_matches_sql(
+        good, f"WITH {RATING_LINES} SELECT * EXCLUDE (is_good) FROM rating_lines WHERE is_good", data_dir
+    )
     bad = destination.table("rating_rejects").read().select("file_no")
     assert_matches_sql(bad, f"WITH {RATING_LINES} SELECT file_no FROM rating_lines WHERE NOT is_good", data_dir)
 

@@ -79,7 +79,9 @@ def test_sessions_across_batches_and_time_blocks(tmp_path, destination, run_with
     chance = random.Random(2)
     pauses = [chance.choice([0, 60, 1_799, 1_800, 1_800, 1_801, 9_000]) for _ in range(600)]
     events = [(-1, 1 + sum(pauses[:count])) for count in range(600)] + [(row[1], row[4]) for row in RATINGS]
-    data_dir = write_tables(tmp_path, ratings=[(no, user, None, None, epoch) for no, (user, epoch) in enumerate(events)])
+    data_dir = write_tables(
+        tmp_path, ratings=[(no, user, None, None, epoch) for no, (user, epoch) in enumerate(events)]
+    )
     job = RatingSessions(destination)
     run_with_a_stop(data_dir, "ratings", job.table.name, job.start)
 

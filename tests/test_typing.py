@@ -7,7 +7,9 @@ import pytest
 from reelmill.functions import casts
 from reelmill.operators.validation import ValidationError
 from reelmill.queries import catalog
-from tests.support import evaluate, rows_of
+from reelmill.sources.tables import CATALOG_COLUMNS
+from tests.awkward_rows import film
+from tests.support import evaluate, rows_of, write_tables
 
 WHOLE = {" +7 ": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None, "7\n": None, "\t7": None}
 DECIMAL = {"3e-06": 3e-06, " -.5 ": -0.5, "5.": 5.0, "1,000": None, "1d": None, "NaN": None, "1e999": None, ".": None}
@@ -55,3 +57,11 @@ def test_lenient_cleaning_stores_rejects_with_their_reason(spark, awkward_dir, d
         17: "budget unreadable, release_date unreadable",
         **dict.fromkeys([19, 20, 21], "corrupt adult flag"),
     }
+
+
+def test_a_row_cut_by_a_line_break_is_put_back_together(spark, tmp_path, like_a_cluster):
+    # A made-up row, corrupted on purpose as an unquoted line break would.
+    whole = [film(0, 1, overview="It waits\n by the tide.").get(name, "x") for name in CATALOG_COLUMNS]
+    first, second = (half.split("|") for half in "|".join(whole).split("\n"))
+    rows = [(5, *first), (9, *second), (10, *first), (11, *whole), (12, *second)]
+    assert rows_of(catalog.repair_split_rows(spark, write_tables(tmp_path, catalog_rows=rows))) == [(5, 9, *whole)]

@@ -26,7 +26,9 @@ def test_exports_may_come_late_and_twice(table, awkward_dir, destination):
     assert_rows(catalog.rejects.read().select("src_order", "reason"), rejects)
 
 
-def test_a_stopped_refresh_leaves_the_old_films_and_can_be_rerun(table, awkward_dir, destination, stop_before_publishing):
+def test_a_stopped_refresh_leaves_the_old_films_and_can_be_rerun(
+    table, awkward_dir, destination, stop_before_publishing
+):
     movies = StoredMovies(destination)
     movies.start(table("wiki_records"), table("catalog_rows"))
     before = rows_of(movies.read())
@@ -49,10 +51,14 @@ def test_a_recrawl_replaces_nothing_and_counts_once(spark, table, awkward_dir, d
         infoboxes.merge(table("wiki_files"))
     merged = infoboxes.read().select("imdb_id", "origin", "url", "title", "recrawl_copies")
     assert_matches_sql(merged, stored_sql.MERGE_RECRAWL, awkward_dir)
-    assert_rows(infoboxes.rejects.read().where("problem = 'unreadable_file'").select("file_no"), [(4,), (5,), (6,), (8,)])
+    assert_rows(
+        infoboxes.rejects.read().where("problem = 'unreadable_file'").select("file_no"), [(4,), (5,), (6,), (8,)]
+    )
 
     infoboxes.merge(frame(spark, [(0, json.dumps([page(50, title="Earlier number, later merge")]))], DELIVERY_FIELDS))
-    assert rows_of(infoboxes.read().where("imdb_id = 'tt0000050'").select("title", "recrawl_copies")) == [("Film 50", 4)]
+    assert rows_of(
+        infoboxes.read().where("imdb_id = 'tt0000050'").select("title", "recrawl_copies")
+    ) == [("Film 50", 4)]
 
 
 def test_files_count_once_across_stops_and_repeated_offers(table, awkward_dir, destination, stop_before_publishing):
