@@ -48,8 +48,8 @@ def shape(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\d]+"), 0)
+    """The runs of letters and digits, in order and in one case, even for letters like ß that lack a capital."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\d]+"), 0)
 
 
 def letters_and_digits(text: Column) -> Column:

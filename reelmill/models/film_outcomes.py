@@ -70,7 +70,7 @@ def popularity_chances(training: DataFrame, films: DataFrame) -> DataFrame:
     real_budgets = [F.when(F.col(name) >= SMALLEST_REAL_AMOUNT, F.col(name)) for name in ("budget", "wiki_budget")]
     inputs = _release_inputs(F.coalesce(*real_budgets, "budget"), F.coalesce(F.nullifzero("runtime"), "running_time"))
     features = _features(training, inputs)
-    model = LinearModel.logistic(training, features, F.col("is_popular"), penalty=0.02)
+    model = LinearModel.logistic(training, features, F.col("is_popular"), prior=3)
     return films.withColumn("score", model.probability(features))
 
 
@@ -86,7 +86,7 @@ def revenue_estimates(training: DataFrame, films: DataFrame) -> DataFrame:
         clip(F.nullifzero("vote_average"), 0.0, 10.0) - 6,
     ]
     features = _features(training, inputs)
-    model = LinearModel.ridge(training, features, F.log("revenue"), penalty=0.01)
+    model = LinearModel.ridge(training, features, F.log("revenue"), prior=5)
     return films.withColumn("estimate", F.rint(F.exp(clip(model.value(features), low, high))))
 
 

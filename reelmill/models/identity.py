@@ -9,19 +9,23 @@ from reelmill.operators.components import connected_components
 from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.records import value_of
 from reelmill.plans import infobox
-from reelmill.scratch import checkpoint
+from reelmill.scratch import checkpoint, checkpoint_table
 
 
 def identity_clusters(pages: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     """Every raw row with its cluster's first member (root_source, root_order) and cluster_size.
 
-    Rows are linked by a title id, a page address or a film number. A row has at most two of these, so the
-    graph has identifiers as nodes and rows as edges, and a million copies of one id add no edges.
+    Rows are linked by a title id, or by their source's own id: a page address or a film number. Each own id
+    is first tied to its lowest title id, so the graph needs an edge only where rows disagree about that, and
+    a million copies of one row add none.
     """
-    rows = checkpoint(_page_identifiers(pages).unionByName(_catalog_identifiers(catalog_rows)))
-    rows = rows.withColumn("node", F.coalesce("title_id", "own_id", F.concat_ws(" ", "source", "src_order")))
+    claims = checkpoint(_page_identifiers(pages).unionByName(_catalog_identifiers(catalog_rows)))
+    anchors = claims.groupBy("own_id").agg(F.min("title_id").alias("anchor"))
+    node = F.coalesce("title_id", "anchor", "own_id", F.concat_ws(" ", "source", "src_order")).alias("node")
+    anchored = salted_join(claims, anchors, ["own_id"], spread_by="src_order", how="left")
+    rows = checkpoint_table(anchored.select("source", "src_order", node, "anchor"))
 
-    components = connected_components(rows, "title_id", "own_id")
+    components = connected_components(rows, "node", "anchor")
     labelled = salted_join(rows, components, ["node"], spread_by="src_order", how="left")
     members = checkpoint(labelled.select("source", "src_order", F.coalesce("component", "node").alias("cluster")))
     clusters = members.groupBy("cluster").agg(

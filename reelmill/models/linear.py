@@ -13,25 +13,29 @@ from reelmill.functions.statistics import array_sum
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each element of a feature array, and an intercept."""
+    """A weight for each element of a feature array, and an intercept.
+
+    Features should be scaled to about 1. Fitting pulls the weights towards 0 with the force of about ``prior``
+    rows, which steadies a small training set and fades in a large one.
+    """
 
     weights: list[float]
     intercept: float
 
     @classmethod
-    def ridge(cls, rows: DataFrame, features: Column, target: Column, penalty: float) -> "LinearModel":
-        """Least squares with an L2 penalty, solved from one pass over the rows."""
-        return cls._fit(LinearRegression(regParam=penalty, solver="normal"), rows, features, target)
+    def ridge(cls, rows: DataFrame, features: Column, target: Column, prior: float) -> "LinearModel":
+        """Least squares, solved from one pass over the rows."""
+        return cls._fit(LinearRegression(solver="normal"), rows, features, target, prior)
 
     @classmethod
-    def logistic(cls, rows: DataFrame, features: Column, label: Column, penalty: float) -> "LinearModel":
-        """Logistic regression with an L2 penalty. The rows must hold both labels."""
-        return cls._fit(LogisticRegression(regParam=penalty, tol=1e-4, family="binomial"), rows, features, label)
+    def logistic(cls, rows: DataFrame, features: Column, label: Column, prior: float) -> "LinearModel":
+        """Logistic regression. The rows must hold both labels."""
+        return cls._fit(LogisticRegression(tol=1e-4, family="binomial"), rows, features, label, prior)
 
     @classmethod
-    def _fit(cls, estimator, rows: DataFrame, features: Column, label: Column) -> "LinearModel":
+    def _fit(cls, estimator, rows: DataFrame, features: Column, label: Column, prior: float) -> "LinearModel":
         examples = rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))
-        model = estimator.fit(examples)
+        model = estimator.setParams(regParam=prior / rows.count(), standardization=False).fit(examples)
         return cls(model.coefficients.toArray().tolist(), model.intercept)
 
     def value(self, features: Column) -> Column:

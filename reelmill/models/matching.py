@@ -26,7 +26,7 @@ from reelmill.scratch import checkpoint
 FILM_PAGE_LINKED_OR_NOT = replace(infobox.FILM_PAGE, all_of=())
 YEAR_TOLERANCE = 1
 CANDIDATE_SIMILARITY = 0.5
-DISBELIEF = 0.5
+LIKELY = 0.5
 
 PAGE = "src_order_wiki"
 CATALOG_ROW = "src_order_kaggle"
@@ -72,33 +72,31 @@ def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     and against mismatched pairs. ``verdict`` is ``confirmed`` or ``suspect`` for a link, and ``proposed``
     for the likeliest row of an unlinked page if its ``probability`` is at least a half.
     """
-    wiki, films = _page_facts(pages), _catalog_facts(catalog)
+    scored = _with_probability(_candidate_pairs(_page_facts(pages), _catalog_facts(catalog)))
+    likely = F.col("probability") >= LIKELY
+    judged = scored.where(F.col("label") == 1).withColumn("verdict", first_label({"confirmed": likely}, "suspect"))
+    best = keep_first(scored.where(~F.col("has_link") & likely), [PAGE], [F.desc("probability"), CATALOG_ROW])
+    verdicts = judged.unionByName(best.withColumn("verdict", F.lit("proposed")))
+    return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "probability", "verdict")
+
+
+def _candidate_pairs(wiki: DataFrame, films: DataFrame) -> DataFrame:
+    """The pairs to learn from and to judge, with their ``agreements``. ``label`` is null unless both have ids."""
     look_alikes = title_matches(wiki, films, CANDIDATE_SIMILARITY)
     wiki, films = suffix_clashes(wiki, films, [], ("_wiki", "_kaggle"))
     page_ids = wiki.select(PAGE, F.col("imdb_id_wiki").alias("imdb_id_kaggle"))
     links = salted_join(films, page_ids, ["imdb_id_kaggle"], spread_by=CATALOG_ROW)
     links = checkpoint(links.select(*PAIR, "companies_kaggle", "languages_kaggle"))
-
     pairs = checkpoint(union_all([links, look_alikes, _mismatched(links)]).select(*PAIR).distinct())
+
     described = salted_join(pairs, wiki, [PAGE], spread_by=CATALOG_ROW)
     described = HotKeys.count(pairs, [CATALOG_ROW]).join(described, films, spread_by=PAGE)
-    examples = checkpoint(
-        described.select(
-            *PAIR,
-            "title_wiki",
-            "title_kaggle",
-            F.isnotnull("imdb_id_wiki").alias("has_link"),
-            (F.col("imdb_id_wiki") == F.col("imdb_id_kaggle")).cast("double").alias("label"),
-            _agreements().alias("agreements"),
-        )
-    )
-
-    scored = _with_probability(examples)
-    likely = F.col("probability") >= 0.5
-    judged = scored.where(F.col("label") == 1).withColumn("verdict", first_label({"confirmed": likely}, "suspect"))
-    best = keep_first(scored.where(~F.col("has_link") & likely), [PAGE], [F.desc("probability"), CATALOG_ROW])
-    verdicts = judged.unionByName(best.withColumn("verdict", F.lit("proposed")))
-    return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "probability", "verdict")
+    evidence = {
+        "has_link": F.isnotnull("imdb_id_wiki"),
+        "label": (F.col("imdb_id_wiki") == F.col("imdb_id_kaggle")).cast("double"),
+        "agreements": _agreements(),
+    }
+    return checkpoint(described.select(*PAIR, "title_wiki", "title_kaggle", *named(evidence)))
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
@@ -145,6 +143,7 @@ def _mismatched(links: DataFrame) -> DataFrame:
 
 
 def _amount_closeness(a: Column, b: Column) -> Column:
+    """About a half for amounts that are a tenth apart."""
     return F.when((a > 0) & (b > 0), F.pow(F.least(a, b) / F.greatest(a, b), 8))
 
 
@@ -153,6 +152,7 @@ def _set_closeness(a: Column, b: Column) -> Column:
 
 
 def _year_closeness(a: Column, b: Column) -> Column:
+    """About a half for years that are a decade apart, and 0 for a century."""
     return 1 - F.log1p(F.abs(a - b)) / math.log(100)
 
 
@@ -185,6 +185,6 @@ def _with_probability(pairs: DataFrame) -> DataFrame:
     for _ in range(2):
         if labelled.agg(F.avg(label)).first()[0] in (None, 0.0, 1.0):
             break
-        model = LinearModel.logistic(labelled, features, label, penalty=0.003)
-        labelled = labelled.where(F.abs(model.probability(features) - label) < DISBELIEF)
+        model = LinearModel.logistic(labelled, features, label, prior=1)
+        labelled = labelled.where(F.abs(model.probability(features) - label) < LIKELY)
     return pairs.withColumn("probability", evaluated_once(model.probability(features)))

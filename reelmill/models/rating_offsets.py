@@ -54,5 +54,5 @@ class RatingOffsets:
         joined = ratings
         for key, offsets in [("movie_id", self.films), ("user_id", self.users)]:
             joined = HotKeys.count(ratings, [key]).join(joined, offsets, spread_by="src_order", how="left")
-        predicted = F.zeroifnull("film_offset") + F.zeroifnull("user_offset") + self.mean
+        predicted = F.round(F.zeroifnull("film_offset") + F.zeroifnull("user_offset") + self.mean, 6)
         return joined.select(*ratings.columns, clip(predicted, min(SCALE), max(SCALE)).alias("predicted"))

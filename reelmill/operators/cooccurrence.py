@@ -8,6 +8,8 @@ from reelmill.operators.joins import HotKeys
 from reelmill.operators.partitioning import shuffle_partitions
 from reelmill.scratch import checkpoint, checkpoint_table
 
+# A member with more items than this is *active*: it may be a hub, and its list may need tiles.
+ACTIVE_DEGREE = 64
 HUB_COUNT = 63
 TILE_SIDE = 256
 
@@ -53,7 +55,7 @@ def _entries(edges: DataFrame, min_shared: int) -> DataFrame:
     A hub's edges have weight 0: they only propose partners, and the masks do the counting.
     """
     degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
-    active = checkpoint(degrees.where(F.col("degree") > HUB_COUNT))
+    active = checkpoint(degrees.where(F.col("degree") > ACTIVE_DEGREE))
     hubs = [row.member for row in active.orderBy(F.desc("degree"), "member").limit(HUB_COUNT).collect()]
     edges = edges.withColumn("bit", _hub_bit(hubs))
     items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("hubs"))

@@ -1,4 +1,4 @@
-"""Loading ratings into the ``ratings`` table: whole exports, numbered batches and delivered files."""
+"""Loading ratings: whole exports, numbered batches and delivered files."""
 
 import time
 
@@ -43,12 +43,12 @@ def append_export(folder: str, destination: Destination, bytes_per_write: int =
 
 
 def load_in_batches(ratings: DataFrame, destination: Destination) -> DataFrame:
-    """Fill a new table with the ratings, cut by ``src_order`` into batches of ``destination.batch_rows``.
+    """Create ``batched_ratings``, cut by ``src_order`` into batches of ``destination.batch_rows``.
 
     One parallel write adds all batches. The audit is measured on the stored table, kept with the elapsed
     time in ``batch_audit``, and returned.
     """
-    table, audit = destination.table("ratings"), destination.table("batch_audit")
+    table, audit = destination.table("batched_ratings"), destination.table("batch_audit")
     numbered = with_position(ratings, "src_order", "row_no")
     batched = numbered.withColumn("batch_no", F.expr(f"row_no DIV {destination.batch_rows:d}")).drop("row_no")
     report = table.create(with_rated_at(batched))

@@ -11,6 +11,9 @@ from reelmill.operators import profiling
 from reelmill.operators.records import Aliases
 from reelmill.plans import infobox
 from reelmill.plans.infobox import ALIASES, FREE_TEXT_KEYS, MONEY_KEYS
+from reelmill.scratch import checkpoint
+from reelmill.sinks.destination import Destination, Target
+from reelmill.sinks.table import Table
 from reelmill.sources.tables import read_table
 
 # Candidate formats per field, each as a first strict guess and as the widened rule.
@@ -38,18 +41,27 @@ def list_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return _texts(spark, data_dir, FREE_TEXT_KEYS)
 
 
-def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn box office and budget texts into dollars. Rejects stay in the result, with null ``dollars``."""
+def _store_rejects(values: DataFrame, result: str, table: Table) -> DataFrame:
+    """Compute the values once, and list those whose ``result`` is null in the table."""
+    values = checkpoint(values)
+    table.replace(values.where(F.isnull(result)).drop(result))
+    return values
+
+
+def normalize_money(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
+    """Turn box office and budget texts into dollars; unreadable ones give null and go to ``money_rejects``."""
     text = F.col("raw_text")
     dollars = F.when(F.col("field") == "Budget", infobox.budget_dollars(text)).otherwise(free_text.dollars(text))
-    return _texts(spark, data_dir, MONEY_KEYS).withColumn("dollars", dollars)
+    amounts = _texts(spark, data_dir, MONEY_KEYS).withColumn("dollars", dollars)
+    return _store_rejects(amounts, "dollars", Destination.at(spark, destination).table("money_rejects"))
 
 
-def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the release date in each text. Rejects stay in the result, with a null ``release_date``."""
+def normalize_dates(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
+    """Find the release date in each text; unreadable ones give null and go to ``date_rejects``."""
     text = F.col("raw_text")
     texts = _texts(spark, data_dir, ["Release date"], ALIASES).drop("field")
-    return texts.withColumns({"form": free_text.date_form(text), "release_date": free_text.date(text)})
+    dates = texts.withColumns({"form": free_text.date_form(text), "release_date": free_text.date(text)})
+    return _store_rejects(dates, "release_date", Destination.at(spark, destination).table("date_rejects"))
 
 
 def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:

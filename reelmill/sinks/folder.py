@@ -62,6 +62,10 @@ class FolderTable(Table):
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*map(self._folder, writes))
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now, for other Parquet readers."""
+        return [self._folder(write) for write in self._current()]
+
     def superseded(self) -> list[str]:
         """The folders of writes that a later one has replaced."""
         history = self.history()

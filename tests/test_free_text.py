@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from reelmill.functions import free_text, patterns
 from reelmill.plans.infobox import budget_dollars
+from reelmill.queries import text_values
 from tests.support import evaluate
 
 AMOUNTS = {
@@ -120,3 +121,11 @@ def test_shapes_words_and_trigrams(spark):
 
 def test_replacements_and_escaped_backslashes_are_literal(spark):
     assert evaluate(spark, lambda text: patterns.replace(text, r"\\s", r"$1\n"), ["a\\s b"]) == ["a$1\\n b"]
+
+
+def test_unreadable_values_are_stored_as_rejects(spark, awkward_dir, destination):
+    text_values.normalize_money(spark, awkward_dir, destination)
+    text_values.normalize_dates(spark, awkward_dir, destination)
+    money, dates = (destination.table(name).read().collect() for name in ("money_rejects", "date_rejects"))
+    assert {row.raw_text for row in money} == {"$1.234.567", "true", '{"note":"é"}'}
+    assert {row.raw_text for row in dates} == {"0000", "February 31, 1999"}

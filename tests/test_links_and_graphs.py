@@ -35,6 +35,7 @@ def test_rank_equals_the_update_of_all_nodes_at_once(spark, like_a_cluster, monk
 
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_nearest_items_are_exact_with_hubs_and_tiles(spark, like_a_cluster, monkeypatch, min_shared):
+    monkeypatch.setattr(cooccurrence, "ACTIVE_DEGREE", 4)
     monkeypatch.setattr(cooccurrence, "HUB_COUNT", 4)
     monkeypatch.setattr(cooccurrence, "TILE_SIDE", 5)
     chance = random.Random(min_shared)

@@ -20,7 +20,7 @@ def columns_read(plan: str) -> set[str]:
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
-        (text_values.normalize_money, 0),
+        (text_values.normalize_durations, 0),
         (inputs.clean_catalog, 0),
         (inputs.clean_infoboxes, 1),
         (ratings.film_rating_stats, 1),

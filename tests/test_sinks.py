@@ -78,7 +78,8 @@ def test_files_hold_at_most_one_batch_and_old_ones_are_only_listed(spark, destin
     table = replace(destination, batch_rows=4).table("numbers")
     table.create(spark.range(0, 10, 1, 1))
     table.replace(spark.range(1))
-    (old_folder,) = table.superseded()
+    (old_folder,), (new_folder,) = table.superseded(), table.current_folders()
+    assert pq.read_table(new_folder).num_rows == 1
     assert sorted(pq.read_metadata(path).num_rows for path in Path(old_folder).glob("*.parquet")) == [2, 4, 4]
 
 
