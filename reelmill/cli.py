@@ -80,7 +80,8 @@ def _destination(args: argparse.Namespace) -> Destination:
 
 
 def _print_report(report: LoadReport) -> None:
-    print(f"{report.table}: {report.rows} rows in {report.seconds:.1f} s")
+    outcome = "already stored" if report.skipped else f"{report.rows} rows in {report.seconds:.1f} s"
+    print(f"{report.table}: {outcome}")
 
 
 def _load(args: argparse.Namespace) -> None:

@@ -2,12 +2,28 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
-from typing import Any
+from functools import lru_cache, reduce, wraps
+from typing import Any, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Builder = TypeVar("Builder", bound=Callable)
+
+
+def built_once(build: Builder) -> Builder:
+    """Reuse the expressions that a function builds, for as long as their Spark context lives.
+
+    Every operation on a column is a call into the JVM, so a large expression takes most of a second.
+    """
+
+    @lru_cache(maxsize=256)
+    def build_for(_context: SparkContext, *args, **kwargs):
+        return build(*args, **kwargs)
+
+    return wraps(build)(lambda *args, **kwargs: build_for(SparkContext._active_spark_context, *args, **kwargs))
+
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces are part of the name."""

@@ -7,7 +7,7 @@ from reelmill.operators.cooccurrence import most_similar
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.ordering import number_rows
-from reelmill.operators.partitioning import shuffle_partitions
+from reelmill.operators.partitioning import task_count
 from reelmill.operators.reshape import union_all
 from reelmill.scratch import checkpoint, checkpoint_table
 
@@ -70,6 +70,6 @@ def _chart_toppers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     # Everyone needs the top of the chart, whose size is fixed; only the most active users reach further.
     top = F.broadcast(chart.where(F.col("chart_place") <= PLACES_PER_ROW))
     near = stretches.where(first == 1).select("user_id", places).join(top, "chart_place")
-    further = stretches.where(first > 1).repartition(shuffle_partitions(users.sparkSession), "user_id", "first")
+    further = stretches.where(first > 1).repartition(task_count(chart, PLACES_PER_ROW), "user_id", "first")
     far = salted_join(further.select("user_id", places), chart, ["chart_place"], spread_by="user_id")
     return near.unionByName(far).select("user_id", "movie_id", "popularity")

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import HotKeys
-from reelmill.operators.partitioning import shuffle_partitions
+from reelmill.operators.partitioning import task_count
 from reelmill.scratch import cached, checkpoint
 
+EDGES_PER_TASK = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_NODE = 64
 PASSES_PER_CHECKPOINT = 4
@@ -26,15 +27,16 @@ def passes_between(edges: DataFrame, few: str, many: str) -> Iterator[tuple[Pass
     If the ``few`` side is measured to be small its values are broadcast, which saves the pass its shuffle;
     otherwise a second copy of the edges is partitioned by that side.
     """
+    tasks = task_count(edges, EDGES_PER_TASK)
     with ExitStack() as caches:
 
         def partitioned_by(source: str, target: str) -> tuple[DataFrame, Pass]:
             hubs = HotKeys.count(edges, [source])
-            tasks = shuffle_partitions(edges.sparkSession)
             copy = caches.enter_context(cached(hubs.scatter(edges, target).repartition(tasks, *hubs.join_keys)))
 
             def send(values: DataFrame) -> GroupedData:
-                return copy.join(hubs.replicate(values).hint("shuffle_hash"), hubs.join_keys).groupBy(target)
+                beside_edges = hubs.replicate(values).repartition(tasks, *hubs.join_keys)
+                return copy.join(beside_edges.hint("shuffle_hash"), hubs.join_keys).groupBy(target)
 
             return copy, send
 

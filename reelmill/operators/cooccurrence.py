@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys
-from reelmill.operators.partitioning import shuffle_partitions
+from reelmill.operators.partitioning import task_count
 from reelmill.scratch import checkpoint, checkpoint_table
 
 # A member with more items than this is *active*: it may be a hub, and its list may need tiles.
 ACTIVE_DEGREE = 64
 HUB_COUNT = 63
 TILE_SIDE = 256
+EDGES_PER_TASK = 50_000
 
 
 def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count: int) -> DataFrame:
@@ -29,7 +30,7 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     edges = checkpoint_table(df.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct())
     left, right = F.col("left"), F.col("right")
     overlaps = (
-        _tiles(_entries(edges, min_shared))
+        _tiles(_entries(edges, min_shared), task_count(edges, EDGES_PER_TASK))
         .select("weight", "on_diagonal", "rights", F.explode("lefts").alias("left"))
         .select("weight", "on_diagonal", "left", F.explode("rights").alias("right"))
         .where(~F.col("on_diagonal") | (left["item"] < right["item"]))
@@ -83,12 +84,11 @@ def _hub_bit(hubs: list) -> Column:
     return F.when(F.col("member").isin(hubs), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).otherwise(0)
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
+def _tiles(entries: DataFrame, tasks: int) -> DataFrame:
     """Each member's chunks of about ``TILE_SIDE`` entries, paired with themselves and with their later chunks.
 
     Partition counts are explicit, because adaptive execution would merge these small but costly rows.
     """
-    tasks = shuffle_partitions(entries.sparkSession)
     chunks = (
         entries.repartition(tasks, "member", "chunk")
         .groupBy("member", "chunk", "chunks", "weight")

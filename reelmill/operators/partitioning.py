@@ -8,6 +8,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(df: DataFrame, rows_per_task: int) -> int:
+    """A number of partitions for a table that is quick to count, for steps that adaptive execution can't size."""
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, df.count() // rows_per_task)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the table's size, which takes no job to get."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

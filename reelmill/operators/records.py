@@ -7,14 +7,22 @@ absent; see ``functions.json_values`` for reading it.
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from reelmill.functions import json_values
-from reelmill.functions.columns import any_of, evaluated_once, first_label, quoted, stack_rows, text_array, with_value
+from reelmill.functions.columns import (
+    any_of,
+    built_once,
+    evaluated_once,
+    first_label,
+    quoted,
+    stack_rows,
+    text_array,
+    with_value,
+)
 
 RECORD = "record"
 MAX_TABLE_WIDTH = 10_000
@@ -50,7 +58,7 @@ def _last_of_each_key(record: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
-@cache
+@built_once
 def value_of(*spellings: str) -> Column:
     """The record's value under the first spelling that is present, even if it holds JSON null."""
     record = F.col(RECORD)
@@ -76,6 +84,7 @@ class KeyFilter:
         """Every key that the filter looks at."""
         return (*self.any_of, *self.all_of, *self.none_of)
 
+    @built_once
     def accepts(self) -> Column:
         """Whether the record passes all three tests."""
         return ~any_of(self._failures())

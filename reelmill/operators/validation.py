@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.casts import is_blank
-from reelmill.functions.columns import all_of, column, stack_rows
+from reelmill.functions.columns import all_of, built_once, column, stack_rows
 
 
 class ValidationError(ValueError):
@@ -32,38 +31,38 @@ class TypeRule:
     fatal: bool = False
     required: bool = False
 
-    @cached_property
+    @built_once
     def value(self) -> Column:
         """The typed cell."""
         return self.read(column(self.name))
 
-    @cached_property
+    @built_once
     def passes(self) -> Column:
         """Whether the cell can be typed; never null."""
-        readable = F.isnotnull(self.value)
+        readable = F.isnotnull(self.value())
         return readable if self.required else is_blank(column(self.name)) | readable
 
-    @cached_property
+    @built_once
     def problem(self) -> Column:
         """``missing`` or ``unreadable`` for a failing cell, else null."""
-        return F.when(~self.passes, F.when(is_blank(column(self.name)), "missing").otherwise("unreadable"))
+        return F.when(~self.passes(), F.when(is_blank(column(self.name)), "missing").otherwise("unreadable"))
 
 
 def passes_typing(rules: Sequence[TypeRule]) -> Column:
     """Whether the row is free of fatal cells."""
-    return all_of(rule.passes for rule in rules if rule.fatal)
+    return all_of(rule.passes() for rule in rules if rule.fatal)
 
 
 def rejection_reason(rules: Sequence[TypeRule]) -> Column:
     """The row's fatal cells, as in ``budget missing, id unreadable``; null if it has none."""
-    problems = [F.concat(F.lit(f"{rule.name} "), rule.problem) for rule in rules if rule.fatal]
+    problems = [F.concat(F.lit(f"{rule.name} "), rule.problem()) for rule in rules if rule.fatal]
     return F.nullif(F.concat_ws(", ", *problems), F.lit(""))
 
 
 def cast_failures(df: DataFrame, rules: Sequence[TypeRule], keep: Sequence[str] = ()) -> DataFrame:
     """One row per failing cell: the ``keep`` columns, field, raw_text, problem and is_fatal."""
     cells = {
-        rule.name: {"raw_text": column(rule.name), "problem": rule.problem, "is_fatal": F.lit(rule.fatal)}
+        rule.name: {"raw_text": column(rule.name), "problem": rule.problem(), "is_fatal": F.lit(rule.fatal)}
         for rule in rules
     }
     return df.select(*keep, stack_rows("field", cells)).where(F.isnotnull("problem"))
@@ -74,7 +73,7 @@ def require_typeable(df: DataFrame, rules: Sequence[TypeRule]) -> None:
 
     This is a pass of its own because Spark skips the cast of a column that nothing reads.
     """
-    failing = [F.count_if(~rule.passes).alias(rule.name) for rule in rules if rule.fatal]
+    failing = [F.count_if(~rule.passes()).alias(rule.name) for rule in rules if rule.fatal]
     counts = df.agg(*failing).first().asDict() if failing else {}
     if any(counts.values()):
         raise ValidationError({name: count for name, count in counts.items() if count})
@@ -86,4 +85,4 @@ def apply_types(df: DataFrame, rules: Sequence[TypeRule], strict: bool = False)
         require_typeable(df, rules)
     else:
         df = df.where(passes_typing(rules))
-    return df.withColumns({rule.name: rule.value for rule in rules})
+    return df.withColumns({rule.name: rule.value() for rule in rules})

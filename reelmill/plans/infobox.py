@@ -5,13 +5,12 @@ Pages are a DataFrame of ``src_order`` (any sortable type; the lowest is first)
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions import free_text, json_values
-from reelmill.functions.columns import evaluated_once, named, stack_rows
+from reelmill.functions.columns import built_once, evaluated_once, named, stack_rows
 from reelmill.operators import records
 from reelmill.operators.dedup import keep_first
 from reelmill.operators.key_usage import key_fill
@@ -122,6 +121,7 @@ def budget_dollars(text: Column) -> Column:
     return free_text.dollars(text, ignore=BUDGET_CITATION)
 
 
+@built_once
 def linked_title_id() -> Column:
     """The title id in the record's link."""
     return free_text.title_id(merged_text("imdb_link"))
@@ -133,9 +133,9 @@ def film_pages(pages: DataFrame, *keys: str, rule: KeyFilter = FILM_PAGE) -> Dat
     return parsed.where(rule.accepts()).drop("record_json").withColumn("imdb_id", linked_title_id())
 
 
-@cache
+@built_once
 def typed_columns() -> tuple[Column, ...]:
-    """The columns of the film table that are read from a parsed record. They are slow to build, hence cached."""
+    """The columns of the film table that are read from a parsed record."""
     columns = {
         **{key: merged_text(key) for key in TEXT_KEYS},
         "box_office": free_text.dollars(merged_text("Box office")),
@@ -168,12 +168,13 @@ def tidy_keys(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_values(films: DataFrame) -> DataFrame:
-    """The amounts and dates of parsed film pages that are given but can't be read."""
-    readers = {"Box office": free_text.dollars, "Budget": budget_dollars, "Release date": free_text.date}
-    texts = {key: merged_text(key) for key in readers}
-    cells = {key: {"raw_text": text, "_unread": F.isnull(readers[key](text))} for key, text in texts.items()}
-    stacked = films.select("src_order", "imdb_id", stack_rows("field", cells))
-    return stacked.where(F.isnotnull("raw_text") & F.col("_unread")).drop("_unread")
+    """The amounts and dates that are given but can't be read, in film pages parsed for the ``TYPED_KEYS``."""
+    cells = {
+        key: {"raw_text": merged_text(key), "is_read": F.isnotnull(name)}
+        for key, name in {"Box office": "box_office", "Budget": "budget", "Release date": "release_date"}.items()
+    }
+    stacked = films.select("*", *typed_columns()).select("src_order", "imdb_id", stack_rows("field", cells))
+    return stacked.where(F.isnotnull("raw_text") & ~F.col("is_read")).drop("is_read")
 
 
 @dataclass(frozen=True)

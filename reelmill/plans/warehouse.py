@@ -41,9 +41,10 @@ def load_warehouse(
     spark = destination.spark
     step = step_name(infobox_path, catalog_path, ratings_path, json_lines, tuple(missing_marks))
     films, rated_films = destination.table("movies"), destination.table("movies_with_ratings")
-    if rated_films.exists() or (films.exists() and not films.has_step(step)):
+    if films.exists() or (rated_films.exists() and not rated_films.has_step(step)):
         raise TableExistsError("the destination already holds the film tables of an earlier load")
 
+    ratings = csv_files.read_typed_csv(spark, ratings_path, RATING_FIELDS)
     catalog_rows = _read_catalog(spark, catalog_path, missing_marks)
     clean_catalog = catalog.clean_catalog(catalog_rows, strict)
     elements = _read_pages(spark, infobox_path, json_lines)
@@ -56,10 +57,13 @@ def load_warehouse(
         destination.table("infobox_rejects").replace(infobox.unreadable_values(first_pages), step),
         load_ratings(ratings_path, destination, step),
     ]
-    ratings = _ratings_to_count(ratings_path, destination)
-    rated = checkpoint_table(movies.build_rated_movies(infoboxes, clean_catalog, ratings))
-    # The table that marks the load as finished comes last.
-    return [*reports, films.create(rated.select(*movies.MOVIE_COLUMNS), step), rated_films.create(rated, step)]
+    if not destination.is_database:
+        # Parquet is quicker to read again than the CSV; a database isn't.
+        ratings = destination.table("ratings").read()
+    reports.append(rated_films.create(movies.build_rated_movies(infoboxes, clean_catalog, ratings), step))
+    # Cut from the wider table instead of being built again. It comes last, so it marks the load as finished.
+    reports.append(films.create(rated_films.read(split_by="kaggle_id").select(*movies.MOVIE_COLUMNS), step))
+    return reports
 
 
 def summarize_warehouse(destination: Destination) -> DataFrame:
@@ -105,10 +109,3 @@ def _first_film_pages(elements: DataFrame) -> DataFrame:
     place = F.struct(*pages.drop("record_json").columns)
     pages = use_all_cores(pages.select(place.alias("src_order"), "record_json"), "src_order")
     return checkpoint(infobox.first_per_film(infobox.film_pages(pages, *infobox.TYPED_KEYS)))
-
-
-def _ratings_to_count(path: str, destination: Destination) -> DataFrame:
-    """The loaded ratings from where they are quickest to read: Parquet beats CSV, and CSV beats a database."""
-    if destination.is_database:
-        return csv_files.read_typed_csv(destination.spark, path, RATING_FIELDS)
-    return destination.table("ratings").read()

@@ -73,7 +73,7 @@ def normalize_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_infobox_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the amounts and dates that the clean infobox table loses because they can't be read."""
-    films = infobox.film_pages(read_table(spark, data_dir, "wiki_records"), *FREE_TEXT_KEYS)
+    films = infobox.film_pages(read_table(spark, data_dir, "wiki_records"), *infobox.TYPED_KEYS)
     return infobox.unreadable_values(infobox.first_per_film(films))
 
 

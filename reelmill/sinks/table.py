@@ -26,11 +26,12 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The rows that one write added to a table, and the time it took."""
+    """The rows that one write added to a table, and the time it took. A finished step is ``skipped``."""
 
     table: str
     rows: int
     seconds: float
+    skipped: bool = False
 
 
 def step_name(*parts: object) -> str:
@@ -78,7 +79,7 @@ class Table(ABC):
     def _load(self, df: DataFrame, mode: Mode, step: str | None) -> LoadReport:
         if step is not None and self.has_step(step):
             log.info("%s: step %s is already stored", self.name, step)
-            return LoadReport(self.name, 0, 0.0)
+            return LoadReport(self.name, 0, 0.0, skipped=True)
         if mode == "create" and self.exists():
             raise TableExistsError(f"table {self.name} already exists")
         started = time.monotonic()

@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmill import cli
 from reelmill.operators.validation import ValidationError
@@ -57,11 +58,11 @@ def test_a_stopped_load_resumes_and_a_finished_one_is_refused(
     spark, paths, data_dir, destination, stop_before_publishing
 ):
     destination.table("ratings").create(spark.range(5))
-    stop_before_publishing("movies_with_ratings")
+    stop_before_publishing("movies")
     with pytest.raises(InterruptedError):
         warehouse.load_warehouse(*paths, destination, missing_marks=())
     reports = warehouse.load_warehouse(*paths, destination, missing_marks=())
-    assert [report.table for report in reports if report.rows] == ["movies_with_ratings"]
+    assert [report.table for report in reports if not report.skipped] == ["movies"]
     with pytest.raises(TableExistsError):
         warehouse.load_warehouse(*paths, destination, missing_marks=())
 
@@ -103,9 +104,11 @@ def test_nothing_is_written_on_bad_values_or_over_foreign_tables(spark, paths, d
         warehouse.load_warehouse(*paths, destination, strict=True)
     with pytest.raises(ValueError, match="lacks the columns adult"):
         warehouse.load_warehouse(paths[0], paths[2], paths[2], destination)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warehouse.load_warehouse(paths[0], paths[1], str(tmp_path / "absent.csv"), destination)
     assert not list(tmp_path.iterdir())
 
-    destination.table("movies").create(spark.range(1))
+    destination.table("movies_with_ratings").create(spark.range(1))
     with pytest.raises(TableExistsError):
         warehouse.load_warehouse(*paths, destination)
     assert not destination.table("ratings").exists()
