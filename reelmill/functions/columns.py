@@ -40,6 +40,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.lit(list(texts)).cast("array<string>")
 
 
+def digest(*names: str) -> Column:
+    """A SHA-256 digest of the named columns, to compare wide rows without shuffling them."""
+    return F.sha2(F.to_json(F.struct(*map(quoted, names))), 256)
+
+
 def is_true(condition: Column) -> Column:
     """``condition`` with null read as false, which makes it safe to negate."""
     return condition.eqNullSafe(True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions import json_values
 from reelmill.functions.casts import whole_number
-from reelmill.functions.columns import evaluated_once, first_label, named, stack_rows
+from reelmill.functions.columns import digest, evaluated_once, first_label, named, stack_rows
 from reelmill.functions.free_text import entry_names
 from reelmill.functions.patterns import letters_and_digits, trigrams
 from reelmill.functions.statistics import jaccard
@@ -31,6 +31,7 @@ LIKELY = 0.5
 PAGE = "src_order_wiki"
 CATALOG_ROW = "src_order_kaggle"
 PAIR = (PAGE, CATALOG_ROW)
+ORDER = ("src_order",)
 
 
 def _page_year() -> Column:
@@ -72,17 +73,25 @@ def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     and against mismatched pairs. ``verdict`` is ``confirmed`` or ``suspect`` for a link, and ``proposed``
     for the likeliest row of an unlinked page if its ``probability`` is at least a half.
     """
-    scored = _with_probability(_candidate_pairs(_page_facts(pages), _catalog_facts(catalog)))
+    wiki = _page_facts(pages)
+    scored = _with_probability(_candidate_pairs(wiki, _catalog_facts(catalog)))
     likely = F.col("probability") >= LIKELY
     judged = scored.where(F.col("label") == 1).withColumn("verdict", first_label({"confirmed": likely}, "suspect"))
-    best = keep_first(scored.where(~F.col("has_link") & likely), [PAGE], [F.desc("probability"), CATALOG_ROW])
-    verdicts = judged.unionByName(best.withColumn("verdict", F.lit("proposed")))
+
+    best = keep_first(scored.where(~F.col("has_link") & likely), ["digest_wiki"], [F.desc("probability"), CATALOG_ROW])
+    unlinked = wiki.where(F.isnull("imdb_id")).select("src_order", "digest").toDF(PAGE, "digest_wiki")
+    proposed = salted_join(unlinked, best.drop(PAGE), ["digest_wiki"], spread_by=PAGE)
+    verdicts = judged.unionByName(proposed.withColumn("verdict", F.lit("proposed")))
     return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "probability", "verdict")
 
 
 def _candidate_pairs(wiki: DataFrame, films: DataFrame) -> DataFrame:
-    """The pairs to learn from and to judge, with their ``agreements``. ``label`` is null unless both have ids."""
-    look_alikes = title_matches(wiki, films, CANDIDATE_SIMILARITY)
+    """The pairs to learn from and to judge, with their ``agreements``. ``label`` is null unless both have ids.
+
+    Rows with equal facts would score alike, so only the first of them looks for similar titles.
+    """
+    distinct_pages = keep_first(wiki.withColumn("lacks_link", F.isnull("imdb_id")), ["digest", "lacks_link"], ORDER)
+    look_alikes = title_matches(distinct_pages, keep_first(films, ["digest"], ORDER), CANDIDATE_SIMILARITY)
     wiki, films = suffix_clashes(wiki, films, [], ("_wiki", "_kaggle"))
     page_ids = wiki.select(PAGE, F.col("imdb_id_wiki").alias("imdb_id_kaggle"))
     links = salted_join(films, page_ids, ["imdb_id_kaggle"], spread_by=CATALOG_ROW)
@@ -96,7 +105,7 @@ def _candidate_pairs(wiki: DataFrame, films: DataFrame) -> DataFrame:
         "label": (F.col("imdb_id_wiki") == F.col("imdb_id_kaggle")).cast("double"),
         "agreements": _agreements(),
     }
-    return checkpoint(described.select(*PAIR, "title_wiki", "title_kaggle", *named(evidence)))
+    return checkpoint(described.select(*PAIR, "digest_wiki", "title_wiki", "title_kaggle", *named(evidence)))
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def _page_facts(pages: DataFrame) -> DataFrame:
         _parse_film_pages(pages, *infobox.TYPED_KEYS)
         .select("src_order", "imdb_id", "year", *infobox.typed_columns())
         .withColumn("film", F.coalesce("imdb_id", F.col("src_order").cast("string")))
-        .transform(keep_first, ["film"], ["src_order"])
+        .transform(keep_first, ["film"], ORDER)
         .withColumnsRenamed({"running_time": "runtime", "box_office": "revenue"})
     )
     year = F.coalesce("year", F.year("release_date"))
@@ -124,7 +133,8 @@ def _facts(rows: DataFrame, year: Column, companies: Column, languages: Column)
         "companies": entry_set(companies),
         "languages": entry_set(languages),
     }
-    return checkpoint(rows.select("src_order", "imdb_id", "title", "runtime", "budget", "revenue", *named(derived)))
+    facts = rows.select("src_order", "imdb_id", "title", "runtime", "budget", "revenue", *named(derived))
+    return checkpoint(facts.withColumn("digest", digest(*COMPARED_FACTS)))
 
 
 def _mismatched(links: DataFrame) -> DataFrame:

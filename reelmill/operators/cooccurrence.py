@@ -1,4 +1,13 @@
-"""Exact nearest items by the Jaccard similarity of their members, such as films by their fans."""
+"""Exact nearest items by the Jaccard similarity of their members, such as films by their fans.
+
+Items meet only through a common member. Every member counts, but a member with very many items must not cost
+the square of their number, least of all in one task:
+
+- Items with too few members and members with a single item can't matter and are dropped first.
+- The ``HUB_COUNT`` most active members are never expanded into pairs. Each item carries a bit mask of its hubs,
+  from which shared hubs are counted, and partners that share only hubs are found from the masks alone.
+- Any other long list is cut into tiles, which different tasks count ahead of the shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +17,7 @@ from reelmill.operators.joins import HotKeys
 from reelmill.operators.partitioning import task_count
 from reelmill.scratch import checkpoint, checkpoint_table
 
-# A member with more items than this is *active*: it may be a hub, and its list may need tiles.
-ACTIVE_DEGREE = 64
-HUB_COUNT = 63
+HUB_COUNT = 10
 TILE_SIDE = 256
 EDGES_PER_TASK = 50_000
 
@@ -18,22 +25,21 @@ EDGES_PER_TASK = 50_000
 def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count: int) -> DataFrame:
     """For each item the ``count`` most similar others among those with at least ``min_shared`` common members.
 
-    Gives ``item``, place, other, shared and similarity; ties go to the lower item. Every member counts, but
-    three things keep a member with very many items from costing the square of their number in one place:
-
-    - Items with too few members and members with a single item can't matter and are dropped first.
-    - The ``HUB_COUNT`` most active members are counted from a bit mask on each item. A prefix filter
-      (Chaudhuri, Ganti and Kaushik, 2006) then lets each item skip its ``min_shared - 1`` most active hubs,
-      because any qualifying partner is found through another member. The top hubs are never expanded at all.
-    - What is left of a long list is cut into tiles that different tasks count, ahead of the shuffle.
+    Gives ``item``, place, other, shared and similarity; ties go to the lower item.
     """
     edges = checkpoint_table(df.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct())
+    degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
+    long_lists = checkpoint(degrees.where(F.col("degree") > TILE_SIDE))
+    edges = edges.withColumn("hub_bit", _hub_bit(long_lists))
+    items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub_bit").alias("hubs"))
+    items = checkpoint(items.where(F.col("size") >= min_shared))
+
+    through_members = _meetings(_chunked(edges, items, long_lists), task_count(edges, EDGES_PER_TASK))
+    through_hubs = _hub_partners(items, min_shared, count)
     left, right = F.col("left"), F.col("right")
     overlaps = (
-        _tiles(_entries(edges, min_shared), task_count(edges, EDGES_PER_TASK))
-        .select("weight", "on_diagonal", "rights", F.explode("lefts").alias("left"))
-        .select("weight", "on_diagonal", "left", F.explode("rights").alias("right"))
-        .where(~F.col("on_diagonal") | (left["item"] < right["item"]))
+        through_members.withColumn("weight", F.lit(1))
+        .unionByName(through_hubs.withColumn("weight", F.lit(0)))
         .groupBy(
             F.least(left["item"], right["item"]).alias("low"),
             F.greatest(left["item"], right["item"]).alias("high"),
@@ -50,59 +56,78 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     return best.select(item, "place", "other", "shared", "similarity")
 
 
-def _entries(edges: DataFrame, min_shared: int) -> DataFrame:
-    """The edges left to expand, each with its item's size and hub mask and its member's number of chunks.
+def _entry() -> Column:
+    """What an item brings to a pair, so that counted pairs need no further join."""
+    return F.struct("item", "size", "hubs")
 
-    A hub's edges have weight 0: they only propose partners, and the masks do the counting.
-    """
-    degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
-    active = checkpoint(degrees.where(F.col("degree") > ACTIVE_DEGREE))
-    hubs = [row.member for row in active.orderBy(F.desc("degree"), "member").limit(HUB_COUNT).collect()]
-    edges = edges.withColumn("bit", _hub_bit(hubs))
-    items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("bit").alias("hubs"))
-    items = checkpoint(items.where(F.col("size") >= min_shared))
 
-    described = HotKeys.from_sizes(items, ["item"], "size").join(edges, items, spread_by="member")
-    more_active_hubs = F.bit_count(F.col("hubs").bitwiseAND(F.col("bit") - 1))
-    needed = described.where((F.col("bit") == 0) | (more_active_hubs >= min_shared - 1))
-    sized = HotKeys.from_sizes(active, ["member"], "degree").join(needed, active, spread_by="item", how="left")
-    chunks = F.coalesce(F.ceil(F.col("degree") / TILE_SIDE), F.lit(1))
-    return sized.select(
-        "member",
-        F.pmod(F.xxhash64("item"), chunks).alias("chunk"),
-        chunks.alias("chunks"),
-        (F.col("bit") == 0).cast("int").alias("weight"),
-        F.struct("item", "size", "hubs").alias("entry"),
+def _hub_bit(long_lists: DataFrame) -> Column:
+    """The member's bit in the hub masks; 0 unless it is a hub."""
+    hubs = long_lists.orderBy(F.desc("degree"), "member").limit(HUB_COUNT).collect()
+    bits = [F.when(F.col("member") == hub.member, 1 << place) for place, hub in enumerate(hubs)]
+    return F.coalesce(*bits, F.lit(0))
+
+
+def _hub_partners(items: DataFrame, min_shared: int, count: int) -> DataFrame:
+    """For each item (``left``), every partner (``right``) that shared hubs alone could put among its best.
+
+    Of the items that share equally many hubs with it, the smallest are the most similar. That choice depends
+    only on the item's mask, so it is made once for each of the at most 2^``HUB_COUNT`` masks and broadcast.
+    """
+    candidates = items.where(F.bit_count("hubs") >= min_shared)
+    masks = F.lit([row.hubs for row in candidates.select("hubs").distinct().collect()]).cast("array<int>")
+
+    def smallest(df: DataFrame, *groups: str) -> DataFrame:
+        # One more than is wanted, because an item may find itself.
+        return top_per_group(df, groups, ["size", "item"], count + 1)
+
+    partners = (
+        smallest(candidates, "hubs")
+        .withColumn("mask", F.explode(masks))
+        .withColumn("overlap", F.bit_count(F.col("hubs").bitwiseAND(F.col("mask"))))
+        .where(F.col("overlap") >= min_shared)
+        .transform(smallest, "mask", "overlap")
+        .select(F.col("mask").alias("hubs"), _entry().alias("right"))
     )
+    paired = candidates.join(F.broadcast(partners), "hubs").where(F.col("item") != F.col("right")["item"])
+    return paired.select(_entry().alias("left"), "right")
 
 
-def _hub_bit(hubs: list) -> Column:
-    """The member's bit in the hub masks, lower for more active hubs; 0 for any other member."""
-    if not hubs:
-        return F.lit(0).cast("bigint")
-    place = F.array_position(F.lit(hubs), F.col("member")).cast("int") - 1
-    return F.when(F.col("member").isin(hubs), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).otherwise(0)
+def _chunked(edges: DataFrame, items: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """The entries of all members but the hubs, each in one of its member's ``chunks`` of about ``TILE_SIDE``."""
+    entries = HotKeys.from_sizes(items, ["item"], "size").join(edges.where("hub_bit = 0"), items, spread_by="member")
+    sized = HotKeys.from_sizes(long_lists, ["member"], "degree").join(entries, long_lists, "item", how="left")
+    chunks = F.coalesce(F.ceil(F.col("degree") / TILE_SIDE), F.lit(1))
+    chunk = F.pmod(F.xxhash64("item"), chunks)
+    return sized.select("member", chunk.alias("chunk"), chunks.alias("chunks"), _entry().alias("entry"))
 
 
-def _tiles(entries: DataFrame, tasks: int) -> DataFrame:
-    """Each member's chunks of about ``TILE_SIDE`` entries, paired with themselves and with their later chunks.
+def _meetings(entries: DataFrame, tasks: int) -> DataFrame:
+    """The entries (``left``, ``right``) that meet in a member, from tiles of one chunk with itself or a later one.
 
-    Partition counts are explicit, because adaptive execution would merge these small but costly rows.
+    The number of ``tasks`` is explicit, because adaptive execution would merge these small but costly rows.
     """
     chunks = (
         entries.repartition(tasks, "member", "chunk")
-        .groupBy("member", "chunk", "chunks", "weight")
-        .agg(F.collect_list("entry").alias("lefts"))
+        .groupBy("member", "chunk", "chunks")
+        .agg(F.collect_list("entry").alias("entries"))
     )
+    within = chunks.where(F.size("entries") > 1).select("entries", F.posexplode("entries").alias("place", "left"))
+    within = within.select("left", F.explode(F.slice("entries", 1, F.col("place"))).alias("right"))
+
     chunk, last_chunk = F.col("chunk"), F.col("chunks") - 1
-    diagonal = chunks.where(F.size("lefts") > 1).withColumns({"rights": F.col("lefts"), "on_diagonal": F.lit(True)})
-    tile = ["member", "chunk", "later_chunk"]
     earlier = chunks.where(chunk < last_chunk).withColumn("later_chunk", F.explode(F.sequence(chunk + 1, last_chunk)))
     later = chunks.where(chunk > 0).select(
         "member",
         chunk.alias("later_chunk"),
-        F.col("lefts").alias("rights"),
+        F.col("entries").alias("later_entries"),
         F.explode(F.sequence(F.lit(0), chunk - 1)).alias("chunk"),
     )
-    across = earlier.repartition(tasks, *tile).join(later.hint("merge"), tile).withColumn("on_diagonal", F.lit(False))
-    return diagonal.unionByName(across.drop("later_chunk"))
+    tile = ["member", "chunk", "later_chunk"]
+    across = (
+        earlier.repartition(tasks, *tile)
+        .join(later.repartition(tasks, *tile).hint("merge"), tile)
+        .select(F.explode("entries").alias("left"), "later_entries")
+        .select("left", F.explode("later_entries").alias("right"))
+    )
+    return within.unionByName(across)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.columns import named, quoted, stack_rows
+from reelmill.functions.columns import digest, named, quoted, stack_rows
 
 
 def top_per_group(
@@ -47,12 +47,10 @@ def _pick(df: DataFrame, keys: Sequence[str], choose, order: Sequence[str], tota
 def repeated_keys(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Values that occur more than once in any of the key columns, with their number of different rows.
 
-    Rows are compared on every column but ``order``, so a ``version_count`` of 1 means plain copies. Only
-    their SHA-256 digests are shuffled.
+    Rows are compared on every column but ``order``, so a ``version_count`` of 1 means plain copies.
     """
     first, last = f"first_{order}", f"last_{order}"
-    content = F.to_json(F.struct(*[quoted(name) for name in df.columns if name != order]))
-    versions = df.groupBy(*keys, F.sha2(content, 256)).agg(
+    versions = df.groupBy(*keys, digest(*df.drop(order).columns)).agg(
         F.count("*").alias("_copies"), F.min(order).alias(first), F.max(order).alias(last)
     )
     key_values = stack_rows("field", {key: {"key_text": F.col(key).cast("string")} for key in keys})

@@ -33,10 +33,9 @@ def test_rank_equals_the_update_of_all_nodes_at_once(spark, like_a_cluster, monk
     assert_rows(ranked, {(person, degree[person], score[person]) for person, _ in edges})
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_nearest_items_are_exact_with_hubs_and_tiles(spark, like_a_cluster, monkeypatch, min_shared):
-    monkeypatch.setattr(cooccurrence, "ACTIVE_DEGREE", 4)
-    monkeypatch.setattr(cooccurrence, "HUB_COUNT", 4)
+@pytest.mark.parametrize(("min_shared", "count", "hubs"), [(1, 30, 2), (3, 30, 4), (3, 2, 7), (2, 3, 7)])
+def test_nearest_items_are_exact_with_hubs_and_tiles(spark, like_a_cluster, monkeypatch, min_shared, count, hubs):
+    monkeypatch.setattr(cooccurrence, "HUB_COUNT", hubs)
     monkeypatch.setattr(cooccurrence, "TILE_SIDE", 5)
     chance = random.Random(min_shared)
     degrees = [40, 40, 35, 30, 25, 20, 12, *[chance.randrange(1, 5) for _ in range(60)]]
@@ -47,11 +46,11 @@ def test_nearest_items_are_exact_with_hubs_and_tiles(spark, like_a_cluster, monk
         scored = [
             (-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items()
         ]
-        best = sorted(entry for entry in scored if entry[1] != item and entry[2] >= min_shared)[:30]
+        best = sorted(entry for entry in scored if entry[1] != item and entry[2] >= min_shared)[:count]
         expected += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(best, 1)]
 
     df = frame(spark, [*edges, *edges[:9], (None, 1), (1, None)], "film INT, fan INT")
-    nearest = cooccurrence.most_similar(df, "film", "fan", min_shared, count=30)
+    nearest = cooccurrence.most_similar(df, "film", "fan", min_shared, count)
     assert_scalable(nearest)
     assert_rows(nearest, expected)
 

@@ -1,5 +1,6 @@
 """Models beat simple baselines on rows they haven't seen, and those rows' answers never leak into them."""
 
+import json
 import math
 import shutil
 from collections import Counter, defaultdict
@@ -13,7 +14,8 @@ from reelmill.plans.infobox import ALIASES, TYPED_KEYS
 from reelmill.queries import linking, predictions
 from reelmill.queries.shared_sql import CATALOG, DATE_CONFLICT, DATED, MOVIES, STAR_COUNTS, VALID, names
 from reelmill.sources.tables import SCHEMAS, read_table
-from tests.support import assert_rows, assert_scalable, duck, frame, query, rows_of
+from tests import awkward_rows
+from tests.support import assert_rows, assert_scalable, duck, frame, query, rows_of, write_tables
 
 CUTOFF_EPOCH = 1_640_995_200
 PAST = f"{VALID}, past AS (FROM valid WHERE {DATED} AND rated_epoch < {CUTOFF_EPOCH})"
@@ -178,6 +180,14 @@ def test_the_matcher_finds_removed_links_and_doubts_wrong_ones(spark, sample_dir
     assert np.mean([verdict == "confirmed" for verdict, is_wrong in kept_links if not is_wrong]) > 0.95
 
 
+def test_every_copy_of_an_unlinked_page_gets_the_first_copy_of_its_film(spark, tmp_path):
+    unlinked = json.dumps(awkward_rows.page(1, imdb_link=None, **{"Running time": "100 minutes"}))
+    copies = [awkward_rows.film(no, 1) for no in range(7, 300)]
+    data_dir = write_tables(tmp_path, wiki_records=[(no, unlinked) for no in range(300)], catalog_rows=copies)
+    proposals = linking.learn_film_matcher(spark, data_dir).select("src_order_wiki", "src_order_kaggle", "verdict")
+    assert_rows(proposals, [(no, 7, "proposed") for no in range(300)])
+
+
 def test_aliases_hidden_from_the_rules_are_suggested(spark, sample_dir):
     hidden = {"Length", "Released", "Country of origin", "Productioncompanies ", "Screen story by", "Producer"}
     known = {key: [alias for alias in aliases if alias not in hidden] for key, aliases in ALIASES.items()}
