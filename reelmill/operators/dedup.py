@@ -17,7 +17,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark plans the filter on the row number as a partial group limit ahead of the shuffle.
+    For a ``count`` of up to 1,000, Spark plans the filter as a partial group limit ahead of the shuffle.
     """
     numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(place) <= count)

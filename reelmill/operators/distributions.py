@@ -59,45 +59,25 @@ def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return _ranked_values(df, value, by).groupBy(*by).agg(*named(summary))
 
 
-def describe_counts(df: DataFrame, counts: Mapping[float, str]) -> DataFrame:
-    """The statistics of ``describe`` for rows that hold one count column per value, without a shuffle."""
-    values = sorted(counts)
-    tally = F.array(
-        *[F.struct(F.lit(value).alias("value"), F.zeroifnull(column(counts[value])).alias("n")) for value in values]
-    )
-
-    def total(term) -> Column:
-        return F.aggregate("_tally", F.lit(0.0), lambda so_far, cell: so_far + cell["n"] * term(cell["value"]))
-
-    def value_at(position: Column) -> Column:
-        def step(state: Column, cell: Column) -> Column:
-            value = F.when(state["left"] >= 0, cell["value"]).otherwise(state["value"])
-            return F.struct((state["left"] - cell["n"]).alias("left"), value.alias("value"))
-
-        start = F.struct(position.cast("bigint").alias("left"), F.lit(None).cast("double").alias("value"))
-        return F.aggregate("_tally", start, step)["value"]
-
-    def quantile(fraction: float) -> Column:
-        position = (size - 1) * fraction
-        weight = position - F.floor(position)
-        return value_at(F.floor(position)) * (1 - weight) + value_at(F.ceil(position)) * weight
-
-    size = F.col("value_count")
-    return (
-        df.withColumn("_tally", tally)
-        .withColumn("value_count", total(lambda _: 1).cast("bigint"))
-        .where(size > 0)
-        .withColumn("mean", total(lambda value: value) / size)
-        .withColumns(
-            {
-                "std": F.sqrt(F.try_divide(total(lambda value: F.pow(value - F.col("mean"), 2)), size - 1)),
-                "lowest": value_at(F.lit(0)),
-                **{name: quantile(fraction) for name, fraction in QUARTILES.items()},
-                "highest": value_at(size - 1),
-            }
-        )
-        .drop("_tally", *counts.values())
-    )
+def describe_counts(df: DataFrame, key: str, counts: Mapping[float, str]) -> DataFrame:
+    """The statistics of ``describe`` for each ``key`` of a table that has one count column per value.
+
+    The columns bound the distinct values, so here Spark's own ``percentile`` is safe.
+    """
+    value, n = F.col("_value"), F.col("_count")
+    size, total = F.sum(n), F.sum(value * n)
+    squares = F.greatest(F.sum(value * value * n) - total * total / size, F.lit(0.0))
+    quartiles = F.percentile(value, list(QUARTILES.values()), n)
+    summary = {
+        "value_count": size,
+        "mean": total / size,
+        "std": F.sqrt(F.try_divide(squares, size - 1)),
+        "lowest": F.min(value),
+        **{name: quartiles[place] for place, name in enumerate(QUARTILES)},
+        "highest": F.max(value),
+    }
+    cells = stack_rows("_value", {number: {"_count": column(name)} for number, name in counts.items()})
+    return df.select(key, cells).where(n > 0).groupBy(key).agg(*named(summary))
 
 
 def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:

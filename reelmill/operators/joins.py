@@ -40,25 +40,24 @@ class HotKeys:
         """Find the hot keys of ``rows`` by counting its key columns."""
         if estimated_bytes(rows) < MIN_TABLE_BYTES:
             return cls(keys)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
-        return cls._among(sizes, keys, rows.count)
+        return cls._among(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size")), keys)
 
     @classmethod
     def from_sizes(cls, lookup: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
         """Find the hot keys in a table whose column ``size`` already gives each key's number of rows."""
-        sizes = lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size"))
-        return cls._among(sizes, keys, lambda: sizes.agg(F.sum("size")).first()[0])
+        return cls._among(lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size")), keys)
 
     @classmethod
-    def _among(cls, sizes: DataFrame, keys: Sequence[str], count_rows: Callable[[], int]) -> "HotKeys":
-        tasks = shuffle_partitions(sizes.sparkSession)
-        largest = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size")).limit(tasks).collect()
-        fair_share = count_rows() / tasks if largest else 0
-        hot = {key: math.ceil(SLICES_PER_TASK * size / fair_share) for key, size in largest if size > fair_share}
-        if not hot:
+    def _among(cls, sizes: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        spark = sizes.sparkSession
+        total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+        fair_share = (total or 0) / shuffle_partitions(spark)
+        limit = max(fair_share, MIN_HOT_ROWS)
+        if not total or largest <= limit:
             return cls(keys)
-        slices = pa.table({"_key_hash": list(hot), "_slices": list(hot.values())})
-        return cls(keys, sizes.sparkSession.createDataFrame(slices))
+        hot = dict(sizes.where(F.col("size") > limit).collect())
+        slices = [math.ceil(SLICES_PER_TASK * size / fair_share) for size in hot.values()]
+        return cls(keys, spark.createDataFrame(pa.table({"_key_hash": list(hot), "_slices": slices})))
 
     @property
     def join_keys(self) -> list[str]:

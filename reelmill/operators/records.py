@@ -173,10 +173,10 @@ def chosen_cells(records: DataFrame, fields: Sequence[str], aliases: Aliases | N
 
 def column_keys(fields: DataFrame, max_width: int = MAX_TABLE_WIDTH) -> list[str]:
     """The sorted distinct values of ``field``, to become columns. Raises if no table could be that wide."""
-    found = fields.select("field").distinct().orderBy("field").limit(max_width + 1).collect()
+    found = fields.select("field").distinct().limit(max_width + 1).collect()
     if len(found) > max_width:
         raise ValueError(f"the records have more than {max_width} keys; keep them as cells instead of columns")
-    return [row.field for row in found]
+    return sorted(row.field for row in found)
 
 
 def column_names(keys: Sequence[str], taken: Iterable[str] = ()) -> dict[str, str]:

@@ -30,8 +30,8 @@ FROM (SELECT *, count(text) AS n FROM all_cells GROUP BY ALL) GROUP BY source, f
 
 STAGE_ROW_COUNTS = f"""
 WITH {MOVIES}
-SELECT stage, row_count, CASE WHEN stage NOT LIKE '%raw' THEN lag(row_count) OVER (ORDER BY step) - row_count END
-    AS rows_lost
+SELECT stage, row_count,
+    CASE WHEN stage NOT LIKE '%raw' THEN lag(row_count) OVER (ORDER BY step) - row_count END AS rows_lost
 FROM (
     SELECT 1 AS step, 'wiki_raw' AS stage, count(*) AS row_count FROM wiki_records
     UNION ALL SELECT 2, 'wiki_linked', count(*) FROM verdicts WHERE verdict IN ('series', 'film')
@@ -50,8 +50,8 @@ SELECT column_name, non_null_count, n - non_null_count AS null_count, null_count
 FROM {_per_column("count(COLUMNS(*))", "infoboxes", "non_null_count")}, (SELECT count(*) AS n FROM infoboxes)"""
 
 TABLE_INFO = f"""
-WITH {MOVIES}, types AS (SELECT row_number() OVER () AS place, *
-    FROM {_per_column("typeof(first(COLUMNS(*)))", "movies", "type")})
+WITH {MOVIES},
+types AS (SELECT row_number() OVER () AS place, * FROM {_per_column("typeof(first(COLUMNS(*)))", "movies", "type")})
 SELECT place::INTEGER AS column_no, column_name,
     CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'VARCHAR[]' THEN 'array<string>' ELSE lower(type) END AS data_type,
     non_null_count, (SELECT count(*) FROM movies) - non_null_count AS null_count

@@ -55,7 +55,7 @@ def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each film's mean, deviation and exact quartiles, computed from its ten counts alone."""
-    stats = distributions.describe_counts(pivot_rating_counts(spark, data_dir), COUNT_COLUMNS)
+    stats = distributions.describe_counts(pivot_rating_counts(spark, data_dir), "movie_id", COUNT_COLUMNS)
     return stats.withColumnRenamed("value_count", "rating_count")
 
 

@@ -13,11 +13,11 @@ RATINGS_HEADER = "userId,movieId,rating,timestamp"
 CATALOG_HEADER = ",".join(CATALOG_COLUMNS)
 
 
-def page(number: int, **fields) -> dict:
+def page(number: int, fields: dict | None = None, **more_fields) -> dict:
     """A film page that links to the title id ``number``."""
     link = f"https://titles.example/title/tt{number:07d}/"
     usual = {"url": f"https://wiki.example/{number}", "title": f"Film {number}", "year": 2001, "imdb_link": link}
-    return {**usual, "Directed by": "Ada Lanvik", **fields}
+    return {**usual, "Directed by": "Ada Lanvik", **(fields or {}), **more_fields}
 
 
 def named_list(*names: str) -> str:
@@ -51,19 +51,19 @@ def export(src_order: int, month: int, number: int, **fields) -> dict:
 
 
 _PAGES = [
-    page(1, **{"Box office": "$10–12 million", "Budget": ["$6", "[2]", " million"], "Length": ["1 h", "42"]}),
+    page(1, {"Box office": "$10–12 million", "Budget": ["$6", "[2]", " million"], "Length": ["1 h", "42"]}),
     page(1, title="A later copy"),
-    page(2, **{"Release date": "December 14, 2006", "Starring": ["Bo Tarn[1]", " Bo Tarn ", "[a]", "", None, "Cy"]}),
+    page(2, {"Release date": "December 14, 2006", "Starring": ["Bo Tarn[1]", " Bo Tarn ", "[a]", "", None, "Cy"]}),
     page(
         3,
-        **{"Released": None, "Release date": "1999-03-12", "Budget": "$1.234.567", "Box office": "$1,234,567 million"},
+        {"Released": None, "Release date": "1999-03-12", "Budget": "$1.234.567", "Box office": "$1,234,567 million"},
     ),
-    page(4, **{"Written by": None, "Story by": "Di", "Writer(s)": ["Di"], "Director": ["Ada Lanvik"], "Hangul": None}),
-    page(5, **{"Language": ["English", None, ["Scots", None]], "Country": [], "Running time": 95, "Budget": True}),
-    page(6, **{"Language": '["English"]', "budget": "$5 million", "Budget": {"note": "é"}, "Release date": "0000"}),
+    page(4, {"Written by": None, "Story by": "Di", "Writer(s)": ["Di"], "Director": ["Ada Lanvik"], "Hangul": None}),
+    page(5, {"Language": ["English", None, ["Scots", None]], "Country": [], "Running time": 95, "Budget": True}),
+    page(6, {"Language": '["English"]', "budget": "$5 million", "Budget": {"note": "é"}, "Release date": "0000"}),
     page(
         7,
-        **{
+        {
             "Language": ["English"],
             "Productioncompany ": " Acme ",
             "Productioncompany": "Other",
@@ -72,7 +72,7 @@ _PAGES = [
     ),
     page(
         8,
-        **{
+        {
             "Language": "English",
             "Release date": "February 31, 1999",
             "Box office": "$1.5\u00a0Billion",
@@ -81,15 +81,15 @@ _PAGES = [
     ),
     page(
         9,
-        **{
+        {
             "Original release": "January\u00a01996",
             "Running time": "90 Minutes",
             "Box office": "$3 million\n$4-5 million",
         },
     ),
-    page(10, **{"Directed by": ["Ada Lanvik", "Eli Voss"], "Release date": "0999", "McCune–Reischauer": "Sip 😀"}),
-    page(11, **{"No. of episodes": None}),
-    page(12, **{"Directed by": None, "a.b `c`": 1.5, "": "blank key", "Durée": "x", "src_order": "7", "imdb_id": "x"}),
+    page(10, {"Directed by": ["Ada Lanvik", "Eli Voss"], "Release date": "0999", "McCune–Reischauer": "Sip 😀"}),
+    page(11, {"No. of episodes": None}),
+    page(12, {"Directed by": None, "a.b `c`": 1.5, "": "blank key", "Durée": "x", "src_order": "7", "imdb_id": "x"}),
     page(13, imdb_link=["https://titles.example/tt00", "000135"], url="https://wiki.example/12"),
     page(14, imdb_link=None, title="Film, 10!"),
     page(15, imdb_link="https://titles.example/TT0000015", url=""),
@@ -171,7 +171,7 @@ RATINGS = _ratings()
 
 WIKI_FILES = [
     (9, json.dumps([page(50, title="Later file"), page(1, title="Recrawled")], indent=2)),
-    (2, json.dumps([3, page(50, **{"Release dates": ["2001"], "Budget": None}), None, "{}", [page(51)], {}, page(50)])),
+    (2, json.dumps([3, page(50, {"Release dates": ["2001"], "Budget": None}), None, "{}", [page(51)], {}, page(50)])),
     (3, "[]"),
     (4, '{"error": "rate limited"}'),
     (5, json.dumps([page(52), page(53)])[:-20]),

@@ -34,7 +34,7 @@ def comparisons(request, spark):
         assert_scalable(result)
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         make_keys_hot_early(patch)
         yield {
@@ -49,6 +49,12 @@ def comparisons(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
+def test_only_these_jobs_are_left_to_other_tests():
+    estimates = {name for name in JOBS if name.startswith(("approx_", "predict_", "estimate_"))}
+    learned = {"recommend_films", "cluster_rating_shapes", "learn_film_matcher", "suggest_key_aliases"}
+    assert JOBS.keys() - STATEMENTS.keys() == estimates | learned | {"map_values", "pivot_counts"}
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_sql(comparisons, name, dataset):

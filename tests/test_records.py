@@ -1,4 +1,4 @@
-"""Schemaless records, and the tables that the page jobs store."""
+"""Schemaless records, and the tables that the page jobs store. The pages are made up, some broken on purpose."""
 
 import json
 

@@ -87,6 +87,7 @@ def test_a_large_export_is_split_and_a_bad_line_stops_it(spark, tmp_path, sessio
     assert rows.rdd.getNumPartitions() > 4
     assert_rows(rows, [(user, 1, 2.5, None) for user in range(1_000)])
 
+    # Corrupted on purpose.
     path.write_text("userId,movieId,rating,timestamp\n1,2,four,3\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
         csv_files.read_typed_csv(spark, str(path), RATING_FIELDS).collect()
