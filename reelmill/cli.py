@@ -12,7 +12,8 @@ from reelmill.queries import inputs
 from reelmill.queries.index import JOBS
 from reelmill.session import build_session
 from reelmill.sinks.destination import Destination
-from reelmill.sinks.table import LoadReport, TableExistsError
+from reelmill.sinks.table import BATCH_ROWS, LoadReport, TableExistsError
+from reelmill.sources.csv_files import HeaderError
 from reelmill.sources.tables import stream_table
 from reelmill.streaming.films import LiveCatalog, LiveInfoboxes
 from reelmill.streaming.ratings import GenreActivity, LiveRatingCounts, RatingLoader, RatingSessions
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (TableExistsError, ValidationError) as refusal:
+    except (FileNotFoundError, HeaderError, TableExistsError, ValidationError) as refusal:
         raise SystemExit(f"reelmill: {refusal}") from None
 
 
@@ -57,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop before any write if a catalog value can't be typed")
     load.add_argument("--json-lines", action="store_true", help="the infobox files hold one page per line")
 
+    exports = add_command("load-exports", _load_exports)
+    for source in ("catalog", "ratings"):
+        exports.add_argument(source, help="a file, folder or glob")
+
+    append = add_command("append-export", _append_export)
+    append.add_argument("export", help="a file, folder or glob")
+    append.add_argument("--piece-rows", type=int, default=BATCH_ROWS, help="the number of rows in each piece")
+
     add_command("append-ratings", _append_ratings).add_argument("folder")
 
     stream = add_command("stream", _stream)
@@ -91,6 +100,19 @@ def _load(args: argparse.Namespace) -> None:
         _print_report(report)
 
 
+def _load_exports(args: argparse.Namespace) -> None:
+    """Load the clean catalog and the ratings from CSV exports, without infoboxes."""
+    for report in warehouse.load_exports(args.catalog, args.ratings, _destination(args)):
+        _print_report(report)
+
+
+def _append_export(args: argparse.Namespace) -> None:
+    """Append a ratings export of any size to a loaded warehouse, in restartable pieces."""
+    for piece in warehouse.append_ratings(args.export, _destination(args), args.piece_rows):
+        outcome = "already stored" if piece.skipped else f"stored after {piece.elapsed_seconds:.1f} s"
+        print(f"piece {piece.piece_no}: rows {piece.first_row} to {piece.last_row} {outcome}")
+
+
 def _append_ratings(args: argparse.Namespace) -> None:
     """Append the rating files of a folder that haven't been loaded yet."""
     rating_loads.append_deliveries(args.folder, _destination(args)).orderBy("file_no", ascending=False).show()

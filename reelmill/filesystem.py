@@ -1,9 +1,8 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop storage."""
 
 import re
-from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -25,15 +24,18 @@ def plain_names(spark: SparkSession, folder: str) -> list[str]:
     return re.findall(r"/([\w-]+)[,}](?=\w+:/|$)", listing)
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Names of the folder's zero-byte files, which Spark's file sources pass over."""
-    storage, location = _resolve(spark, folder)
-    if storage.exists(location):
-        for status in storage.listStatus(location):
-            if status.getLen() == 0 and status.isFile():
-                name = status.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield name
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = _resolve(spark, path)
+    return storage.exists(location)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The addresses of all files that a scan has listed, as the column ``value``. They never leave the JVM."""
+    spark = scan.sparkSession
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

@@ -1,14 +1,28 @@
-"""Expressions over JSON values held as variants.
+"""Parsing JSON without loss, and expressions over the values that it gives.
 
-A scraped value may be a string, a list, a number or JSON null under one and the same key. A variant
-keeps these apart, and keeps JSON null apart from an absent key, which is SQL null.
+A scraped value may be a string, a list, a number or JSON null under one and the same key. Spark's variants keep
+these apart, but they sort keys, respell numbers and refuse a nested key that is written twice. Here a value is a
+text instead, which no session setting affects:
+
+- a list or an object is its compact JSON;
+- a number, a boolean or JSON null is ``MARK`` and its spelling in the source;
+- a string is its decoded content, after ``MARK`` if it starts with a bracket or a brace;
+- an absent key is SQL null.
+
+Read values only through the functions below.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from reelmill.functions.columns import with_value
+from reelmill.functions.columns import first_label, with_value
+
+# Random characters, which no page is expected to hold.
+MARK = "~q7Zk2Xw9Vj4Ht6~"
+_NULL = f"{MARK}null"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -16,39 +30,74 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_OPENING = r"(?:[\[{]|\\u00[57][bB])"
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+# Skips punctuation, keys and plain strings up to the next value that needs a mark. Invalid text stays invalid.
+_NEXT_TO_MARK = (
+    rf'\G((?:[\s\[\]{{}},:]++|"(?!{_OPENING}){_CONTENT}"|"{_CONTENT}"\s*+:)*+)'
+    rf'(?:"({_CONTENT})"|({_SCALAR})(?=\s*+[,\]}}]))'
+)
+_MARKED = rf'"{MARK}([^\[{{][^"]*+)"|{MARK}'
+
 
-def parse_json(text: Column, schema: DataType) -> Column:
-    """``text`` read as ``schema``, or null unless all of it is one valid JSON value of that shape.
+def parse_array(text: Column) -> Column:
+    """The values of the elements, or null unless all of ``text`` is one valid JSON array."""
+    return _parse(text, ArrayType(StringType()), f'["{MARK}"]', 0)
 
-    ``from_json`` alone returns the readable part of a broken text and ignores whatever follows the first
-    value. Inside an envelope with a closing field, both faults show.
+
+def parse_object(text: Column, keys: Sequence[str] | None = None) -> Column:
+    """The values by key, or null unless all of ``text`` is one valid JSON object.
+
+    With ``keys`` it is a struct, and other keys are skipped. Without, it is a map that may hold a key twice.
     """
-    envelope = StructType().add("value", schema).add("closed", BooleanType()).add("error", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')), envelope, _STRICT_JSON)
-    return with_value(parsed, lambda found: F.when(found["closed"] & F.isnull(found["error"]), found["value"]))
+    if keys is None:
+        schema = MapType(StringType(), StringType())
+    else:
+        schema = StructType([StructField(key, StringType()) for key in (*keys, MARK)])
+    return _parse(text, schema, f'{{"{MARK}":"{MARK}"}}', MARK)
 
 
 def has_value(value: Column) -> Column:
     """False for an absent key and for JSON null. Empty text and an empty list are values."""
-    return F.isnotnull(value) & ~F.is_variant_null(value)
+    return F.isnotnull(value) & (value != _NULL)
 
 
 def kind(value: Column) -> Column:
     """One of null, string, list, object, boolean and number; SQL null for an absent key."""
-    return with_value(
-        F.substring_index(F.schema_of_variant(value), "<", 1),
-        lambda name: F.when(name == "STRING", "string")
-        .when(name == "ARRAY", "list")
-        .when(name == "VOID", "null")
-        .when(name == "OBJECT", "object")
-        .when(name == "BOOLEAN", "boolean")
-        .when(F.isnotnull(name), "number"),
+    return first_label(
+        {
+            "list": value.startswith("["),
+            "object": value.startswith("{"),
+            "string": _is_string(value),
+            "null": value == _NULL,
+            "boolean": value.isin(f"{MARK}true", f"{MARK}false"),
+            "number": F.isnotnull(value),
+        }
+    )
+
+
+def as_text(value: Column) -> Column:
+    """A string's content, or the compact JSON of any other value, with numbers and keys as in the source."""
+    # Spark writes characters beyond U+FFFF inside a list or object as escapes. Reading the text as a JSON
+    # string, in which everything but those is escaped once more, turns them back.
+    quoted = F.regexp_replace(F.to_json(F.array(value)), r"(\\{4})|\\(\\uD)", "$1$2")
+    has_escapes = value.rlike(r"\A[\[{]") & value.contains(r"\uD")
+    unescaped = F.when(has_escapes, _elements(quoted)[0]).otherwise(value)
+    return F.when(value.contains(MARK) | value.contains(r"\uD"), F.regexp_replace(unescaped, _MARKED, "$1")).otherwise(
+        value
     )
 
 
+def as_json(value: Column) -> Column:
+    """The value as compact JSON; SQL null for an absent key."""
+    text = as_text(value)
+    return F.when(_is_string(value), F.btrim(F.to_json(F.array(text)), F.lit("[]"))).otherwise(text)
+
+
 def string_value(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", _as_text(value))
+    return F.when(_is_string(value), F.replace(value, F.lit(MARK)))
 
 
 def items(value: Column) -> Column:
@@ -56,26 +105,41 @@ def items(value: Column) -> Column:
 
     An item that isn't a string reads as compact JSON.
     """
-    elements = F.array_compact(F.coalesce(_as_list(value), F.array(_as_text(value))))
-    return F.when(has_value(value), elements)
+    listed = F.when(value.startswith("["), F.array_remove(_elements(value), _NULL)).when(value != _NULL, F.array(value))
+    return F.transform(listed, as_text)
 
 
 def joined_text(value: Column, separator: str = "") -> Column:
     """The value's items joined into one text; null if missing."""
-    return F.coalesce(F.array_join(_as_list(value), separator), _as_text(value))
+    return F.array_join(items(value), separator)
 
 
 def identity(value: Column) -> Column:
-    """A text that is equal for equal values only, because variants can't be grouped; null if missing.
+    """A text that is equal for equal values only; null if missing."""
+    return F.when(value != _NULL, value)
 
-    A string gets just an opening quote, which is much cheaper than escaping it as JSON.
-    """
-    return F.concat(F.when(F.schema_of_variant(value) == "STRING", '"').otherwise(""), _as_text(value))
+
+def _is_string(value: Column) -> Column:
+    return value.rlike(rf"\A(?![\[{{]|{MARK}[^\[{{])")
 
 
-def _as_list(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<string>")
+def _elements(array: Column) -> Column:
+    return F.from_json(array, "ARRAY<STRING>")
+
+
+def _parse(text: Column, schema: DataType, sentinel: str, place: int | str) -> Column:
+    """``from_json`` alone returns the readable part of a broken text and ignores whatever follows the first value.
+
+    So the text goes into a list, before a sentinel with ``MARK`` at ``place``. Only if it is exactly one value does
+    that sentinel come out as the second of two elements.
+    """
+    marked = F.regexp_replace(text, _NEXT_TO_MARK, f'$1"{MARK}$2$3"')
+    envelope = StructType().add("pair", ArrayType(schema)).add("error", StringType())
+    parsed = F.from_json(F.concat(F.lit('{"pair":['), marked, F.lit(f",{sentinel}]}}")), envelope, _STRICT_JSON)
 
+    def first_if_whole(found: Column) -> Column:
+        second = F.get(found["pair"], 1)
+        proof = F.get(second, place) if isinstance(place, int) else second[place]
+        return F.when((proof == MARK) & F.isnull(found["error"]), found["pair"][0])
 
-def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
+    return with_value(parsed, first_if_whole)

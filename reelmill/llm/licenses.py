@@ -9,6 +9,7 @@
 The templates are the only shared data, and nothing is shuffled.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
@@ -25,8 +26,15 @@ from reelmill.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Temp
 
 WORD = re.compile(rb"[a-z0-9]+")
 
-# A template is a winner if it saves this share of what it saves on its own text.
-MIN_SAVING_SHARE = 0.5
+# A template is a winner if it saves this share of what it saves on its own text, give or take the rounding
+# of compressed sizes.
+MIN_SAVING_SHARE = 0.25
+ROUNDING_BYTES = 3
+MIN_REACH = 128
+
+# Zstandard codes the letters of a very short input differently, by more bytes than a short notice saves. Random
+# letters after every block keep it on one side of that step.
+FILLER = bytes(random.Random(0).choices(b"abcdefghijklmnopqrstuvwxyz0123456789", k=320))
 
 # A winner is confirmed if at most one in so many of its words is missing, and at most as many are added.
 WORDS_PER_DIFFERENCE = 8
@@ -70,27 +78,19 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cu
 
 
 class LicenseScanner:
-    """The templates as compression dictionaries, for one task."""
+    """The templates of one task, in sets of about equal length. A short notice would drown in a long block."""
 
     def __init__(self, templates: Sequence[Template], cues: str):
-        self.licenses = [template.license for template in templates]
-        self.wordings = [WORD.findall(template.text.lower().encode()) for template in templates]
-        self.cues = re.compile(cues.encode())
-        # Twice a template's length leaves room for indentation and comment marks.
-        self.reach = 2 * max((len(template.text) for template in templates), default=1)
-        self.plain = _compressor(None)
-        texts = [b" ".join(words) for words in self.wordings]
-        self.primed = [_compressor(text) for text in texts]
-        self.needed_savings = MIN_SAVING_SHARE * np.array([self.savings(text)[own] for own, text in enumerate(texts)])
-
-    def savings(self, block: bytes) -> np.ndarray:
-        """How many bytes each template saves when the block is compressed."""
-        return len(self.plain.compress(block)) - np.array([len(primed.compress(block)) for primed in self.primed], int)
+        by_reach: dict[int, list[Template]] = {}
+        for template in templates:
+            # Over twice a template's length leaves room for indentation and comment marks.
+            by_reach.setdefault(max(MIN_REACH, 2 ** (2 * len(template.text)).bit_length()), []).append(template)
+        self.sets = [_TemplateSet(members, cues, reach) for reach, members in by_reach.items()]
 
     def notices(self, text: bytes) -> list[Notice]:
         """The confirmed notices of a text. Of two that overlap, the better confirmed one counts."""
         lowered = text.lower()
-        confirmed = [notice for start, end in self._blocks(lowered) for notice in self._confirmed(lowered, start, end)]
+        confirmed = [found for templates in self.sets for found in templates.search(lowered)]
         claimed, kept = np.zeros(len(text) if confirmed else 0, bool), []
         for _, notice in sorted(confirmed, key=lambda found: (-found[0], -found[1].saved_bytes)):
             if not claimed[notice.start : notice.end].any():
@@ -98,6 +98,29 @@ class LicenseScanner:
                 kept.append(notice)
         return sorted(kept, key=lambda notice: notice.start)
 
+
+class _TemplateSet:
+    """Templates as compression dictionaries, for blocks that extend ``reach`` bytes beyond their cues."""
+
+    def __init__(self, templates: Sequence[Template], cues: str, reach: int):
+        self.licenses = [template.license for template in templates]
+        self.wordings = [WORD.findall(template.text.lower().encode()) for template in templates]
+        self.cues, self.reach = re.compile(cues.encode()), reach
+        texts = [b" ".join(words) for words in self.wordings]
+        self.plain, self.primed = _compressor(None), [_compressor(text) for text in texts]
+        own_savings = np.array([self.savings(text)[own] for own, text in enumerate(texts)])
+        self.needed_savings = MIN_SAVING_SHARE * own_savings - ROUNDING_BYTES
+
+    def savings(self, block: bytes) -> np.ndarray:
+        """How many bytes each template saves when the block is compressed."""
+        padded = b" ".join([b"", block, FILLER])
+        return len(self.plain.compress(padded)) - np.array([len(primed.compress(padded)) for primed in self.primed])
+
+    def search(self, lowered: bytes) -> Iterator[tuple[int, Notice]]:
+        """Each confirmed occurrence of a winner, after its number of equal words less its differences."""
+        for start, end in self._blocks(lowered):
+            yield from self._confirmed(lowered, start, end)
+
     def _blocks(self, lowered: bytes) -> Iterator[tuple[int, int]]:
         """Byte ranges of bounded size, such that one of them has the whole surroundings of each cue."""
         position = 0
@@ -107,7 +130,6 @@ class LicenseScanner:
             yield max(0, cue.start() - self.reach), min(last.start(), position) + self.reach
 
     def _confirmed(self, lowered: bytes, start: int, end: int) -> Iterator[tuple[int, Notice]]:
-        """Each occurrence of a winner in a block, with its number of equal words less its differences."""
         words = WORD.findall(lowered, start, end)
         savings = self.savings(b" ".join(words))
         winners = np.flatnonzero(savings >= self.needed_savings)
@@ -124,7 +146,7 @@ class LicenseScanner:
 
 
 def _compressor(template: bytes | None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(3, source_size=2**12, min_match=6)
+    settings = zstandard.ZstdCompressionParameters.from_level(6, source_size=2**12, min_match=5)
     if template is None:
         return zstandard.ZstdCompressor(compression_params=settings)
     # The last eight bytes of a dictionary aren't indexed, hence the padding.

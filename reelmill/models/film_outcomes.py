@@ -1,22 +1,21 @@
-"""Popularity, revenue and genre of films, learned with Spark ML from earlier films.
+"""Popularity, revenue and genre of films, learned from earlier films.
 
-No model grows with the data. Each function learns only from ``training`` and reads from ``films`` only its
-inputs, never what it predicts.
+Every genre, language and word counts, however rare. Each function learns only from ``training`` and reads from
+``films`` only its inputs, never what it predicts.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.columns import text_array, with_value
 from reelmill.functions.free_text import entry_names
 from reelmill.functions.patterns import words
 from reelmill.functions.statistics import clip
 from reelmill.models.linear import LinearModel
+from reelmill.operators.joins import salted_join
+from reelmill.scratch import checkpoint, checkpoint_table
 
 # The catalog columns that are known before a film's release, and those that are known only after it.
 RELEASE_COLUMNS = ("budget", "runtime", "release_date", "belongs_to_collection", "genres", "original_language")
@@ -24,8 +23,6 @@ RECEPTION_COLUMNS = ("popularity", "vote_count", "vote_average")
 
 # Smaller amounts are unknown (0) or were entered in millions.
 SMALLEST_REAL_AMOUNT = 1_000
-COMMON_CATEGORIES = 40
-MAX_WORD_WEIGHTS = 1_000_000
 
 
 def _log_dollars(amount: Column) -> Column:
@@ -44,19 +41,16 @@ def _release_inputs(budget: Column, runtime: Column) -> list[Column]:
     ]
 
 
-def _features(training: DataFrame, numbers: Sequence[Column]) -> Column:
-    """The numbers, a flag for each that is unknown, and a flag for each common genre and language."""
-    language = F.concat(F.lit("language "), "original_language")
-    categories = F.array_compact(F.array_append(F.coalesce(entry_names(F.col("genres")), F.array()), language))
-    counts = training.select(F.explode(categories).alias("name")).groupBy("name").count()
-    common = [row.name for row in counts.orderBy(F.desc("count"), "name").limit(COMMON_CATEGORIES).collect()]
-    flags = with_value(
-        categories, lambda own: F.transform(text_array(common), lambda name: F.array_contains(own, name).cast("double"))
-    )
-    filled = F.transform(
-        F.array(*numbers), lambda number: F.array(F.zeroifnull(number), F.isnull(number).cast("double"))
+def _features(numbers: Sequence[Column]) -> Column:
+    """The numbers, and a flag for each that is unknown."""
+    return F.flatten(
+        F.transform(F.array(*numbers), lambda number: F.array(F.zeroifnull(number), F.isnull(number).cast("double")))
     )
-    return F.concat(F.flatten(filled), flags)
+
+
+def _categories() -> Column:
+    language = F.concat(F.lit("language "), "original_language")
+    return F.array_compact(F.array_append(F.coalesce(entry_names(F.col("genres")), F.array()), language))
 
 
 def popularity_chances(training: DataFrame, films: DataFrame) -> DataFrame:
@@ -69,9 +63,9 @@ def popularity_chances(training: DataFrame, films: DataFrame) -> DataFrame:
         return films.withColumn("score", F.lit(0.5 if popular_share is None else popular_share))
     real_budgets = [F.when(F.col(name) >= SMALLEST_REAL_AMOUNT, F.col(name)) for name in ("budget", "wiki_budget")]
     inputs = _release_inputs(F.coalesce(*real_budgets, "budget"), F.coalesce(F.nullifzero("runtime"), "running_time"))
-    features = _features(training, inputs)
-    model = LinearModel.logistic(training, features, F.col("is_popular"), prior=3)
-    return films.withColumn("score", model.probability(features))
+    features, categories = _features(inputs), _categories()
+    model = LinearModel.logistic(training, features, F.col("is_popular"), prior=3, categories=categories)
+    return films.withColumn("score", model.probability(features, categories))
 
 
 def revenue_estimates(training: DataFrame, films: DataFrame) -> DataFrame:
@@ -85,28 +79,46 @@ def revenue_estimates(training: DataFrame, films: DataFrame) -> DataFrame:
         clip(F.log(F.col("vote_count") + 1.0), 0.0, 16.0),
         clip(F.nullifzero("vote_average"), 0.0, 10.0) - 6,
     ]
-    features = _features(training, inputs)
-    model = LinearModel.ridge(training, features, F.log("revenue"), prior=5)
-    return films.withColumn("estimate", F.rint(F.exp(clip(model.value(features), low, high))))
+    features, categories = _features(inputs), _categories()
+    model = LinearModel.ridge(training, features, F.log("revenue"), prior=5, categories=categories)
+    return films.withColumn("estimate", F.rint(F.exp(clip(model.value(features, categories), low, high))))
 
 
 def genre_suggestions(training: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``predicted_genre`` from the words of the whole ``overview``; null without training films.
 
     Complement naive Bayes (Rennie et al., 2003) copes with genres of very different sizes. A training film
-    teaches each of its genres, with its weight shared among them.
+    teaches each of its genres, with its weight shared among them. The model is a table of words and genres that is
+    joined with the words of the ``films``, each known by its ``src_order``, so the vocabulary may have any size.
     """
-    genres, overview_words = entry_names(F.col("genres")), words(F.col("overview"))
-    training = training.select(overview_words.alias("words"), genres.alias("genres"))
-    examples = training.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
-    labels = StringIndexer(inputCol="genre", outputCol="label").fit(examples)
-    vocabulary_size = max(1, MAX_WORD_WEIGHTS // max(len(labels.labels), 1))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
-    vocabulary = vocabulary.fit(training)
-    if len(labels.labels) < 2 or not vocabulary.vocabulary:
-        return films.withColumn("predicted_genre", F.lit(next(iter(labels.labels), None)).cast("string"))
-
-    model = NaiveBayes(modelType="complement", weightCol="weight").fit(vocabulary.transform(labels.transform(examples)))
-    predicted = model.transform(vocabulary.transform(films.withColumn("words", overview_words)))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels.labels)
-    return named.transform(predicted).select(*films.columns, "predicted_genre")
+    genres, own_words = entry_names(F.col("genres")), F.array_distinct(words(F.col("overview")))
+    lessons = checkpoint(training.select(own_words.alias("words"), genres.alias("genres")).where("size(genres) > 0"))
+    examples = lessons.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
+    sizes = checkpoint(examples.groupBy("genre").agg(F.sum(F.col("weight") * F.size("words")).alias("genre_uses")))
+    default, all_uses = sizes.agg(F.min(F.struct("genre_uses", "genre"))["genre"], F.sum("genre_uses")).first()
+    if not all_uses:
+        return films.withColumn("predicted_genre", F.lit(default).cast("string"))
+
+    # Of the genres that share no word with a film the smallest scores best, so every word gets a row for that one.
+    examples = examples.union(lessons.select("words", F.lit(0.0), F.lit(default)))
+    uses = examples.select(F.explode("words").alias("word"), "genre", "weight").groupBy("word", "genre")
+    uses = checkpoint_table(uses.agg(F.sum("weight").alias("uses")))
+    vocabulary_size = uses.where(F.col("genre") == default).count()
+    word_uses = F.sum("uses").over(Window.partitionBy("word"))
+    model = salted_join(uses, sizes, ["genre"], spread_by="word").select(
+        "word",
+        "genre",
+        F.log((word_uses + 1) / (word_uses - F.col("uses") + 1)).alias("gain"),
+        F.log(all_uses - F.col("genre_uses") + vocabulary_size).alias("per_word"),
+    )
+
+    asked = films.select("src_order", F.explode(own_words).alias("word"))
+    evidence = salted_join(asked, model, ["word"], spread_by="src_order").groupBy("src_order", "genre", "per_word")
+    known_words = F.max("matches").over(Window.partitionBy("src_order"))
+    best = (
+        evidence.agg(F.sum("gain").alias("gain"), F.count("*").alias("matches"))
+        .withColumn("loss", -F.round(F.col("gain") + known_words * F.col("per_word"), 9))
+        .groupBy("src_order")
+        .agg(F.min(F.struct("loss", "genre"))["genre"].alias("predicted_genre"))
+    )
+    return films.join(best, "src_order", "left").fillna({"predicted_genre": default})

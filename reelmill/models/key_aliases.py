@@ -15,39 +15,60 @@ from reelmill.scratch import checkpoint
 
 MIN_SCORE = 0.35
 
+# A page with this share of the canonical keys, under whatever spelling, is fully of their kind.
+TYPICAL_SHARE = 1 / 3
+
 
 def suggest_aliases(
     records: DataFrame, canonical_keys: Sequence[str], aliases: Aliases, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """For each key that no rule knows, the canonical key it most resembles, if the ``score`` is high enough.
 
-    Only parsed ``records`` with a third of the canonical keys count; the rest describe something else. Three
-    signs, each from 0 to 1, make up the score:
+    All parsed ``records`` count. Four signs, each from 0 to 1, make up the score:
 
     - ``name_similarity``: the trigram similarity of the key to the nearest known spelling;
     - ``value_similarity``: how much of the key's items, with digits masked, is found under that canonical key
       rather than under another or none;
     - ``exclusivity``: how much rarer the canonical key is beside this key than elsewhere. A page seldom uses
-      two spellings of one thing, so like values count in full only with this sign.
+      two spellings of one thing, so like values count in full only with this sign;
+    - ``context``: how far the key's pages are of the kind that the canonical keys describe, judged by the keys
+      that are canonical or resemble one. A birth date looks like a release date, but on another kind of page.
     """
     known = {spelling: key for key in canonical_keys for spelling in spellings(aliases, key)}
     meaning = F.map_from_arrays(text_array(known), text_array(known.values()))
     present = F.array_distinct(F.array_compact(F.transform(F.map_keys(RECORD), lambda key: meaning[key])))
-    typical = checkpoint(
-        records.select(RECORD, evaluated_once(present).alias("present")).where(
-            3 * F.size("present") >= len(canonical_keys)
-        )
-    )
-    cells = all_cells(typical).withColumn("canonical_key", meaning[F.col("field")])
+    pages = checkpoint(records.select(RECORD, evaluated_once(present).alias("present")))
+    cells = all_cells(pages).withColumn("canonical_key", meaning[F.col("field")])
 
     from_values = F.col("value_similarity") * (0.6 + 0.4 * F.col("exclusivity"))
     scored = (
-        _name_and_exclusivity(typical, cells.where(F.isnull("canonical_key")), canonical_keys, aliases)
+        _name_and_exclusivity(pages, cells.where(F.isnull("canonical_key")), canonical_keys, aliases)
         .join(_value_similarity(cells, canonical_keys), ["field", "canonical_key"], "left")
         .fillna({"value_similarity": 0.0})
-        .withColumn("score", F.round((F.col("name_similarity") + from_values) / 2, 6))
+        .withColumn("likeness", F.round((F.col("name_similarity") + from_values) / 2, 6))
+    )
+    alike = scored.where(F.col("likeness") >= min_score)
+    nearest = checkpoint(keep_first(alike, ["field"], [F.desc("likeness"), "canonical_key"]))
+    judged = nearest.join(_context(pages, nearest, len(canonical_keys)), "field")
+    judged = judged.withColumn("score", F.round(F.col("likeness") * F.col("context"), 6)).drop("likeness")
+    return judged.where(F.col("score") >= min_score)
+
+
+def _context(pages: DataFrame, nearest: DataFrame, canonical_count: int) -> DataFrame:
+    """Per key of ``nearest``, the mean weight of its pages. Pages with the same keys are weighed together."""
+    layouts = pages.groupBy(F.array_sort(F.map_keys(RECORD)).alias("keys"), F.array_sort("present").alias("present"))
+    keys = checkpoint(layouts.count()).select("*", F.explode("keys").alias("field"))
+    keys = keys.withColumn("keys", F.xxhash64("keys"))
+    read = salted_join(keys, nearest.select("field", "canonical_key"), ["field"], spread_by="keys")
+    covered = F.size(F.array_union("present", F.collect_set("canonical_key")))
+    weight = F.least(covered / max(1, int(TYPICAL_SHARE * canonical_count)), F.lit(1.0)) ** 2
+    return (
+        read.groupBy("keys", "present", "count")
+        .agg(weight.alias("weight"), F.collect_list("field").alias("fields"))
+        .select(F.explode("fields").alias("field"), "weight", "count")
+        .groupBy("field")
+        .agg((F.sum(F.col("weight") * F.col("count")) / F.sum("count")).alias("context"))
     )
-    return keep_first(scored.where(F.col("score") >= min_score), ["field"], [F.desc("score"), "canonical_key"])
 
 
 def _name_and_exclusivity(

@@ -1,8 +1,11 @@
 """Linear models that Spark ML fits and that plain column expressions then apply."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,39 +13,66 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.statistics import array_sum
 
+CATEGORY_SLOTS = 2**14
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each element of a feature array, and an intercept.
+    """A weight for each element of a feature array, one for each slot that categories hash to, and an intercept.
 
-    Features should be scaled to about 1. Fitting pulls the weights towards 0 with the force of about ``prior``
-    rows, which steadies a small training set and fades in a large one.
+    Features should be scaled to about 1. ``categories`` is an array of texts, of which there may be any number.
+    Fitting pulls the weights towards 0 with the force of about ``prior`` rows, which steadies a small training set
+    and fades in a large one.
     """
 
-    weights: list[float]
+    weights: Sequence[float]
     intercept: float
+    slot_weights: Sequence[float] = ()
 
     @classmethod
-    def ridge(cls, rows: DataFrame, features: Column, target: Column, prior: float) -> "LinearModel":
-        """Least squares, solved from one pass over the rows."""
-        return cls._fit(LinearRegression(solver="normal"), rows, features, target, prior)
+    def ridge(
+        cls, rows: DataFrame, features: Column, target: Column, prior: float, categories: Column | None = None
+    ) -> "LinearModel":
+        """Least squares."""
+        return cls._fit(LinearRegression(tol=1e-5), rows, features, categories, target, prior)
 
     @classmethod
-    def logistic(cls, rows: DataFrame, features: Column, label: Column, prior: float) -> "LinearModel":
+    def logistic(
+        cls, rows: DataFrame, features: Column, label: Column, prior: float, categories: Column | None = None
+    ) -> "LinearModel":
         """Logistic regression. The rows must hold both labels."""
-        return cls._fit(LogisticRegression(tol=1e-4, family="binomial"), rows, features, label, prior)
+        return cls._fit(LogisticRegression(tol=1e-4, family="binomial"), rows, features, categories, label, prior)
 
     @classmethod
-    def _fit(cls, estimator, rows: DataFrame, features: Column, label: Column, prior: float) -> "LinearModel":
-        examples = rows.select(array_to_vector(features).alias("features"), label.cast("double").alias("label"))
+    def _fit(
+        cls, estimator, rows: DataFrame, features: Column, categories: Column | None, label: Column, prior: float
+    ) -> "LinearModel":
+        numbers, label = array_to_vector(features), label.cast("double").alias("label")
+        if categories is None:
+            examples = rows.select(numbers.alias("features"), label)
+        else:
+            # HashingTF hashes a whole number just as SQL's ``hash`` does, which lets ``value`` find its slot.
+            codes = rows.select(numbers.alias("numbers"), F.transform(categories, _code).alias("codes"), label)
+            flagged = HashingTF(numFeatures=CATEGORY_SLOTS, inputCol="codes", outputCol="flags").transform(codes)
+            examples = VectorAssembler(inputCols=["numbers", "flags"], outputCol="features").transform(flagged)
         model = estimator.setParams(regParam=prior / rows.count(), standardization=False).fit(examples)
-        return cls(model.coefficients.toArray().tolist(), model.intercept)
+        weights = model.coefficients.toArray().tolist()
+        width = len(weights) - (0 if categories is None else CATEGORY_SLOTS)
+        return cls(weights[:width], model.intercept, weights[width:])
 
-    def value(self, features: Column) -> Column:
-        """The weighted sum of the features plus the intercept."""
-        terms = F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight)
+    def value(self, features: Column, categories: Column | None = None) -> Column:
+        """The weighted sum of the features, plus the weights of the categories and the intercept."""
+        terms = F.zip_with(features, F.lit(list(self.weights)), lambda value, weight: value * weight)
+        if categories is not None:
+            slots = F.from_json(F.lit(json.dumps(self.slot_weights)), "ARRAY<DOUBLE>")
+            own = F.transform(categories, lambda name: slots[F.pmod(F.hash(_code(name)), F.lit(CATEGORY_SLOTS))])
+            terms = F.concat(terms, own)
         return array_sum(terms) + self.intercept
 
-    def probability(self, features: Column) -> Column:
+    def probability(self, features: Column, categories: Column | None = None) -> Column:
         """``value`` through the logistic function, to six decimals so that the order of summation doesn't show."""
-        return F.round(1 / (1 + F.exp(-self.value(features))), 6)
+        return F.round(1 / (1 + F.exp(-self.value(features, categories))), 6)
+
+
+def _code(category: Column) -> Column:
+    return F.xxhash64(category)

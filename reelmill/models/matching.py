@@ -11,7 +11,7 @@ from reelmill.functions.casts import whole_number
 from reelmill.functions.columns import digest, evaluated_once, first_label, named, stack_rows
 from reelmill.functions.free_text import entry_names
 from reelmill.functions.patterns import letters_and_digits, trigrams
-from reelmill.functions.statistics import jaccard
+from reelmill.functions.statistics import clip, jaccard
 from reelmill.models.linear import LinearModel
 from reelmill.operators.dedup import keep_first
 from reelmill.operators.joins import HotKeys, salted_join, suffix_clashes
@@ -35,9 +35,8 @@ ORDER = ("src_order",)
 
 
 def _page_year() -> Column:
-    """The page's year if it is a whole JSON number near the calendar."""
-    year = whole_number(F.to_json(value_of("year")))
-    return F.when(year.between(0, 10_000), year.cast("int"))
+    """The page's year if it is a whole JSON number."""
+    return whole_number(json_values.as_json(value_of("year")))
 
 
 def _parse_film_pages(pages: DataFrame, *keys: str) -> DataFrame:
@@ -49,8 +48,9 @@ def title_matches(pages: DataFrame, films: DataFrame, threshold: float) -> DataF
 
     Years may differ by ``YEAR_TOLERANCE``. Titles are compared by the trigrams of their letters and digits.
     """
-    text, year = letters_and_digits(F.col("title")).alias("text"), F.col("year")
-    near_years = F.explode(F.sequence(year - YEAR_TOLERANCE, year + YEAR_TOLERANCE)).alias("block")
+    text, year = letters_and_digits(F.col("title")).alias("text"), F.col("year").cast("bigint")
+    gaps = range(-YEAR_TOLERANCE, YEAR_TOLERANCE + 1)
+    near_years = F.explode(F.array_compact(F.array(*[F.try_add(year, F.lit(gap)) for gap in gaps]))).alias("block")
     left = checkpoint(pages.select(F.col("src_order").alias(PAGE), text, near_years))
     right = checkpoint(films.select(F.col("src_order").alias(CATALOG_ROW), text, year.alias("block")))
     matches = checkpoint(similar_texts(left, right, threshold))
@@ -67,58 +67,66 @@ def links_by_title(pages: DataFrame, catalog: DataFrame, threshold: float) -> Da
 
 
 def learned_matches(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge every id link, and find a catalog row for pages without one, with a model that never sees ids.
+    """Judge every film page, and find a catalog row for each whose link fails, with a model that never sees ids.
 
     The model learns from the linked pairs, which are mostly right, against look-alike titles with another id
-    and against mismatched pairs. ``verdict`` is ``confirmed`` or ``suspect`` for a link, and ``proposed``
-    for the likeliest row of an unlinked page if its ``probability`` is at least a half.
+    and against mismatched pairs. A page's ``link`` is ``found`` in the catalog, ``dangling`` or ``absent``.
+    ``verdict`` is ``confirmed`` or ``suspect`` for a found link. A page without a confirmed link gets its likeliest
+    row as ``proposed`` if the ``probability`` is at least a half. A page with no other row is ``unmatched``.
     """
-    wiki = _page_facts(pages)
-    scored = _with_probability(_candidate_pairs(wiki, _catalog_facts(catalog)))
+    films = _catalog_facts(catalog)
+    wiki = _with_link(_page_facts(pages), films)
+    scored = checkpoint(_with_probability(_candidate_pairs(wiki, films)).drop("agreements"))
     likely = F.col("probability") >= LIKELY
     judged = scored.where(F.col("label") == 1).withColumn("verdict", first_label({"confirmed": likely}, "suspect"))
 
-    best = keep_first(scored.where(~F.col("has_link") & likely), ["digest_wiki"], [F.desc("probability"), CATALOG_ROW])
-    unlinked = wiki.where(F.isnull("imdb_id")).select("src_order", "digest").toDF(PAGE, "digest_wiki")
-    proposed = salted_join(unlinked, best.drop(PAGE), ["digest_wiki"], spread_by=PAGE)
-    verdicts = judged.unionByName(proposed.withColumn("verdict", F.lit("proposed")))
-    return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "probability", "verdict")
+    best = keep_first(scored.where(likely), ["digest_wiki"], [F.desc("probability"), CATALOG_ROW])
+    best = best.select("digest_wiki", CATALOG_ROW, "title_kaggle", "probability")
+    all_pages = wiki.select("src_order", "digest", "title", "link").toDF(PAGE, "digest_wiki", "title_wiki", "link")
+    in_doubt = all_pages.join(judged.where(likely).select(PAGE).distinct(), PAGE, "anti")
+    searched = HotKeys.count(all_pages, ["digest_wiki"]).join(in_doubt, best, spread_by=PAGE, how="left")
+    outcome = first_label({"proposed": F.isnotnull(CATALOG_ROW), "unmatched": F.col("link") != "found"})
+    verdicts = union_all([judged, searched.withColumn("verdict", outcome).where(F.isnotnull("verdict"))])
+    return verdicts.select(*PAIR, "title_wiki", "title_kaggle", "link", "probability", "verdict")
+
+
+def _with_link(wiki: DataFrame, films: DataFrame) -> DataFrame:
+    """Add ``link`` and ``linked_row``, the first catalog row with the page's id."""
+    first_rows = films.groupBy("imdb_id").agg(F.min("src_order").alias("linked_row"))
+    link = first_label({"found": F.isnotnull("linked_row"), "dangling": F.isnotnull("imdb_id")}, otherwise="absent")
+    return checkpoint(salted_join(wiki, first_rows, ["imdb_id"], "src_order", how="left").withColumn("link", link))
 
 
 def _candidate_pairs(wiki: DataFrame, films: DataFrame) -> DataFrame:
-    """The pairs to learn from and to judge, with their ``agreements``. ``label`` is null unless both have ids.
+    """The pairs to learn from and to judge, with their ``agreements``. Only a found link gives a ``label``.
 
+    An id may repeat on both sides, so its first page meets all its rows and its other pages meet the first row.
     Rows with equal facts would score alike, so only the first of them looks for similar titles.
     """
-    distinct_pages = keep_first(wiki.withColumn("lacks_link", F.isnull("imdb_id")), ["digest", "lacks_link"], ORDER)
-    look_alikes = title_matches(distinct_pages, keep_first(films, ["digest"], ORDER), CANDIDATE_SIMILARITY)
+    look_alikes = title_matches(*[keep_first(side, ["digest"], ORDER) for side in (wiki, films)], CANDIDATE_SIMILARITY)
     wiki, films = suffix_clashes(wiki, films, [], ("_wiki", "_kaggle"))
-    page_ids = wiki.select(PAGE, F.col("imdb_id_wiki").alias("imdb_id_kaggle"))
-    links = salted_join(films, page_ids, ["imdb_id_kaggle"], spread_by=CATALOG_ROW)
+    first_pages = wiki.groupBy(F.col("imdb_id_wiki").alias("imdb_id_kaggle")).agg(F.min(PAGE).alias(PAGE))
+    links = salted_join(films, first_pages, ["imdb_id_kaggle"], spread_by=CATALOG_ROW)
     links = checkpoint(links.select(*PAIR, "companies_kaggle", "languages_kaggle"))
-    pairs = checkpoint(union_all([links, look_alikes, _mismatched(links)]).select(*PAIR).distinct())
+    to_first_rows = wiki.select(PAGE, F.col("linked_row").alias(CATALOG_ROW)).dropna()
+    pairs = checkpoint(union_all([links, to_first_rows, look_alikes, _mismatched(links)]).select(*PAIR).distinct())
 
     described = salted_join(pairs, wiki, [PAGE], spread_by=CATALOG_ROW)
     described = HotKeys.count(pairs, [CATALOG_ROW]).join(described, films, spread_by=PAGE)
-    evidence = {
-        "has_link": F.isnotnull("imdb_id_wiki"),
-        "label": (F.col("imdb_id_wiki") == F.col("imdb_id_kaggle")).cast("double"),
-        "agreements": _agreements(),
-    }
-    return checkpoint(described.select(*PAIR, "digest_wiki", "title_wiki", "title_kaggle", *named(evidence)))
+    same_id = F.when(F.col("link") == "found", F.col("imdb_id_wiki") == F.col("imdb_id_kaggle"))
+    evidence = {"label": same_id.cast("double"), "agreements": _agreements()}
+    return checkpoint(described.select(*PAIR, "digest_wiki", "title_wiki", "title_kaggle", "link", *named(evidence)))
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
-    """The first page of each title id and every page without one, in the catalog's terms."""
-    first = (
+    """Every film page, in the catalog's terms."""
+    typed = (
         _parse_film_pages(pages, *infobox.TYPED_KEYS)
         .select("src_order", "imdb_id", "year", *infobox.typed_columns())
-        .withColumn("film", F.coalesce("imdb_id", F.col("src_order").cast("string")))
-        .transform(keep_first, ["film"], ORDER)
         .withColumnsRenamed({"running_time": "runtime", "box_office": "revenue"})
     )
     year = F.coalesce("year", F.year("release_date"))
-    return _facts(first, year, F.col("production_companies"), F.col("languages"))
+    return _facts(typed, year, F.col("production_companies"), F.col("languages"))
 
 
 def _catalog_facts(catalog: DataFrame) -> DataFrame:
@@ -162,8 +170,8 @@ def _set_closeness(a: Column, b: Column) -> Column:
 
 
 def _year_closeness(a: Column, b: Column) -> Column:
-    """About a half for years that are a decade apart, and 0 for a century."""
-    return 1 - F.log1p(F.abs(a - b)) / math.log(100)
+    """About a half for years that are a decade apart, and 0 for a century or more."""
+    return clip(1 - F.log1p(F.abs(a.cast("double") - b)) / math.log(100), 0.0, 1.0)
 
 
 # What the model sees of a pair: for each fact a closeness from 0 to 1, null where a side doesn't know it.

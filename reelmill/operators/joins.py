@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.columns import all_of
-from reelmill.operators.partitioning import estimated_bytes, shuffle_partitions
+from reelmill.operators.partitioning import shuffle_partitions
 
-# Below these sizes a key, or a whole table, is too little work to be worth spreading.
+# Below this size a key is too little work to be worth spreading.
 MIN_HOT_ROWS = 2_000
-MIN_TABLE_BYTES = 2 * 2**20
 
 # Slices are hashed to tasks, which evens out only if each is a small part of a task's share.
 SLICES_PER_TASK = 16
@@ -38,8 +37,6 @@ class HotKeys:
     @classmethod
     def count(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find the hot keys of ``rows`` by counting its key columns."""
-        if estimated_bytes(rows) < MIN_TABLE_BYTES:
-            return cls(keys)
         return cls._among(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size")), keys)
 
     @classmethod
@@ -50,12 +47,15 @@ class HotKeys:
     @classmethod
     def _among(cls, sizes: DataFrame, keys: Sequence[str]) -> "HotKeys":
         spark = sizes.sparkSession
-        total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        fair_share = (total or 0) / shuffle_partitions(spark)
-        limit = max(fair_share, MIN_HOT_ROWS)
-        if not total or largest <= limit:
+        tasks = shuffle_partitions(spark)
+        # One pass gives the largest keys and two rows without a key: the sum of the small keys, and the total.
+        large_key = F.when(F.col("size") > MIN_HOT_ROWS, F.col("key_hash")).alias("large_key")
+        sums = sizes.select(large_key, "size").rollup("large_key").agg(F.sum("size").alias("rows"))
+        largest = sums.orderBy(F.desc("rows")).limit(tasks + 2).collect()
+        fair_share = max((rows or 0 for _, rows in largest), default=0) / tasks
+        hot = {key_hash: rows for key_hash, rows in largest if key_hash is not None and rows > fair_share}
+        if not hot:
             return cls(keys)
-        hot = dict(sizes.where(F.col("size") > limit).collect())
         slices = [math.ceil(SLICES_PER_TASK * size / fair_share) for size in hot.values()]
         return cls(keys, spark.createDataFrame(pa.table({"_key_hash": list(hot), "_slices": slices})))
 

@@ -1,7 +1,7 @@
 """Schemaless JSON records: parsing, selecting by keys, merging and folding keys, spreading into columns.
 
-A parsed record lives in the column ``record``. ``record[key]`` is a variant, or SQL null if the key is
-absent; see ``functions.json_values`` for reading it.
+A parsed record lives in the column ``record``. ``record[key]`` is a JSON value, or SQL null if the key
+is absent; see ``functions.json_values`` for reading it.
 """
 
 import re
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 from reelmill.functions import json_values
 from reelmill.functions.columns import (
@@ -25,7 +24,6 @@ from reelmill.functions.columns import (
 )
 
 RECORD = "record"
-MAX_TABLE_WIDTH = 10_000
 
 Aliases = Mapping[str, Sequence[str]]
 """For each canonical key its other spellings, strongest first. The canonical key itself comes last."""
@@ -40,11 +38,9 @@ def parse_records(df: DataFrame, keys: Iterable[str] | None = None, text: str =
     wanted = list(dict.fromkeys(keys or ()))
     names_are_distinct = len({key.lower() for key in wanted}) == len(wanted)
     if wanted and names_are_distinct:
-        schema = StructType([StructField(key, VariantType()) for key in wanted])
-        record = json_values.parse_json(F.col(text), schema)
+        record = json_values.parse_object(F.col(text), wanted)
     else:
-        entries = json_values.parse_json(F.col(text), MapType(StringType(), VariantType()))
-        record = with_value(entries, _last_of_each_key)
+        record = with_value(json_values.parse_object(F.col(text)), _last_of_each_key)
     return df.withColumn(RECORD, evaluated_once(record))
 
 
@@ -171,12 +167,12 @@ def chosen_cells(records: DataFrame, fields: Sequence[str], aliases: Aliases | N
     return stacked.where(json_values.has_value(F.col("value"))).drop(RECORD)
 
 
-def column_keys(fields: DataFrame, max_width: int = MAX_TABLE_WIDTH) -> list[str]:
-    """The sorted distinct values of ``field``, to become columns. Raises if no table could be that wide."""
-    found = fields.select("field").distinct().limit(max_width + 1).collect()
-    if len(found) > max_width:
+def column_keys(fields: DataFrame, max_width: int | None = None) -> list[str]:
+    """The sorted distinct values of ``field``, to become columns. More than ``max_width``, if given, are refused."""
+    keys = fields.select("field").distinct()
+    if max_width is not None and keys.count() > max_width:
         raise ValueError(f"the records have more than {max_width} keys; keep them as cells instead of columns")
-    return sorted(row.field for row in found)
+    return sorted(row.field for row in keys.collect())
 
 
 def column_names(keys: Sequence[str], taken: Iterable[str] = ()) -> dict[str, str]:

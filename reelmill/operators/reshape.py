@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.columns import all_of, column, text_array
 
-MAX_PIVOT_WIDTH = 1_000
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matching columns by name; a column that a table lacks is null."""
@@ -37,14 +35,12 @@ def pivot_counts(
 ) -> DataFrame:
     """``group_count`` in wide form: one row per ``index`` and one column per value of ``pivot``.
 
-    A cell without rows is null, not 0. Without ``values`` a first pass finds them. Conditional sums need one
-    shuffle of pre-aggregated rows, where ``DataFrame.pivot`` plans two.
+    A cell without rows is null, not 0. Without ``values`` a first pass finds them all. Conditional sums need
+    one shuffle of pre-aggregated rows, where ``DataFrame.pivot`` plans two.
     """
     df = df.where(F.isnotnull(index) & F.isnotnull(pivot))
     if values is None:
-        values = [row[0] for row in df.select(pivot).distinct().orderBy(pivot).limit(MAX_PIVOT_WIDTH + 1).collect()]
-        if len(values) > MAX_PIVOT_WIDTH:
-            raise ValueError(f"{pivot} has more than {MAX_PIVOT_WIDTH} values; use group_count instead")
+        values = [row[0] for row in df.select(pivot).distinct().orderBy(pivot).collect()]
     else:
         df = df.where(column(pivot).isin(*values))
     if not values:

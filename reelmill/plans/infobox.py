@@ -80,6 +80,7 @@ MONEY_KEYS = ("Box office", "Budget")
 FREE_TEXT_KEYS = (*MONEY_KEYS, "Release date", "Running time")
 TYPED_KEYS = (*TEXT_KEYS, *FREE_TEXT_KEYS, *LIST_COLUMNS.values())
 
+READ_FROM_TEXT = {"Box office": "box_office", "Budget": "budget", "Release date": "release_date"}
 PARSED_COLUMNS = ("box_office", "budget", "release_date", "running_time")
 FILM_COLUMNS = ("src_order", "imdb_id", *TEXT_KEYS, *PARSED_COLUMNS, *LIST_COLUMNS)
 DERIVED_COLUMNS = ("imdb_id", "alt_titles")
@@ -103,6 +104,7 @@ def separator(key: str) -> str:
     return " " if key == "Running time" else ""
 
 
+@built_once
 def merged_text(key: str) -> Column:
     """``merged_value`` as one text."""
     return json_values.joined_text(merged_value(key), separator(key))
@@ -167,16 +169,24 @@ def tidy_keys(parsed: DataFrame) -> DataFrame:
     return records.merge_aliases(records.fold_keys(parsed, ALT_TITLE_KEYS, "alt_titles"), ALIASES)
 
 
-def unreadable_values(films: DataFrame) -> DataFrame:
-    """The amounts and dates that are given but can't be read, in film pages parsed for the ``TYPED_KEYS``."""
-    cells = {
-        key: {"raw_text": merged_text(key), "is_read": F.isnotnull(name)}
-        for key, name in {"Box office": "box_office", "Budget": "budget", "Release date": "release_date"}.items()
-    }
-    stacked = films.select("*", *typed_columns()).select("src_order", "imdb_id", stack_rows("field", cells))
+@built_once
+def raw_texts() -> Column:
+    """A struct ``raw`` with the texts from which the typed amounts and the date are read."""
+    return F.struct(*named({name: merged_text(key) for key, name in READ_FROM_TEXT.items()})).alias("raw")
+
+
+def unread_texts(typed: DataFrame) -> DataFrame:
+    """The amounts and dates that are given but can't be read, in typed films with their ``raw_texts``."""
+    cells = {key: {"raw_text": F.col("raw")[name], "is_read": F.isnotnull(name)} for key, name in READ_FROM_TEXT.items()}
+    stacked = typed.select("src_order", "imdb_id", stack_rows("field", cells))
     return stacked.where(F.isnotnull("raw_text") & ~F.col("is_read")).drop("is_read")
 
 
+def unreadable_values(films: DataFrame) -> DataFrame:
+    """``unread_texts`` of film pages that are parsed for the ``TYPED_KEYS``."""
+    return unread_texts(films.select("src_order", "imdb_id", *typed_columns(), raw_texts()))
+
+
 @dataclass(frozen=True)
 class FilmRecords:
     """The first whole record of each film with tidied keys, and how well each key is filled.

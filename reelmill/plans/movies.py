@@ -100,6 +100,14 @@ def build_rated_movies(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFr
     return rated.select(*MOVIE_COLUMNS, *map(quoted, COUNT_COLUMNS.values()))
 
 
+def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A stored film table with the counts of ``build_rated_movies``, in place of any that it has."""
+    films = movies.select(*MOVIE_COLUMNS, F.xxhash64(*MOVIE_COLUMNS).alias("row_hash"))
+    counts = rating_distribution(ratings).withColumnRenamed("movie_id", "kaggle_id")
+    rated = salted_join(films, counts, ["kaggle_id"], spread_by="row_hash", how="left")
+    return rated.select(*MOVIE_COLUMNS, *map(quoted, COUNT_COLUMNS.values()))
+
+
 def person_name(entry: Column) -> Column:
     """An entry of a list of people without citation marks; null if no name is left."""
     name = F.trim(patterns.strip(entry, CITATION))

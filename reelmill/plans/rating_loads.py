@@ -1,65 +1,106 @@
-"""Loading ratings: whole exports, numbered batches and delivered files."""
+"""Loading ratings: whole exports, exports in pieces, numbered batches and delivered files."""
 
+import logging
+import math
 import time
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import filesystem
 from reelmill.functions.columns import named
-from reelmill.functions.statistics import sums
+from reelmill.functions.statistics import count_total
 from reelmill.operators.ordering import running_total, with_position
-from reelmill.operators.reshape import text_rows
 from reelmill.plans.ratings import with_rated_at
-from reelmill.scratch import cached
+from reelmill.scratch import cached, checkpoint, new_folder
 from reelmill.sinks.destination import Destination
-from reelmill.sinks.table import LoadReport, step_name
+from reelmill.sinks.table import BATCH_ROWS, LoadReport, Table, step_name
 from reelmill.sources import csv_files, deliveries
-from reelmill.sources.tables import RATING_FIELDS
+from reelmill.sources.csv_files import SPLIT
+from reelmill.sources.tables import RATING_FIELDS, RATING_HEADER
 from reelmill.streaming.batches import start_batches
 
 FILES_PER_WRITE = 10_000
-BYTES_PER_WRITE = 64 * 2**30
 
+log = logging.getLogger(__name__)
 
-def load_ratings(path: str, destination: Destination, step: str | None = None) -> LoadReport:
+
+class Piece(NamedTuple):
+    """The rows of a load from ``first_row`` to ``last_row``, and the seconds from its start until they were stored.
+
+    Pieces and rows count from 1. A piece that an earlier run has stored is ``skipped``.
+    """
+
+    piece_no: int
+    first_row: int
+    last_row: int
+    elapsed_seconds: float
+    skipped: bool
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A ratings CSV export with converted times and ``SPLIT``. Each file's header says where its columns are."""
+    return with_rated_at(csv_files.read_typed_export(spark, path, RATING_FIELDS, RATING_HEADER))
+
+
+def load_ratings(path: str, destination: Destination) -> LoadReport:
     """Replace the table by a ratings CSV export, with converted times.
 
     Batches of at most ``destination.batch_rows`` rows are written in parallel and published together, so the
     table is replaced once per load and every batch survives.
     """
-    rows = csv_files.read_typed_csv(destination.spark, path, RATING_FIELDS)
-    return destination.table("ratings").replace(with_rated_at(rows), step)
+    return destination.table("ratings").replace(read_export(destination.spark, path).drop(*SPLIT))
 
 
-def append_export(folder: str, destination: Destination, bytes_per_write: int = BYTES_PER_WRITE) -> list[LoadReport]:
-    """Append a CSV export of many files piece by piece, so that a stop loses only the unfinished piece."""
-    table = destination.table("ratings")
-    reports = []
-    rows = with_rated_at(csv_files.stream_typed_csv(destination.spark, folder, RATING_FIELDS, bytes_per_write))
-    progress = destination.progress_folder(f"export-{step_name(folder)}")
-    start_batches(rows, progress, lambda batch, step: reports.append(table.append(batch, step))).awaitTermination()
-    return reports
+def append_export(path: str, destination: Destination, piece_rows: int = BATCH_ROWS) -> list[Piece]:
+    """Append a CSV export, one file of any size or many, in consecutive pieces of ``piece_rows`` rows.
+
+    A stop keeps the finished pieces, and the same call then stores the rest, in pieces of the size that the load
+    began with. Files that have changed in size or time are a new export and are appended in full.
+    """
+    if piece_rows < 1:
+        raise ValueError("a piece must have at least one row")
+    spark, started = destination.spark, time.monotonic()
+    rows = read_export(spark, path)
+    (files,) = deliveries.describe_files(spark, path)
+
+    export, exports = step_name(files.version), destination.table("rating_exports")
+    begun = spark.range(1, numPartitions=1).select(*named({"export": F.lit(export), "piece_rows": F.lit(piece_rows)}))
+    if exports.append(begun.withColumn("piece_rows", F.col("piece_rows").cast("bigint")), export).skipped:
+        piece_rows = checkpoint(exports.read()).where(F.col("export") == export).first().piece_rows
+
+    numbered, row_count = _number_lines(rows)
+    return list(_append_pieces(numbered, row_count, piece_rows, destination.table("ratings"), export, started))
 
 
 def load_in_batches(ratings: DataFrame, destination: Destination) -> DataFrame:
-    """Create ``batched_ratings``, cut by ``src_order`` into batches of ``destination.batch_rows``.
+    """Append the ratings to ``batched_ratings``, cut by ``src_order`` into batches of ``destination.batch_rows``.
 
-    One parallel write adds all batches. The audit is measured on the stored table, kept with the elapsed
-    time in ``batch_audit``, and returned.
+    A stopped or repeated load of the same rows adds only the batches that are lacking. The audit is measured on
+    the stored table, kept in ``batch_audit`` with the time elapsed when each batch was stored, and returned.
     """
+    spark, started = destination.spark, time.monotonic()
     table, audit = destination.table("batched_ratings"), destination.table("batch_audit")
-    numbered = with_position(ratings, "src_order", "row_no")
-    batched = numbered.withColumn("batch_no", F.expr(f"row_no DIV {destination.batch_rows:d}")).drop("row_no")
-    report = table.create(with_rated_at(batched))
+    content = F.zeroifnull(F.bit_xor(F.xxhash64(*ratings.columns)))
+    row_count, load_id = ratings.agg(F.count("*"), F.xxhash64(content, F.lit(destination.batch_rows))).first()
+    labels = {"load_id": F.lit(load_id).cast("bigint"), "batch_no": F.expr(f"row_no DIV {destination.batch_rows:d}")}
+    numbered = with_rated_at(with_position(ratings, "src_order", "row_no")).withColumns(labels)
+    pieces = _append_pieces(numbered, row_count, destination.batch_rows, table, step_name(load_id), started)
+
+    times = [(piece.piece_no - 1, piece.elapsed_seconds) for piece in pieces]
     bounds = {"first_src_order": F.min("src_order"), "last_src_order": F.max("src_order")}
     audit.replace(
-        table.read(split_by="src_order")
+        table.read()
+        .where(F.col("load_id") == load_id)
         .groupBy("batch_no")
         .agg(F.count("*").alias("rows_loaded"), *named(bounds))
-        .transform(_with_row_ranges, "batch_no")
+        .transform(with_row_ranges, "batch_no")
         .select("batch_no", "rows_loaded", "rows_before", "rows_after", *bounds)
-        .withColumn("elapsed_seconds", F.lit(report.seconds))
+        .join(spark.createDataFrame(times, "batch_no BIGINT, elapsed_seconds DOUBLE"), "batch_no"),
+        step_name(load_id),
     )
     return audit.read()
 
@@ -73,12 +114,12 @@ def append_deliveries(folder: str, destination: Destination, files_per_write: in
     spark = destination.spark
     ratings, rejects, audit = map(destination.table, ("ratings", "rating_rejects", "rating_audit"))
 
-    def load_files(files: DataFrame, step: str) -> None:
+    def load_files(files: DataFrame, step: str | None = None) -> None:
         started = time.monotonic()
         with cached(csv_files.typed_lines(files, RATING_FIELDS)) as lines:
             ratings.append(with_rated_at(csv_files.good_lines(lines)).drop("file_no"), step)
             rejects.append(csv_files.bad_lines(lines).hint("rebalance"), step)
-            counts = lines.groupBy("file_no").agg(
+            counts = lines.groupBy("file_no", "file_path").agg(
                 F.count_if(F.col("status") == "good").alias("rows_loaded"),
                 F.count_if(F.col("status") == "bad").alias("rows_rejected"),
             )
@@ -88,19 +129,58 @@ def append_deliveries(folder: str, destination: Destination, files_per_write: in
     start_batches(deliveries.stream_files(spark, folder, files_per_write), progress, load_files).awaitTermination()
 
     # The stream never sees zero-byte files, but they belong in the audit.
-    names = sorted(filesystem.empty_files(spark, folder))
-    if names or not audit.exists():
-        empty_files = text_rows(spark, "name", names).select(deliveries.file_number("name"))
-        load_files(empty_files.withColumn("file_text", F.lit("")), step_name(*names))
+    empty_files = deliveries.empty_files(spark, folder)
+    if audit.exists():
+        empty_files = checkpoint(empty_files.join(audit.read().select("file_path"), "file_path", "anti"))
+    if not audit.exists() or not empty_files.isEmpty():
+        load_files(empty_files.select("file_no", "file_path", "file_text"))
     return delivery_audit(destination)
 
 
 def delivery_audit(destination: Destination) -> DataFrame:
-    """Per delivered file: rows loaded and rejected, and the rows loaded before it and with it."""
-    files = destination.table("rating_audit").read(split_by="file_no").groupBy("file_no")
-    return _with_row_ranges(files.agg(*sums("rows_loaded", "rows_rejected")), "file_no")
+    """Per delivered file, by number and then path: rows loaded and rejected, and rows loaded before it and with it."""
+    return with_row_ranges(destination.table("rating_audit").read().drop("elapsed_seconds"), "file_no", "file_path")
 
 
-def _with_row_ranges(counts: DataFrame, order: str) -> DataFrame:
-    ranged = running_total(counts, [order], "rows_loaded", "rows_before")
+def with_row_ranges(counts: DataFrame, *order: str) -> DataFrame:
+    """Add ``rows_before`` and ``rows_after``, the running totals of ``rows_loaded``."""
+    ranged = running_total(counts, order, "rows_loaded", "rows_before")
     return ranged.withColumn("rows_after", F.col("rows_before") + F.col("rows_loaded"))
+
+
+def _number_lines(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Replace ``SPLIT`` by ``row_no``, from 0 in the order of the files, and count the rows. Nothing is shuffled.
+
+    A task numbers a split's rows consecutively and the same way every time, so one offset per split is enough.
+    """
+    placed = rows.withColumn("row_no", F.monotonically_increasing_id())
+    splits = checkpoint(placed.groupBy(*SPLIT).agg(F.count("*").alias("lines"), F.min("row_no").alias("first")))
+    split = F.xxhash64(*SPLIT).alias("split")
+    shifts = running_total(splits, SPLIT, "lines", "before").select(split, (F.col("before") - F.col("first")).alias("shift"))
+    numbered = placed.select("*", split).join(F.broadcast(shifts), "split")
+    row_count = splits.agg(count_total("lines")).first()[0]
+    return numbered.withColumn("row_no", F.col("row_no") + F.col("shift")).drop(*SPLIT, "split", "shift"), row_count
+
+
+def _append_pieces(
+    numbered: DataFrame, row_count: int, piece_rows: int, table: Table, load: str, started: float
+) -> Iterator[Piece]:
+    """Cut the rows by ``row_no`` in one parallel pass, then append the pieces that the table lacks, in order."""
+    spark, piece_count = numbered.sparkSession, math.ceil(row_count / piece_rows)
+    steps = [step_name(load, place) for place in range(piece_count)]
+    done = bisect_left(steps, True, key=lambda step: not table.has_step(step))
+
+    folder, rows = new_folder(spark, "pieces"), numbered.drop("row_no")
+    if done < piece_count:
+        cut = numbered.withColumn("piece", F.expr(f"row_no DIV {piece_rows:d}")).drop("row_no")
+        cut.where(F.col("piece") >= done).write.partitionBy("piece").parquet(folder)
+    elif not table.exists():
+        table.append(rows.limit(0))
+
+    staged = (spark.read.schema(rows.schema).parquet(f"{folder}/piece={place}") for place in range(done, piece_count))
+    reports = chain([None] * done, table.append_each(zip(staged, steps[done:])))
+    for place, report in enumerate(reports):
+        last_row = min((place + 1) * piece_rows, row_count)
+        piece = Piece(place + 1, place * piece_rows + 1, last_row, time.monotonic() - started, skipped=report is None)
+        log.info("%s: %s", table.name, piece)
+        yield piece

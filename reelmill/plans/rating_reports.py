@@ -13,6 +13,7 @@ from reelmill.operators.dedup import keep_first, last_with_totals, top_per_group
 from reelmill.operators.joins import salted_join
 from reelmill.operators.profiling import aggregate_rows
 from reelmill.plans.ratings import has_ids, is_dated, is_on_scale, valid_ratings
+from reelmill.scratch import checkpoint_table
 
 
 def plausibility_checks(ratings: DataFrame, catalog_rows: DataFrame) -> DataFrame:
@@ -95,17 +96,18 @@ def trending_films(ratings: DataFrame, count: int = 10) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, film_genres: DataFrame) -> DataFrame:
     """Each user's number of valid ratings and films, mean rating, and the genre they rated most."""
-    ratings = valid_ratings(ratings)
-    activity = ratings.groupBy("user_id").agg(
-        F.count("*").alias("rating_count"),
-        F.count_distinct("movie_id").alias("film_count"),
-        F.avg("rating").alias("mean_rating"),
+    pairs = valid_ratings(ratings).groupBy("user_id", "movie_id")
+    rated = checkpoint_table(pairs.agg(F.count("*").alias("rows"), *sums("rating")))
+    activity = rated.groupBy("user_id").agg(
+        F.sum("rows").alias("rating_count"),
+        F.count("*").alias("film_count"),
+        (F.sum("rating") / F.sum("rows")).alias("mean_rating"),
     )
     genre_counts = (
-        salted_join(ratings, film_genres, ["movie_id"], spread_by="src_order")
-        .select("user_id", F.explode("genres").alias("top_genre"))
+        salted_join(rated, film_genres, ["movie_id"], spread_by="user_id")
+        .select("user_id", "rows", F.explode("genres").alias("top_genre"))
         .groupBy("user_id", "top_genre")
-        .agg(F.count("*").alias("top_genre_count"))
+        .agg(F.sum("rows").alias("top_genre_count"))
     )
     favourites = keep_first(genre_counts, ["user_id"], [F.desc("top_genre_count"), "top_genre"])
     return activity.join(favourites, "user_id", "left")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.casts import utc_timestamp
 from reelmill.operators import reshape
+from reelmill.sources import csv_files
+from reelmill.sources.tables import RATING_FIELDS
 
 # The ratings that can be given, and the seconds since 1970 at which they can have been given (before 2100).
 SCALE = tuple(half_stars / 2 for half_stars in range(1, 11))
@@ -34,6 +36,11 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_ids() & is_on_scale())
 
 
+def delivered_ratings(files: DataFrame) -> DataFrame:
+    """The good lines of rating files (file_no, file_text), typed."""
+    return csv_files.good_lines(csv_files.typed_lines(files, RATING_FIELDS)).drop("file_no")
+
+
 def with_rated_at(ratings: DataFrame) -> DataFrame:
     """Replace ``rated_epoch`` by ``rated_at``, a UTC time without a zone."""
     return ratings.withColumn("rated_at", utc_timestamp(F.col("rated_epoch"))).drop("rated_epoch")

@@ -12,12 +12,11 @@ from reelmill.functions.statistics import sums
 from reelmill.operators.dedup import first_with_totals, last_with_totals
 from reelmill.plans import catalog, infobox, movies
 from reelmill.plans.catalog import VERSION_ORDER, accepted_updates
-from reelmill.plans.ratings import rating_counts
+from reelmill.plans.ratings import delivered_ratings, rating_counts
 from reelmill.scratch import checkpoint
 from reelmill.sinks.destination import Destination
 from reelmill.sinks.table import LoadReport
-from reelmill.sources import csv_files, json_files
-from reelmill.sources.tables import RATING_FIELDS
+from reelmill.sources import json_files
 
 START = "start"
 
@@ -55,7 +54,7 @@ class StoredMovies:
 
     def __init__(self, destination: Destination):
         self.catalog = StoredCatalog(destination)
-        self.infoboxes = destination.table("movie_infoboxes")
+        self.infoboxes = destination.keyed_table("movie_infoboxes", ["imdb_id"])
         self.table = destination.keyed_table("movies", ["kaggle_id"])
 
     def start(self, pages: DataFrame, catalog_rows: DataFrame) -> LoadReport:
@@ -70,9 +69,8 @@ class StoredMovies:
         A rebuilt film is inserted or replaced; one that no longer matches an infobox is deleted.
         """
         self.catalog.merge(updates)
-        touched_ids = accepted_updates(updates).select("id").distinct()
-        touched = checkpoint(self.catalog.table.read().join(touched_ids, "id", "semi"))
-        rebuilt = movies.build_movies(self.infoboxes.read(), touched)
+        touched = checkpoint(self.catalog.table.lookup(accepted_updates(updates).select("id").distinct()))
+        rebuilt = movies.build_movies(self.infoboxes.lookup(touched.select("imdb_id").distinct()), touched)
         return self.table.upsert(rebuilt, clearing=touched.select(F.col("id").alias("kaggle_id")))
 
     def read(self) -> DataFrame:
@@ -110,7 +108,7 @@ class StoredInfoboxes:
         return self.table.read().drop(*self._ARRIVAL)
 
     def _films(self, pages: DataFrame, origin: str, copies: int) -> DataFrame:
-        marks = {"merge_no": len(self.table.history()), "origin": origin, "recrawl_copies": copies}
+        marks = {"merge_no": self.table.write_count(), "origin": origin, "recrawl_copies": copies}
         films = infobox.typed_films(pages).where(F.isnotnull("imdb_id"))
         return self._first_arrivals(films.withColumns({name: F.lit(value) for name, value in marks.items()}))
 
@@ -132,7 +130,7 @@ class StoredRatingCounts:
         """Add the good lines of rating files (file_no, file_text) that haven't been merged before."""
 
         def counts_of(new_files: DataFrame) -> DataFrame:
-            counts = rating_counts(csv_files.good_lines(csv_files.typed_lines(new_files, RATING_FIELDS)))
+            counts = rating_counts(delivered_ratings(new_files))
             return counts.withColumn("added", F.col("rating_count"))
 
         def summed(counts: DataFrame) -> DataFrame:

@@ -1,22 +1,24 @@
-"""The whole load: three source paths in, the film warehouse out."""
+"""The whole load: three source paths in, the film warehouse out; and later ratings added to it."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.columns import column
 from reelmill.functions.statistics import count_total
+from reelmill.operators.joins import salted_join
 from reelmill.operators.partitioning import use_all_cores
 from reelmill.operators.reshape import union_all
 from reelmill.plans import catalog, infobox, movies
-from reelmill.plans.rating_loads import load_ratings
-from reelmill.plans.ratings import COUNT_COLUMNS
+from reelmill.plans.rating_loads import Piece, append_export, read_export, with_row_ranges
+from reelmill.plans.ratings import COUNT_COLUMNS, is_on_scale
 from reelmill.scratch import checkpoint, checkpoint_table
 from reelmill.sinks.destination import Destination
-from reelmill.sinks.table import LoadReport, TableExistsError, step_name
+from reelmill.sinks.table import BATCH_ROWS, LoadReport, TableExistsError, step_name
 from reelmill.sources import csv_files, deliveries, json_files
-from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS
+from reelmill.sources.csv_files import MISSING_MARKS, SPLIT
+from reelmill.sources.tables import CATALOG_COLUMNS
 
 
 def load_warehouse(
@@ -26,57 +28,124 @@ def load_warehouse(
     destination: Destination,
     strict: bool = False,
     json_lines: bool = False,
-    missing_marks: Sequence[str] = csv_files.MISSING_MARKS,
+    missing_marks: Sequence[str] = MISSING_MARKS,
 ) -> list[LoadReport]:
     """Load ``movies``, ``ratings`` and ``movies_with_ratings``, and report rows and time per table.
 
     Each path is a file, a folder or a glob: scraped pages as JSON arrays or as ``json_lines``, ordered by
     path; catalog CSV; and ratings CSV. What can't be used goes to ``page_rejects``, ``infobox_rejects`` and
-    ``catalog_rejects``. If ``strict``, a catalog value that can't be typed stops the load before any write.
+    ``catalog_rejects``. A CSV file whose header lacks a column stops the load before any write, and if
+    ``strict`` so does a catalog value that can't be typed.
 
     ``ratings`` is replaced, but the film tables are only ever created: a destination that holds those of
-    another or a finished load is refused. A stopped load resumes when it is called with the same arguments,
-    and takes the files to be unchanged.
+    another or a finished load is refused. A stopped load resumes when it is called with the same arguments
+    and no file has changed in size or time; otherwise it starts afresh.
     """
     spark = destination.spark
-    step = step_name(infobox_path, catalog_path, ratings_path, json_lines, tuple(missing_marks))
+    page_files, *csv_exports = deliveries.describe_files(spark, infobox_path, catalog_path, ratings_path)
+    step = step_name(page_files, *csv_exports, json_lines, tuple(missing_marks))
     films, rated_films = destination.table("movies"), destination.table("movies_with_ratings")
     if films.exists() or (rated_films.exists() and not rated_films.has_step(step)):
         raise TableExistsError("the destination already holds the film tables of an earlier load")
 
-    ratings = csv_files.read_typed_csv(spark, ratings_path, RATING_FIELDS)
     catalog_rows = _read_catalog(spark, catalog_path, missing_marks)
+    ratings = read_export(spark, ratings_path).drop(*SPLIT)
     clean_catalog = catalog.clean_catalog(catalog_rows, strict)
-    elements = _read_pages(spark, infobox_path, json_lines)
-    first_pages = _first_film_pages(elements)
-    infoboxes = first_pages.select("src_order", "imdb_id", *infobox.typed_columns())
+    if json_lines:
+        elements = json_files.line_elements(spark, infobox_path)
+    else:
+        elements = checkpoint(json_files.read_arrays(spark, infobox_path, page_files.largest))
+    infoboxes = _typed_infoboxes(elements)
 
     reports = [
         destination.table("catalog_rejects").replace(catalog.rejected_rows(catalog_rows).drop("src_order"), step),
         destination.table("page_rejects").replace(json_files.rejects_of(elements), step),
-        destination.table("infobox_rejects").replace(infobox.unreadable_values(first_pages), step),
-        load_ratings(ratings_path, destination, step),
+        destination.table("infobox_rejects").replace(infobox.unread_texts(infoboxes), step),
+        destination.table("ratings").replace(ratings, step),
     ]
-    if not destination.is_database:
-        # Parquet is quicker to read again than the CSV; a database isn't.
-        ratings = destination.table("ratings").read()
-    reports.append(rated_films.create(movies.build_rated_movies(infoboxes, clean_catalog, ratings), step))
-    # Cut from the wider table instead of being built again. It comes last, so it marks the load as finished.
-    reports.append(films.create(rated_films.read(split_by="kaggle_id").select(*movies.MOVIE_COLUMNS), step))
+    # Parquet is quicker to read again than to compute again; a database isn't.
+    if destination.is_database:
+        rated = checkpoint_table(movies.build_rated_movies(infoboxes, clean_catalog, ratings))
+        reports.append(rated_films.create(rated, step))
+    else:
+        stored_ratings = destination.table("ratings").read()
+        reports.append(rated_films.create(movies.build_rated_movies(infoboxes, clean_catalog, stored_ratings), step))
+        rated = rated_films.read()
+    # It comes last, so it marks the load as finished.
+    reports.append(films.create(rated.select(*movies.MOVIE_COLUMNS), step))
     return reports
 
 
+def append_ratings(export_path: str, destination: Destination, piece_rows: int = BATCH_ROWS) -> list[Piece]:
+    """Append a ratings export to a loaded warehouse as ``append_export`` does, then recount the films' ratings.
+
+    The counts are taken from all stored ratings, so they are right after any stops, reruns and other appends.
+    """
+    rated_films = destination.table("movies_with_ratings")
+    if not rated_films.exists():
+        raise FileNotFoundError("the destination holds no loaded warehouse")
+    pieces = append_export(export_path, destination, piece_rows)
+    rated_films.replace(movies.with_rating_counts(rated_films.read(), destination.table("ratings").read()))
+    return pieces
+
+
+def load_exports(catalog_path: str, ratings_path: str, destination: Destination) -> list[LoadReport]:
+    """Replace ``clean_catalog``, ``catalog_rejects`` and ``ratings`` by CSV exports, without any infoboxes.
+
+    Files may differ in column order and have further columns. One that lacks a column is refused before any write.
+    """
+    ratings = read_export(destination.spark, ratings_path).drop(*SPLIT)
+    catalog_rows = _read_catalog(destination.spark, catalog_path, MISSING_MARKS).drop("src_order")
+    return [
+        destination.table("catalog_rejects").replace(catalog.rejected_rows(catalog_rows)),
+        destination.table("clean_catalog").replace(catalog.clean_catalog(catalog_rows)),
+        destination.table("ratings").replace(ratings),
+    ]
+
+
+def summarize_exports(destination: Destination) -> DataFrame:
+    """Each catalog row that ``load_exports`` has stored, with the count, raters, mean and last time of its ratings."""
+    per_film = destination.table("ratings").read().where(is_on_scale()).groupBy(F.col("movie_id").alias("id"))
+    counts = per_film.agg(
+        F.count("*").alias("rating_count"),
+        F.count_distinct("user_id").alias("rater_count"),
+        F.avg("rating").alias("mean_rating"),
+        F.max("rated_at").alias("last_rated_at"),
+    )
+    films = destination.table("clean_catalog").read()
+    films = films.select("id", "imdb_id", "title", "budget", "revenue", "runtime", "release_date")
+    joined = salted_join(films.withColumn("row", F.struct("*")), counts, ["id"], spread_by="row", how="left")
+    return joined.drop("row").fillna({"rating_count": 0, "rater_count": 0})
+
+
+def summarize_pieces(destination: Destination) -> DataFrame:
+    """The ratings of a warehouse in a folder: piece 0 is its load, and the others are the appends since, in order.
+
+    Each has its rows, its distinct films and its latest time, beside the total of the films' rating counts.
+    """
+    stored = destination.table("ratings").read_numbered().withColumn("is_stored", F.lit(True))
+    even_if_empty = destination.spark.range(1, numPartitions=1).toDF("write_no")
+    pieces = union_all([stored, even_if_empty]).groupBy(F.col("write_no").alias("piece_no"))
+    measured = pieces.agg(
+        F.count("is_stored").alias("rows_loaded"),
+        F.count_distinct("movie_id").alias("film_count"),
+        F.max("rated_at").alias("last_rated_at"),
+    )
+    total = destination.table("movies_with_ratings").read().agg(_counted_ratings()).first()[0]
+    ranged = with_row_ranges(measured, "piece_no").withColumn("rating_total", F.lit(total).cast("bigint"))
+    return ranged.select("piece_no", "rows_loaded", "rows_before", "film_count", "last_rated_at", "rating_total")
+
+
 def summarize_warehouse(destination: Destination) -> DataFrame:
     """Rows, distinct films and ratings in each of the three stored tables."""
-    counted_ratings = sum(F.zeroifnull(column(name)) for name in COUNT_COLUMNS.values())
     measures = {
         "movies": ("kaggle_id", F.lit(None).cast("bigint")),
         "ratings": ("movie_id", F.count("rating")),
-        "movies_with_ratings": ("kaggle_id", count_total(counted_ratings)),
+        "movies_with_ratings": ("kaggle_id", _counted_ratings()),
     }
     return union_all(
         destination.table(name)
-        .read(split_by=film)
+        .read()
         .agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -87,25 +156,21 @@ def summarize_warehouse(destination: Destination) -> DataFrame:
     )
 
 
-def _read_catalog(spark: SparkSession, path: str, missing_marks: Sequence[str]) -> DataFrame:
-    """The catalog's text columns, found by their header names in files that may have more. Parsed once."""
-    header = csv_files.read_header(spark, path)
-    absent = [name for name in CATALOG_COLUMNS if name not in header]
-    if absent:
-        raise ValueError(f"the catalog at {path} lacks the columns {', '.join(absent)}")
-    rows = csv_files.read_text_csv(spark, path, header, missing_marks)
-    return checkpoint_table(rows.select(F.monotonically_increasing_id().alias("src_order"), *CATALOG_COLUMNS))
+def _counted_ratings() -> Column:
+    return count_total(sum(F.zeroifnull(column(name)) for name in COUNT_COLUMNS.values()))
 
 
-def _read_pages(spark: SparkSession, path: str, json_lines: bool) -> DataFrame:
-    if json_lines:
-        return json_files.line_elements(spark, path)
-    return json_files.array_elements(deliveries.read_files(spark, path).drop("file_no"))
+def _read_catalog(spark: SparkSession, path: str, missing_marks: Sequence[str]) -> DataFrame:
+    """The catalog's text columns, found by each file's own header. Parsed once."""
+    rows = csv_files.read_text_export(spark, path, CATALOG_COLUMNS, missing_marks)
+    return checkpoint_table(rows.select(F.monotonically_increasing_id().alias("src_order"), *CATALOG_COLUMNS))
 
 
-def _first_film_pages(elements: DataFrame) -> DataFrame:
-    """The first page of each film, in the order of the columns that give an element's place. Parsed once."""
+def _typed_infoboxes(elements: DataFrame) -> DataFrame:
+    """The first page of each film, in the order of the columns that give an element's place. Typed once."""
     pages = json_files.records_of(elements)
     place = F.struct(*pages.drop("record_json").columns)
     pages = use_all_cores(pages.select(place.alias("src_order"), "record_json"), "src_order")
-    return checkpoint(infobox.first_per_film(infobox.film_pages(pages, *infobox.TYPED_KEYS)))
+    films = infobox.film_pages(pages, *infobox.TYPED_KEYS)
+    typed = films.select("src_order", "imdb_id", *infobox.typed_columns(), infobox.raw_texts())
+    return checkpoint(infobox.first_per_film(typed))

@@ -1,6 +1,7 @@
 """The catalog: finding corrupt, untypeable and repeated rows, typing it, and tracking its changes."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,11 @@ def cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir).select("src_order", *numbers)
 
 
-def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the key fields strictly once the rejects are set aside; any bad text left would stop the run."""
-    rows = _rows(spark, data_dir)
-    remaining = rows.join(catalog.rejected_rows(rows), "src_order", "anti")
-    key_fields = [rule.name for rule in TYPE_RULES if rule.fatal]
-    return catalog.clean_catalog(remaining, strict=True).select("src_order", *key_fields)
+def cast_strict(spark: SparkSession, data_dir: str, fields: Sequence[str] = ("vote_average",)) -> DataFrame:
+    """Type the given fields of every row flagged as not adult; a single unreadable cell stops the run."""
+    rule_of = {rule.name: replace(rule, fatal=True) for rule in TYPE_RULES}
+    rows = filter_equals(spark, data_dir).select("src_order", *fields)
+    return validation.apply_types(rows, [rule_of[field] for field in fields], strict=True)
 
 
 def flag_to_boolean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ FROM catalog_rows JOIN ({CATALOG_CAST_FAILURES}) USING (src_order) WHERE is_fata
 _NUMBERS = ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count")
 CAST_LENIENT = f"SELECT src_order, {', '.join(f'{sql.decimal(name)} AS {name}' for name in _NUMBERS)} FROM catalog_rows"
 
-CAST_STRICT = f"WITH {CATALOG} SELECT src_order, budget, id, popularity, release_date FROM catalog"
+CAST_STRICT = f"""
+SELECT src_order, {sql.decimal("vote_average")} AS vote_average FROM catalog_rows WHERE adult = 'False'"""
 
 FLAG_TO_BOOLEAN = """
 SELECT src_order, coalesce(adult = 'True', false) AS adult, coalesce(video = 'True', false) AS video

@@ -27,7 +27,7 @@ def approx_film_audience(
     table = Destination.at(spark, destination).table("audience_sketches")
     table.replace(rating_reports.yearly_audiences(read_table(spark, data_dir, "ratings")))
     spans = {"raters": F.lit(True), "recent_raters": F.col("year") >= recent_from}
-    return rating_reports.audience_estimates(table.read(split_by="movie_id"), spans)
+    return rating_reports.audience_estimates(table.read(), spans)
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

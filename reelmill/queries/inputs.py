@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import catalog, infobox, movies
+from reelmill.plans.ratings import delivered_ratings
 from reelmill.sources import json_files
 from reelmill.sources.tables import read_table
 
@@ -12,6 +13,12 @@ def recrawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_files.records_of(json_files.array_elements(read_table(spark, data_dir, "wiki_files")))
 
 
+def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log and the good lines of the later rating files."""
+    delivered = delivered_ratings(read_table(spark, data_dir, "rating_files"))
+    return read_table(spark, data_dir, "ratings").drop("src_order").unionByName(delivered)
+
+
 def clean_infoboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed infobox per film."""
     return infobox.clean_infoboxes(read_table(spark, data_dir, "wiki_records"))

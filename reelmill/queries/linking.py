@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.models import identity, key_aliases, matching, recommender
 from reelmill.operators.bipartite import page_rank
-from reelmill.operators.records import has_key, parse_records
+from reelmill.operators.records import parse_records
 from reelmill.operators.reshape import union_all
 from reelmill.plans.infobox import ALIASES, ALT_TITLE_KEYS, FILM_PAGE, TYPED_KEYS
 from reelmill.plans.movies import film_credits
@@ -20,7 +20,7 @@ def fuzzy_title_links(spark: SparkSession, data_dir: str, threshold: float = 0.7
 
 
 def learn_film_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from linked pairs what a match looks like, then flag wrong links and match unlinked pages."""
+    """Learn from linked pairs what a match looks like, then judge every film page and find the right row for it."""
     return matching.learned_matches(read_table(spark, data_dir, "wiki_records"), inputs.clean_catalog(spark, data_dir))
 
 
@@ -32,9 +32,8 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_key_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose which rare or new keys of both crawls mean the same as a canonical key."""
     pages = union_all([read_table(spark, data_dir, "wiki_records"), inputs.recrawled_pages(spark, data_dir)])
-    not_series = parse_records(pages).where(~has_key(*FILM_PAGE.none_of))
-    canonical_keys = (*TYPED_KEYS, "year", "alt_titles")
-    return key_aliases.suggest_aliases(not_series, canonical_keys, {**ALIASES, "alt_titles": ALT_TITLE_KEYS})
+    canonical_keys, aliases = (*TYPED_KEYS, "year", "alt_titles"), {**ALIASES, "alt_titles": ALT_TITLE_KEYS}
+    return key_aliases.suggest_aliases(parse_records(pages), (*canonical_keys, *FILM_PAGE.none_of), aliases)
 
 
 def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:

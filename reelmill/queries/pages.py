@@ -151,7 +151,7 @@ def filter_by_value_type(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = records.all_cells(_whole_records(spark, data_dir))
     kinds = cells.select("src_order", "field", evaluated_once(json_values.kind(F.col("value"))).alias("kind"), "value")
     odd = kinds.where(F.col("kind").isin("number", "boolean", "object"))
-    return odd.withColumn("value_json", F.to_json("value")).drop("value")
+    return odd.withColumn("value_json", json_values.as_text(F.col("value"))).drop("value")
 
 
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,5 +169,5 @@ def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts_lists(spark: SparkSession, data_dir: str, key: str = "Language") -> DataFrame:
     """Count the values of a key that holds strings or lists; a list is one ordered value."""
-    value_json = F.coalesce(F.to_json(value_of(key)), F.lit("null")).alias("value_json")
+    value_json = F.coalesce(json_values.as_json(value_of(key)), F.lit("null")).alias("value_json")
     return parse_records(_pages(spark, data_dir), [key]).groupBy(value_json).agg(F.count("*").alias("record_count"))

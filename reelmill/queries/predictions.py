@@ -67,10 +67,15 @@ def _past_and_later(spark: SparkSession, data_dir: str, cutoff: datetime.datetim
     return ratings.where(is_past), ratings.where(~is_past)
 
 
-def predict_ratings(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = RATING_CUTOFF) -> DataFrame:
-    """Learn from past ratings what a user will give a film, and predict each later rating."""
+def predict_ratings(
+    spark: SparkSession, data_dir: str, cutoff: datetime.datetime = RATING_CUTOFF, iterations: int = 2
+) -> DataFrame:
+    """Learn from past ratings what a user will give a film, and predict each later rating.
+
+    Each of the ``iterations`` fits the film offsets and then the user offsets on all past ratings.
+    """
     past, later = _past_and_later(spark, data_dir, cutoff)
-    return RatingOffsets.fit(past, iterations=2).predict(later.drop("rated_epoch"))
+    return RatingOffsets.fit(past, iterations).predict(later.drop("rated_epoch"))
 
 
 def recommend_films(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = RATING_CUTOFF) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.plans.catalog import clean_catalog
+from reelmill.operators.joins import null_safe_join
+from reelmill.plans import dimensions, versions
+from reelmill.plans.catalog import VERSION_ORDER, accepted_updates, clean_catalog, first_per_id
 from reelmill.plans.movies import film_credits
 from reelmill.plans.rating_loads import load_in_batches
 from reelmill.plans.ratings import film_means
@@ -13,7 +15,6 @@ from reelmill.plans.updates import StoredCatalog, StoredInfoboxes, StoredMovies,
 from reelmill.queries import inputs
 from reelmill.sinks.destination import Destination, Target
 from reelmill.sinks.jdbc import nested_as_json
-from reelmill.sinks.table import step_name
 from reelmill.sources.tables import read_table
 
 
@@ -23,31 +24,59 @@ def load_movies_table(
     """Create ``movies`` in a database or folder, with lists as JSON text. An existing table is refused."""
     table = Destination.at(spark, destination, credentials).table("movies")
     table.create(nested_as_json(inputs.film_table(spark, data_dir)))
-    return table.read(split_by="kaggle_id")
+    return table.read()
 
 
 def sink_create(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
     """Create ``credits`` from the film table. An existing table is refused."""
     table = Destination.at(spark, destination).table("credits")
     table.create(film_credits(inputs.film_table(spark, data_dir)))
-    return table.read(split_by="billing")
+    return table.read()
 
 
 def sink_append(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
-    """Append the clean catalog, then its clean exports, to ``catalog_history``; a rerun adds nothing."""
+    """Append to ``catalog_history`` the clean rows of the catalog, then of its exports, that it doesn't hold yet."""
     table = Destination.at(spark, destination).table("catalog_history")
     exports = clean_catalog(read_table(spark, data_dir, "catalog_updates"))
     first = inputs.clean_catalog(spark, data_dir).withColumn("export_date", F.lit(None).cast("date"))
-    table.append(first.select(*exports.columns), step=step_name(data_dir, "catalog_rows"))
-    table.append(exports, step=step_name(data_dir, "catalog_updates"))
-    return table.read(split_by="src_order")
+    for rows in (first.select(*exports.columns), exports):
+        if table.exists():
+            rows = null_safe_join(rows, table.read().select(*VERSION_ORDER), VERSION_ORDER, "anti")
+        table.append(rows)
+    return table.read()
 
 
 def sink_replace(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
-    """Replace ``film_means`` by each film's current number of ratings and mean rating."""
+    """Replace ``film_means``, which starts from the rating log, by means that include the later rating files."""
     table = Destination.at(spark, destination).table("film_means")
-    table.replace(film_means(read_table(spark, data_dir, "ratings")))
-    return table.read(split_by="movie_id")
+    if not table.exists():
+        table.create(film_means(read_table(spark, data_dir, "ratings")))
+    table.replace(film_means(inputs.all_ratings(spark, data_dir)))
+    return table.read()
+
+
+def load_catalog_dimensions(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
+    """Unpack the catalog's genres, companies, collections, countries and languages into tables that SQL can join.
+
+    Stores ``catalog_lookups`` and ``catalog_links``, and text that can't be unpacked in ``packed_rejects``. Returns
+    the stored links with their lookups.
+    """
+    target = Destination.at(spark, destination)
+    dimensions.store_dimensions(first_per_id(inputs.clean_catalog(spark, data_dir)), target)
+    return dimensions.links_with_lookups(target)
+
+
+def ratings_by_catalog_version(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:
+    """Tie each rating to the catalog version known on its day, to study popularity without hindsight.
+
+    Stores ``catalog_versions``, ``versioned_ratings`` and ``unversioned_ratings``. Returns every version with the
+    number and mean of its ratings.
+    """
+    target = Destination.at(spark, destination)
+    exports = accepted_updates(read_table(spark, data_dir, "catalog_updates"))
+    periods = versions.version_periods(first_per_id(inputs.clean_catalog(spark, data_dir)), exports)
+    versions.store_versioned_ratings(periods, inputs.all_ratings(spark, data_dir), target)
+    return versions.version_summary(target)
 
 
 def load_audit(spark: SparkSession, data_dir: str, destination: Target = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The content of the stored tables, computed afresh in DuckDB SQL."""
 
 from reelmill.queries import shared_sql as sql
-from reelmill.queries.shared_sql import CATALOG, CREDITS, FIRST_PER_ID, MEANS, MOVIES, PAGES, RATING_LINES, RECRAWL
+from reelmill.queries.shared_sql import CATALOG, CREDITS, FIRST_PER_ID, MOVIES, PAGES, RATING_LINES, RECRAWL
 
 _LISTS = ("country", "distributor", *sql.PEOPLE.split(", "), "based_on")
 _EXPORTS = f"exports AS ({sql.typed_catalog('catalog_updates')})"
@@ -17,7 +17,29 @@ SINK_CREATE = f"WITH {CREDITS} SELECT * FROM credits"
 
 SINK_APPEND = f"WITH {CATALOG}, {_EXPORTS} SELECT * FROM exports UNION ALL BY NAME SELECT * FROM catalog"
 
-SINK_REPLACE = f"WITH {MEANS} SELECT * FROM means"
+_ALL_RATINGS = f"{RATING_LINES}, all_ratings AS (FROM ratings UNION ALL BY NAME FROM rating_lines WHERE is_good)"
+
+SINK_REPLACE = f"""
+WITH {_ALL_RATINGS}
+SELECT movie_id, count(*) AS rating_count, avg(rating) AS mean_rating
+FROM all_ratings WHERE {sql.HAS_IDS} AND {sql.ON_SCALE} GROUP BY 1"""
+
+RATINGS_BY_CATALOG_VERSION = f"""
+WITH {CATALOG}, {FIRST_PER_ID}, {_EXPORTS}, {_ALL_RATINGS},
+dated AS (
+    SELECT * FROM (FROM first_per_id UNION ALL BY NAME FROM exports) WHERE id IS NOT NULL
+    QUALIFY src_order = max(src_order) OVER (PARTITION BY id, export_date)),
+versions AS (
+    SELECT id, (row_number() OVER in_time)::INTEGER AS version_no, export_date AS valid_from,
+        lead(export_date) OVER in_time AS valid_to, title, popularity, vote_count
+    FROM dated WINDOW in_time AS (PARTITION BY id ORDER BY export_date NULLS FIRST)),
+used AS (
+    SELECT movie_id, rating, {sql.RATED_ON} AS rated_on
+    FROM all_ratings WHERE user_id IS NOT NULL AND {sql.ON_SCALE} AND {sql.DATED})
+SELECT versions.*, count(rating) AS rating_count, avg(rating) AS mean_rating
+FROM versions LEFT JOIN used
+    ON movie_id = id AND coalesce(valid_from <= rated_on, true) AND coalesce(rated_on < valid_to, true)
+GROUP BY ALL"""
 
 LOAD_AUDIT = """
 SELECT row_no // 1000000 AS batch_no, count(*) AS rows_loaded, min(row_no) AS rows_before,

@@ -11,8 +11,6 @@ DEFAULT_SETTINGS = {
     # Streaming state grows with the number of films, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A nested object with a key written twice keeps its last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

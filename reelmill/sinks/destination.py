@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from reelmill.scratch import new_folder, shared_folder
 from reelmill.sinks.folder import FolderTable
@@ -39,11 +39,11 @@ class Destination:
             return JdbcTable(self.spark, self.address, name, self.options, self.batch_rows)
         return FolderTable(self.spark, self.address, name, self.batch_rows)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], locality: Column | None = None) -> KeyedTable:
         """The table of that name, to be updated by ``keys``."""
         if self.is_database:
             raise ValueError(f"{name} is updated by key, which needs a folder as the destination")
-        return KeyedTable(self.spark, self.address, name, keys)
+        return KeyedTable(self.spark, self.address, name, keys, locality)
 
     def progress_folder(self, job: str) -> str:
         """Where the stream that feeds these tables records its progress."""

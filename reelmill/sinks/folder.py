@@ -3,16 +3,21 @@
 Spark's ``overwrite`` deletes the old rows first, and its ``append`` shows a half-finished job. Here every
 write goes to a new subfolder and is published by an empty marker file of the same name::
 
-    ratings/00000001-replace-<step>/part-*.parquet
-    ratings/00000002-append-<step>/part-*.parquet
-    ratings/_published/00000001-replace-<step>
-    ratings/_published/00000002-append-<step>
+    ratings/00000001-replace-<step>-<attempt>/part-*.parquet
+    ratings/_published/0/00000001-replace-<step>-<attempt>
+    ratings/_steps/<step>/00000001-replace-<step>-<attempt>
+
+Markers are kept in numbered pages, and a named write is also noted under its step before it is published, so
+neither a write nor the question whether a step is done lists the table's whole history.
 
 Nothing is renamed or deleted. ``superseded`` lists what a retention job may remove.
 """
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,17 +25,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill import filesystem
-from reelmill.sinks.table import BATCH_ROWS, Mode, Table, step_name
+from reelmill.sinks.table import BATCH_ROWS, LoadReport, Mode, Table, step_name
+
+WRITES_PER_PAGE = 256
+PARALLEL_WRITES = 64
 
 
 class Write(NamedTuple):
-    """One published write, as its folder name spells it."""
+    """One write, as its folder name spells it."""
 
-    number: str
+    number: int
     mode: str
     step: str
     attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> "Write":
+        """The write that a folder or marker of this name belongs to."""
+        number, *rest = name.split("-")
+        return cls(int(number), *rest)
+
+    def __str__(self) -> str:
+        return f"{self.number:08d}-{self.mode}-{self.step}-{self.attempt}"
+
 
 class FolderTable(Table):
     """The table ``name`` under ``root``. No file holds more than ``batch_rows`` rows."""
@@ -40,25 +57,51 @@ class FolderTable(Table):
         self.name = name
         self.path = f"{root}/{name}"
         self._batch_rows = batch_rows
-        self._schema_of: dict[Write, StructType] = {}
+        self._last_page = 0
+        self._latest_schemas: dict[str, tuple[Write, StructType]] = {}
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return self.write_count() > 0
 
     def has_step(self, step: str) -> bool:
-        return step_name(step) in {write.step for write in self.history()}
+        attempts = filesystem.plain_names(self.spark, f"{self.path}/_steps/{step_name(step)}")
+        return any(filesystem.exists(self.spark, self._marker(Write.named(name))) for name in attempts)
 
-    def read(self, split_by: str | None = None) -> DataFrame:
+    def ends_with_step(self, step: str) -> bool:
+        last = next(self._newest_first(), None)
+        return last is not None and last.step == step_name(step)
+
+    def read(self) -> DataFrame:
         return self.read_writes(self._current())
 
+    def read_numbered(self) -> DataFrame:
+        """The stored rows with ``write_no``: 0 for those of the last whole write, then 1 and up for each append."""
+        writes = self._current()
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*\z", 1).cast("bigint")
+        return self.read_writes(writes).withColumn("write_no", number - writes[0].number)
+
+    def append_each(self, pieces: Iterable[tuple[DataFrame, str]]) -> Iterator[LoadReport]:
+        """Several pieces are written at a time, since one seldom fills a cluster, and published in order."""
+        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+            for group in batched(pieces, PARALLEL_WRITES):
+                started = time.monotonic()
+                unfinished = enumerate([piece for piece in group if not self.has_step(piece[1])], self.write_count() + 1)
+                saving = {step: pool.submit(self._save, df, number, "append", step) for number, (df, step) in unfinished}
+                for _, step in group:
+                    rows = self._publish(*saving[step].result()) if step in saving else 0
+                    yield LoadReport(self.name, rows, time.monotonic() - started, skipped=step not in saving)
+
+    def write_count(self) -> int:
+        """How many writes have been published."""
+        return next((write.number for write in self._newest_first()), 0)
+
     def history(self) -> list[Write]:
         """Every published write, oldest first."""
-        markers = filesystem.plain_names(self.spark, f"{self.path}/_published")
-        return sorted(Write(*marker.split("-")) for marker in markers)
+        return sorted(self._newest_first())
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes, which must have the same columns."""
-        known = self._schema_of.get(writes[-1])
+        known = dict(self._latest_schemas.values()).get(writes[-1])
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*map(self._folder, writes))
 
@@ -69,30 +112,51 @@ class FolderTable(Table):
     def superseded(self) -> list[str]:
         """The folders of writes that a later one has replaced."""
         history = self.history()
-        return [self._folder(write) for write in history[: _last_whole_write(history)]]
+        return [self._folder(write) for write in history[: -len(self._current())]] if history else []
+
+    def _newest_first(self) -> Iterator[Write]:
+        while filesystem.exists(self.spark, f"{self.path}/_published/{self._last_page + 1}"):
+            self._last_page += 1
+        for page in range(self._last_page, -1, -1):
+            markers = filesystem.plain_names(self.spark, f"{self.path}/_published/{page}")
+            yield from sorted(map(Write.named, markers), reverse=True)
 
     def _current(self) -> list[Write]:
-        history = self.history()
-        if not history:
+        """The last whole write, or else the first, and all after it."""
+        writes = []
+        for write in self._newest_first():
+            writes.append(write)
+            if write.mode != "append":
+                break
+        if not writes:
             raise FileNotFoundError(f"no table at {self.path}")
-        return history[_last_whole_write(history) :]
+        return writes[::-1]
 
     def _folder(self, write: Write) -> str:
-        return f"{self.path}/{'-'.join(write)}"
+        return f"{self.path}/{write}"
+
+    def _marker(self, write: Write) -> str:
+        return f"{self.path}/_published/{write.number // WRITES_PER_PAGE}/{write}"
 
     def _write(self, df: DataFrame, mode: Mode, step: str | None) -> int:
-        attempt = uuid.uuid4().hex[:8]
-        write = Write(f"{len(self.history()) + 1:08d}", mode, step_name(step) if step else "unnamed", attempt)
-        observation = Observation()
-        rows = df.observe(observation, F.count("*").alias("rows"))
-        rows.write.option("maxRecordsPerFile", self._batch_rows).parquet(self._folder(write))
-        self._schema_of[write] = df.schema
-        built = observation.get["rows"]
+        return self._publish(*self._save(df, self.write_count() + 1, mode, step))
+
+    def _save(self, df: DataFrame, number: int, mode: Mode, step: str | None) -> tuple[Write, int]:
+        write = Write(number, mode, step_name(step) if step else "unnamed", uuid.uuid4().hex[:8])
+        built = self._save_files(df, write)
         if mode == "create":
             self._check_rows(built, self.read_writes([write]).count())
-        filesystem.create_empty_file(self.spark, f"{self.path}/_published/{'-'.join(write)}")
-        return built
-
+        if step:
+            filesystem.create_empty_file(self.spark, f"{self.path}/_steps/{write.step}/{write}")
+        return write, built
 
-def _last_whole_write(history: Sequence[Write]) -> int:
-    return max((place for place, write in enumerate(history) if write.mode != "append"), default=0)
+    def _save_files(self, df: DataFrame, write: Write, folders_by: Sequence[str] = ()) -> int:
+        observation = Observation()
+        writer = df.observe(observation, F.count("*").alias("rows")).write
+        writer.option("maxRecordsPerFile", self._batch_rows).parquet(self._folder(write), "append", list(folders_by))
+        self._latest_schemas[write.mode] = write, df.schema
+        return observation.get["rows"]
+
+    def _publish(self, write: Write, rows: int) -> int:
+        filesystem.create_empty_file(self.spark, self._marker(write))
+        return rows

@@ -12,15 +12,17 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructType, VariantType
 
 from reelmill.functions.columns import column
 from reelmill.scratch import checkpoint_table
 from reelmill.sinks.table import BATCH_ROWS, Mode, Table, step_name
 
 STEPS_TABLE = "load_steps"
+STEP_COLUMNS = "step VARCHAR(64) PRIMARY KEY, loaded VARCHAR(128), is_last SMALLINT"
 DEFAULT_OPTIONS = {"numPartitions": "16", "fetchsize": "10000"}
 ROWS_PER_INSERT = 10_000
+SPLIT_COLUMNS = 4
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:
@@ -47,17 +49,26 @@ class JdbcTable(Table):
             return database.has_table(self.name)
 
     def has_step(self, step: str) -> bool:
-        with self._transaction() as database:
-            recorded = f"{STEPS_TABLE} WHERE step = '{step_name(self.name, step)}'"
-            return database.has_table(STEPS_TABLE) and database.count(recorded) > 0
-
-    def read(self, split_by: str | None = None) -> DataFrame:
-        if split_by is None:
-            return self.spark.read.jdbc(self._url, self.name, properties=self._options)
-        parts = int(self._options["numPartitions"])
-        predicates = [f'ABS(MOD(COALESCE("{split_by}", 0), {parts})) = {part}' for part in range(parts)]
+        return self._is_recorded(f"step = '{step_name(self.name, step)}'")
+
+    def ends_with_step(self, step: str) -> bool:
+        return self._is_recorded(f"step = '{step_name(self.name, step)}' AND is_last = 1")
+
+    def read(self) -> DataFrame:
+        """Rows are shared among the connections by several of their values, so that no hot key fills one."""
+        fields = self.spark.read.jdbc(self._url, self.name, properties=self._options).schema.fields
+        numbers = [f'"{field.name}"' for field in fields if isinstance(field.dataType, IntegralType)]
+        numbers += [f'LENGTH("{field.name}")' for field in fields if isinstance(field.dataType, StringType)]
+        parts = int(self._options["numPartitions"]) if numbers else 1
+        mixed = " + ".join(["0", *[f"ABS(MOD(COALESCE({value}, 0), {parts}))" for value in numbers[:SPLIT_COLUMNS]]])
+        predicates = [f"MOD({mixed}, {parts}) = {part}" for part in range(parts)]
         return self.spark.read.jdbc(self._url, self.name, predicates=predicates, properties=self._options)
 
+    def _is_recorded(self, condition: str) -> bool:
+        with self._transaction() as database:
+            has_tables = database.has_table(self.name) and database.has_table(STEPS_TABLE)
+            return has_tables and database.count(f"{STEPS_TABLE} WHERE {condition}") > 0
+
     def _write(self, df: DataFrame, mode: Mode, step: str | None) -> int:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         # Built first, by the whole cluster instead of by the few tasks that hold a connection.
@@ -83,10 +94,17 @@ class JdbcTable(Table):
             if mode == "replace" and exists:
                 database.execute(f"DROP TABLE {self.name}")
             database.rename(staging, self.name)
+        self._record(database, step, keeps_earlier=mode == "append" and exists)
+
+    def _record(self, database: "_Database", step: str | None, keeps_earlier: bool) -> None:
+        """Steps are forgotten with the rows that they wrote, also if someone else has dropped the table."""
+        if database.has_table(STEPS_TABLE):
+            change = f"UPDATE {STEPS_TABLE} SET is_last = 0" if keeps_earlier else f"DELETE FROM {STEPS_TABLE}"
+            database.execute(f"{change} WHERE loaded = '{self.name}' AND is_last >= {keeps_earlier:d}")
+        elif step is not None:
+            database.execute(f"CREATE TABLE {STEPS_TABLE} ({STEP_COLUMNS})")
         if step is not None:
-            if not database.has_table(STEPS_TABLE):
-                database.execute(f"CREATE TABLE {STEPS_TABLE} (step VARCHAR(64) PRIMARY KEY, loaded VARCHAR(128))")
-            database.execute(f"INSERT INTO {STEPS_TABLE} VALUES ('{step_name(self.name, step)}', '{self.name}')")
+            database.execute(f"INSERT INTO {STEPS_TABLE} VALUES ('{step_name(self.name, step)}', '{self.name}', 1)")
 
     @contextmanager
     def _transaction(self) -> Iterator["_Database"]:

@@ -3,13 +3,13 @@
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import null_safe_join
-from reelmill.operators.partitioning import estimated_bytes
+from reelmill.operators.partitioning import estimated_bytes, shuffle_partitions
 from reelmill.scratch import cached
-from reelmill.sinks.folder import FolderTable
+from reelmill.sinks.folder import FolderTable, Write
 from reelmill.sinks.table import LoadReport
 
 # Between these numbers of upserts, a table is rewritten once the changes reach a share of its size.
@@ -17,6 +17,8 @@ FEWEST_CHANGES = 16
 MOST_CHANGES = 256
 CHANGED_SHARE = 0.25
 
+BUCKET_BITS = 14
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -25,23 +27,38 @@ class KeyedTable(FolderTable):
 
     An upsert appends only the changed rows, and reading lays them over the last whole version. When
     enough changes have piled up, the table is written whole again.
+
+    Every key has a bucket: its hash, or else the whole number ``locality`` that keys which change together share.
+    Files are sorted by bucket and a whole version is partitioned by it, so a lookup reads only its own buckets.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str], locality: Column | None = None):
         super().__init__(spark, root, name)
         self.keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys) if locality is None else locality, F.lit(2**BUCKET_BITS)).cast("int")
         self._merged_files = FolderTable(spark, root, f"{name}_files")
 
-    def read(self, split_by: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         whole, *later = self._current()
+        stored = self.read_writes([whole]).drop("_part", "_bucket")
         if not later:
-            return self.read_writes([whole])
-        changes = self.read_writes(later)
-        untouched = null_safe_join(self.read_writes([whole]), changes.select(*self.keys), self.keys, "anti")
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change"))
-            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return untouched.unionByName(changes.where("_live").drop("_change", "_live", "_age"))
+            return stored
+        changes = self.read_writes(later).drop("_bucket")
+        untouched = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(self._live_rows(changes, versions=len(later)))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the keys in ``wanted``, which is read twice and should have few rows per key."""
+        whole, *later = self._current()
+        stored = self.read_writes([whole])
+        wanted = wanted.select(*[F.col(key).cast(stored.schema[key].dataType).alias(key) for key in self.keys])
+        buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
+        parts = {_part(bucket, bits) for bucket in buckets for bits in range(BUCKET_BITS + 1)}
+        rows = stored.where(_is_in("_part", parts)).drop("_part").withColumns({"_live": F.lit(True), "_change": F.lit(0)})
+        if later:
+            rows = rows.unionByName(self.read_writes(later))
+        touched = null_safe_join(rows.where(_is_in("_bucket", buckets)).drop("_bucket"), wanted, self.keys, "semi")
+        return self._live_rows(touched, versions=1 + len(later))
 
     def upsert(self, rows: DataFrame, step: str | None = None, clearing: DataFrame | None = None) -> LoadReport:
         """Insert or replace ``rows``. Keys in ``clearing`` that get no new row are deleted."""
@@ -50,7 +67,7 @@ class KeyedTable(FolderTable):
         changes = rows.withColumn("_live", F.lit(True))
         if clearing is not None:
             changes = changes.unionByName(clearing.select(*self.keys), allowMissingColumns=True)
-        report = self.append(changes.withColumn("_change", F.lit(len(self.history()))), step)
+        report = self.append(changes.withColumn("_change", F.lit(self.write_count())), step)
         if self._is_due_for_rewrite():
             self.replace(self.read())
         return report
@@ -63,8 +80,7 @@ class KeyedTable(FolderTable):
         if not self.exists():
             return self.replace(combine(changes), step)
         with cached(changes):
-            touched = null_safe_join(self.read(), changes.select(*self.keys), self.keys, "semi")
-            return self.upsert(combine(touched.unionByName(changes)), step)
+            return self.upsert(combine(self.lookup(changes).unionByName(changes)), step)
 
     def merge_files(self, files: DataFrame, changes_of: Transform, combine: Transform) -> LoadReport:
         """``merge`` the changes of those delivered files whose ``file_no`` hasn't been merged before.
@@ -80,9 +96,35 @@ class KeyedTable(FolderTable):
         self._merged_files.append(files.select("file_no"), step)
         return self.merge(changes_of(files), combine, step)
 
+    def _live_rows(self, changes: DataFrame, versions: int) -> DataFrame:
+        if versions > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change"))
+            changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return changes.where("_live").drop("_change", "_live", "_age")
+
+    def _save_files(self, df: DataFrame, write: Write, folders_by: Sequence[str] = ()) -> int:
+        df = df.withColumn("_bucket", self._bucket)
+        if write.mode == "append":
+            return super()._save_files(df.sortWithinPartitions("_bucket"), write)
+        tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        df = df.withColumn("_part", _part(F.col("_bucket"), min(tasks.bit_length() - 1, BUCKET_BITS)))
+        rows = super()._save_files(df.hint("rebalance", "_part").sortWithinPartitions("_part", "_bucket"), write, ["_part"])
+        # A partitioned write of no rows leaves no file that would tell the table's columns.
+        return rows or super()._save_files(self.spark.createDataFrame([], df.schema).coalesce(1), write)
+
     def _is_due_for_rewrite(self) -> bool:
         whole, *later = self._current()
         if len(later) < FEWEST_CHANGES:
             return False
         whole_bytes, changed_bytes = (estimated_bytes(self.read_writes(writes)) for writes in ([whole], later))
         return len(later) >= MOST_CHANGES or changed_bytes >= CHANGED_SHARE * whole_bytes
+
+
+def _part(bucket, bits: int):
+    """A bucket's partition among 2**bits. The number tells ``bits`` too, so each version may have its own."""
+    return bucket % 2**bits + 2**bits
+
+
+def _is_in(name: str, numbers) -> Column:
+    """``isin`` as one call into the JVM instead of one per number."""
+    return F.expr(f"{name} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)

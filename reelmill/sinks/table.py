@@ -4,6 +4,7 @@ import hashlib
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -43,7 +44,8 @@ class Table(ABC):
     """A stored table with one writer at a time.
 
     Readers see a write wholly or not at all. A write that names its ``step`` happens once: the table
-    remembers the name, so a restarted job skips what it has already done.
+    remembers the name, so a restarted job skips what it has already done. A replacement is skipped only while
+    it is still the table's whole content.
     """
 
     name: str
@@ -53,13 +55,17 @@ class Table(ABC):
         """Whether any write has finished."""
 
     @abstractmethod
-    def read(self, split_by: str | None = None) -> DataFrame:
-        """The stored rows. A database is read in parallel by the whole-number column ``split_by``."""
+    def read(self) -> DataFrame:
+        """The stored rows."""
 
     @abstractmethod
     def has_step(self, step: str) -> bool:
         """Whether the write of that name has finished."""
 
+    @abstractmethod
+    def ends_with_step(self, step: str) -> bool:
+        """Whether the write of that name has finished and is the table's last."""
+
     def create(self, df: DataFrame, step: str | None = None) -> LoadReport:
         """Create the table from the column types of ``df``, load it and check the row count."""
         return self._load(df, "create", step)
@@ -72,12 +78,17 @@ class Table(ABC):
         """Add the rows of ``df``, creating the table if needed."""
         return self._load(df, "append", step)
 
+    def append_each(self, pieces: Iterable[tuple[DataFrame, str]]) -> Iterator[LoadReport]:
+        """``append`` each (rows, step) in order, and report on each as soon as it is stored."""
+        return (self.append(df, step) for df, step in pieces)
+
     @abstractmethod
     def _write(self, df: DataFrame, mode: Mode, step: str | None) -> int:
         """Store and publish the rows, and return their number."""
 
     def _load(self, df: DataFrame, mode: Mode, step: str | None) -> LoadReport:
-        if step is not None and self.has_step(step):
+        is_done = self.ends_with_step if mode == "replace" else self.has_step
+        if step is not None and is_done(step):
             log.info("%s: step %s is already stored", self.name, step)
             return LoadReport(self.name, 0, 0.0, skipped=True)
         if mode == "create" and self.exists():

@@ -1,43 +1,86 @@
-"""CSV readers: quoted text with ragged rows, large numeric exports, and numeric deliveries with bad lines."""
+"""CSV readers: quoted text with ragged rows, exports whose columns are found by name, and numeric deliveries."""
 
+import csv
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from reelmill.functions import casts
-from reelmill.functions.columns import all_of, evaluated_once, first_label, quoted
+from reelmill.functions.columns import all_of, evaluated_once, first_label, is_true, quoted
+from reelmill.operators.reshape import union_all
 from reelmill.sources.deliveries import file_number
 
 # Texts that stand for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
 
+# The columns that say from which part of which file a row of an export comes.
+SPLIT = ("file_path", "file_block_start")
+_ORIGIN = [f"_metadata.{name}" for name in SPLIT]
+
 _NUMBER_READERS = {LongType(): casts.whole_number, DoubleType(): casts.decimal_number}
-_TYPED_CSV = {"header": True, "mode": "FAILFAST"}
-# Rows are split at LF alone, because detecting CRLF would also rewrite the line breaks inside quotes and
-# fails on files that mix both. The unusual null value keeps a quoted empty field apart from an absent one.
-_TEXT_CSV = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": "\0"}
+_TYPED_CSV = {"header": True, "escape": '"', "mode": "FAILFAST"}
+# Rows are split at LF alone, because detecting CRLF would also rewrite the line breaks inside quotes and fails on
+# files that mix both. A null value that no field can have keeps a quoted empty field apart from an absent one.
+_TEXT_CSV = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of the CSV files at ``path``."""
-    return [name.strip("\ufeff\r") for name in spark.read.options(**_TEXT_CSV).csv(path).columns]
+class HeaderError(ValueError):
+    """A file's header lacks a column that is needed."""
 
 
 def read_text_csv(
     spark: SparkSession, path: str, columns: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS
 ) -> DataFrame:
-    """Read CSV files with a header as ``file_no`` and the text ``columns``, neither trimmed nor typed.
+    """Read CSV files with a header as ``file_no`` and the text ``columns`` in this order, neither trimmed nor typed.
 
     Quoted fields may hold commas, line breaks and doubled quotes; a backslash is an ordinary character.
     Short rows are filled with nulls and surplus fields dropped. Line breaks in fields make a file
     unsplittable, so a large export should come as many files.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    rows = spark.read.schema(schema).options(**_TEXT_CSV).csv(path)
+    rows = _split_text_rows(_scan_text_rows(spark, path, len(columns)), [file_number()], missing_marks)
+    return rows.selectExpr("file_no", *_fields_named(columns, range(len(columns))))
+
+
+def read_text_export(
+    spark: SparkSession, path: str, columns: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS
+) -> DataFrame:
+    """Like ``read_text_csv``, but each file's header says where the ``columns`` are. Gives them and ``SPLIT``."""
+    tables = []
+    for layout in _layouts(spark, path, columns):
+        rows = _split_text_rows(_scan_text_rows(spark, path, layout.width).where(layout.files), _ORIGIN, missing_marks)
+        tables.append(rows.selectExpr(*_fields_named(columns, layout.places), *SPLIT))
+    return union_all(tables)
+
+
+def read_typed_export(spark: SparkSession, path: str, schema: str, header_names: Sequence[str]) -> DataFrame:
+    """Read well-formed CSV files of any size, split across tasks, as ``schema`` and ``SPLIT``.
+
+    ``header_names`` are what the headers call the schema's fields. A malformed line stops the job.
+    """
+    wanted, tables = StructType.fromDDL(schema), []
+    for layout in _layouts(spark, path, header_names):
+        at_place = dict(zip(layout.places, wanted.fields, strict=True))
+        fields = [at_place.get(place, StructField(f"_unused_{place}", StringType())) for place in range(layout.width)]
+        rows = spark.read.schema(StructType(fields)).options(**_TYPED_CSV).csv(path).where(layout.files)
+        tables.append(rows.select(*wanted.names, *_ORIGIN))
+    return union_all(tables)
+
+
+def _scan_text_rows(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Asks for one field too many, so that Spark takes each row for malformed and also gives its ``raw`` text."""
+    schema = ", ".join(f"{name} STRING" for name in [*[f"_{place}" for place in range(width + 1)], "raw"])
+    return spark.read.schema(schema).options(columnNameOfCorruptRecord="raw", **_TEXT_CSV).csv(path)
+
+
+def _split_text_rows(scan: DataFrame, origin: Sequence[Column | str], missing_marks: Sequence[str]) -> DataFrame:
+    """Each row's ``fields`` without the CR of a CRLF line end, which stays on a last field that isn't quoted."""
     fields, last_filled = F.col("fields"), F.col("last_filled")
     filled_places = F.transform(fields, lambda field, place: F.when(F.isnotnull(field), place))
+    ends_in_quotes = is_true(F.right("raw", F.lit(3)).rlike(r'"\r?\n?\z')).alias("ends_in_quotes")
     is_empty_crlf_line = fields[0].eqNullSafe("\r") & last_filled.eqNullSafe(0)
 
     def without_line_end(field: Column, place: Column) -> Column:
@@ -45,30 +88,63 @@ def read_text_csv(
 
     values = F.transform(F.transform(fields, without_line_end), lambda text: F.when(~text.isin(*missing_marks), text))
     return (
-        rows.select(file_number(), F.array(*map(quoted, columns)).alias("fields"))
-        .withColumn("last_filled", evaluated_once(F.array_max(filled_places)))
+        scan.select(*origin, F.array(*scan.columns[:-1]).alias("fields"), ends_in_quotes)
+        .withColumn("last_filled", evaluated_once(F.when(~F.col("ends_in_quotes"), F.array_max(filled_places))))
         .where(~is_empty_crlf_line)
-        .select("file_no", values.alias("fields"))
-        .selectExpr("file_no", *[f"fields[{place}] AS {quoted(name)}" for place, name in enumerate(columns)])
+        .withColumn("fields", values)
     )
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a well-formed CSV export of any size, split across tasks. A malformed line stops the job."""
-    return spark.read.schema(schema).options(**_TYPED_CSV).csv(path)
+def _fields_named(names: Sequence[str], places: Sequence[int]) -> list[str]:
+    return [f"fields[{place}] AS {quoted(name)}" for name, place in zip(names, places)]
+
+
+class _Layout(NamedTuple):
+    """The number of columns in some ``files``, and the ``places`` of the wanted ones."""
 
+    width: int
+    places: list[int]
+    files: Column
 
-def stream_typed_csv(spark: SparkSession, folder: str, schema: str, bytes_per_batch: int) -> DataFrame:
-    """``read_typed_csv`` as a stream, in batches of about ``bytes_per_batch`` of whole files."""
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, **_TYPED_CSV).csv(folder)
+
+def _layouts(spark: SparkSession, path: str, names: Sequence[str]) -> list[_Layout]:
+    """One layout per distinct header. Names match exactly, others are ignored, and a lacking one raises at once."""
+    by_header, layouts = _files_by_header(spark, path, names) or {tuple(names): []}, []
+    for header, files in by_header.items():
+        if absent := [name for name in names if name not in header]:
+            raise HeaderError(f"{files[0]} lacks the columns {', '.join(absent)}")
+        addresses = ", ".join(f"CAST(X'{address.encode().hex()}' AS STRING)" for address in files)
+        chosen = F.expr(f"_metadata.file_path IN ({addresses})") if len(by_header) > 1 else F.lit(True)
+        layouts.append(_Layout(len(header), [header.index(name) for name in names], chosen))
+    return layouts
+
+
+def _files_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files that start with each header. The driver gets their addresses, as it does for any scan."""
+    line = F.col("value")
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (line != ""))
+    # All lines that can't be a header fall into one group, so a file is reduced to a few rows where it is read.
+    maybe_header = F.when(line.contains(names[0]) | line.contains(names[-1]), line).otherwise("").alias("line")
+    first_lines = (
+        lines.select("_metadata.file_path", maybe_header, F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path", "line")
+        .agg(F.min("place").alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", "place"))
+    )
+    layouts = {}
+    for file_path, first_line in sorted(first_lines.collect()):
+        layouts.setdefault(tuple(next(csv.reader([first_line]))), []).append(file_path)
+    return layouts
 
 
 def typed_lines(files: DataFrame, schema: str) -> DataFrame:
     """Split unquoted CSV deliveries into lines and type them by a schema of BIGINT and DOUBLE fields.
 
-    Gives file_no, line_no, line, status and the fields. A line is ``good`` if it has exactly the schema's
-    fields, each blank or a number, and ``bad`` otherwise; a file's first line and empty lines are ``skipped``.
+    Gives the file's other columns, line_no, line, status and the fields. A line is ``good`` if it has exactly the
+    schema's fields, each blank or a number, and else ``bad``; a file's first line and empty lines are ``skipped``.
     """
+    carried = [name for name in files.columns if name != "file_text"]
     fields = StructType.fromDDL(schema).fields
     texts = [F.get("_texts", place) for place in range(len(fields))]
     typed = [_NUMBER_READERS[field.dataType](text).alias(field.name) for field, text in zip(fields, texts)]
@@ -81,18 +157,18 @@ def typed_lines(files: DataFrame, schema: str) -> DataFrame:
         otherwise="bad",
     )
     return (
-        files.select("file_no", F.posexplode(F.split("file_text", r"\r?\n")).alias("line_no", "line"))
+        files.select(*carried, F.posexplode(F.split("file_text", r"\r?\n")).alias("line_no", "line"))
         .withColumn("_texts", F.split("line", ","))
         .select("*", F.inline(F.array(F.struct(*typed))))
-        .select("file_no", "line_no", "line", status.alias("status"), *[field.name for field in fields])
+        .select(*carried, "line_no", "line", status.alias("status"), *[field.name for field in fields])
     )
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
     """``file_no`` and the typed fields of the good ones among ``typed_lines``."""
-    return lines.where(F.col("status") == "good").drop("line_no", "line", "status")
+    return lines.where(F.col("status") == "good").drop("file_path", "line_no", "line", "status")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """``file_no``, ``line_no`` and text of the bad ones among ``typed_lines``."""
-    return lines.where(F.col("status") == "bad").select("file_no", "line_no", "line")
+    """The file, ``line_no`` and text of the bad ones among ``typed_lines``."""
+    return lines.where(F.col("status") == "bad").select(*lines.columns[: lines.columns.index("status")])

@@ -3,27 +3,62 @@
 Deliveries grow in number, not in size, so a file is read whole and many files share a task.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import filesystem
+from reelmill.operators.reshape import union_all
+
 # The last digits before the extension. A dash is a minus sign only after an underscore.
 _FILE_NUMBER = r"((?:(?<=_)-)?\d+)\D*\z"
 
 
+class FileSet(NamedTuple):
+    """The non-empty files at a path. ``version`` changes with any file's name, size or time of change."""
+
+    version: str
+    largest: int
+
+
 def file_number(name: Column | str = "_metadata.file_name") -> Column:
     """The delivery number in a file name, by default that of the file a row was read from."""
     return F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint").alias("file_no")
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file: file_no (null if its name has none), file_path and file_text."""
-    return _as_files(spark.read.text(path, wholetext=True))
+def describe_files(spark: SparkSession, *paths: str) -> list[FileSet]:
+    """Describe the files at each path from their listing, without opening them."""
+    listings = [_listing(spark, path).withColumn("place", F.lit(place)) for place, path in enumerate(paths)]
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).cast("string")
+    found = {place: rest for place, *rest in union_all(listings).groupBy("place").agg(stamp, F.max("length")).collect()}
+    return [FileSet(*found.get(place, ("", 0))) for place in range(len(paths))]
+
+
+def read_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+    """One row per file, up to ``max_bytes`` if given: file_no (null if its name has none), file_path and file_text."""
+    texts = spark.read.text(path, wholetext=True)
+    wanted = texts if max_bytes is None else texts.where(F.col("_metadata.file_size") <= max_bytes)
+    return _as_files(wanted).unionByName(empty_files(spark, path))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """``read_files`` for the zero-byte files, which Spark's file sources list but never scan."""
+    listing = _listing(spark, path)
+    listed = filesystem.input_files(listing).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file_path"))
+    unread = listed.join(listing.select("_metadata.file_path"), "file_path", "anti")
+    name = F.substring_index("file_path", "/", -1)
+    return unread.select(file_number(name), "file_path", F.lit("").alias("file_text"))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_files`` as a stream of the files that arrive in ``folder``."""
+    """``read_files`` as a stream of the non-empty files that arrive in ``folder``."""
     return _as_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True))
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).drop("content")
+
+
 def _as_files(texts: DataFrame) -> DataFrame:
     return texts.select(file_number(), "_metadata.file_path", F.col("value").alias("file_text"))

@@ -1,17 +1,18 @@
-"""Files of irregular JSON objects: one array per file, or one object per line.
-
-An array can't be split, so its file is read by one task and must fit in its memory. Lines have no such limit.
-"""
+"""Files of irregular JSON objects: one array per file, or one object per line. Both may have any size."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
-from reelmill.functions.columns import evaluated_once, is_true
-from reelmill.functions.json_values import parse_json
+from reelmill.functions import json_values
+from reelmill.functions.columns import evaluated_once
+from reelmill.operators.joins import salted_join
+from reelmill.operators.ordering import running_total
+from reelmill.scratch import checkpoint_table
+from reelmill.sources import deliveries
 
-_ELEMENTS = ArrayType(StringType())
-_STRING_OPENING_WITH_BRACE = r'"(?=\{|\\u007[bB])'
+# Up to this size an array file is parsed in one piece, which needs no shuffle.
+WHOLE_FILE_BYTES = 2**25
+ELEMENTS_PER_CHUNK = 256
 
 
 def array_elements(files: DataFrame) -> DataFrame:
@@ -21,28 +22,35 @@ def array_elements(files: DataFrame) -> DataFrame:
     object and ``not_an_object`` otherwise. A file that isn't one valid array gives a single row with its
     whole text and the problem ``unreadable_file``.
     """
-    text, elements = F.col("file_text"), F.col("_elements")
-    described = F.zip_with(
-        elements,
-        _without_strings_like_objects(text, elements),
-        lambda element, unmasked: _element(element, F.when(~is_true(unmasked.startswith("{")), "not_an_object")),
+    described = F.transform(
+        "_elements", lambda value: _element(json_values.as_text(value), F.when(~value.startswith("{"), "not_an_object"))
     )
-    unreadable = F.array(_element(text, F.lit("unreadable_file")))
+    unreadable = F.array(_element(F.col("file_text"), F.lit("unreadable_file")))
     carried = [name for name in files.columns if name != "file_text"]
     return (
-        files.withColumn("_elements", evaluated_once(parse_json(text, _ELEMENTS)))
+        files.withColumn("_elements", evaluated_once(json_values.parse_array(F.col("file_text"))))
         .select(*carried, F.posexplode(F.coalesce(described, unreadable)).alias("record_no", "_element"))
         .select(*carried, "record_no", "_element.*")
     )
 
 
+def read_arrays(spark: SparkSession, path: str, largest_file: int) -> DataFrame:
+    """``array_elements`` of the files at ``path``, by ``file_path``. ``largest_file`` is their top size in bytes.
+
+    Files beyond ``WHOLE_FILE_BYTES`` are split across tasks. If such a file is unreadable, its row has the text
+    around its first fault.
+    """
+    elements = array_elements(deliveries.read_files(spark, path, WHOLE_FILE_BYTES).drop("file_no"))
+    return elements.unionByName(_split_arrays(spark, path)) if largest_file > WHOLE_FILE_BYTES else elements
+
+
 def line_elements(spark: SparkSession, path: str) -> DataFrame:
     """One row per non-blank line, with ``record_json`` and ``problem`` as in ``array_elements``.
 
     The lines are in order of file_path, block_start and record_no, the last of which may have gaps.
     """
     line = F.col("value")
-    problem = F.when(F.isnull(parse_json(line, StructType())), "not_an_object")
+    problem = F.when(F.isnull(json_values.parse_object(line, keys=())), "not_an_object")
     lines = spark.read.text(path).where(F.trim(line) != "")
     return lines.select(
         "_metadata.file_path",
@@ -67,11 +75,49 @@ def _element(text: Column, problem: Column) -> Column:
     return F.struct(text.alias("record_json"), problem.alias("problem"))
 
 
-def _without_strings_like_objects(text: Column, elements: Column) -> Column:
-    """The elements such that only objects start with a brace.
+def _split_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """A file is one valid array exactly if each of its chunks is, once it has its own brackets."""
+    elements = checkpoint_table(array_elements(_chunks(spark, path)))
+    is_fault = F.col("problem").eqNullSafe("unreadable_file")
+    faults = elements.where(is_fault).groupBy("file_path", "record_no", "problem")
+    faults = faults.agg(F.min_by("record_json", "chunk").alias("record_json"))
 
-    Read as text, the string ``"{}"`` looks like the object ``{}``. The rare file with such a string is parsed
-    again with a space in front of the brace.
+    real = elements.where((F.col("chunk") == 0) | (F.col("record_no") > 0))
+    sizes = real.groupBy("file_path", "chunk").agg(F.count("*").alias("elements"))
+    readable = salted_join(sizes, faults, ["file_path"], spread_by="chunk", how="anti")
+    starts = running_total(readable, ["chunk"], "elements", "earlier", within=["file_path"])
+    record_no = (F.col("earlier") + F.col("record_no") - F.least("chunk", F.lit(1))).alias("record_no")
+    numbered = real.join(starts, ["file_path", "chunk"]).select("file_path", record_no, "record_json", "problem")
+    return numbered.unionByName(faults)
+
+
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The large files as small arrays, of which all but the first start with a filler element.
+
+    Each file is read in pieces that end at a closing brace. A running count of quotes tells which pieces start
+    inside a string, and a running count of the brackets outside strings tells which pieces end an element.
     """
-    padded = parse_json(F.regexp_replace(text, _STRING_OPENING_WITH_BRACE, '" '), _ELEMENTS)
-    return F.when(text.contains('"{') | text.contains('"\\u007'), padded).otherwise(elements)
+    pieces = spark.read.text(path, lineSep="}").where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    pieces = pieces.select("_metadata.file_path", "_metadata.file_size", place, "value")
+
+    def count_up(rows: DataFrame, amount: Column, name: str, **totals: Column) -> DataFrame:
+        return running_total(rows, ["place"], amount.cast("bigint"), name, ["file_path"], totals)
+
+    bare = F.regexp_replace("value", r"(?s)\\.", "")
+    quotes = F.regexp_count(bare, F.lit('"'))
+    reopened = F.concat(F.when(F.col("quotes") % 2 == 1, '"').otherwise(""), bare, F.lit("}"))
+    outside = F.regexp_replace(reopened, r'"[^"]*+"?', "")
+    deeper = F.regexp_count(outside, F.lit(r"[\[{]")) - F.regexp_count(outside, F.lit(r"[\]}]"))
+    ends_element = (F.col("depth") + deeper == 1) & ((F.col("quotes") + quotes) % 2 == 0)
+
+    pieces = count_up(pieces, quotes, "quotes", read_bytes=F.octet_length("value") + 1)
+    pieces = count_up(count_up(pieces, deeper, "depth"), ends_element, "element", ends=ends_element.cast("int"))
+    chunk, last_chunk = (F.floor(F.col(name) / ELEMENTS_PER_CHUNK) for name in ("element", "ends"))
+    # The reader drops a brace at the very end of a file, and only the file's size shows that there was one.
+    closing = F.when(F.col("read_bytes") == F.col("file_size"), "}").when(chunk < last_chunk, "}]")
+    chunks = pieces.groupBy("file_path", chunk.alias("chunk"), closing.alias("closing")).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "}").alias("text")
+    )
+    opening = F.when(F.col("chunk") > 0, "[{}")
+    return chunks.select("file_path", "chunk", F.concat_ws("", opening, "text", "closing").alias("file_text"))

@@ -29,6 +29,8 @@ CATALOG_COLUMNS = (
 
 _CATALOG_FIELDS = ", ".join(f"{name} STRING" for name in CATALOG_COLUMNS)
 RATING_FIELDS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT"
+# What the header of a ratings export calls those fields.
+RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 DELIVERY_FIELDS = "file_no BIGINT, file_text STRING"
 
 SCHEMAS = {

@@ -41,10 +41,10 @@ class RatingLoader:
         """Stored rows per status and, for loaded rows, per UTC month."""
         row_count = F.count("*").alias("row_count")
         month = F.trunc(F.to_date("rated_at"), "month").alias("month")
-        months = self.table.read(split_by="user_id").groupBy(month).agg(row_count)
+        months = self.table.read().groupBy(month).agg(row_count)
         month_text = F.substring(F.col("month").cast("string"), 1, 7).alias("month_text")
         loaded = months.select(F.lit("loaded").alias("status"), month_text, "row_count")
-        refused = self.quarantine.read(split_by="src_order").groupBy("status").agg(row_count)
+        refused = self.quarantine.read().groupBy("status").agg(row_count)
         return loaded.unionByName(refused.withColumn("month_text", F.lit("none")))
 
 
@@ -110,7 +110,8 @@ class RatingSessions:
     """
 
     def __init__(self, destination: Destination, gap: int = SESSION_GAP_SECONDS):
-        self.table = destination.keyed_table(f"session_fragments_{gap}s", ["user_id", "block"])
+        # A batch has most users but few time blocks.
+        self.table = destination.keyed_table(f"session_fragments_{gap}s", ["user_id", "block"], F.col("block"))
         self._progress = destination.progress_folder(self.table.name)
         self._gap = gap
 

@@ -103,6 +103,9 @@ _RAW_PAGES = [
     '{"Director": "Trailing", "imdb_link": "tt0000018"} and more',
     '[{"Director": "In a list", "imdb_link": "tt0000019"}]',
     "{'Director': 'Single quotes', 'imdb_link': 'tt0000020'}",
+    '{"Director": "A", "imdb_link": "tt0000042", "title": "T", "Notes": {"z": 1, "a": 2.0, "a": 3}, "Language": 2.0}',
+    '{"Director": "A", "imdb_link": "tt0000043", "Based on": {"a": 1, "a": 2}, "Language": 2}',
+    '{"Director": "With a tail", "imdb_link": "tt0000044"},"x":1',
     "null",
     "",
 ]
@@ -178,6 +181,7 @@ WIKI_FILES = [
     (6, json.dumps([page(54)]) * 2),
     (-1, ' [{"title": 1, "Title": [], "title": "\\u00e9"}, "\\u007b}"]\n'),
     (8, ""),
+    (12, '[{"title":"a"}],"x":1'),
 ]
 
 RATING_FILES = [

@@ -25,7 +25,6 @@ CLUSTER_SETTINGS = {
 def make_keys_hot_early(patch) -> None:
     """Salt joins even in tables of a few rows."""
     patch.setattr("reelmill.operators.joins.MIN_HOT_ROWS", 2)
-    patch.setattr("reelmill.operators.joins.MIN_TABLE_BYTES", 0)
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

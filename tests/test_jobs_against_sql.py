@@ -52,10 +52,14 @@ def comparisons(request, spark):
 def test_only_these_jobs_are_left_to_other_tests():
     estimates = {name for name in JOBS if name.startswith(("approx_", "predict_", "estimate_"))}
     learned = {"recommend_films", "cluster_rating_shapes", "learn_film_matcher", "suggest_key_aliases"}
-    assert JOBS.keys() - STATEMENTS.keys() == estimates | learned | {"map_values", "pivot_counts"}
+    others = {"map_values", "pivot_counts", "load_catalog_dimensions"}
+    assert JOBS.keys() - STATEMENTS.keys() == estimates | learned | others
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_sql(comparisons, name, dataset):
-    comparisons[name, dataset].result()
+    if (name, dataset) == ("cast_strict", "awkward_dir"):
+        assert comparisons[name, dataset].exception().counts == {"vote_average": 1}
+    else:
+        comparisons[name, dataset].result()

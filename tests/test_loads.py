@@ -1,6 +1,7 @@
 """The warehouse load and the rating loads, from files to stored tables."""
 
 import csv
+import datetime
 import json
 from dataclasses import replace
 
@@ -13,8 +14,9 @@ from reelmill.plans import rating_loads, warehouse
 from reelmill.queries import films_sql, stored_sql
 from reelmill.queries.shared_sql import RATED_AT
 from reelmill.sinks.table import TableExistsError
+from reelmill.sources.csv_files import HeaderError
 from reelmill.sources.tables import CATALOG_COLUMNS, read_table
-from tests.awkward_rows import CATALOG_ROWS, RATING_FILES, RATINGS, RATINGS_HEADER, page
+from tests.awkward_rows import CATALOG_ROWS, RATING_FILES, RATINGS, RATINGS_HEADER, film, page
 from tests.support import assert_matches_sql, assert_rows, lay_out, query, rows_of, write_tables
 
 LOADED_RATINGS = f"SELECT user_id, movie_id, rating, {RATED_AT} AS rated_at FROM ratings"
@@ -122,22 +124,85 @@ def test_every_batch_of_a_replacing_load_survives(paths, data_dir, destination):
         assert_matches_sql(destination.table("ratings").read(), LOADED_RATINGS, data_dir)
 
 
-def test_an_export_is_appended_in_restartable_pieces(tmp_path, data_dir, destination, stop_before_publishing):
-    folder = tmp_path / "export"
-    folder.mkdir()
-    for part in range(3):
-        write_csv(folder / f"part{part}.csv", RATINGS_HEADER.split(","), [row[1:] for row in FINITE_RATINGS[part::3]])
+def test_every_file_is_read_by_its_own_header(tmp_path, destination):
+    rows = [film(no, no, budget="111", revenue="999", title="NA" if no else "Two\nlines") for no in range(3)]
+    rating = {"userId": 5, "rating": 4.0, "timestamp": 86_400, "note": 'a "quoted", note'}
+    for name, usual in {"catalog": list(CATALOG_COLUMNS), "ratings": RATINGS_HEADER.split(",")}.items():
+        (tmp_path / name).mkdir()
+        for no, header in enumerate([usual, usual[::-1], ["note", *usual]]):
+            values = rows[no] if name == "catalog" else {**rating, "movieId": no}
+            write_csv(tmp_path / name / f"it's part {no}.csv", header, [[values.get(column) for column in header]])
+    folders = str(tmp_path / "catalog"), str(tmp_path / "ratings")
+
+    warehouse.load_exports(*folders, destination)
+    summary = warehouse.summarize_exports(destination).drop("imdb_id", "runtime", "release_date")
+    measures = 111, 999.0, 1, 1, 4.0, datetime.datetime(1970, 1, 2)
+    assert_rows(summary, [(0, "Two\nlines", *measures), (1, None, *measures), (2, None, *measures)])
+
+    write_csv(tmp_path / "ratings" / "late.csv", ["userId", "MovieId", "rating", "timestamp"], [])
+    with pytest.raises(HeaderError, match="late.csv lacks the columns movieId"):
+        warehouse.load_exports(*folders, replace(destination, address=str(tmp_path / "refused")))
+    assert not (tmp_path / "refused").exists()
+
+
+def test_a_stopped_load_starts_afresh_if_a_file_has_changed(paths, tmp_path, destination, stop_before_publishing):
+    ratings_path = write_csv(tmp_path / "ratings.csv", RATINGS_HEADER.split(","), [(1, 1, 1.0, 5)])
+    stop_before_publishing("movies_with_ratings")
+    with pytest.raises(InterruptedError):
+        warehouse.load_warehouse(*paths[:2], ratings_path, destination)
+    write_csv(tmp_path / "ratings.csv", RATINGS_HEADER.split(","), [(2, 1, 5.0, 5)] * 5)
+    warehouse.load_warehouse(*paths[:2], ratings_path, destination)
+    assert_rows(destination.table("ratings").read().select("user_id"), [(2,)] * 5)
+    counts = destination.table("movies_with_ratings").read().where("kaggle_id = 1")
+    assert_rows(counts.select("`rating_1.0`", "`rating_5.0`").distinct(), [(None, 5)])
+
+
+def test_one_file_is_appended_in_restartable_pieces(paths, tmp_path, destination, stop_before_publishing, session_settings):
+    header = RATINGS_HEADER.split(",")
+    warehouse.load_warehouse(*paths[:2], write_csv(tmp_path / "first.csv", header, [(1, 10, 3.0, 0)]), destination)
+    export_path = write_csv(tmp_path / "export.csv", header, [(no, 10 + no % 2, 4.0, no) for no in range(250)])
+    session_settings({"spark.sql.files.maxPartitionBytes": "700"})
     stop_before_publishing("ratings", write_no=2)
-    with pytest.raises(Exception, match="stopped by the test"):
-        rating_loads.append_export(str(folder), destination, bytes_per_write=1)
-    assert len(rating_loads.append_export(str(folder), destination, bytes_per_write=1)) == 2
-    assert_matches_sql(destination.table("ratings").read(), LOADED_RATINGS, data_dir)
+    with pytest.raises(InterruptedError):
+        warehouse.append_ratings(export_path, destination, piece_rows=100)
+    pieces = warehouse.append_ratings(export_path, destination, piece_rows=7)
+    assert [(*piece[:3], piece.skipped) for piece in pieces] == [(1, 1, 100, True), (2, 101, 200, False), (3, 201, 250, False)]
+    assert 0 < pieces[1].elapsed_seconds < pieces[2].elapsed_seconds
+
+    expected = [(0, 1, 0, 1, 0), (1, 100, 1, 2, 99), (2, 100, 101, 2, 199), (3, 50, 201, 2, 249)]
+    start = datetime.datetime(1970, 1, 1)
+    expected = [(*row, start + datetime.timedelta(seconds=last), 126) for *row, last in expected]
+    assert_rows(warehouse.summarize_pieces(destination), expected)
+
+    assert all(piece.skipped for piece in rating_loads.append_export(export_path, destination))
+    write_csv(tmp_path / "export.csv", header, [(1, 10, 2.0, 0)])
+    rating_loads.append_export(export_path, destination)
+    assert destination.table("ratings").read().count() == 252
+
+
+def test_an_export_is_appended_to_a_database(paths, database):
+    assert len(rating_loads.append_export(paths[2], database, piece_rows=400)) == 2
+    assert [piece.skipped for piece in rating_loads.append_export(paths[2], database)] == [True, True]
+    assert database.table("ratings").read().count() == len(FINITE_RATINGS)
+
+
+def test_batches_are_consecutive_despite_gaps_and_stops(spark, data_dir, destination, like_a_cluster, stop_before_publishing):
+    ratings, destination = read_table(spark, data_dir, "ratings"), replace(destination, batch_rows=100)
+    stop_before_publishing("batched_ratings", write_no=4)
+    with pytest.raises(InterruptedError):
+        rating_loads.load_in_batches(ratings, destination)
+    for _ in range(2):
+        audit = rating_loads.load_in_batches(ratings, destination)
+        assert audit.where("elapsed_seconds > 0").select("elapsed_seconds").distinct().count() == 8
+        assert_matches_sql(audit.drop("elapsed_seconds"), stored_sql.LOAD_AUDIT.replace("1000000", "100"), data_dir)
 
 
-def test_batches_are_consecutive_despite_gaps(spark, data_dir, destination, like_a_cluster):
-    audit = rating_loads.load_in_batches(read_table(spark, data_dir, "ratings"), replace(destination, batch_rows=100))
-    assert audit.where("elapsed_seconds > 0").count() == 8
-    assert_matches_sql(audit.drop("elapsed_seconds"), stored_sql.LOAD_AUDIT.replace("1000000", "100"), data_dir)
+def test_files_with_the_same_number_or_none_are_audited_apart(tmp_path, destination):
+    (tmp_path / "in").mkdir()
+    for name, lines in {"2024-03.csv": 1, "2025-03.csv": 2, "latest.csv": 3, "no lines.csv": 0}.items():
+        (tmp_path / "in" / name).write_text(f"{RATINGS_HEADER}\n" * bool(lines) + "1,2,3.0,4\n" * lines)
+    audit = rating_loads.append_deliveries(str(tmp_path / "in"), destination)
+    assert_rows(audit.select("file_no", "rows_loaded", "rows_after"), [(None, 3, 3), (None, 0, 3), (3, 1, 4), (3, 2, 6)])
 
 
 def test_delivered_files_are_stored_once_across_stops_and_reruns(tmp_path, destination, stop_before_publishing):
@@ -156,7 +221,7 @@ def test_delivered_files_are_stored_once_across_stops_and_reruns(tmp_path, desti
         (11, 1, 1, 8, 9),
     ]
     for _ in range(2):
-        assert_rows(rating_loads.append_deliveries(folder, destination), expected)
+        assert_rows(rating_loads.append_deliveries(folder, destination).drop("file_path"), expected)
         assert destination.table("ratings").read().count() == 9
         assert destination.table("rating_rejects").read().count() == 12
 
@@ -166,6 +231,8 @@ def test_command_line(spark, paths, data_dir, destination, capsys):
     assert f"ratings: {len(FINITE_RATINGS)} rows" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="earlier load"):
         cli.main(["load", *paths, "--to", destination.address])
+    cli.main(["append-export", paths[2], "--piece-rows", "500", "--to", destination.address])
+    assert f"piece 2: rows 501 to {len(FINITE_RATINGS)} stored after" in capsys.readouterr().out
     cli.main(["run", "clean_catalog", data_dir, "--to", destination.address])
     assert destination.table("clean_catalog").read().count() == 17
     cli.main(["jobs"])

@@ -1,5 +1,6 @@
 """Models recover a signal planted in a few made-up rows, and give every odd row an answer too."""
 
+import hashlib
 import json
 import math
 from collections import Counter
@@ -35,6 +36,28 @@ def test_a_large_budget_in_either_source_makes_a_film_popular(spark, tmp_path):
     assert scores[43] < 0.2 and 0 < scores[44] < 1
 
 
+def test_the_rarest_of_many_languages_still_counts(spark, tmp_path):
+    def in_language(no: int, language: int, **fields) -> dict:
+        return film(no, no, original_language=f"l{language}", **fields)
+
+    films = [in_language(no, no % 60, popularity="1", revenue="20000") for no in range(240)]
+    films += [in_language(no, 60, popularity="30", revenue="9000000") for no in range(240, 243)]
+    films += [in_language(300, 60, release_date=RECENT), in_language(301, 61, release_date=RECENT)]
+    data_dir = write_tables(tmp_path, catalog_rows=films)
+    scores = dict(predictions.predict_popular_films(spark, data_dir).select("id", "score").collect())
+    estimates = dict(predictions.estimate_missing_revenue(spark, data_dir).select("id", "estimate").collect())
+    assert scores[300] > 1.5 * scores[301] and estimates[300] > 1.5 * estimates[301]
+
+
+def test_a_word_seen_once_among_many_genres_and_words_decides(spark, tmp_path):
+    def overview(no: int) -> str:
+        return " ".join(f"w{no // 2}x{place}" for place in range(8)) + " zeppelin" * (no == 700)
+
+    films = [film(no, no, genres=named_list(f"Genre {no}"), overview=overview(no)) for no in range(1_200)]
+    data_dir = write_tables(tmp_path, catalog_rows=[*films, film(2_000, 2_000, genres="[]", overview="A zeppelin")])
+    assert_rows(predictions.predict_missing_genres(spark, data_dir).select("predicted_genre"), [("Genre 700",)])
+
+
 def test_revenue_follows_the_budget(spark, tmp_path):
     budgets = [int(1e5 * 1.15**no) for no in range(50)]
     films = [film(no, no, budget=str(budget), revenue=str(3 * budget)) for no, budget in enumerate(budgets)]
@@ -120,6 +143,32 @@ def test_every_copy_of_an_unlinked_page_gets_the_first_copy_of_its_film(spark, t
     assert_rows(proposals, [(no, 7, "proposed") for no in range(300)])
 
 
+def test_every_page_gets_a_verdict_and_failed_links_get_the_right_row(spark, tmp_path):
+    titles = [hashlib.sha256(bytes([no])).hexdigest()[:14] for no in range(31)]
+
+    def described(no: int, link: int) -> str:
+        facts = {"Running time": f"{60 + 4 * no} minutes", "Budget": f"${1 + no * no} million"}
+        return json.dumps(page(link, facts, title=titles[no], year=1930 + 3 * no if no < 30 else 2**63 - 1))
+
+    films = [
+        film(no, no, title=titles[no], runtime=str(60 + 4 * no), budget=f"{1 + no * no}000000", release_date=f"{year}-05-20")
+        for no, year in enumerate(range(1930, 2020, 3))
+    ]
+    links = {**{no: no for no in range(28)}, 28: 777, 29: 3, 30: 888}
+    data_dir = write_tables(tmp_path, catalog_rows=films, wiki_records=[(no, described(no, links[no])) for no in links])
+    verdicts = linking.learn_film_matcher(spark, data_dir).select("src_order_wiki", "src_order_kaggle", "link", "verdict")
+    failed = [(28, 28, "dangling", "proposed"), (29, 3, "found", "suspect"), (29, 29, "found", "proposed")]
+    assert_rows(verdicts, [*[(no, no, "found", "confirmed") for no in range(28)], *failed, (30, None, "dangling", "unmatched")])
+
+
+def test_a_crawl_that_renamed_most_keys_gets_suggestions(spark, tmp_path):
+    usual = page(1, {"Country": "Peru", "Starring": "Bo Tarn", "Language": "Quechua", "Running time": "95 minutes"})
+    renamed = {key if key == "url" else f"{key.upper()}:": value for key, value in usual.items()}
+    data_dir = write_tables(tmp_path, wiki_records=[(0, json.dumps(usual))], wiki_files=[(0, json.dumps([renamed]))])
+    expected = [(f"{key.upper()}:", key.replace("Directed by", "Director")) for key in usual if key != "url"]
+    assert_rows(linking.suggest_key_aliases(spark, data_dir).select("field", "canonical_key"), expected)
+
+
 def test_a_renamed_key_is_recognized_by_its_values_alone(spark, tmp_path):
     usual = {"Country": "Peru", "Starring": ["Bo Tarn"], "Language": None, "Sound": "mono"}
     dump = [page(no, usual | {"Running time": f"{90 + no} minutes"}) for no in range(8)]

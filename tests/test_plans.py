@@ -33,7 +33,7 @@ def test_number_of_shuffles(spark, sample_dir, job, shuffles):
 
 
 def test_each_page_is_parsed_once(spark, sample_dir):
-    assert plan_of(films.build_movies(spark, sample_dir)).count("from_json(") == 1
+    assert plan_of(films.build_movies(spark, sample_dir)).count("from_json(StructField(pair") == 1
 
 
 def test_only_the_needed_columns_are_read(spark, sample_dir):

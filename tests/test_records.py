@@ -10,7 +10,7 @@ from reelmill.operators import records
 from reelmill.operators.records import KeyFilter
 from reelmill.queries import pages
 from tests.awkward_rows import page
-from tests.support import frame, rows_of, write_tables
+from tests.support import assert_rows, frame, rows_of, write_tables
 
 
 def parsed(spark, *texts, keys=None):
@@ -41,6 +41,30 @@ def test_absent_null_list_and_string_stay_apart(spark, keys):
     ]
 
 
+@pytest.mark.parametrize("keys", [None, ["[k]"]])
+def test_values_keep_their_spelling(spark, keys):
+    values = ['{"z":1,"a":2}', '{"a":1,"a":{"b":null,"b":"{"}}', "2.0", "2", "-0", "1e2", "0.12345678901234567890123"]
+    values += ['[1.50,true,null,"[x]","null",["😀\\\\uD83D\\n"]]', '"true"', "false", '"{}"', '"a\\"]"', '""', "[]"]
+    texts = ['{ "other": {"a": 1, "a": 2},\n"[k]" : ' + value + " }" for value in values]
+    spelled = parsed(spark, *texts, keys=keys).select("place", json_values.as_json(records.value_of("[k]")))
+    assert_rows(spelled, enumerate(values))
+
+
+@pytest.mark.parametrize("keys", [None, ["k"]])
+def test_only_what_the_standard_library_reads_as_an_object_is_a_record(spark, keys):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    valid = '{"k": [1.5, "a", {"b": null}], "c": true}'
+    texts = [valid + tail for tail in ("", " ", ',"x":1', ",{}", '],"x":[{}', "]}", ",null", "}", ",")] + ["{1: 2}"]
+    texts += [valid[:at] + change + valid[at + 1 :] for at in range(len(valid)) for change in ("", *'"0,:]}x')]
+    found = parsed(spark, *texts, keys=keys).select("place", F.isnotnull("record"))
+    assert_rows(found, enumerate(map(is_object, texts)))
+
+
 def test_key_filter_takes_any_lists(spark):
     texts = ['{"a": null, "b": 1}', '{"a": 1}', '{"a": 1, "b": 1, "c": null}', "{}"]
 
@@ -55,11 +79,8 @@ def test_key_filter_takes_any_lists(spark):
 def test_the_strongest_alias_wins_even_with_null(spark):
     texts = ['{"name": 1, "old": 2, "older": 3}', '{"older": 3, "old": null, "other": 4}', "{}"]
     merged = records.merge_aliases(parsed(spark, *texts), {"name": ["old", "older"]})
-    assert [json.loads(text) for _, text in rows_of(merged.select("place", F.to_json("record")))] == [
-        {"name": 2},
-        {"name": None, "other": 4},
-        {},
-    ]
+    cells = records.all_cells(merged).select("place", "field", json_values.as_json(F.col("value")))
+    assert rows_of(cells) == [(0, "name", "2"), (1, "name", "null"), (1, "other", "4")]
 
 
 def test_clashing_keys_get_their_own_columns():
@@ -77,7 +98,8 @@ def test_clashing_keys_get_their_own_columns():
     ]
 
 
-def test_too_many_keys_for_a_table_are_refused(spark):
+def test_only_the_caller_limits_the_number_of_keys(spark):
+    assert len(records.column_keys(spark.range(10_001).select(F.col("id").cast("string").alias("field")))) == 10_001
     with pytest.raises(ValueError, match="more than 2 keys"):
         records.column_keys(records.all_cells(parsed(spark, '{"a": 1, "b": 2, "c": 3}')), max_width=2)
 

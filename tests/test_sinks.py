@@ -1,5 +1,6 @@
 """Folder and database tables: round trips, refusals and stopped writes."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelmill import scratch
+from reelmill import filesystem, scratch
 from reelmill.queries import stored, stored_sql
-from reelmill.sinks import keyed
+from reelmill.sinks import folder, keyed
 from reelmill.sinks.table import RowCountError, TableExistsError
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.awkward_rows import export, film
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, write_tables
 
 
 @pytest.fixture(params=["destination", "database"])
@@ -28,7 +30,7 @@ def test_create_replace_and_append(spark, either):
     with pytest.raises(TableExistsError):
         table.create(spark.range(9))
     table.append(spark.range(-2, 0))
-    assert_rows(table.read(split_by="id"), spark.range(-2, 3))
+    assert_rows(table.read(), spark.range(-2, 3))
     assert table.replace(spark.range(0)).rows == 0
     assert table.exists() and either.table("numbers").read().isEmpty()
 
@@ -95,6 +97,57 @@ def test_upserts_insert_replace_and_delete_across_rewrites(spark, destination, m
     assert len(table.superseded()) == 4
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, destination, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    table = destination.keyed_table("squares", ["id"])
+    table.create(spark.range(5_000).withColumn("square", F.col("id") ** 2))
+    table.upsert(frame(spark, [(7, -1.0), (8, -1.0)], "id BIGINT, square DOUBLE"))
+    found = destination.keyed_table("squares", ["id"]).lookup(frame(spark, [(7,)], "id INT"))
+    whole_scan, change_scan = re.findall("FileScan .*", plan_of(found))
+    assert re.search(r"PartitionFilters: \[_part#\d+ IN", whole_scan)
+    assert all(re.search(r"PushedFilters: .*EqualTo\(_bucket", scan) for scan in (whole_scan, change_scan))
+    assert_rows(found, [(7, -1.0)])
+    assert_rows(table.lookup(spark.range(8, 10)), [(8, -1.0), (9, 81.0)])
+
+
+def test_a_write_lists_few_markers_however_long_the_history(spark, destination, monkeypatch):
+    monkeypatch.setattr(folder, "WRITES_PER_PAGE", 3)
+    table, listed, plain_names = destination.table("numbers"), [], filesystem.plain_names
+    monkeypatch.setattr(filesystem, "plain_names", lambda *place: listed.append(plain_names(*place)) or listed[-1])
+    for step in [*range(10), 0, 5]:
+        table.append(spark.range(step, step + 1, 1, 1), f"step {step}")
+    assert max(map(len, listed)) == 3
+    assert_rows(destination.table("numbers").read(), spark.range(10))
+
+
+def test_a_replacement_is_skipped_only_while_it_is_the_whole_table(spark, either):
+    table = either.table("numbers")
+    assert [table.replace(spark.range(2), "load").skipped for _ in range(2)] == [False, True]
+    table.append(spark.range(9))
+    assert table.replace(spark.range(2), "load").rows == table.read().count() == 2
+
+
+def test_steps_are_forgotten_with_a_dropped_table(spark, database):
+    table = database.table("numbers")
+    for _ in range(2):
+        assert (table.create(spark.range(2), "first").rows, table.append(spark.range(3), "second").rows) == (2, 3)
+        with table._transaction() as connection:
+            connection.execute("DROP TABLE numbers")
+
+
+def test_later_exports_in_the_same_folder_are_appended_once(spark, tmp_path, destination):
+    for exports in ([export(0, 1, 1)], [export(0, 1, 1), export(1, 2, 1)], [export(0, 3, 1)]):
+        data_dir = write_tables(tmp_path / "in", catalog_rows=[film(0, 1)], catalog_updates=exports)
+        history = stored.sink_append(spark, data_dir, destination)
+    assert_rows(history.select(F.month("export_date")), [(None,), (1,), (2,), (3,)])
+
+
+def test_earlier_means_are_gone_after_a_replacement(spark, tmp_path, destination):
+    stored.sink_replace(spark, write_tables(tmp_path / "old", ratings=[(0, 1, 7, 1.0, 5)]), destination)
+    data_dir = write_tables(tmp_path / "new", ratings=[(0, 1, 8, 2.0, 5)], rating_files=[(0, "header\n2,8,5.0,6")])
+    assert_rows(stored.sink_replace(spark, data_dir, destination), [(8, 2, 3.5)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

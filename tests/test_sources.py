@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,8 +11,8 @@ from pyspark.errors import PySparkException
 
 from reelmill.plans import intake
 from reelmill.queries.shared_sql import RATING_LINES
-from reelmill.sources import csv_files, deliveries
-from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS
+from reelmill.sources import csv_files, deliveries, json_files
+from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS, RATING_HEADER
 from tests.support import assert_matches_sql, assert_rows, delivered_files, evaluate, lay_out, rows_of
 
 each_dataset = pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -31,7 +32,7 @@ def test_json_files_read_as_by_the_standard_library(request, tmp_path, destinati
     expected, rejects = [], []
     for file_no, text in files:
         elements = _elements(text)
-        if elements is None and text:
+        if elements is None:
             rejects.append((file_no, 0, "unreadable_file"))
         for place, record in enumerate(elements or []):
             if isinstance(record, dict):
@@ -58,10 +59,44 @@ def test_text_csv_reads_as_by_the_standard_library(request, spark, tmp_path, dat
     assert_rows(csv_files.read_text_csv(spark, lay_out(tmp_path, files, "csv"), CATALOG_COLUMNS), expected)
 
 
+def test_line_ends_and_control_characters_inside_fields_are_kept(spark, tmp_path):
+    draw = random.Random(0)
+    values = ["x\r", "\r", "\0", "a\r\nb", "\n", "\r\n", 'say "hi"', " ", "plain", "a,b"]
+    rows = [(str(place), *draw.choices(values, k=2)) for place in range(400)]
+
+    def line(row) -> str:
+        fields = ['"' + value.replace('"', '""') + '"' if set(value) & set('\r\n",') else value for value in row]
+        return ",".join(fields) + draw.choice(["\n", "\r\n"])
+
+    folder = lay_out(tmp_path, [(1, "a,b,c\n" + "".join(map(line, rows)))], "csv")
+    assert_rows(csv_files.read_text_csv(spark, folder, ["a", "b", "c"]).drop("file_no"), rows)
+
+
+def test_numbers_keep_all_their_digits(tmp_path, destination):
+    record = '{"z":0.12345678901234567890123,"a":[2.0,{"k":1,"k":1E400}],"title":"😀 \\\\uD83D"}'
+    pages = intake.take_in_pages(lay_out(tmp_path / "in", [(1, f"[ {record} ]")], "json"), destination)
+    assert rows_of(pages.select("key_count", "title", "record_json")) == [(3, "😀 \\uD83D", record)]
+
+
+def test_large_arrays_are_split_and_read_like_small_ones(spark, tmp_path, monkeypatch, session_settings):
+    tricky = [{"a": '}"}\\', "b": {"c": [{}, "]"]}}, "}", [{}], 7, {"d": "{[\\\""}, {}]
+    # The last five files are corrupted on purpose.
+    texts = [json.dumps(9 * tricky, indent=1), json.dumps([{}] * 6), "[]", "[1, 2]", "[{},{}]}", "[{},{},{}{}]"]
+    texts += [json.dumps(9 * tricky)[:-1], json.dumps(tricky) * 2, '{"a": {}, "b": {}, "c": {}, "d": {}}']
+    folder = lay_out(tmp_path, enumerate(texts), "json")
+    compared = "file_path", "record_no", "problem", "if(problem <=> 'unreadable_file', NULL, record_json)"
+    whole = rows_of(json_files.read_arrays(spark, folder, 10_000).selectExpr(*compared))
+
+    session_settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
+    monkeypatch.setattr(json_files, "WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(json_files, "ELEMENTS_PER_CHUNK", 3)
+    assert_rows(json_files.read_arrays(spark, folder, 10_000).selectExpr(*compared), whole)
+
+
 def test_missing_marks_are_a_parameter(spark, tmp_path):
     folder = lay_out(tmp_path, [(1, '\ufeffa,b.c,d,e\r\nNA,"",,-\r\n')], "csv")
-    header = csv_files.read_header(spark, folder)
-    assert header == ["a", "b.c", "d", "e"]
+    header = ["a", "b.c", "d", "e"]
+    assert rows_of(csv_files.read_text_export(spark, folder, ["e", "a"], []).select("e", "a")) == [("-", "NA")]
     assert rows_of(csv_files.read_text_csv(spark, folder, header, ["-"])) == [(1, "NA", "", None, None)]
     assert rows_of(csv_files.read_text_csv(spark, folder, header, [])) == [(1, "NA", "", None, "-")]
 
@@ -83,14 +118,14 @@ def test_a_large_export_is_split_and_a_bad_line_stops_it(spark, tmp_path, sessio
     session_settings({"spark.sql.files.maxPartitionBytes": "2000"})
     path = tmp_path / "ratings.csv"
     path.write_text("userId,movieId,rating,timestamp\n" + "".join(f"{user},1,2.5,\n" for user in range(1_000)))
-    rows = csv_files.read_typed_csv(spark, str(path), RATING_FIELDS)
+    rows = csv_files.read_typed_export(spark, str(path), RATING_FIELDS, RATING_HEADER).drop(*csv_files.SPLIT)
     assert rows.rdd.getNumPartitions() > 4
     assert_rows(rows, [(user, 1, 2.5, None) for user in range(1_000)])
 
     # Corrupted on purpose.
     path.write_text("userId,movieId,rating,timestamp\n1,2,four,3\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
-        csv_files.read_typed_csv(spark, str(path), RATING_FIELDS).collect()
+        csv_files.read_typed_export(spark, str(path), RATING_FIELDS, RATING_HEADER).collect()
 
 
 def test_file_numbers(spark):

@@ -51,9 +51,8 @@ def test_a_recrawl_replaces_nothing_and_counts_once(spark, table, awkward_dir, d
         infoboxes.merge(table("wiki_files"))
     merged = infoboxes.read().select("imdb_id", "origin", "url", "title", "recrawl_copies")
     assert_matches_sql(merged, stored_sql.MERGE_RECRAWL, awkward_dir)
-    assert_rows(
-        infoboxes.rejects.read().where("problem = 'unreadable_file'").select("file_no"), [(4,), (5,), (6,), (8,)]
-    )
+    unreadable = infoboxes.rejects.read().where("problem = 'unreadable_file'")
+    assert_rows(unreadable.select("file_no"), [(4,), (5,), (6,), (8,), (12,)])
 
     infoboxes.merge(frame(spark, [(0, json.dumps([page(50, title="Earlier number, later merge")]))], DELIVERY_FIELDS))
     assert rows_of(
