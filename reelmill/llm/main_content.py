@@ -27,9 +27,6 @@ RECORD_WEIGHT = 0.1
 # The search for the article enters a container that has this share of its parent's weight.
 DOMINANT_SHARE = 0.6
 
-# Inside the article, text counts as template once it has been the same this often.
-TEMPLATE_SIGHTINGS = 5
-
 
 def article_blocks(wrapper: Pattern) -> list[int]:
     """The ascending numbers of the blocks that form the article, from a wrapper aligned with their page."""
@@ -39,7 +36,7 @@ def article_blocks(wrapper: Pattern) -> list[int]:
         slots += _headlines(parent)
     varying = sum(slot.chars for slot in slots if slot.fixed_text is None)
     if 2 * varying > sum(slot.chars for slot in slots):
-        slots = [slot for slot in slots if not _is_template(slot)] + list(_headlines(region))
+        slots = [slot for slot in slots if not slot.is_template()] + list(_headlines(region))
     return sorted({block for slot in slots for block in slot.blocks})
 
 
@@ -47,10 +44,6 @@ def _tag(pattern: Pattern) -> str:
     return pattern.label.partition(" ")[0]
 
 
-def _is_template(slot: Pattern) -> bool:
-    return slot.fixed_text is not None and slot.texts >= TEMPLATE_SIGHTINGS
-
-
 def _is_furniture(pattern: Pattern) -> bool:
     """Whether markup names the element as no article. A layout such as ``has-sidebar`` may still enclose one."""
     tag, *words = pattern.label.split(" ")

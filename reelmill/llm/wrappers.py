@@ -18,7 +18,7 @@ from itertools import groupby
 
 import xxhash
 
-from reelmill.llm.html_tokens import Start, Token
+from reelmill.llm.html_tokens import Start, Text, Token
 
 PAGE, SLOT = "#page", "#text"
 
@@ -28,13 +28,19 @@ MAX_GROUP_LENGTH = 4
 # Lists of siblings with more possible pairs than this are aligned from their two ends only.
 MAX_ALIGNMENT_PAIRS = 40_000
 
+# A text counts as template once so many different pages have had it. Pages are told apart by their longest blocks,
+# so an article that was crawled many times, with whatever adverts, is one page.
+TEMPLATE_PAGES = 5
+TELLING_BLOCKS = 3
+
 
 @dataclass
 class Pattern:
     """An element, a group of siblings (its label in brackets) or a text slot, with what has been seen in it.
 
-    ``fixed_text`` is the hash of a slot's text for as long as all its ``texts`` have been equal. ``blocks`` numbers
-    the texts of the page being read that fall into the slot; a stored wrapper has none.
+    ``fixed_text`` is the hash of a slot's text for as long as all its ``texts`` have been equal, and ``witnesses``
+    are the lowest hashes of the pages that had it. ``blocks`` numbers the texts of the page being read that fall
+    into the slot; a stored wrapper has none.
     """
 
     label: str
@@ -45,8 +51,13 @@ class Pattern:
     chars: int = 0
     link_chars: int = 0
     fixed_text: int | None = None
+    witnesses: Sequence[int] = ()
     blocks: tuple[int, ...] = ()
 
+    def is_template(self) -> bool:
+        """Whether this is a slot that enough different pages have all filled with the same text."""
+        return len(self.witnesses) == TEMPLATE_PAGES
+
     def walk(self) -> Iterator["Pattern"]:
         """This pattern and all below it, in page order."""
         waiting = [self]
@@ -67,6 +78,9 @@ class Pattern:
 
 def read_page(tokens: Iterable[Token], numbered: bool = True) -> tuple[Pattern, list[str]]:
     """The wrapper of a single page and its blocks of text, to which the slots refer if ``numbered``."""
+    tokens = list(tokens)
+    by_length = sorted([token.text for token in tokens if isinstance(token, Text)], key=len)
+    witnesses = [xxhash.xxh32_intdigest("".join(by_length[-TELLING_BLOCKS:]).encode())]
     labels, siblings, blocks = [], [[]], []
     for token in tokens:
         if token is None:
@@ -79,7 +93,7 @@ def read_page(tokens: Iterable[Token], numbered: bool = True) -> tuple[Pattern,
             labels.append(token.label)
             siblings.append([])
         else:
-            seen = 1, len(token.text), token.link_chars, xxhash.xxh3_64_intdigest(token.text.encode())
+            seen = 1, len(token.text), token.link_chars, xxhash.xxh3_64_intdigest(token.text.encode()), witnesses
             siblings[-1].append(Pattern(SLOT, (), False, False, *seen, (len(blocks),) if numbered else ()))
             blocks.append(token.text)
     return Pattern(PAGE, _fold_repeats(siblings[0])), blocks
@@ -87,6 +101,7 @@ def read_page(tokens: Iterable[Token], numbered: bool = True) -> tuple[Pattern,
 
 def align(first: Pattern, second: Pattern) -> Pattern:
     """A pattern that matches all that either of two patterns with the same label matches."""
+    is_fixed = first.fixed_text is not None and first.fixed_text == second.fixed_text
     return Pattern(
         first.label,
         _align_siblings(first.parts, second.parts) if first.parts or second.parts else (),
@@ -95,7 +110,8 @@ def align(first: Pattern, second: Pattern) -> Pattern:
         first.texts + second.texts,
         first.chars + second.chars,
         first.link_chars + second.link_chars,
-        first.fixed_text if first.fixed_text == second.fixed_text else None,
+        first.fixed_text if is_fixed else None,
+        sorted({*first.witnesses, *second.witnesses})[:TEMPLATE_PAGES] if is_fixed else (),
         first.blocks + second.blocks,
     )
 
@@ -172,7 +188,7 @@ def _repeated(turns: Sequence[Pattern]) -> Pattern:
     if len(turns) > 1:
         merged.repeated = True
         for part in merged.walk():
-            part.fixed_text = None
+            part.fixed_text, part.witnesses = None, ()
     return merged
 
 

@@ -97,6 +97,12 @@ def test_articles_of_whole_sites(spark, like_a_cluster, monkeypatch, limits):
     assert rows_of(infer_wrappers(pages)) == rows_of(infer_wrappers(pages.repartition(5)))
 
 
+def test_an_article_that_was_crawled_often_is_no_template():
+    page, text = site_page("named", 3)
+    crawls = [page.replace(prose(9003, 12), prose(crawl, 12)) for crawl in range(9)]
+    assert main_text(page, wrapper_of(*crawls)) == text
+
+
 def test_the_corpus_pages_give_their_article_elements(spark, large_dir):
     def article(page):
         blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
