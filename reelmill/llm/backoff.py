@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import offsets, run_lengths, starts_run, sums_between
-from reelmill.llm.frames import as_bytes, in_blocks, runs
-from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, join_totals, sum_slices
+from reelmill.llm.blocks import Blocks
+from reelmill.llm.frames import as_bytes, runs
+from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, Tally
 from reelmill.llm.words import Words
 
 ORDER = 3
@@ -48,9 +49,9 @@ class NgramModel:
 
 def count_ngrams(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """The model of all of the texts. Every row counts, repeats too."""
-    blocks, block_count = in_blocks(docs)
-    space = KeySpace.for_blocks(block_count, FINGERPRINT_BITS)
-    return NgramModel(sum_slices(_explode(blocks, space, order)), space, order)
+    blocks = Blocks(docs)
+    space = KeySpace.for_blocks(blocks.count, FINGERPRINT_BITS)
+    return NgramModel(_explode(blocks, space, order).totals(), space, order)
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -60,7 +61,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     altogether. A null text or one without words scores 0 and has no perplexity. Ids are only passed on, so they
     may be null or repeat. Other columns are ignored.
     """
-    blocks, _ = in_blocks(docs)
+    blocks = Blocks(docs)
     return _score(blocks, _explode(blocks, model.space, model.order), model, own_counted=False)
 
 
@@ -70,10 +71,10 @@ def score_corpus(docs: DataFrame, order: int = ORDER) -> DataFrame:
     A text that counted for itself would never back off. An n-gram that occurs once is then nobody's evidence, so
     the count tables do without it at no loss.
     """
-    blocks, block_count = in_blocks(docs)
-    space = KeySpace.for_blocks(block_count, FINGERPRINT_BITS)
+    blocks = Blocks(docs)
+    space = KeySpace.for_blocks(blocks.count, FINGERPRINT_BITS)
     ngrams = _explode(blocks, space, order)
-    return _score(blocks, ngrams, NgramModel(sum_slices(ngrams, at_least=2), space, order), own_counted=True)
+    return _score(blocks, ngrams, NgramModel(ngrams.totals(at_least=2), space, order), own_counted=True)
 
 
 class _BlockNgrams:
@@ -93,7 +94,7 @@ class _BlockNgrams:
         return enumerate(map(np.concatenate, zip(*self.hashes)), 1)
 
 
-def _explode(blocks: DataFrame, space: KeySpace, order: int) -> DataFrame:
+def _explode(blocks: Blocks, space: KeySpace, order: int) -> Tally:
     """Each block's distinct n-grams with their counts in the block, as slices of one table per length."""
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -101,21 +102,21 @@ def _explode(blocks: DataFrame, space: KeySpace, order: int) -> DataFrame:
     def explode(block: pa.Table) -> pa.Table:
         number, ngrams = block["block"][0].as_py(), _BlockNgrams(block["text"], order)
         all_words = space.slices(number, np.zeros(1, np.uint64), ngrams.counts.sum(keepdims=True))
-        return pa.concat_tables([all_words, *[space.counted_slices(number, found, n) for n, found in ngrams.by_length()]])
+        by_length = [space.counted_slices(number, found, n) for n, found in ngrams.by_length()]
+        return pa.concat_tables([all_words, *by_length])
 
-    return blocks.groupBy("block").applyInArrow(explode, SLICES)
+    return Tally(blocks.map(explode, SLICES), space, np.add)
 
 
-def _score(blocks: DataFrame, ngrams: DataFrame, model: NgramModel, own_counted: bool) -> DataFrame:
+def _score(blocks: Blocks, ngrams: Tally, model: NgramModel, own_counted: bool) -> DataFrame:
     space, order = model.space, model.order
 
     def score(block: pa.Table, joined: pa.Table) -> pa.Table:
         sums = _sum_scores(_BlockNgrams(block["text"], order), joined, space, own_counted)
         return pa.table({"doc_id": block["doc_id"], **sums})
 
-    with_counts = blocks.groupBy("block").cogroup(join_totals(ngrams, model.counts).groupBy("block"))
-    perplexity = F.exp(F.try_divide(-F.col("log_score"), "n_words"))
-    return with_counts.applyInArrow(score, SCORES).withColumn("perplexity", perplexity)
+    scores = blocks.map_with(ngrams.join(model.counts, blocks.count), score, SCORES)
+    return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
 def _sum_scores(ngrams: _BlockNgrams, joined: pa.Table, space: KeySpace, own_counted: bool) -> dict[str, np.ndarray]:

@@ -2,7 +2,8 @@
 
 A gear hash, ``hash = (hash << 1) + GEAR[byte]`` in 16 bits, rolls over the text and remembers its last 16 bytes.
 The text is cut wherever that hash is the lowest within ``radius`` bytes on either side. Unlike a cut wherever some
-bits are zero, this gives no tiny chunks and hardly any long ones; on average they have ``2 * radius + 1`` bytes.
+bits are zero, this gives hardly any tiny or long chunks; on average they have ``2 * radius + 1`` bytes. Ties all cut,
+so a word that is repeated over and over gives equal chunks. Only a run of a single byte value stays in one piece.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelmill.llm.arrays import GOLDEN, hash_ranges, offsets, scramble
+from reelmill.llm.arrays import GOLDEN, hash_ranges, offsets, scramble, starts_run
 
 GEAR_BITS = 16
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
@@ -43,7 +44,8 @@ def cut_into_chunks(texts: Sequence[bytes], radius: int) -> Chunks:
     hashes = gear_hashes(data)
     lowest, middle = _window_minima(hashes, radius), hashes[radius:-radius]
     starts_chunk = np.zeros(len(data), bool)
-    starts_chunk[radius:-radius] = (middle < lowest[: len(middle)]) & (middle <= lowest[radius + 1 :])
+    starts_chunk[radius:-radius] = middle <= np.minimum(lowest[: len(middle)], lowest[radius + 1 :])
+    starts_chunk &= starts_run(hashes)
     starts_chunk[: len(gap)] = False
     starts_chunk[text_starts] = True
 

@@ -1,6 +1,5 @@
 """Ways to hand texts to Python in bounded pieces, and DataFrame helpers that the operators share."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from reelmill.functions.columns import column
+from reelmill.functions.columns import column, with_value
 from reelmill.llm.arrays import offsets, starts_run
 
-# Texts are worked on in runs that fit the processor's cache, and shuffled in blocks that fit a task's memory.
+# Texts are worked on in runs that fit the processor's cache.
 RUN_BYTES = 2**19
-BLOCK_BYTES = 2**23
 ROW_OVERHEAD_BYTES = 32
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -60,19 +58,6 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return df.withColumns({name: struct[name] for name in names})
 
 
-def in_blocks(docs: DataFrame, text_bytes: int | None = None) -> tuple[DataFrame, int]:
-    """The documents as (block, doc_id, text), and the number of blocks.
-
-    A hash of the row picks its block, so blocks are even however many copies a text has, and a task that is
-    run again sees the same rows. ``text_bytes`` is the size of all texts, if it is already known.
-    """
-    if text_bytes is None:
-        text_bytes = docs.agg(F.sum(stored_bytes("text"))).first()[0] or 0
-    count = max(math.ceil(text_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return docs.select(block.alias("block"), F.col("doc_id").cast("bigint"), "text"), count
-
-
 def stored_bytes(text: str) -> Column:
     """About the memory that a row with this text takes."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + ROW_OVERHEAD_BYTES
@@ -83,12 +68,6 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
-def row_hash(df: DataFrame, seed: int = 0) -> Column:
-    """A hash of all the row's values, whatever their types."""
-    values = [column(name) for name in df.columns]
-    return F.xxhash64(F.lit(seed), *[value.cast("string") for value in values], *map(F.isnull, values))
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as it takes to be new to the table."""
     taken = {taken.lower() for taken in df.columns}
@@ -102,6 +81,20 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*map(column, df.columns)).alias("row")
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of all values in the struct ``row``, whatever their types."""
+
+    def values_in(struct: Column, layout: StructType) -> Iterator[Column]:
+        for field in layout:
+            value, kind = struct[field.name], field.dataType
+            yield F.isnull(value)
+            yield from values_in(value, kind) if isinstance(kind, StructType) else [value.cast("string")]
+
+    # In a lambda the fields are hidden from constraint propagation, which would double its work for each of them.
+    layout = rows.schema["row"].dataType
+    return F.xxhash64(F.lit(seed), with_value(F.col("row"), lambda row: F.xxhash64(*values_in(row, layout))))
+
+
 def unpack_row(df: DataFrame, *added: str) -> DataFrame:
     """The fields of ``row``, followed by the columns ``added``, which replace fields of the same names."""
     kept = [name for name in df.schema["row"].dataType.names if name.lower() not in added]

@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.llm.crowds import Crowds
 from reelmill.llm.frames import MAX_BROADCAST_ROWS, row_hash, text_function, unpack_row, whole_row
 from reelmill.llm.permutation import permute
 from reelmill.llm.words import Words
 from reelmill.operators.ordering import running_total
+from reelmill.operators.partitioning import shuffle_partitions
 from reelmill.scratch import checkpoint_table
 
 Source = str | None
@@ -40,10 +42,15 @@ MAX_BLOCKS = 5 * 10**8
 
 
 class Mix(NamedTuple):
-    """The mixed ``rows``, and the ``sources`` as (source, source_size, target)."""
+    """The mixed ``rows``, the ``sources`` as (source, source_size, target), and the ``usage`` of every input row.
+
+    ``usage`` adds the ``source_size`` and ``target`` of the row's source and its ``places`` as (shard, slot), one for
+    each time that the mix has it. Equal rows may all name the places of the first of them.
+    """
 
     rows: DataFrame
     sources: DataFrame
+    usage: DataFrame
 
 
 def word_count(text: Column | str) -> Column:
@@ -84,29 +91,35 @@ def mix_sources(
     instance by a count of tokens.
 
     Null is a source like any other. A source without a weight or without words is left out, and a document without
-    words goes where its block goes. Equal rows count separately and are taken or left together.
+    words goes where its block goes. Equal rows count separately; a few of them are taken or left together.
     """
     spark = docs.sparkSession
     size = F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("bigint")
-    keyed = docs.select("source", row_hash(docs, seed).alias("key"), size.alias("size"), whole_row(docs))
+    rows = docs.select("source", size.alias("size"), whole_row(docs))
+    keyed = rows.withColumn("key", row_hash(rows, seed))
     sized = checkpoint_table(keyed.drop("row"))
+    crowds = Crowds.among(sized)
+    keyed, sized = crowds.scattered(keyed.drop("size")), crowds.scattered(sized)
 
     plan = _plan_sources(sized, weights, share, max_epochs)
-    plan = _with_quotas(plan, _in_blocks(sized, spark.createDataFrame(plan)))
-    quotas, sources = plan["quota"].to_numpy(), spark.createDataFrame(plan)
+    plan = _with_quotas(plan, _in_blocks(sized, plan))
+    quotas = plan["quota"].to_numpy()
     shards = shards or max(MIN_SHARDS, math.ceil(sum(plan["target"].to_pylist()) / SHARD_WORDS))
-    draws = _draw_blocks(spark, quotas, plan["blocks"].to_numpy(), shards, seed)
+    draws = _lookup(_draw_blocks(spark, quotas, plan["blocks"].to_numpy(), shards, seed), quotas.sum())
 
+    blocked = _in_blocks(keyed, plan)
+    in_last_part = F.isnull("last_keys") | F.array_contains("last_keys", F.col("key"))
     is_last_draw = F.col("epoch") * F.col("blocks") + F.col("block") == F.col("quota") - 1
-    is_left_over = is_last_draw & F.isnotnull("last_keys") & ~F.array_contains("last_keys", F.col("key"))
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch"), "key", "epoch")
-    rows = (
-        _in_blocks(keyed.drop("size"), sources)
-        .join(F.broadcast(draws) if quotas.sum() <= MAX_BROADCAST_ROWS else draws.hint("merge"), ["source_no", "block"])
-        .where(~is_left_over)
+    drawn = (
+        blocked.withColumn("in_last_part", in_last_part)
+        .join(draws, ["source_no", "block"])
+        .where(F.col("in_last_part") | ~is_last_draw)
+        .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
         .withColumn("slot", F.row_number().over(local_order).cast("bigint") - 1)
     )
-    return Mix(unpack_row(rows, "epoch", "shard", "slot"), sources.select("source", "source_size", "target"))
+    sources = spark.createDataFrame(plan.select(["source", "source_size", "target"]))
+    return Mix(unpack_row(drawn, "epoch", "shard", "slot"), sources, _usage(blocked, drawn))
 
 
 def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +160,14 @@ def _plan_sources(sized: DataFrame, weights: Weights, share: float, max_epochs:
     )
 
 
-def _in_blocks(keyed: DataFrame, sources: DataFrame) -> DataFrame:
-    planned = F.broadcast(sources.withColumnRenamed("source", "planned"))
+def _lookup(table: DataFrame, rows: int) -> DataFrame:
+    """A narrow table of at most so many rows, marked for broadcast if they are few enough and else against it."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table.hint("merge")
+
+
+def _in_blocks(keyed: DataFrame, plan: pa.Table) -> DataFrame:
+    planned = keyed.sparkSession.createDataFrame(plan).withColumnRenamed("source", "planned")
+    planned = _lookup(planned, len(plan) * BLOCK_ROWS)
     return keyed.join(planned, F.equal_null("source", "planned")).withColumn("block", F.pmod("key", "blocks"))
 
 
@@ -162,7 +181,7 @@ def _with_quotas(plan: pa.Table, sized: DataFrame) -> pa.Table:
         .select("source_no", "block", wanted.alias("wanted"))
     )
     contents = (
-        sized.join(F.broadcast(last_blocks), ["source_no", "block"])
+        sized.join(_lookup(last_blocks, len(plan)), ["source_no", "block"])
         .groupBy("source_no", "block", "wanted", "key")
         .agg(F.sum("size").alias("size"))
         .groupBy("source_no", "block", "wanted")
@@ -188,6 +207,14 @@ def _closest_subset(documents: Sequence[tuple[int, int]], wanted: int) -> list[i
     return [*taken, smallest_left[1]] if smallest_left and smallest_left[0] < 2 * wanted else taken
 
 
+def _usage(blocked: DataFrame, drawn: DataFrame) -> DataFrame:
+    row = "source_no", "key"
+    by_epoch = drawn.repartition(*row).groupBy(*row, "epoch").agg(F.min(F.struct("shard", "slot")).alias("place"))
+    places = by_epoch.groupBy(*row).agg(F.sort_array(F.collect_list("place")).alias("places"))
+    used = blocked.join(places, list(row), "left").withColumn("places", F.coalesce("places", F.array()))
+    return unpack_row(used, "source_size", "target", "places")
+
+
 def _draw_blocks(spark: SparkSession, quotas: np.ndarray, blocks: np.ndarray, shards: int, seed: int) -> DataFrame:
     """The shard of each block in each epoch that draws it."""
 

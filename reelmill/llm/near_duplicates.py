@@ -17,22 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.frames import (
-    as_bytes,
-    broadcast_if_small,
-    in_blocks,
-    row_hash,
-    runs,
-    stored_bytes,
-    text_function,
-    unpack_row,
-    whole_row,
-)
-from reelmill.llm.parity_sketch import Similarity, Sketch, bit_sketches, shingle_sets
-from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, combine_across_blocks
+from reelmill.llm.blocks import Blocks, row_measures
+from reelmill.llm.frames import as_bytes, broadcast_if_small, row_hash, runs, text_function, unpack_row, whole_row
+from reelmill.llm.parity_sketch import Similarity, Sketch, shingle_sets, unpack_set
+from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, Tally
+from reelmill.llm.tiles import compare_members
 from reelmill.operators.components import connected_components
 from reelmill.operators.dedup import keep_first
 from reelmill.operators.joins import HotKeys, salted_join
@@ -44,10 +36,6 @@ THRESHOLD = 0.75
 # Parts that share a fingerprint only look more frequent than they are, which loses no link.
 PART_FINGERPRINT_BITS = 36
 
-# One side of a tile holds about so many shingles, and each document counts as at least the second number.
-TILE_SHINGLES = 2**19
-MIN_DOCUMENT_SHINGLES = 2**9
-
 
 class SimilarPairs(NamedTuple):
     """``links`` between different shingle sets, and the further ``copies`` of each set, as (doc_id, other_id)."""
@@ -99,10 +87,10 @@ def drop_near_duplicates(
         F.count("*").alias("row_count"), (F.min("component_id") == F.col("doc_id")).alias("stays")
     )
     affected = checkpoint(verdicts.where((F.col("row_count") > 1) | ~F.col("stays")))
-    rows = docs.select("doc_id", whole_row(docs), row_hash(docs).alias("row_hash"))
+    rows = docs.select("doc_id", whole_row(docs))
     untouched = rows.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
     repeated = rows.join(broadcast_if_small(affected.where("stays").select("doc_id")), "doc_id", "semi")
-    return unpack_row(untouched.unionByName(keep_first(repeated, ["doc_id"], ["row_hash"])))
+    return unpack_row(untouched.unionByName(keep_first(repeated, ["doc_id"], [row_hash(rows)])))
 
 
 def _screen(docs: DataFrame, similarity: Similarity, shingle_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -114,11 +102,8 @@ def _screen(docs: DataFrame, similarity: Similarity, shingle_words: int) -> tupl
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     described = text_function(describe, "n_shingles BIGINT, digest BINARY")("text")
-    sets = checkpoint_table(
-        docs.select("doc_id", stored_bytes("text").alias("bytes"), described.alias("set")).select(
-            "doc_id", "bytes", "set.*"
-        )
-    )
+    measured = docs.select("doc_id", *row_measures(), described.alias("set"))
+    sets = checkpoint_table(measured.select("*", "set.*").drop("set"))
 
     linkable = sets.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0)).select("doc_id", "digest")
     firsts = checkpoint(linkable.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("rows")))
@@ -128,13 +113,14 @@ def _screen(docs: DataFrame, similarity: Similarity, shingle_words: int) -> tupl
 
     represented = copies.select("doc_id").join(firsts.select(F.col("other_id").alias("doc_id")), "doc_id", "anti")
     originals = docs.where(F.isnotnull("doc_id")).join(broadcast_if_small(checkpoint(represented)), "doc_id", "anti")
-    blocks, block_count = in_blocks(originals, sets.agg(F.sum("bytes")).first()[0] or 0)
-    return sets, copies, checkpoint_table(_candidates(blocks, block_count, similarity, shingle_words))
+    # Ids may repeat, so each candidate gets a number of its own. Once they are written, no retry can change them.
+    candidates = _candidates(Blocks(originals, sets), similarity, shingle_words)
+    return sets, copies, checkpoint_table(candidates.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _candidates(blocks: DataFrame, block_count: int, similarity: Similarity, shingle_words: int) -> DataFrame:
+def _candidates(blocks: Blocks, similarity: Similarity, shingle_words: int) -> DataFrame:
     """The documents among whose rarest parts are some that occur elsewhere: those ``parts`` and their ``shingles``."""
-    space = KeySpace.for_blocks(block_count, PART_FINGERPRINT_BITS)
+    space = KeySpace.for_blocks(blocks.count, PART_FINGERPRINT_BITS)
 
     def sketch(block: pa.Table) -> tuple[list[np.ndarray], list[list[Sketch]], np.ndarray]:
         texts = block["text"]
@@ -158,10 +144,9 @@ def _candidates(blocks: DataFrame, block_count: int, similarity: Similarity, shi
         schema = pa.schema({**types, "shingles": pa.binary()})
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
-    part_counts = combine_across_blocks(blocks.groupBy("block").applyInArrow(count_parts, SLICES), np.add)
-    counted_blocks = blocks.groupBy("block").cogroup(part_counts.groupBy("block"))
+    part_counts = Tally(blocks.map(count_parts, SLICES), space, np.add).answers()
     fields = "doc_id BIGINT, typicality DOUBLE, parts ARRAY<BIGINT>, shingles BINARY"
-    return counted_blocks.applyInArrow(choose_parts, fields)
+    return blocks.map_with(part_counts, choose_parts, fields)
 
 
 def _shared_among_rarest(sketches: list[Sketch], counts: np.ndarray) -> list[np.ndarray]:
@@ -180,100 +165,49 @@ class _Meetings:
 
     def __init__(self, candidates: DataFrame):
         self.candidates = candidates
-        rank = F.struct("typicality", "doc_id").alias("rank")
-        entries = candidates.select("doc_id", rank, F.explode("parts").alias("part"))
+        rank = F.struct("typicality", "doc_id", "node").alias("rank")
+        entries = candidates.select("node", rank, F.explode("parts").alias("part"))
         parts = entries.groupBy("part").agg(F.max("rank").alias("leader"), F.count("*").alias("members"))
         parts = checkpoint(parts.where(F.col("members") > 1))
         self.hot_parts = HotKeys.from_sizes(parts, ["part"], "members")
-        met = self.hot_parts.join(entries.drop("rank"), parts, spread_by="doc_id")
-        self.leaders = checkpoint(met.groupBy("doc_id").agg(F.max("leader").alias("leader")))
+        met = self.hot_parts.join(entries.drop("rank"), parts, spread_by="node")
+        self.leaders = checkpoint(met.groupBy("node").agg(F.max("leader").alias("leader")))
 
     def with_leaders(self) -> DataFrame:
         """The candidates that meet another, with their ``leader``: the most typical one met, or themselves."""
-        return self.candidates.join(self.leaders, "doc_id")
+        return self.candidates.join(self.leaders, "node")
 
     def follow_leaders(self, similarity: Similarity) -> DataFrame:
         """Add a ``label`` that only connected documents share: the leader's id if it is similar, else their own."""
 
         def verify(sets: list[bytes], others: list[bytes]):
-            return [[similarity.holds(*map(_as_set, pair)) for pair in zip(sets, others)]]
+            return [[similarity.holds(*map(unpack_set, pair)) for pair in zip(sets, others)]]
 
-        leader_id = F.col("leader.doc_id").alias("leader_id")
-        leader_sets = self.candidates.select(F.col("doc_id").alias("leader_id"), F.col("shingles").alias("other"))
-        hot_leaders = HotKeys.count(self.leaders.select(leader_id), ["leader_id"])
-        paired = hot_leaders.join(self.with_leaders().select("*", leader_id), leader_sets, spread_by="doc_id")
+        leading = F.col("leader.node").alias("leading")
+        leader_sets = self.candidates.select(F.col("node").alias("leading"), F.col("shingles").alias("other"))
+        hot_leaders = HotKeys.count(self.leaders.select(leading), ["leading"])
+        paired = hot_leaders.join(self.with_leaders().select("*", leading), leader_sets, spread_by="node")
         similar = text_function(verify, "similar BOOLEAN")("shingles", "other")["similar"]
-        label = F.when(similar, F.col("leader_id")).otherwise(F.col("doc_id"))
-        return paired.select("doc_id", "parts", "leader", label.alias("label"))
+        label = F.when(similar, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
+        return paired.select("node", "doc_id", "parts", "leader", label.alias("label"))
 
     def compare_unconnected(self, labelled: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
         """Links between the labels of documents that meet: all of them, or enough to connect the same ones."""
-
-        def compare(tile: pa.Table) -> pa.Table:
-            return _compare_tile(tile, similarity, every_link)
-
-        tiles = _in_tiles(self._neighbourhoods(labelled), self.candidates.select("doc_id", "shingles"))
-        return tiles.groupBy("centre", "low", "high").applyInArrow(compare, "doc_id BIGINT, other_id BIGINT")
+        sets = self.candidates.select("node", "shingles")
+        return compare_members(self._neighbourhoods(labelled), sets, similarity, every_link)
 
     def _neighbourhoods(self, labelled: DataFrame) -> DataFrame:
-        """The members of the parts that have several labels, pooled by the best leader among them.
+        """The members of the parts that have several labels, pooled by the best leader among them, the ``centre``.
 
         Two documents meet on many parts. Pooling sends their sets to one place instead of to each part.
         """
-        entries = labelled.select("doc_id", "leader", "label", F.explode("parts").alias("part"))
-        mixed = entries.groupBy("part").agg(
-            F.max("leader")["doc_id"].alias("centre"), (F.min("label") < F.max("label")).alias("mixed")
+        entries = labelled.select("node", "leader", "label", F.explode("parts").alias("part"))
+        parts = entries.groupBy("part").agg(
+            F.max("leader").alias("best"), (F.min("label") < F.max("label")).alias("mixed")
         )
-        members = self.hot_parts.join(entries.drop("leader"), mixed.where("mixed"), spread_by="doc_id")
-        return members.select("centre", "doc_id", "label").distinct()
-
-
-def _in_tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cut each neighbourhood into slices, and copy its members to the tile (low, high) of each pair of slices.
-
-    Members that are connected to the centre have the last slices, which need no tiles with each other.
-    """
-    weight = F.greatest(F.octet_length("shingles") / 8, F.lit(MIN_DOCUMENT_SHINGLES)) / TILE_SHINGLES
-    connected = F.col("label") == F.col("centre")
-
-    def slice_count(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)))
-
-    weighed = checkpoint(members.join(sets.select("doc_id", weight.alias("weight")), "doc_id"))
-    sizes = weighed.groupBy("centre").agg(slice_count(~connected).alias("loose"), slice_count(connected).alias("tied"))
-    spread, loose, tied = F.xxhash64("doc_id"), F.col("loose"), F.col("tied")
-    own = F.when(connected, loose + F.pmod(spread, tied)).otherwise(F.pmod(spread, loose))
-    partners = F.sequence(F.lit(0), F.when(connected, loose).otherwise(loose + tied) - 1)
-    return (
-        salted_join(weighed, sizes, ["centre"], spread_by="doc_id")
-        .join(sets, "doc_id")
-        .select("centre", "label", "shingles", own.alias("slice"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-    )
-
-
-def _compare_tile(tile: pa.Table, similarity: Similarity, every_link: bool) -> pa.Table:
-    tile = tile.sort_by([("slice", "ascending"), ("label", "ascending")])
-    sets = [_as_set(packed) for packed in as_bytes(tile["shingles"])]
-    sizes, sketches = np.array([len(shingles) for shingles in sets]), bit_sketches(sets)
-    labels, slices = tile["label"].to_numpy().copy(), tile["slice"].to_numpy()
-    high_side = np.flatnonzero(slices == tile["high"][0].as_py())
-    links = []
-    for row in np.flatnonzero(slices == tile["low"][0].as_py()):
-        others = high_side[(high_side > row) & (labels[high_side] != labels[row])]
-        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        least_differences = np.maximum(distances, np.abs(sizes[others] - sizes[row]))
-        for other in others[similarity.allows(least_differences, sizes[others] + sizes[row])]:
-            if labels[other] != labels[row] and similarity.holds(sets[row], sets[other]):
-                links.append(sorted((labels[row], labels[other])))
-                if not every_link:
-                    labels[labels == labels[other]] = labels[row]
-    other_ids, doc_ids = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"doc_id": doc_ids, "other_id": other_ids})
-
-
-def _as_set(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint64)
+        mixed = parts.where("mixed").select("part", F.col("best.node").alias("centre"), "best.doc_id")
+        members = self.hot_parts.join(entries.drop("leader"), mixed, spread_by="node")
+        return members.select("centre", "node", "label", (F.col("label") == F.col("doc_id")).alias("tied")).distinct()
 
 
 def _lowest_connected(links: DataFrame) -> DataFrame:

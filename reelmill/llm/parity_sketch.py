@@ -35,6 +35,11 @@ def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]
     return sets
 
 
+def unpack_set(packed: bytes) -> np.ndarray:
+    """A shingle set from its ``tobytes()``."""
+    return np.frombuffer(packed, np.uint64)
+
+
 class Sketch(NamedTuple):
     """A set's sketch for one size band: a key for each part, and how many of them a similar set may lack."""
 

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelmill.llm.arrays import offsets, starts_run, sums_between, true_ranges
+from reelmill.llm.blocks import Blocks
 from reelmill.llm.chunking import Chunks, cut_into_chunks
-from reelmill.llm.frames import as_bytes, in_blocks, runs
-from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, combine_across_blocks
+from reelmill.llm.frames import as_bytes, runs
+from reelmill.llm.tallies import SLICES, KeySpace, Occurrences, Tally
 from reelmill.llm.words import without_ranges
 
 # Chunks of about five words, in runs of about twenty: a passage of fifty words holds such a run with room to spare.
@@ -39,8 +40,8 @@ def remove_repeated_passages(
     """
     if chunk_radius < 1:
         raise ValueError("the chunk radius must be at least 1")
-    blocks, block_count = in_blocks(docs)
-    space = KeySpace.for_blocks(block_count)
+    blocks = Blocks(docs)
+    space = KeySpace.for_blocks(blocks.count)
 
     def chunk(block: pa.Table) -> tuple[Chunks, Occurrences, np.ndarray]:
         texts = block["text"]
@@ -60,8 +61,8 @@ def remove_repeated_passages(
         repeats = (found.spread(space.answered(first_holders)) < holders) | ~first_in_row
         return _without_repeats(block, chunks, repeats, min_bytes)
 
-    first_holders = combine_across_blocks(blocks.groupBy("block").applyInArrow(claim, SLICES), np.minimum)
-    return blocks.groupBy("block").cogroup(first_holders.groupBy("block")).applyInArrow(remove, DEDUPLICATED)
+    first_holders = Tally(blocks.map(claim, SLICES), space, np.minimum).answers()
+    return blocks.map_with(first_holders, remove, DEDUPLICATED)
 
 
 def _without_repeats(block: pa.Table, chunks: Chunks, repeats: np.ndarray, min_bytes: int) -> pa.Table:

@@ -44,19 +44,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and the ``places`` in the shards to which they go."""
     docs = read_table(spark, data_dir, "documents")
     sized = checkpoint_table(docs.select("doc_id", "source", word_count("text").alias("size")))
-    mix = mix_sources(sized, SOURCE_WEIGHTS, size=F.col("size"))
-    document = F.struct("doc_id", "source", "size").alias("document")
-    uses = mix.rows.groupBy(document).agg(
-        (F.max("epoch") + 1).alias("epochs"), F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")
-    )
-    sources = F.broadcast(mix.sources.withColumnRenamed("source", "planned"))
-    taken = (F.col("size") * F.coalesce("epochs", F.lit(0))).alias("taken")
-    return (
-        sized.select("*", document)
-        .join(uses, "document", "left")
-        .join(sources, F.equal_null("source", "planned"))
-        .select("doc_id", "size", "source_size", "target", taken, "source", "places")
-    )
+    usage = mix_sources(sized, SOURCE_WEIGHTS, size=F.col("size")).usage
+    taken = (F.col("size") * F.size("places")).alias("taken")
+    return usage.select("doc_id", "size", "source_size", "target", taken, "source", "places")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

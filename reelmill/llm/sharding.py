@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmill.llm.crowds import Crowds
 from reelmill.llm.frames import row_hash, unpack_row, whole_row
 from reelmill.llm.permutation import permute
 from reelmill.operators.ordering import running_total
@@ -59,9 +60,12 @@ def read_shard(spark: SparkSession, path: str, shard: int) -> DataFrame:
 
 def _number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``row_no``, and the number of rows. Only keys are ranked; texts are shuffled once."""
-    rows = docs.select(F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("key"), whole_row(docs))
+    rows = docs.select("doc_id", whole_row(docs))
+    rows = rows.select(F.struct("doc_id", row_hash(rows).alias("row_hash")).alias("key"), "row")
     keys = checkpoint_table(rows.groupBy("key").agg(F.count("*").alias("copies")))
     firsts = running_total(keys, ["key"], "copies", "first_no")
-    copy_no = F.row_number().over(Window.partitionBy("key").orderBy("first_no")) - 1
-    numbered = rows.join(firsts.hint("shuffle_hash"), "key").withColumn("row_no", F.col("first_no") + copy_no)
+    crowds = Crowds(firsts)
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("first_no")) - 1
+    few = crowds.others(rows).join(firsts.hint("shuffle_hash"), "key").withColumn("copy", copy)
+    numbered = few.unionByName(crowds.members(rows)).withColumn("row_no", F.col("first_no") + F.col("copy"))
     return numbered, keys.agg(F.sum("copies")).first()[0] or 0

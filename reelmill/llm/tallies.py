@@ -2,9 +2,15 @@
 
 A table is partitioned by hash into buckets. One row holds a *slice*: the sorted, delta-coded keys that one
 block of documents has in one bucket, with their values. That takes about five bytes a key where a row would
-take thirty. A block reduces its own keys first, so even the most frequent key reaches its bucket once a block.
+take thirty.
+
+Buckets grow in number with the corpus, so if every block wrote to every bucket, slices would shrink to single keys.
+Beyond 512 blocks, keys therefore travel in *hops*: a team of blocks sends its slices to a coarse bucket, which merges
+them and writes to finer buckets as if it were one block. Answers go back the same way. At any size a slice has
+thousands of keys, a task holds about one block's keys, and even the most frequent key reaches it at most 512 times.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,10 +18,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import run_lengths, starts_run
 
+HOP_BITS = 9
+
 SLICES = "bucket BIGINT, block INT, keys BINARY, values BINARY"
 ANSWERS = "bucket BIGINT, block INT, values BINARY"
 TOTALS = "bucket BIGINT, keys BINARY, values BINARY"
@@ -27,25 +36,32 @@ ARROW_TYPES = {"bucket": pa.int64(), "block": pa.int32(), "keys": pa.binary(), "
 class KeySpace:
     """A key is the top of a 64-bit hash: the number of its bucket, then a fingerprint within the bucket.
 
-    Buckets grow in number with the corpus and not in size, so neither does the chance of a shared key.
+    Buckets grow in number with the corpus and not in size, so neither does the chance of a shared key. ``hops`` says
+    how many bits of the bucket's number a key's place tells after each hop.
     """
 
-    bucket_bits: int
-    fingerprint_bits: int
+    hops: tuple[int, ...]
+    key_bits: int
 
     @classmethod
     def for_blocks(cls, block_count: int, fingerprint_bits: int = 64) -> "KeySpace":
         """At least as many buckets as blocks, so that a bucket has no more keys than a block."""
         bucket_bits = (block_count - 1).bit_length()
-        return cls(bucket_bits, min(fingerprint_bits, 64 - bucket_bits))
+        hop_count = max(1, math.ceil(bucket_bits / HOP_BITS))
+        hops = tuple(bucket_bits * hop // hop_count for hop in range(1, hop_count + 1))
+        return cls(hops, min(bucket_bits + fingerprint_bits, 64))
+
+    def width(self, hop: int) -> int:
+        """The bits that a hop adds. Its senders write to, and its teams consist of, two to that power."""
+        return self.hops[hop] - (self.hops[hop - 1] if hop else 0)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """The key of each hash."""
-        return hashes >> (64 - self.bucket_bits - self.fingerprint_bits)
+        return hashes >> (64 - self.key_bits)
 
-    def slices(self, block: int, keys: np.ndarray, values: np.ndarray, table: int = 0) -> pa.Table:
+    def slices(self, block: int, keys: np.ndarray, values: np.ndarray, table: int = 0, hop: int = 0) -> pa.Table:
         """A block's distinct, ascending keys and their values as ``SLICES`` rows. Each table has its own buckets."""
-        buckets = (keys >> self.fingerprint_bits).astype(np.int64) + (table << self.bucket_bits)
+        buckets = (keys >> (self.key_bits - self.hops[hop])).astype(np.int64) + (table << self.hops[hop])
         firsts = np.flatnonzero(starts_run(buckets))
         pieces = [slice(*edges) for edges in pairwise([*firsts, len(keys)])]
         return _rows(
@@ -63,7 +79,7 @@ class KeySpace:
 
     def answered(self, answers: pa.Table, table: int = 0) -> np.ndarray:
         """From a block's ``ANSWERS`` rows, the value of each of its distinct keys in ascending order."""
-        of_table = answers.filter(answers["bucket"].to_numpy() >> self.bucket_bits == table).sort_by("bucket")
+        of_table = answers.filter(answers["bucket"].to_numpy() >> self.hops[0] == table).sort_by("bucket")
         return np.concatenate([np.empty(0, np.int64), *_values(of_table)])
 
 
@@ -91,45 +107,97 @@ class Occurrences:
         return restored
 
 
-def sum_slices(slices: DataFrame, at_least: int = 1) -> DataFrame:
-    """``TOTALS`` rows, one per bucket: each key whose values add up to ``at_least`` or more, with that sum."""
+class Tally:
+    """The ``SLICES`` of all blocks, brought to their buckets. ``combine`` merges the values of equal keys."""
+
+    def __init__(self, slices: DataFrame, space: KeySpace, combine: np.ufunc):
+        self._space, self._combine = space, combine
+        self._received = [self._by_team(slices, 0)]
+        for hop in range(1, len(space.hops)):
+            self._received.append(self._by_team(self._relay(hop), hop))
+
+    def totals(self, at_least: int = 1) -> DataFrame:
+        """``TOTALS`` rows, one per bucket: each key whose combined value is ``at_least`` or more, with that value."""
+        combine = self._combine
+
+        def total(bucket: pa.Table) -> pa.Table:
+            received = _Received(bucket)
+            values = received.combined(combine)
+            kept = values >= at_least
+            keys = _pack_keys(received.distinct[kept])
+            return _rows(bucket=[bucket["bucket"][0].as_py()], keys=[keys], values=[_pack(values[kept])])
+
+        return self._received[-1].applyInArrow(total, TOTALS)
+
+    def answers(self) -> DataFrame:
+        """``ANSWERS`` rows that give each key of each block the combination of its values in all blocks."""
+        combine = self._combine
+
+        def answer(bucket: pa.Table) -> pa.Table:
+            received = _Received(bucket)
+            return received.answers(received.combined(combine))
+
+        return self._to_blocks(self._received[-1].applyInArrow(answer, ANSWERS))
+
+    def join(self, totals: DataFrame, block_count: int) -> DataFrame:
+        """A left join on the key, bucket by bucket. ``ANSWERS`` rows give each key's total, or 0 if it has none.
+
+        If ``totals`` come from a smaller corpus than these blocks, each team of blocks gets its own copy of them.
+        """
+
+        def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+            keys = np.concatenate([*_keys(known), np.array([np.iinfo(np.uint64).max], np.uint64)])
+            values = np.concatenate([*_values(known), [0]])
+            answers = []
+            for wanted in _keys(asked):
+                places = np.searchsorted(keys, wanted)
+                answers.append(_pack(np.where(keys[places] == wanted, values[places], 0)))
+            return _rows(bucket=asked["bucket"].to_numpy(), block=asked["block"].to_numpy(), values=answers)
+
+        teams = F.sequence(F.lit(0), F.lit((block_count - 1) >> self._space.hops[-1]))
+        copies = totals.withColumn("team", F.explode(teams)).groupBy("bucket", "team")
+        return self._to_blocks(self._received[-1].cogroup(copies).applyInArrow(look_up, ANSWERS))
+
+    def _by_team(self, slices: DataFrame, hop: int) -> GroupedData:
+        return slices.withColumn("team", F.shiftright("block", self._space.width(hop))).groupBy("bucket", "team")
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        found = Occurrences(np.concatenate(list(_keys(bucket))))
-        sums = found.reduce(np.concatenate(list(_values(bucket))), np.add)
-        kept = sums >= at_least
-        number = bucket["bucket"][0].as_py()
-        return _rows(bucket=[number], keys=[_pack_keys(found.distinct[kept])], values=[_pack(sums[kept])])
+    def _relay(self, hop: int) -> DataFrame:
+        space, combine = self._space, self._combine
 
-    return slices.groupBy("bucket").applyInArrow(add_up, TOTALS)
+        def relay(bucket: pa.Table) -> pa.Table:
+            received, table = _Received(bucket), bucket["bucket"][0].as_py() >> space.hops[hop - 1]
+            return space.slices(bucket["team"][0].as_py(), received.distinct, received.combined(combine), table, hop)
 
+        return self._received[hop - 1].applyInArrow(relay, SLICES)
 
-def join_totals(slices: DataFrame, totals: DataFrame) -> DataFrame:
-    """A left join on the key, bucket by bucket. ``ANSWERS`` rows give each key's total, or 0 if it has none."""
+    def _to_blocks(self, answers: DataFrame) -> DataFrame:
+        def pass_back(bucket: pa.Table, finer: pa.Table) -> pa.Table:
+            return _Received(bucket).answers(np.concatenate(list(_values(finer.sort_by("finer")))))
 
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = np.concatenate([*_keys(known), np.array([np.iinfo(np.uint64).max], np.uint64)])
-        values = np.concatenate([*_values(known), [0]])
-        answers = []
-        for wanted in _keys(asked):
-            places = np.searchsorted(keys, wanted)
-            answers.append(_pack(np.where(keys[places] == wanted, values[places], 0)))
-        return _rows(bucket=asked["bucket"].to_numpy(), block=asked["block"].to_numpy(), values=answers)
+        for hop in reversed(range(1, len(self._space.hops))):
+            coarse = F.shiftright("bucket", self._space.width(hop)).alias("bucket")
+            addressed = answers.select(coarse, F.col("block").alias("team"), F.col("bucket").alias("finer"), "values")
+            with_answers = self._received[hop - 1].cogroup(addressed.groupBy("bucket", "team"))
+            answers = with_answers.applyInArrow(pass_back, ANSWERS)
+        return answers
 
-    return slices.groupBy("bucket").cogroup(totals.groupBy("bucket")).applyInArrow(look_up, ANSWERS)
 
+class _Received(Occurrences):
+    """The keys of the slices that have reached one bucket."""
 
-def combine_across_blocks(slices: DataFrame, combine: np.ufunc) -> DataFrame:
-    """``ANSWERS`` rows that give each key of each slice the combination of its values in all blocks."""
+    def __init__(self, slices: pa.Table):
+        keys = list(_keys(slices))
+        super().__init__(np.concatenate(keys))
+        self.slices, self.cuts = slices, np.cumsum([len(piece) for piece in keys])[:-1]
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        keys = list(_keys(bucket))
-        found = Occurrences(np.concatenate(keys))
-        combined = found.spread(found.reduce(np.concatenate(list(_values(bucket))), combine))
-        answers = [_pack(piece) for piece in np.split(combined, np.cumsum([len(piece) for piece in keys])[:-1])]
-        return _rows(bucket=bucket["bucket"].to_numpy(), block=bucket["block"].to_numpy(), values=answers)
+    def combined(self, combine: np.ufunc) -> np.ndarray:
+        """The combination of each distinct key's values."""
+        return self.reduce(np.concatenate(list(_values(self.slices))), combine)
 
-    return slices.groupBy("bucket").applyInArrow(answer, ANSWERS)
+    def answers(self, values: np.ndarray) -> pa.Table:
+        """An ``ANSWERS`` row for each slice, given a value for each distinct key."""
+        packed = [_pack(piece) for piece in np.split(self.spread(values), self.cuts)]
+        return _rows(bucket=self.slices["bucket"].to_numpy(), block=self.slices["block"].to_numpy(), values=packed)
 
 
 def _rows(**columns) -> pa.Table:

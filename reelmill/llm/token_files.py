@@ -72,8 +72,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             control, data = encode(rank_of_id.take(id_bytes.view(id_type)), counts)
             yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts, "control": control, "data": data})
 
-    order = "doc_id", F.xxhash64("ids")
-    _write(plain.orderBy(*order).mapInArrow(compress, DOCUMENTS), f"{path}/documents")
+    # Equal rows are interchangeable, so their place among the staged ids can spread them over the tasks of the sort.
+    placed = plain.withColumn("tie", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    _write(placed.orderBy("doc_id", F.xxhash64("ids"), "tie").mapInArrow(compress, DOCUMENTS), f"{path}/documents")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

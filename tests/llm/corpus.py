@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.tables import SCHEMAS
+from reelmill.scratch import checkpoint_table
 from tests.support import frame
 
 SYLLABLES = "ka lo mi ren tu sha vé ßo ni por ed an is ül gra".split()
@@ -59,6 +60,11 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({name: F.create_map(F.lit("own"), F.lit(name)) for name in [*working, *names]})
 
 
+def widened(df: DataFrame) -> DataFrame:
+    """The table with forty further columns, stored so that the optimizer can't fold them away."""
+    return checkpoint_table(df.withColumns({f"extra_{place}": F.lit(place) for place in range(40)}))
+
+
 def write_corpus(folder: Path, **tables: list) -> str:
     """Write all corpus tables from tuples; tables not named are empty."""
     for name, ddl in SCHEMAS.items():

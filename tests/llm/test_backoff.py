@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from reelmill.llm import frames
+from reelmill.llm import blocks, tallies
 from reelmill.llm.backoff import count_ngrams, score_corpus, score_documents
 from reelmill.scratch import checkpoint_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows, with_clashes
@@ -44,9 +44,10 @@ def test_a_worked_example(spark):
     assert_rows(scores, [(3, 5, 2, 1, math.log(expected))])
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_row_is_scored_by_all_others(spark, sample_dir, monkeypatch, order):
-    monkeypatch.setattr(frames, "BLOCK_BYTES", 50_000)
+@pytest.mark.parametrize("order, hop_bits", [(1, 9), (3, 2), (5, 9)])
+def test_each_row_is_scored_by_all_others(spark, sample_dir, monkeypatch, order, hop_bits):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(tallies, "HOP_BITS", hop_bits)
     rows = ODD_ROWS + table_rows(sample_dir, "documents", "doc_id", "text")[:150]
     counts = counts_of([text for _, text in rows], order)
     expected = [scored(doc_id, text, order, counts, counts_of([text], order)) for doc_id, text in rows]

@@ -68,4 +68,4 @@ def test_odd_rows_are_repeated_whole(spark):
 
 
 def test_empty_table(spark):
-    assert [table.collect() for table in mix_sources(frame(spark, [], FIELDS), {})] == [[], []]
+    assert [table.collect() for table in mix_sources(frame(spark, [], FIELDS), {})] == [[], [], []]

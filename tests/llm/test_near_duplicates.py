@@ -6,11 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelmill.llm import frames, near_duplicates, parity_sketch
+from reelmill.llm import blocks, frames, parity_sketch, tiles
 from reelmill.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
-from reelmill.llm.parity_sketch import Similarity, bit_sketches
+from reelmill.llm.parity_sketch import Similarity, bit_sketches, shingle_sets
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def families() -> list[tuple[int, str]]:
@@ -48,20 +48,23 @@ def all_groups(rows):
 
 
 def test_groups_equal_those_of_all_pairs(spark):
-    rows = ODD_ROWS + families()
+    one_id = [(50, prose(50, 60))] * 80 + [(51, edited(prose(51, 90), seed, 1)) for seed in range(30)]
+    rows = ODD_ROWS + families() + one_id + [(52, prose(51, 90))]
     assert_rows(similar_groups(with_clashes(documents(spark, rows), "component_id")), all_groups(rows))
 
 
 def test_groups_are_the_same_in_small_tiles_and_without_broadcasts(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 8_000)
-    monkeypatch.setattr(frames, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 8_000)
+    monkeypatch.setattr(tiles, "UNGRADED_SLICES", 1)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10_000)
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     assert_rows(similar_groups(documents(spark, families())), all_groups(families()))
 
 
 @pytest.mark.parametrize("percent", [60, 75])
 def test_no_link_is_lost(spark, monkeypatch, percent):
-    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 20_000)
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 20_000)
+    monkeypatch.setattr(tiles, "UNGRADED_SLICES", 1)
     first_of_set = {frozenset(shingles(text)): (doc_id, text) for doc_id, text in sorted(families(), reverse=True)}
     firsts = [(doc_id, first_of_set[frozenset(shingles(text))][0]) for doc_id, text in families()]
     links, copies = similar_pairs(documents(spark, families()), percent / 100)
@@ -69,6 +72,15 @@ def test_no_link_is_lost(spark, monkeypatch, percent):
     assert_rows(copies, [pair for pair in firsts if pair[0] != pair[1]])
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SHINGLES", 10_000)
+    texts = [prose(0, 104), *[f"{prose(0, 104)} {prose(seed, 22)}" for seed in range(1, 600)]]
+    packed = [found.tobytes() for found in shingle_sets([text.encode() for text in texts], 5)]
+    sets = frame(spark, enumerate(packed), "node BIGINT, shingles BINARY")
+    members = sets.selectExpr("0L AS centre", "node", "node AS label", "false AS tied")
+    assert tiles.in_tiles(members, sets, Similarity.at_least(0.75)).where("label > 0").count() == 599
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (30, edited(prose(8, 70), 0, 1)), (31, "ONE"), (None, "one")]
     docs = with_clashes(documents(spark, rows), "stays")

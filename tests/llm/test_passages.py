@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelmill.llm import frames
+from reelmill.llm import blocks
 from reelmill.llm.chunking import GEAR, cut_into_chunks, gear_hashes
 from reelmill.llm.passages import CHUNK_RADIUS, remove_repeated_passages
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -18,12 +18,12 @@ def chunk_sizes(text: bytes, radius: int) -> list[int]:
     gap = radius + 16
     hashes = rolled(bytes(gap) + text + bytes(gap))
     places = range(gap + 1, gap + len(text))
-    lowest = [at for at in places if min(hashes[at - radius : at]) > hashes[at] == min(hashes[at : at + radius + 1])]
+    lowest = [at for at in places if hashes[at - 1] > hashes[at] == min(hashes[at - radius : at + radius + 1])]
     return np.diff([gap, *lowest, gap + len(text)]).tolist() if text else []
 
 
 def test_chunks_equal_those_of_a_byte_by_byte_loop():
-    texts = [prose(1, 200).encode(), b"", b"a", b"\0" * 99, prose(2, 90).encode()]
+    texts = [prose(1, 200).encode(), b"", b"a", b"\0" * 99, b"so " * 40, prose(2, 90).encode()]
     assert gear_hashes(texts[0]).tolist() == rolled(texts[0])
     for radius in (1, 5, CHUNK_RADIUS):
         chunks, expected = cut_into_chunks(texts, radius), [chunk_sizes(text, radius) for text in texts]
@@ -38,7 +38,7 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 
 def test_passages_of_fifty_words_go_and_the_rest_stays(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     parts = {at: (prose(1000 + at, at % 40), prose(at % 100, 51), prose(2000 + at, 30)) for at in range(300)}
     clean = {at: (prose(at, 80), prose(999, 12), prose(5000 + at, 80)) for at in range(300, 400)}
     texts = {at: " ".join(own) for at, own in (parts | clean).items()}
@@ -62,6 +62,12 @@ def test_copies_self_repeats_and_text_without_spaces(spark):
     assert len(found[2]) < 100 and set(found[2]) <= set(f"é{unspaced}")
 
 
+def test_a_passage_of_one_repeated_word_is_found(spark):
+    rows = [(at, f"{prose(at, 40)} {'again ' * 51}{prose(10 + at, 40)}") for at in (1, 2)]
+    (later,) = remove_repeated_passages(documents(spark, rows)).where("doc_id = 2").collect()
+    assert later.n_passages == 1 and later.text.count("again") < 15
+
+
 def test_odd_rows_stay_as_they_are(spark):
     cleaned = remove_repeated_passages(with_clashes(documents(spark, [*ODD_ROWS, (None, prose(8, 70))]), "n_bytes"))
     assert_rows(cleaned.select("doc_id", "text"), [*ODD_ROWS, (None, "")])

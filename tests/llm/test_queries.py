@@ -48,7 +48,7 @@ def test_shards_report_size_and_checksum(spark, tmp_path):
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_path):
     clean = {100 + at: prose(100 + at, 120) for at in range(60)}
     question = prose(999, 20)
-    planted = {200: prose(200, 120).replace(" ", "$$$ "), 201: edited(clean[100], 0, 1), 202: clean[101]}
+    planted = {200: prose(200, 600).replace(" ", "$$$ "), 201: edited(clean[100], 0, 1), 202: clean[101]}
     planted[203] = f"{prose(203, 100)} {question}"
     rows = [(*row, None, f"source {place % 3}") for place, row in enumerate([*(clean | planted).items(), *ODD_ROWS])]
     folder = write_corpus(tmp_path, documents=rows, labels=[(key, 1, 0) for key in clean], benchmark=[(1, question)])
