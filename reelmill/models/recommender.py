@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.cooccurrence import most_similar
+from reelmill.operators.cooccurrence import most_similar, most_similar_in_baskets
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.ordering import number_rows
@@ -14,6 +14,7 @@ from reelmill.scratch import checkpoint, checkpoint_table
 LIKED_RATINGS = (4.0, 4.5, 5.0)
 MIN_SHARED_FANS = 3
 NEIGHBOURS = 10
+SPELL_FILMS = 32
 PLACES_PER_ROW = 1_000
 
 
@@ -28,10 +29,16 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     """``count`` unseen films, as place, movie_id and score, for each user who rated at least ``min_films``.
 
     A film's score is the share of all users who rated it plus its similarity to each film the user liked.
+    Films are similar if they are liked in the same *spells*: each user's likes in order of time, cut after every
+    ``SPELL_FILMS``. Every like counts, and meets a bounded number of others however active its user is.
+
     Users are never paired with all films. A film that is no neighbour of a liked one scores its share alone,
     so the best of those are among the ``count`` + (films seen) most popular, and the result is exact.
     """
-    rated = history.groupBy("user_id", "movie_id").agg(F.bool_or(F.col("rating").isin(*LIKED_RATINGS)).alias("liked"))
+    is_like = F.col("rating").isin(*LIKED_RATINGS)
+    rated = history.groupBy("user_id", "movie_id").agg(
+        F.bool_or(is_like).alias("liked"), F.min(F.when(is_like, F.col("rated_epoch"))).alias("liked_at")
+    )
     rated = checkpoint_table(rated)
     users = checkpoint(rated.groupBy("user_id").agg(F.count("*").alias("films_seen")))
     audiences = rated.groupBy("movie_id").agg(F.count("*").alias("raters"))
@@ -41,7 +48,7 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     active = users.where(F.col("films_seen") >= min_films)
     seen = HotKeys.from_sizes(active, ["user_id"], "films_seen").join(rated, active, spread_by="movie_id", how="semi")
     popularity = chart.select(F.col("movie_id").alias("similar_id"), "popularity")
-    neighbours = checkpoint(similar_films(history).select("movie_id", "similar_id", "similarity"))
+    neighbours = checkpoint(_liked_together(rated.where("liked")))
     neighbours = checkpoint_table(salted_join(neighbours, popularity, ["similar_id"], spread_by="movie_id"))
     near_liked = HotKeys.from_sizes(chart, ["movie_id"], "raters").join(seen.where("liked"), neighbours, "user_id")
 
@@ -62,6 +69,14 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     return best.select("user_id", "place", "movie_id", "score")
 
 
+def _liked_together(likes: DataFrame) -> DataFrame:
+    numbered = number_rows(likes.drop("liked"), ["liked_at", "movie_id"], "like_no", within=["user_id"])
+    spell = F.struct("user_id", F.ceil(F.col("like_no") / SPELL_FILMS).alias("spell_no"))
+    spells = checkpoint_table(numbered.select("movie_id", spell.alias("spell")))
+    similar = most_similar_in_baskets(spells, "movie_id", "spell", MIN_SHARED_FANS, NEIGHBOURS)
+    return similar.select("movie_id", F.col("other").alias("similar_id"), "similarity")
+
+
 def _chart_toppers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the most popular films that ``count`` of them are unseen."""
     last, first = F.col("films_seen") + count, F.col("first")

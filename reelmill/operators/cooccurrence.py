@@ -49,6 +49,25 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
         .agg((F.sum("weight") + F.col("shared_hubs")).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
+    return _best_partners(overlaps, item, count)
+
+
+def most_similar_in_baskets(df: DataFrame, item: str, basket: str, min_shared: int, count: int) -> DataFrame:
+    """``most_similar`` where the members are baskets of a few distinct items each, at a cost linear in the rows.
+
+    Neither column may hold nulls, and ``df`` should be cheap to read twice.
+    """
+    edges = df.select(F.col(item).alias("item"), F.col(basket).alias("basket"))
+    items = checkpoint(edges.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared))
+    entries = HotKeys.from_sizes(items, ["item"], "size").join(edges, items, spread_by="basket")
+    by_basket = entries.repartition(task_count(edges, EDGES_PER_TASK), "basket").groupBy("basket")
+    baskets = by_basket.agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("entries"))
+    sizes = (F.col("left.size") + F.col("right.size")).alias("sizes")
+    pairs = _pairs_within(baskets).groupBy(F.col("right.item").alias("low"), F.col("left.item").alias("high"), sizes)
+    return _best_partners(pairs.agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared), item, count)
+
+
+def _best_partners(overlaps: DataFrame, item: str, count: int) -> DataFrame:
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(item, "other")
     similarity = (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity")
     scored = overlaps.select(both_ways, "shared", similarity)
@@ -56,6 +75,12 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     return best.select(item, "place", "other", "shared", "similarity")
 
 
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    """Each of a short list's ``entries`` (``left``) with each before it (``right``)."""
+    placed = lists.where(F.size("entries") > 1).select("entries", F.posexplode("entries").alias("place", "left"))
+    return placed.select("left", F.explode(F.slice("entries", 1, F.col("place"))).alias("right"))
+
+
 def _entry() -> Column:
     """What an item brings to a pair, so that counted pairs need no further join."""
     return F.struct("item", "size", "hubs")
@@ -112,9 +137,6 @@ def _meetings(entries: DataFrame, tasks: int) -> DataFrame:
         .groupBy("member", "chunk", "chunks")
         .agg(F.collect_list("entry").alias("entries"))
     )
-    within = chunks.where(F.size("entries") > 1).select("entries", F.posexplode("entries").alias("place", "left"))
-    within = within.select("left", F.explode(F.slice("entries", 1, F.col("place"))).alias("right"))
-
     chunk, last_chunk = F.col("chunk"), F.col("chunks") - 1
     earlier = chunks.where(chunk < last_chunk).withColumn("later_chunk", F.explode(F.sequence(chunk + 1, last_chunk)))
     later = chunks.where(chunk > 0).select(
@@ -130,4 +152,4 @@ def _meetings(entries: DataFrame, tasks: int) -> DataFrame:
         .select(F.explode("entries").alias("left"), "later_entries")
         .select("left", F.explode("later_entries").alias("right"))
     )
-    return within.unionByName(across)
+    return _pairs_within(chunks).unionByName(across)

@@ -100,7 +100,9 @@ def test_predicted_ratings_equal_a_plain_loop(spark, tmp_path, like_a_cluster):
     assert_rows(predicted.select("user_id", "movie_id", "predicted"), expected)
 
 
-def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeypatch):
+@pytest.mark.parametrize("spell_films", [4, 32])
+def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeypatch, spell_films):
+    monkeypatch.setattr(recommender, "SPELL_FILMS", spell_films)
     monkeypatch.setattr(recommender, "PLACES_PER_ROW", 7)
     chance = np.random.default_rng(6)
     sizes = [30, 28, 22, *chance.integers(1, 12, size=40)]
@@ -109,10 +111,18 @@ def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeyp
         for user, size in enumerate(sizes)
         for movie in chance.permutation(30)[:size]
     }
-    rows = [(*pair, stars) for pair, stars in history.items()]
-    ratings = frame(spark, rows + rows[:9], "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
-    neighbours = recommender.similar_films(ratings).collect()
-    similarity = {(row.movie_id, row.similar_id): round(row.similarity, 7) for row in neighbours}
+    rows = [(*pair, stars, time) for time, (pair, stars) in enumerate(history.items())]
+    ratings = frame(spark, rows + rows[:9], "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT")
+    spells = {movie: set() for movie in range(30)}
+    for user in range(len(sizes)):
+        for place, movie in enumerate(movie for rater, movie, stars, _ in rows if (rater, stars) == (user, 5)):
+            spells[movie].add((user, place // spell_films))
+    similarity = {}
+    for movie, own in spells.items():
+        near = [(-len(own & its) / len(own | its), other) for other, its in spells.items() if len(own & its) >= 3]
+        nearest = [entry for entry in sorted(near) if entry[1] != movie][:10]
+        similarity |= {(movie, other): round(-score, 7) for score, other in nearest}
+    assert similarity
     raters = Counter(movie for _, movie in history)
     expected = []
     for user in (user for user, size in enumerate(sizes) if size >= 5):
