@@ -41,7 +41,12 @@ def _summarize(df: DataFrame, value: str, by: Sequence[str], build: Aggregate, m
 
 def distinct_estimates(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Per group, its exact ``value_count`` and a ``distinct_estimate`` that never exceeds it."""
-    summaries = _summarize(df, value, by, distinct_sketch, merged_estimate)
+
+    def sketch_of_hashes(values: Column) -> Column:
+        # The sketch would pass over empty text, which is a value like any other.
+        return distinct_sketch(F.when(F.isnotnull(values), F.xxhash64(values)))
+
+    summaries = _summarize(df, value, by, sketch_of_hashes, merged_estimate)
     return summaries.select(*by, "value_count", F.least("summary", "value_count").alias("distinct_estimate"))
 
 
