@@ -23,8 +23,9 @@ class FileSet(NamedTuple):
 
 
 def file_number(name: Column | str = "_metadata.file_name") -> Column:
-    """The delivery number in a file name, by default that of the file a row was read from."""
-    return F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint").alias("file_no")
+    """The delivery number in a URL-encoded file name, by default that of the file a row was read from."""
+    without_escapes = F.regexp_replace(name, r"%\p{XDigit}{2}", "%")
+    return F.regexp_extract(without_escapes, _FILE_NUMBER, 1).try_cast("bigint").alias("file_no")
 
 
 def describe_files(spark: SparkSession, *paths: str) -> list[FileSet]:

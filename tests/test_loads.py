@@ -199,7 +199,7 @@ def test_batches_are_consecutive_despite_gaps_and_stops(spark, data_dir, destina
 
 def test_files_with_the_same_number_or_none_are_audited_apart(tmp_path, destination):
     (tmp_path / "in").mkdir()
-    for name, lines in {"2024-03.csv": 1, "2025-03.csv": 2, "latest.csv": 3, "no lines.csv": 0}.items():
+    for name, lines in {"2024-03.csv": 1, "2025-03.csv": 2, "latest one.csv": 3, "no lines.csv": 0}.items():
         (tmp_path / "in" / name).write_text(f"{RATINGS_HEADER}\n" * bool(lines) + "1,2,3.0,4\n" * lines)
     audit = rating_loads.append_deliveries(str(tmp_path / "in"), destination)
     assert_rows(audit.select("file_no", "rows_loaded", "rows_after"), [(None, 3, 3), (None, 0, 3), (3, 1, 4), (3, 2, 6)])
