@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import true_ranges
-from reelmill.llm.frames import as_bytes, stored_bytes, text_function, unused_name
+from reelmill.llm.frames import as_bytes, per_worker, stored_bytes, text_function, unused_name
 from reelmill.llm.words import LETTERS_AND_DIGITS, Words, without_ranges
 from reelmill.scratch import checkpoint_table
 
@@ -90,13 +90,10 @@ def _scanner(items: DataFrame, window_words: int):
     collected = items.toArrow()
     texts = as_bytes(collected["text"])
     windows = _hash_windows(Words(texts, LETTERS_AND_DIGITS, lower=True), window_words)
-    shared = items.sparkSession.sparkContext.broadcast((collected["item_id"].to_pylist(), texts, windows))
-    opened: list[_WindowSet] = []
+    window_set = per_worker(items.sparkSession, _WindowSet, collected["item_id"].to_pylist(), texts, windows)
 
     def scan(documents: list[bytes], earlier: Sequence[dict] = ()):
-        if not opened:
-            opened.append(_WindowSet(*shared.value))
-        return _find_hits(Words(documents, LETTERS_AND_DIGITS, lower=True), opened[0], earlier)
+        return _find_hits(Words(documents, LETTERS_AND_DIGITS, lower=True), window_set(), earlier)
 
     return text_function(scan, FOUND)
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -52,6 +52,21 @@ def text_function(compute: Callable[..., Sequence], fields: str) -> Callable[...
     return F.arrow_udf(compute_batch, returns)
 
 
+def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
+    """Broadcast plain ``arguments`` of a bounded size. In a task, the function returned gives ``build(*arguments)``.
+
+    A Python worker keeps a broadcast from task to task, and with it what has been built and whatever that has learnt.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the struct's fields as columns. They replace columns of the same names."""
     names = df.select(struct).schema[0].dataType.names
