@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.llm.crowds import Crowds
 from reelmill.llm.frames import row_hash, unpack_row, whole_row
@@ -61,7 +62,9 @@ def read_shard(spark: SparkSession, path: str, shard: int) -> DataFrame:
 def _number_rows(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``row_no``, and the number of rows. Only keys are ranked; texts are shuffled once."""
     rows = docs.select("doc_id", whole_row(docs))
-    rows = rows.select(F.struct("doc_id", row_hash(rows).alias("row_hash")).alias("key"), "row")
+    # The key has the nullable fields that it will have when read back, or the join's cast would undo its partitioning.
+    key = F.struct("doc_id", row_hash(rows)).cast(StructType([rows.schema["doc_id"]]).add("hash", "long").toNullable())
+    rows = rows.select(key.alias("key"), "row")
     keys = checkpoint_table(rows.groupBy("key").agg(F.count("*").alias("copies")))
     firsts = running_total(keys, ["key"], "copies", "first_no")
     crowds = Crowds(firsts)

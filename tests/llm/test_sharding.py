@@ -7,7 +7,7 @@ import pytest
 from reelmill.llm.permutation import permute
 from reelmill.llm.sharding import assign_shards, read_shard, rows_at, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 ROWS = [(3 * at + 20, f"text {at % 7}") for at in range(500)]
 
@@ -38,6 +38,11 @@ def test_only_rows_and_seed_decide(spark, like_a_cluster):
     assert first != rows_of(assign_shards(documents(spark, ODD_ROWS + ROWS), 5, seed=1))
 
 
+def test_texts_are_shuffled_only_for_the_join_with_their_numbers(spark):
+    plan = plan_of(assign_shards(documents(spark, ROWS), 4))
+    assert "Exchange" not in plan.partition("ShuffledHashJoin")[0], plan
+
+
 def test_written_shards_hold_the_computed_rows_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS), 4), str(tmp_path / "out"), rows_per_file=50)
     pieces = [pq.read_table(piece) for piece in sorted((tmp_path / "out" / "shard=2").glob("piece=*"))]
