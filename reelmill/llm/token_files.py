@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelmill.llm.arrays import offsets
-from reelmill.llm.frames import as_bytes, runs
+from reelmill.llm.frames import as_bytes, per_worker, runs
 from reelmill.llm.tokenizing import TextEncoder, WordEncoder, reads_word_by_word
 from reelmill.llm.vbyte import decode, encode, joined_bytes, split_bytes
 from reelmill.operators.ordering import running_total
@@ -114,13 +114,11 @@ def _write(streams: DataFrame, path: str) -> None:
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: str) -> DataFrame:
     encoder_class = WordEncoder if reads_word_by_word(definition) else TextEncoder
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = per_worker(docs.sparkSession, encoder_class, definition, id_type)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for rows in (batch[run] for batch in batches for run in runs(batch["text"], TOKENIZER_RUN_BYTES)):
-            encoder = encoder or encoder_class(shared.value, id_type)
-            ids, bounds = encoder.encode(as_bytes(rows["text"]))
+            ids, bounds = encoder().encode(as_bytes(rows["text"]))
             ended = split_bytes(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ended})
 
