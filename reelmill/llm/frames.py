@@ -1,6 +1,7 @@
 """Ways to hand texts to Python in bounded pieces, and DataFrame helpers that the operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ from reelmill.llm.arrays import offsets, starts_run
 # Texts are worked on in runs that fit the processor's cache.
 RUN_BYTES = 2**19
 ROW_OVERHEAD_BYTES = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -33,6 +35,17 @@ def runs(values: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) -> Iter
     return (slice(*edges) for edges in pairwise([*firsts.tolist(), len(values)]))
 
 
+@contextmanager
+def batches_of(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    """For the actions inside the block, hand rows to Python in batches of about this size."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def text_function(compute: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
     """A column function of a text, and any further columns, that returns a struct with the DDL ``fields``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelmill.llm.arrays import offsets
-from reelmill.llm.frames import as_bytes, per_worker, runs
+from reelmill.llm.frames import as_bytes, batches_of, per_worker, runs
 from reelmill.llm.tokenizing import TextEncoder, WordEncoder, reads_word_by_word
 from reelmill.llm.vbyte import decode, encode, joined_bytes, split_bytes
 from reelmill.operators.ordering import running_total
@@ -32,8 +32,8 @@ VOCABULARY = "rank INT, token_id BIGINT, occurrences BIGINT"
 DOCUMENTS = "doc_id BIGINT, n_tokens BIGINT, control BINARY, data BINARY"
 PLAIN_IDS = "doc_id BIGINT, ids BINARY"
 
-# The longer a run of texts, the smaller the share of its words that are distinct.
-TOKENIZER_RUN_BYTES = 2**22
+# The more texts are encoded at once, the smaller the share of their words that are distinct, and the more memory.
+TOKENIZER_BATCH_BYTES = 2**22
 
 
 def default_tokenizer() -> str:
@@ -54,7 +54,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     id_type = "<u2" if id_count <= 2**16 else "<u4"
 
     staged = new_folder(spark, "token-ids")
-    _write(_tokenize(docs, definition, end_id, id_type), staged)
+    with batches_of(spark, TOKENIZER_BATCH_BYTES):
+        _write(_tokenize(docs, definition, end_id, id_type), staged)
     plain = spark.read.schema(PLAIN_IDS).parquet(staged)
 
     occurrences = _count_ids(plain, id_type, id_count)
@@ -117,7 +118,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: str) -> Da
     encoder = per_worker(docs.sparkSession, encoder_class, definition, id_type)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[run] for batch in batches for run in runs(batch["text"], TOKENIZER_RUN_BYTES)):
+        for rows in (batch[run] for batch in batches for run in runs(batch["text"], 2 * TOKENIZER_BATCH_BYTES)):
             ids, bounds = encoder().encode(as_bytes(rows["text"]))
             ended = split_bytes(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ended})

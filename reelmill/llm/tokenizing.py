@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelmill.llm.arrays import offsets
@@ -32,9 +33,8 @@ BYTE_KINDS = bytes(
     for byte in range(256)
 )
 
-# A task forgets the pieces that it has seen when they take about this much memory.
-MEMORY_BYTES = 2**27
-ENTRY_BYTES = 140
+# When the known pieces take more memory than this, the later half goes. Frequent pieces are seen early.
+MEMORY_BYTES = 2**24
 
 
 def reads_word_by_word(definition: str) -> bool:
@@ -75,8 +75,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str, id_type: str):
         super().__init__(definition, id_type)
         self.tokenize_word = self.tokenizer.model.tokenize
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
+        self.known_pieces = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = b" ".join([b"", *texts, b""]).replace(b"\n", b" ")
@@ -86,20 +85,24 @@ class WordEncoder(TextEncoder):
         cuts = np.flatnonzero(starts_piece)
         pieces = split_bytes(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
 
-        id_bytes, piece_bounds = joined_bytes(self._look_up(as_bytes(pieces.dictionary)).take(pieces.indices))
+        id_bytes, piece_bounds = joined_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         first_pieces = np.searchsorted(cuts, offsets([len(text) + 1 for text in texts]))
         return id_bytes.view(self.id_type), piece_bounds[first_pieces] // self.id_type.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        if self.known_bytes > MEMORY_BYTES:
-            self.known, self.known_bytes = {}, 0
-        found = list(map(self.known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        ids, bounds = self._flatten([self._ids(pieces[place]) for place in new])
-        for place, packed in zip(new, as_bytes(split_bytes(ids, bounds))):
-            found[place] = self.known[pieces[place]] = packed
-        self.known_bytes += ENTRY_BYTES * len(new) + 3 * ids.nbytes
-        return pa.array(found, pa.binary())
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. As columns, the known ones take a fifth of the memory of a dictionary."""
+        if self.known_pieces.nbytes + self.known_ids.nbytes > MEMORY_BYTES:
+            half = len(self.known_pieces) // 2
+            self.known_pieces, self.known_ids = self.known_pieces[:half], self.known_ids[:half]
+        wanted_at, rows = pc.index_in(self.known_pieces, pieces), np.full(len(pieces), -1)
+        rows[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid().to_numpy(zero_copy_only=False))
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self.known_pieces) + np.arange(len(new))
+        self.known_pieces = pa.concat_arrays([self.known_pieces, new])
+        self.known_ids = pa.concat_arrays([self.known_ids, split_bytes(*super().encode(as_bytes(new)))])
+        # Arrow would keep the memory of the replaced columns, though the next ones never fit into it.
+        pa.default_memory_pool().release_unused()
+        return self.known_ids.take(rows)
 
     def _ids(self, text: bytes) -> list[int]:
         word = text.lstrip()
