@@ -3,6 +3,9 @@
 Each task reduces its pages to one wrapper per host and structure. These are aligned in two levels, in an order that
 the structures themselves decide, so a host with a third of all pages is shared out like any other and the result
 doesn't depend on partitioning. Every page is then aligned with its host's wrapper to tell article from template.
+
+Every page counts, however large or unusual. A wrapper therefore grows with the distinct markup of its host, and so
+does the time that it takes to read one of the host's pages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,10 +24,6 @@ from reelmill.llm.wrappers import Pattern, align, from_json, read_page, to_json
 from reelmill.operators.joins import salted_join
 from reelmill.scratch import checkpoint_table
 
-# A structure that would take a wrapper beyond this size isn't added to it. Its pages are read whole all the same,
-# because aligning a page with a wrapper adds whatever the wrapper lacks.
-MAX_WRAPPER_PATTERNS = 1_000
-
 GROUPS_PER_HOST = 256
 WRAPPERS_PER_BATCH = 500
 MAX_BROADCAST_BYTES = 2**25
@@ -79,10 +78,6 @@ def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Pattern]]) -> Iterator
     return (pa.RecordBatch.from_pylist(list(batch), PARTIAL_LAYOUT) for batch in batched(rows, WRAPPERS_PER_BATCH))
 
 
-def _fits(wrapper: Pattern) -> bool:
-    return sum(1 for _ in wrapper.walk()) <= MAX_WRAPPER_PATTERNS
-
-
 def _reduce_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages of equal structure align slot by slot, in any order, so a task may merge those that it happens to have."""
     merged: dict[tuple[str, int], Pattern] = {}
@@ -90,10 +85,7 @@ def _reduce_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for host, page in zip(rows["host"].to_pylist(), as_bytes(rows["html"])):
             own, _ = read_page(tokenize(page.decode(errors="replace")), numbered=False)
             key = host, xxhash.xxh3_64_intdigest(own.expression().encode()) >> 1
-            if key in merged:
-                merged[key] = align(merged[key], own)
-            elif _fits(own):
-                merged[key] = own
+            merged[key] = align(merged[key], own) if key in merged else own
         if len(merged) >= WRAPPERS_PER_BATCH:
             yield from _as_batches(merged.items())
             merged.clear()
@@ -103,13 +95,9 @@ def _reduce_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _align_groups(partial: DataFrame) -> DataFrame:
     """One wrapper per host and ``group``, which becomes its ``structure``. Rows stream through in sorted order."""
 
-    def widen(wrapper: Pattern, further: Pattern) -> Pattern:
-        widened = align(wrapper, further)
-        return widened if _fits(widened) else wrapper
-
     def align_group(rows: Iterator[dict]) -> Pattern:
         by_structure = groupby(rows, lambda row: row["structure"])
-        return reduce(widen, (reduce(align, (from_json(row["wrapper"]) for row in same)) for _, same in by_structure))
+        return reduce(align, (reduce(align, (from_json(row["wrapper"]) for row in same)) for _, same in by_structure))
 
     def align_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

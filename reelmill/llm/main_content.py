@@ -34,9 +34,10 @@ def article_blocks(wrapper: Pattern) -> list[int]:
     slots = list(_content_slots(region))
     if parent and parent.label != PAGE and not any(_headlines(region)):
         slots += _headlines(parent)
-    varying = sum(slot.chars for slot in slots if slot.fixed_text is None)
-    if 2 * varying > sum(slot.chars for slot in slots):
-        slots = [slot for slot in slots if not slot.is_template()] + list(_headlines(region))
+    # The slots of a rare layout have had too few pages to vary, and are content all the same.
+    content = [slot for slot in slots if not slot.is_template()]
+    if 2 * sum(slot.chars for slot in content) > sum(slot.chars for slot in slots):
+        slots = content + list(_headlines(region))
     return sorted({block for slot in slots for block in slot.blocks})
 
 
@@ -75,7 +76,9 @@ def _marked_region(wrapper: Pattern) -> tuple[Pattern | None, Pattern]:
 
     def outermost(parent: Pattern, tag: str) -> Iterator[tuple[Pattern, Pattern]]:
         for part in _readable_parts(parent):
-            yield from [(parent, part)] if _tag(part) == tag else outermost(part, tag)
+            # An optional part that the page leaves empty belongs to another of the host's layouts.
+            if not part.optional or any(slot.blocks for slot in part.walk()):
+                yield from [(parent, part)] if _tag(part) == tag else outermost(part, tag)
 
     for tag in ("article", "main"):
         marked = [pair for pair in outermost(wrapper, tag) if _weight(pair[1]) or not pair[1].optional]

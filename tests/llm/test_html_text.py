@@ -12,7 +12,7 @@ from reelmill.llm import html_text
 from reelmill.llm.html_text import extract_main_text, infer_wrappers, main_text
 from reelmill.llm.html_tokens import tokenize
 from reelmill.llm.tables import SCHEMAS
-from reelmill.llm.wrappers import align, from_json, read_page, to_json
+from reelmill.llm.wrappers import TEMPLATE_PAGES, align, from_json, read_page, to_json
 from tests.llm.corpus import prose, table_rows, with_clashes
 from tests.support import assert_rows, frame, rows_of
 
@@ -47,6 +47,12 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
     )
 
 
+def irregular_blocks(number: int, count: int) -> tuple[list[str], list[str]]:
+    """Paragraphs that each have a class of their own, and their texts."""
+    texts = [prose(10_000 * number + at, 12) for at in range(count)]
+    return [f"<p class='{text}'>{text}</p>" for text in texts], texts
+
+
 def wrapper_of(*pages: str):
     return reduce(align, [read_page(tokenize(page), numbered=False)[0] for page in pages])
 
@@ -97,6 +103,27 @@ def test_articles_of_whole_sites(spark, like_a_cluster, monkeypatch, limits):
     assert rows_of(infer_wrappers(pages)) == rows_of(infer_wrappers(pages.repartition(5)))
 
 
+@pytest.mark.parametrize("page_count, block_count", [(80, 12), (6, 600)], ids=["many layouts", "large pages"])
+def test_every_page_of_a_varied_host_counts(spark, page_count, block_count):
+    rows, expected = [], []
+    for number in range(page_count):
+        blocks, texts = irregular_blocks(number, block_count)
+        # Just enough pages have the notice, so it stays if any of them is overlooked.
+        notice = f"<div>{prose(-777, 20)}</div>" * (number < TEMPLATE_PAGES)
+        rows.append((number, f"https://varied.example/{number}", f"<article>{notice}{''.join(blocks)}</article>"))
+        expected.append((number, "\n".join(texts)))
+    pages = frame(spark, rows, SCHEMAS["pages"])
+    assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
+    patterns = list(from_json(infer_wrappers(pages).first().wrapper).walk())
+    assert len(patterns) > 1_000 and sum(slot.texts for slot in patterns) == page_count * block_count + TEMPLATE_PAGES
+
+
+def test_the_article_element_of_another_layout_hides_no_text():
+    made = [site_page(layout, at) for layout in ("named", "split") for at in range(1, 9)]
+    wrapper = wrapper_of(*[page for page, _ in made])
+    assert [main_text(page, wrapper) for page, _ in made] == [text for _, text in made]
+
+
 def test_an_article_that_was_crawled_often_is_no_template():
     page, text = site_page("named", 3)
     crawls = [page.replace(prose(9003, 12), prose(crawl, 12)) for crawl in range(9)]
