@@ -11,9 +11,8 @@ As tags nest, so does the expression, and alignment goes level by level.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from difflib import SequenceMatcher
 from itertools import groupby
 
 import xxhash
@@ -25,9 +24,6 @@ PAGE, SLOT = "#page", "#text"
 # The most siblings that one turn of a repeated group can have.
 MAX_GROUP_LENGTH = 4
 
-# Lists of siblings with more possible pairs than this are aligned from their two ends only.
-MAX_ALIGNMENT_PAIRS = 40_000
-
 # A text counts as template once so many different pages have had it. Pages are told apart by their longest blocks,
 # so an article that was crawled many times, with whatever adverts, is one page.
 TEMPLATE_PAGES = 5
@@ -139,25 +135,62 @@ def _align_siblings(first: Sequence[Pattern], second: Sequence[Pattern]) -> list
         return list(map(align, first, second))
     first, second = _with_groups_of(second, first), _with_groups_of(first, second)
     aligned, done_first, done_second = [], 0, 0
-    for at_first, at_second, length in _equal_runs(_labels(first), _labels(second)):
+    for at_first, at_second in [*_partners(first, second), (len(first), len(second))]:
         mismatched = [*first[done_first:at_first], *second[done_second:at_second]]
         aligned += [part if part.optional else replace(part, optional=True) for part in mismatched]
-        done_first, done_second = at_first + length, at_second + length
+        done_first, done_second = at_first + 1, at_second + 1
         aligned += map(align, first[at_first:done_first], second[at_second:done_second])
     return aligned
 
 
-def _equal_runs(first: list[str], second: list[str]) -> list[tuple[int, int, int]]:
-    """Ascending (place in first, place in second, length), of which the last ends both lists."""
-    if len(first) * len(second) <= MAX_ALIGNMENT_PAIRS:
-        return SequenceMatcher(None, first, second, autojunk=False).get_matching_blocks()
+def _partners(first: Sequence[Pattern], second: Sequence[Pattern]) -> list[tuple[int, int]]:
+    """Ascending (place in first, place in second) of the siblings to align.
+
+    Those that open with the same text are paired first, so that a fixed text finds its slot among any number of
+    equal labels. The stretches between them are paired by label.
+    """
+    anchors = _common_subsequence(list(map(_opening, first)), list(map(_opening, second)))
+    pairs, done_first, done_second = [], 0, 0
+    for at_first, at_second in [*anchors, (len(first), len(second))]:
+        between = _common_subsequence(_labels(first[done_first:at_first]), _labels(second[done_second:at_second]))
+        pairs += [(done_first + left, done_second + right) for left, right in between]
+        pairs.append((at_first, at_second))
+        done_first, done_second = at_first + 1, at_second + 1
+    return pairs[:-1]
+
 
-    def equal_start(left: list[str], right: list[str]) -> int:
-        return next((at for at, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), min(len(left), len(right)))
+def _opening(pattern: Pattern) -> tuple[str, int] | None:
+    """The label and the text of the first slot below, if that text is fixed."""
+    slot = pattern
+    while slot.parts:
+        slot = slot.parts[0]
+    return None if slot.fixed_text is None else (pattern.label, slot.fixed_text)
 
-    head = equal_start(first, second)
-    tail = equal_start(first[head:][::-1], second[head:][::-1])
-    return [(0, 0, head), (len(first) - tail, len(second) - tail, tail)]
+
+def _common_subsequence(first: Sequence[Hashable], second: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """The ascending pairs of places of a longest common subsequence. None equals nothing.
+
+    A row of the usual table of lengths is one integer, with a zero bit wherever the length grows (Hyyrö, 2004).
+    """
+    shared = set(first).intersection(second) - {None}
+    if not shared:
+        return []
+    lefts, rights = ([at for at, key in enumerate(keys) if key in shared] for keys in (first, second))
+    masks = dict.fromkeys(shared, 0)
+    for bit, at in enumerate(lefts):
+        masks[first[at]] |= 1 << bit
+    rows = [(1 << len(lefts)) - 1]
+    for at in rights:
+        matches = rows[-1] & masks[second[at]]
+        rows.append(((rows[-1] + matches) | (rows[-1] - matches)) & rows[0])
+
+    pairs, width = [], len(lefts)
+    for at in reversed(rights):
+        width = (~rows.pop() & ((1 << width) - 1)).bit_length()
+        if width and (rows[-1] >> (width - 1)) & 1:
+            width -= 1
+            pairs.append((lefts[width], at))
+    return pairs[::-1]
 
 
 def _group(turn: Sequence[Pattern]) -> Pattern:

@@ -3,12 +3,13 @@
 import html
 import re
 from functools import reduce
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmill.llm import html_text
+from reelmill.llm import html_text, wrappers
 from reelmill.llm.html_text import extract_main_text, infer_wrappers, main_text
 from reelmill.llm.html_tokens import tokenize
 from reelmill.llm.tables import SCHEMAS
@@ -118,6 +119,32 @@ def test_every_page_of_a_varied_host_counts(spark, page_count, block_count):
     assert len(patterns) > 1_000 and sum(slot.texts for slot in patterns) == page_count * block_count + TEMPLATE_PAGES
 
 
+@pytest.mark.parametrize("with_lookalikes", [False, True])
+def test_short_and_very_long_pages_lose_the_same_notice(with_lookalikes):
+    pages, articles = [], []
+    for number, count in enumerate([4, 4, 4, 4, 4, 300, 1500, 700]):
+        blocks, texts = irregular_blocks(number, count)
+        if with_lookalikes:
+            blocks[::4] = [f"<div>{text}</div>" for text in texts[::4]]
+        blocks.insert(count // 8 * 4 + 2, f"<div>{prose(-777, 20)}</div>")
+        pages.append(f"<article>{''.join(blocks)}</article>")
+        articles.append(texts)
+    wrapper = wrapper_of(*pages)
+    assert [main_text(page, wrapper).splitlines() for page in pages] == articles
+
+
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.sampled_from([None, *"abcd"]), max_size=40)] * 2)
+def test_as_many_siblings_are_paired_as_can_be(first, second):
+    lengths = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
+    for (row, left), (at, right) in product(enumerate(first), enumerate(second)):
+        paired = lengths[row][at] + (left is not None and left == right)
+        lengths[row + 1][at + 1] = max(paired, lengths[row][at + 1], lengths[row + 1][at])
+    pairs = wrappers._common_subsequence(first, second)
+    assert len(pairs) == lengths[-1][-1] and all(first[left] == second[right] for left, right in pairs)
+    assert all(before[0] < after[0] and before[1] < after[1] for before, after in pairwise(pairs))
+
+
 def test_the_article_element_of_another_layout_hides_no_text():
     made = [site_page(layout, at) for layout in ("named", "split") for at in range(1, 9)]
     wrapper = wrapper_of(*[page for page, _ in made])
