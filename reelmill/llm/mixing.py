@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.crowds import Crowds
-from reelmill.llm.frames import MAX_BROADCAST_ROWS, row_hash, text_function, unpack_row, whole_row
+from reelmill.llm.frames import MAX_BROADCAST_ROWS, row_hash, text_function, unpack_row, unused_name, whole_row
 from reelmill.llm.permutation import permute
 from reelmill.llm.words import Words
 from reelmill.operators.ordering import running_total
@@ -44,8 +44,9 @@ MAX_BLOCKS = 5 * 10**8
 class Mix(NamedTuple):
     """The mixed ``rows``, the ``sources`` as (source, source_size, target), and the ``usage`` of every input row.
 
-    ``usage`` adds the ``source_size`` and ``target`` of the row's source and its ``places`` as (shard, slot), one for
-    each time that the mix has it. Equal rows may all name the places of the first of them.
+    ``usage`` adds the row's ``size``, the ``source_size`` and ``target`` of its source, the size ``taken`` from it as
+    measured on the rows in the shards, and its ``places`` as (shard, slot), one for each time that the mix has it.
+    Equal rows may all name the places of the first of them.
     """
 
     rows: DataFrame
@@ -119,7 +120,7 @@ def mix_sources(
         .withColumn("slot", F.row_number().over(local_order).cast("bigint") - 1)
     )
     sources = spark.createDataFrame(plan.select(["source", "source_size", "target"]))
-    return Mix(unpack_row(drawn, "epoch", "shard", "slot"), sources, _usage(blocked, drawn))
+    return Mix(unpack_row(drawn, "epoch", "shard", "slot"), sources, _usage(blocked, sized, drawn, size))
 
 
 def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,12 +208,17 @@ def _closest_subset(documents: Sequence[tuple[int, int]], wanted: int) -> list[i
     return [*taken, smallest_left[1]] if smallest_left and smallest_left[0] < 2 * wanted else taken
 
 
-def _usage(blocked: DataFrame, drawn: DataFrame) -> DataFrame:
-    row = "source_no", "key"
-    by_epoch = drawn.repartition(*row).groupBy(*row, "epoch").agg(F.min(F.struct("shard", "slot")).alias("place"))
-    places = by_epoch.groupBy(*row).agg(F.sort_array(F.collect_list("place")).alias("places"))
-    used = blocked.join(places, list(row), "left").withColumn("places", F.coalesce("places", F.array()))
-    return unpack_row(used, "source_size", "target", "places")
+def _usage(blocked: DataFrame, sized: DataFrame, drawn: DataFrame, size: Column) -> DataFrame:
+    draw = unused_name(unpack_row(drawn), "draw")
+    placed = drawn.withColumn(draw, F.struct("key", "epoch", F.struct("shard", "slot").alias("place")))
+    measured = unpack_row(placed, draw).select(f"{draw}.*", size.alias("size")).repartition("key")
+    by_epoch = measured.groupBy("key", "epoch").agg(F.min("place").alias("place"), F.max("size").alias("size"))
+    places = F.sort_array(F.collect_list("place")).alias("places")
+    uses = by_epoch.groupBy("key").agg(F.sum("size").alias("taken"), places)
+    sizes = sized.groupBy("key").agg(F.max("size").alias("size"))
+    used = blocked.join(sizes.hint("merge"), "key").join(uses.hint("merge"), "key", "left")
+    used = used.withColumns({"taken": F.zeroifnull("taken"), "places": F.coalesce("places", F.array())})
+    return unpack_row(used, "size", "source_size", "target", "taken", "places")
 
 
 def _draw_blocks(spark: SparkSession, quotas: np.ndarray, blocks: np.ndarray, shards: int, seed: int) -> DataFrame:

@@ -7,14 +7,14 @@ from reelmill.llm.backoff import score_corpus
 from reelmill.llm.decontamination import find_contamination
 from reelmill.llm.html_text import extract_main_text
 from reelmill.llm.licenses import find_licenses
-from reelmill.llm.mixing import mix_sources, repeating_weights, word_count
+from reelmill.llm.mixing import mix_sources, repeating_weights
 from reelmill.llm.near_duplicates import similar_groups
 from reelmill.llm.passages import remove_repeated_passages
 from reelmill.llm.quality import assess_quality, fit_log_ratios
 from reelmill.llm.sharding import assign_shards
 from reelmill.llm.tables import read_table
 from reelmill.llm.token_files import default_tokenizer, index_token_files, write_token_files
-from reelmill.scratch import checkpoint_table, new_folder
+from reelmill.scratch import new_folder
 
 SOURCE_WEIGHTS = repeating_weights(3, 1, 2)
 SHARDS = 24
@@ -42,11 +42,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and the ``places`` in the shards to which they go."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = checkpoint_table(docs.select("doc_id", "source", word_count("text").alias("size")))
-    usage = mix_sources(sized, SOURCE_WEIGHTS, size=F.col("size")).usage
-    taken = (F.col("size") * F.size("places")).alias("taken")
-    return usage.select("doc_id", "size", "source_size", "target", taken, "source", "places")
+    usage = mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "places")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

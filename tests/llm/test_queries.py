@@ -1,13 +1,14 @@
 """The ready-made queries and the pipeline, on the sample tables, on planted rows and on empty tables."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
 import corpus_pipeline
 from reelmill.llm import queries, queries_sql
+from reelmill.llm.mixing import mix_sources
 from reelmill.llm.tables import SCHEMAS, read_table
 from reelmill.scratch import checkpoint_table
 from tests.llm.corpus import ODD_ROWS, edited, prose, table_rows, with_clashes, write_corpus
@@ -39,6 +40,17 @@ def test_the_mix_reports_what_it_takes_from_every_document(spark, sample_dir):
     assert all(words == pytest.approx(target, rel=0.01) for (_, target), words in taken.items())
 
 
+def test_the_mix_reports_where_the_whole_documents_went(spark, tmp_path):
+    rows = [(at, prose(at, 1 + at % 9), None, f"source {at % 3}") for at in range(600)]
+    folder = write_corpus(tmp_path, documents=rows)
+    taken, places = Counter(), defaultdict(list)
+    for row in mix_sources(read_table(spark, folder, "documents"), queries.SOURCE_WEIGHTS).rows.collect():
+        taken[row.doc_id] += len(row.text.split())
+        places[row.doc_id].append((row.shard, row.slot))
+    reported = queries.source_mix(spark, folder).select("doc_id", "taken", "places").collect()
+    assert sorted(reported) == [(at, taken[at], sorted(places[at])) for at in range(600)]
+
+
 def test_shards_report_size_and_checksum(spark, tmp_path):
     shards = queries.shuffled_shards(spark, write_corpus(tmp_path, documents=[(1, "é"), (2, None)]))
     expected = [(1, 10, zlib.crc32("é".encode()), "rows", 0, None), (2, 8, 0, "rows", 0, None)]
