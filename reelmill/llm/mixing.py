@@ -7,7 +7,7 @@
    hypergeometric distribution. Draws are seeded by the node, so every shard finds its own share by itself.
 4. A shard takes that stretch of each source's permuted blocks, which no other shard takes, and shuffles its rows.
 
-The driver holds one row and one block's sizes per source, as the caller holds one weight per source.
+Only a few numbers per source are collected, as the caller holds one weight per source.
 """
 
 import math
@@ -103,7 +103,8 @@ def mix_sources(
     keyed, sized = crowds.scattered(keyed.drop("size")), crowds.scattered(sized)
 
     plan = _plan_sources(sized, weights, share, max_epochs)
-    plan = _with_quotas(plan, _in_blocks(sized, plan))
+    last_parts = checkpoint_table(_last_parts(_in_blocks(sized, plan), len(plan)))
+    plan = _with_quotas(plan, last_parts)
     quotas = plan["quota"].to_numpy()
     shards = shards or max(MIN_SHARDS, math.ceil(sum(plan["target"].to_pylist()) / SHARD_WORDS))
     draws = _lookup(_draw_blocks(spark, quotas, plan["blocks"].to_numpy(), shards, seed), quotas.sum())
@@ -113,7 +114,8 @@ def mix_sources(
     is_last_draw = F.col("epoch") * F.col("blocks") + F.col("block") == F.col("quota") - 1
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch"), "key", "epoch")
     drawn = (
-        blocked.withColumn("in_last_part", in_last_part)
+        blocked.join(_lookup(last_parts, len(plan) * BLOCK_ROWS), ["source_no", "block"], "left")
+        .withColumn("in_last_part", in_last_part)
         .join(draws, ["source_no", "block"])
         .where(F.col("in_last_part") | ~is_last_draw)
         .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
@@ -172,8 +174,21 @@ def _in_blocks(keyed: DataFrame, plan: pa.Table) -> DataFrame:
     return keyed.join(planned, F.equal_null("source", "planned")).withColumn("block", F.pmod("key", "blocks"))
 
 
-def _with_quotas(plan: pa.Table, sized: DataFrame) -> pa.Table:
-    """Add each source's ``quota`` of blocks and, if it takes the last only in part, that part's ``last_keys``."""
+def _with_quotas(plan: pa.Table, last_parts: DataFrame) -> pa.Table:
+    """Add each source's ``quota`` of blocks: those of its whole epochs, and all up to that of its last part."""
+    last_blocks = last_parts.select("source_no", "block").toArrow()
+    quotas = plan["whole_epochs"].to_numpy() * plan["blocks"].to_numpy()
+    quotas[last_blocks["source_no"].to_numpy()] += last_blocks["block"].to_numpy() + 1
+    return plan.append_column("quota", pa.array(quotas))
+
+
+def _last_parts(sized: DataFrame, source_count: int) -> DataFrame:
+    """For each source whose target ends within an epoch, its last ``block`` and the ``last_keys`` taken from that."""
+
+    def choose(contents: pa.Array, wanted: pa.Array) -> pa.Array:
+        documents = ([(entry["size"], entry["key"]) for entry in block.as_py()] for block in contents)
+        return pa.array(map(_closest_subset, documents, wanted.to_pylist()), pa.list_(pa.int64()))
+
     blocks = sized.groupBy("source_no", "further_words", "block").agg(F.sum("size").alias("words"))
     wanted = F.col("further_words") - F.col("before")
     last_blocks = (
@@ -182,18 +197,14 @@ def _with_quotas(plan: pa.Table, sized: DataFrame) -> pa.Table:
         .select("source_no", "block", wanted.alias("wanted"))
     )
     contents = (
-        sized.join(_lookup(last_blocks, len(plan)), ["source_no", "block"])
+        sized.join(_lookup(last_blocks, source_count), ["source_no", "block"])
         .groupBy("source_no", "block", "wanted", "key")
         .agg(F.sum("size").alias("size"))
         .groupBy("source_no", "block", "wanted")
-        .agg(F.collect_list(F.struct("size", "key")))
+        .agg(F.collect_list(F.struct("size", "key")).alias("documents"))
     )
-    quotas, last_keys = plan["whole_epochs"].to_numpy() * plan["blocks"].to_numpy(), [None] * len(plan)
-    for source_no, block, words, documents in contents.collect():
-        quotas[source_no] += block + 1
-        last_keys[source_no] = _closest_subset(documents, words)
-    with_quota = plan.append_column("quota", pa.array(quotas))
-    return with_quota.append_column("last_keys", pa.array(last_keys, pa.list_(pa.int64())))
+    last_keys = F.arrow_udf(choose, "ARRAY<BIGINT>")("documents", "wanted")
+    return contents.select("source_no", "block", last_keys.alias("last_keys"))
 
 
 def _closest_subset(documents: Sequence[tuple[int, int]], wanted: int) -> list[int]:

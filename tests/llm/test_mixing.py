@@ -59,6 +59,30 @@ def test_only_rows_and_seed_decide(spark, like_a_cluster, monkeypatch):
     assert first == mixed(frame(spark, ROWS[::-1], FIELDS).repartition(5), 0) != mixed(frame(spark, ROWS, FIELDS), 1)
 
 
+def test_small_sources_are_trimmed_without_collecting_their_documents(spark, monkeypatch):
+    docs = frame(spark, [(at, "word", f"source {at % 30}") for at in range(3000)], FIELDS)
+    collected = []
+
+    def watched(action, as_rows):
+        def run(df):
+            result = action(df)
+            collected.extend(as_rows(result))
+            return result
+
+        return run
+
+    def value_count(value):
+        parts = list(value.values()) if isinstance(value, dict) else value
+        return sum(map(value_count, parts)) if isinstance(parts, list | tuple) else 1
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "collect", watched(type(docs).collect, list))
+        patch.setattr(type(docs), "toArrow", watched(type(docs).toArrow, lambda table: table.to_pylist()))
+        mix = mix_sources(docs, repeating_weights(1), share=0.5)
+    assert value_count(collected) <= 10 * 30
+    assert_rows(mix.rows.groupBy("source").count(), [(f"source {at}", 50) for at in range(30)])
+
+
 def test_odd_rows_are_repeated_whole(spark):
     rows = [(*row, None) for row in ODD_ROWS]
     docs = with_clashes(frame(spark, [*rows, (50, None, "wordless")], FIELDS), "slot", "quota", "target")
