@@ -52,21 +52,6 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     return _best_partners(overlaps, item, count)
 
 
-def most_similar_in_baskets(df: DataFrame, item: str, basket: str, min_shared: int, count: int) -> DataFrame:
-    """``most_similar`` where the members are baskets of a few distinct items each, at a cost linear in the rows.
-
-    Neither column may hold nulls, and ``df`` should be cheap to read twice.
-    """
-    edges = df.select(F.col(item).alias("item"), F.col(basket).alias("basket"))
-    items = checkpoint(edges.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared))
-    entries = HotKeys.from_sizes(items, ["item"], "size").join(edges, items, spread_by="basket")
-    by_basket = entries.repartition(task_count(edges, EDGES_PER_TASK), "basket").groupBy("basket")
-    baskets = by_basket.agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("entries"))
-    sizes = (F.col("left.size") + F.col("right.size")).alias("sizes")
-    pairs = _pairs_within(baskets).groupBy(F.col("right.item").alias("low"), F.col("left.item").alias("high"), sizes)
-    return _best_partners(pairs.agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared), item, count)
-
-
 def _best_partners(overlaps: DataFrame, item: str, count: int) -> DataFrame:
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(item, "other")
     similarity = (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity")

@@ -100,9 +100,15 @@ def test_predicted_ratings_equal_a_plain_loop(spark, tmp_path, like_a_cluster):
     assert_rows(predicted.select("user_id", "movie_id", "predicted"), expected)
 
 
-@pytest.mark.parametrize("spell_films", [4, 32])
-def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeypatch, spell_films):
-    monkeypatch.setattr(recommender, "SPELL_FILMS", spell_films)
+def test_likes_meet_however_far_apart_they_are_in_a_history(spark):
+    # Three users like film 1 first and film 2 last, with forty films of their own in between.
+    likes = {user: [1, *range(100 * user, 100 * user + 40), 2] for user in (1, 2, 3)} | {4: [1]}
+    rows = [(user, movie, 5.0, time) for user, movies in likes.items() for time, movie in enumerate(movies, 1)]
+    ratings = frame(spark, rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT")
+    assert_rows(recommender.recommend(ratings, count=1, min_films=1).where("user_id = 4"), [(4, 1, 2, 3 / 4 + 3 / 4)])
+
+
+def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(recommender, "PLACES_PER_ROW", 7)
     chance = np.random.default_rng(6)
     sizes = [30, 28, 22, *chance.integers(1, 12, size=40)]
@@ -113,13 +119,10 @@ def test_recommendations_equal_scoring_every_film(spark, like_a_cluster, monkeyp
     }
     rows = [(*pair, stars, time) for time, (pair, stars) in enumerate(history.items())]
     ratings = frame(spark, rows + rows[:9], "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_epoch BIGINT")
-    spells = {movie: set() for movie in range(30)}
-    for user in range(len(sizes)):
-        for place, movie in enumerate(movie for rater, movie, stars, _ in rows if (rater, stars) == (user, 5)):
-            spells[movie].add((user, place // spell_films))
+    fans = {movie: {user for user, rated, stars, _ in rows if (rated, stars) == (movie, 5)} for movie in range(30)}
     similarity = {}
-    for movie, own in spells.items():
-        near = [(-len(own & its) / len(own | its), other) for other, its in spells.items() if len(own & its) >= 3]
+    for movie, own in fans.items():
+        near = [(-len(own & its) / len(own | its), other) for other, its in fans.items() if len(own & its) >= 3]
         nearest = [entry for entry in sorted(near) if entry[1] != movie][:10]
         similarity |= {(movie, other): round(-score, 7) for score, other in nearest}
     assert similarity
