@@ -2,17 +2,22 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.statistics import clip
-from reelmill.operators.bipartite import PASSES_PER_CHECKPOINT, passes_between
+from reelmill.functions.statistics import clip, sums
+from reelmill.operators.bipartite import MAX_BROADCAST_BYTES, PASSES_PER_CHECKPOINT, passes_between
 from reelmill.operators.joins import HotKeys
-from reelmill.plans.ratings import SCALE
+from reelmill.operators.ordering import running_total
+from reelmill.operators.reshape import union_all
+from reelmill.plans.ratings import SCALE, pairs_by_user
 from reelmill.scratch import checkpoint, checkpoint_table
 
 FILM_DAMPING = 10
 USER_DAMPING = 5
+MAX_BROADCAST_FILMS = MAX_BROADCAST_BYTES // 8
 
 
 @dataclass(frozen=True)
@@ -31,23 +36,12 @@ class RatingOffsets:
         """
         if iterations < 1:
             raise ValueError("at least one iteration is needed")
-        per_pair = ratings.groupBy("user_id", "movie_id")
-        pairs = checkpoint_table(per_pair.agg(F.count("*").alias("rows"), F.sum("rating").alias("stars")))
-        mean = pairs.agg(F.sum("stars") / F.sum("rows")).first()[0] or sum(SCALE) / len(SCALE)
-
-        def offset(other_offset: Column, damping: int) -> Column:
-            return F.sum(F.col("stars") - F.col("rows") * (other_offset + mean)) / (F.sum("rows") + damping)
-
-        film_offset = offset(F.col("user_offset"), FILM_DAMPING).alias("film_offset")
-        user_offset = offset(F.col("film_offset"), USER_DAMPING).alias("user_offset")
-        films = pairs.withColumn("user_offset", F.lit(0.0)).groupBy("movie_id").agg(film_offset)
-        with passes_between(pairs, few="movie_id", many="user_id") as (to_users, to_films):
-            for iteration in range(1, iterations):
-                if 2 * iteration % PASSES_PER_CHECKPOINT == 0:
-                    films = checkpoint(films)
-                films = to_films(to_users(films).agg(user_offset)).agg(film_offset)
-            films = checkpoint_table(films)
-            return cls(mean, films, checkpoint_table(to_users(films).agg(user_offset)))
+        films = checkpoint_table(_totals(ratings, "movie_id"))
+        film_count, mean = films.agg(F.count("*"), F.sum("stars") / F.sum("rows")).first()
+        mean = mean or sum(SCALE) / len(SCALE)
+        if film_count > MAX_BROADCAST_FILMS:
+            return cls(mean, *_alternate_by_joins(ratings, mean, iterations))
+        return cls(mean, *_alternate_by_broadcast(ratings, films, mean, iterations))
 
     def predict(self, ratings: DataFrame) -> DataFrame:
         """Add ``predicted``, within the rating scale. A film or user that wasn't seen has no offset."""
@@ -56,3 +50,79 @@ class RatingOffsets:
             joined = HotKeys.count(ratings, [key]).join(joined, offsets, spread_by="src_order", how="left")
         predicted = F.round(F.zeroifnull("film_offset") + F.zeroifnull("user_offset") + self.mean, 6)
         return joined.select(*ratings.columns, clip(predicted, min(SCALE), max(SCALE)).alias("predicted"))
+
+
+def _totals(ratings: DataFrame, *keys: str) -> DataFrame:
+    return ratings.groupBy(*keys).agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
+
+
+def _alternate_by_broadcast(
+    ratings: DataFrame, films: DataFrame, mean: float, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The film and user offsets, by one scan of the users' histories per iteration. Only sums per film are shuffled."""
+    left_over = (F.col("stars") - F.col("rows") * mean).alias("left_over")
+    numbered = running_total(films, ["movie_id"], F.lit(1), "film_no")
+    films = checkpoint_table(numbered.select("movie_id", F.col("film_no").cast("int"), "rows", left_over))
+    histories = checkpoint_table(
+        pairs_by_user(ratings, films.select("movie_id", "film_no"))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("film_no", "rows")).alias("rated"), *sums("rows", "stars"))
+        .select("user_id", "rows", left_over, "rated.film_no", F.col("rated.rows").alias("repeats"))
+    )
+    film_offset = (F.sum("left_over") / (F.sum("rows") + FILM_DAMPING)).alias("film_offset")
+
+    def film_offsets(*corrections: DataFrame) -> DataFrame:
+        return union_all([films, *corrections]).groupBy("film_no").agg(F.max("movie_id").alias("movie_id"), film_offset)
+
+    offsets = film_offsets()
+    for _ in range(1, iterations):
+        offsets = film_offsets(_fit_users(histories, offsets)[1])
+    offsets = checkpoint_table(offsets)
+    return offsets.drop("film_no"), checkpoint_table(_fit_users(histories, offsets)[0])
+
+
+def _fit_users(histories: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The user offsets that follow from those of the films, and what they take from each film's ``left_over``."""
+    in_order = films.select("film_no", "film_offset").toArrow().sort_by("film_no")
+    film_offsets = films.sparkSession.sparkContext.broadcast(in_order["film_offset"].to_numpy())
+
+    def fitted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        film, repeats = (batch[name].flatten().to_numpy() for name in ("film_no", "repeats"))
+        user = batch["film_no"].value_parent_indices().to_numpy()
+        explained = np.bincount(user, repeats * film_offsets.value[film], len(batch))
+        offsets = (batch["left_over"].to_numpy() - explained) / (batch["rows"].to_numpy() + USER_DAMPING)
+        return offsets, film, repeats * offsets[user]
+
+    def per_user(batches):
+        for batch in batches:
+            yield pa.record_batch({"user_id": batch["user_id"], "user_offset": fitted(batch)[0]})
+
+    def per_film(batches):
+        taken = np.zeros(len(film_offsets.value))
+        for _, film, amounts in map(fitted, batches):
+            np.add.at(taken, film, amounts)
+        touched = np.flatnonzero(taken)
+        yield pa.record_batch({"film_no": touched.astype(np.int32), "left_over": -taken[touched]})
+
+    user_columns = histories.select("user_id").schema.add("user_offset", "double")
+    corrections = histories.drop("user_id").mapInArrow(per_film, "film_no INT, left_over DOUBLE")
+    return histories.mapInArrow(per_user, user_columns), corrections
+
+
+def _alternate_by_joins(ratings: DataFrame, mean: float, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """The same offsets, for more films than one number each can be broadcast for."""
+    pairs = checkpoint_table(_totals(ratings, "user_id", "movie_id"))
+
+    def offset(other_offset: Column, damping: int) -> Column:
+        return F.sum(F.col("stars") - F.col("rows") * (other_offset + mean)) / (F.sum("rows") + damping)
+
+    film_offset = offset(F.col("user_offset"), FILM_DAMPING).alias("film_offset")
+    user_offset = offset(F.col("film_offset"), USER_DAMPING).alias("user_offset")
+    films = pairs.withColumn("user_offset", F.lit(0.0)).groupBy("movie_id").agg(film_offset)
+    with passes_between(pairs, few="movie_id", many="user_id") as (to_users, to_films):
+        for iteration in range(1, iterations):
+            if 2 * iteration % PASSES_PER_CHECKPOINT == 0:
+                films = checkpoint(films)
+            films = to_films(to_users(films).agg(user_offset)).agg(film_offset)
+        films = checkpoint_table(films)
+        return films, checkpoint_table(to_users(films).agg(user_offset))

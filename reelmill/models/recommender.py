@@ -7,7 +7,7 @@ from reelmill.operators.cooccurrence import most_similar
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.ordering import number_rows
-from reelmill.operators.partitioning import task_count
+from reelmill.operators.partitioning import task_count, tasks_for
 from reelmill.operators.reshape import union_all
 from reelmill.scratch import checkpoint, checkpoint_table
 
@@ -31,19 +31,23 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     Users are never paired with all films. A film that is no neighbour of a liked one scores its share alone,
     so the best of those are among the ``count`` + (films seen) most popular, and the result is exact.
     """
-    rated = history.groupBy("user_id", "movie_id").agg(F.bool_or(F.col("rating").isin(*LIKED_RATINGS)).alias("liked"))
-    rated = checkpoint_table(rated)
-    users = checkpoint(rated.groupBy("user_id").agg(F.count("*").alias("films_seen")))
+    spark, row_count = history.sparkSession, history.count()
+    tasks = tasks_for(spark, row_count)
+    marked = history.select("user_id", "movie_id", F.col("rating").isin(*LIKED_RATINGS).alias("liked"))
+    per_pair = marked.repartition(tasks, "user_id", "movie_id").groupBy("user_id", "movie_id")
+    rated = checkpoint_table(per_pair.agg(F.bool_or("liked").alias("liked")))
+    users = checkpoint(rated.repartition(tasks, "user_id").groupBy("user_id").agg(F.count("*").alias("films_seen")))
     audiences = rated.groupBy("movie_id").agg(F.count("*").alias("raters"))
     chart = checkpoint_table(number_rows(audiences, [F.desc("raters"), "movie_id"], "chart_place"))
     chart = chart.withColumn("popularity", F.col("raters") / max(users.count(), 1))
 
     active = users.where(F.col("films_seen") >= min_films)
-    seen = HotKeys.from_sizes(active, ["user_id"], "films_seen").join(rated, active, spread_by="movie_id", how="semi")
+    seen = HotKeys.from_sizes(active, ["user_id"], "films_seen", tasks).join(rated, active, "movie_id", how="semi")
     popularity = chart.select(F.col("movie_id").alias("similar_id"), "popularity")
-    neighbours = checkpoint(similar_films(history).select("movie_id", "similar_id", "similarity"))
+    neighbours = checkpoint_table(similar_films(history).select("movie_id", "similar_id", "similarity"))
     neighbours = checkpoint_table(salted_join(neighbours, popularity, ["similar_id"], spread_by="movie_id"))
-    near_liked = HotKeys.from_sizes(chart, ["movie_id"], "raters").join(seen.where("liked"), neighbours, "user_id")
+    hot_films = HotKeys.from_sizes(chart, ["movie_id"], "raters", tasks)
+    near_liked = hot_films.join(seen.where("liked"), neighbours, spread_by="user_id")
 
     evidence = [
         _chart_toppers(active, chart, count),
@@ -54,6 +58,8 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     affinity = F.zeroifnull(F.sum(F.col("similarity").cast("decimal(8,7)"))).cast("double")
     scored = (
         union_all(evidence)
+        # About half of all ratings are likes, which bring their neighbours. One shuffle serves the sums and the ranks.
+        .repartition(tasks_for(spark, row_count * NEIGHBOURS // 2), "user_id")
         .groupBy("user_id", "movie_id")
         .agg((F.max("popularity") + affinity).alias("score"), F.max("seen").alias("seen"))
         .where(F.isnull("seen"))

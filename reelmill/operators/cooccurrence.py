@@ -6,20 +6,26 @@ the square of their number, least of all in one task:
 - Items with too few members and members with a single item can't matter and are dropped first.
 - The ``HUB_COUNT`` most active members are never expanded into pairs. Each item carries a bit mask of its hubs,
   from which shared hubs are counted, and partners that share only hubs are found from the masks alone.
-- Any other long list is cut into tiles, which different tasks count ahead of the shuffle.
+- Any other long list is cut into tiles, which different tasks work on.
+
+Most pairs meet only once, so pairs aren't shuffled to be counted. Items are ranked by size, each is sent the packed
+ranks of the larger items that it meets, and its task unpacks and counts them. A popular item thus gets few rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.functions.statistics import count_total
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys
-from reelmill.operators.partitioning import task_count
-from reelmill.scratch import checkpoint, checkpoint_table
+from reelmill.operators.ordering import number_rows
+from reelmill.operators.partitioning import tasks_for
+from reelmill.scratch import checkpoint_table
 
 HUB_COUNT = 10
 TILE_SIDE = 256
-EDGES_PER_TASK = 50_000
+# About so many packed ranks take the room of one row.
+RANKS_PER_ROW = 16
 
 
 def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count: int) -> DataFrame:
@@ -27,50 +33,52 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
 
     Gives ``item``, place, other, shared and similarity; ties go to the lower item.
     """
-    edges = checkpoint_table(df.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct())
-    degrees = edges.groupBy("member").agg(F.count("*").alias("degree"))
-    long_lists = checkpoint(degrees.where(F.col("degree") > TILE_SIDE))
-    edges = edges.withColumn("hub_bit", _hub_bit(long_lists))
-    items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or("hub_bit").alias("hubs"))
-    items = checkpoint(items.where(F.col("size") >= min_shared))
-
-    through_members = _meetings(_chunked(edges, items, long_lists), task_count(edges, EDGES_PER_TASK))
+    spark, given = df.sparkSession, df.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna()
+    tasks = tasks_for(spark, given.count())
+    edges = checkpoint_table(given.repartition(tasks, "item", "member").distinct())
+    degrees = checkpoint_table(edges.repartition(tasks, "member").groupBy("member").agg(F.count("*").alias("degree")))
+    degree = F.col("degree")
+    hub_bit = _hub_bit(degrees.where(degree > TILE_SIDE))
+    items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
+    items = number_rows(items.where(F.col("size") >= min_shared), ["size", "item"], "rank")
+    items = checkpoint_table(items.withColumn("rank", F.col("rank").cast("int")))
+
+    meetings = degrees.where(hub_bit == 0).agg(count_total(degree * (degree - 1))).first()[0] // 2
+    ranked = HotKeys.from_sizes(items, ["item"], "size", tasks).join(edges.where(hub_bit == 0), items, "member")
+    tiles = _tiles(ranked.repartition(tasks, "member"))
+    tile_tasks = max(tasks, tasks_for(spark, meetings // RANKS_PER_ROW))
+    through_members = _later_ranks(tiles.repartition(tile_tasks, "member", "start", "later_start"))
     through_hubs = _hub_partners(items, min_shared, count)
-    left, right = F.col("left"), F.col("right")
+    partners = through_members.withColumn("counts", F.lit(True)).unionByName(through_hubs, allowMissingColumns=True)
+
+    def beside(pairs: DataFrame, side: str, partitions: int) -> DataFrame:
+        described = items.toDF(*[f"{side}_{name}" for name in items.columns]).repartition(partitions, f"{side}_rank")
+        return pairs.join(described.hint("shuffle_hash"), f"{side}_rank")
+
+    pair_tasks = tasks_for(spark, meetings // 2)
     overlaps = (
-        through_members.withColumn("weight", F.lit(1))
-        .unionByName(through_hubs.withColumn("weight", F.lit(0)))
-        .groupBy(
-            F.least(left["item"], right["item"]).alias("low"),
-            F.greatest(left["item"], right["item"]).alias("high"),
-            (left["size"] + right["size"]).alias("sizes"),
-            F.bit_count(left["hubs"].bitwiseAND(right["hubs"])).alias("shared_hubs"),
-        )
-        .agg((F.sum("weight") + F.col("shared_hubs")).alias("shared"))
+        partners.repartition(pair_tasks, "low_rank")
+        .withColumn("high_rank", F.explode("high_ranks"))
+        .groupBy("low_rank", "high_rank")
+        .agg(F.count("counts").alias("met"))
+        .transform(beside, "low", pair_tasks)
+        .where(F.col("met") + F.bit_count("low_hubs") >= min_shared)
+        .repartition(tasks, "high_rank")
+        .transform(beside, "high", tasks)
+        .withColumn("shared", F.col("met") + F.bit_count(F.col("low_hubs").bitwiseAND(F.col("high_hubs"))))
         .where(F.col("shared") >= min_shared)
     )
     return _best_partners(overlaps, item, count)
 
 
 def _best_partners(overlaps: DataFrame, item: str, count: int) -> DataFrame:
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias(item, "other")
-    similarity = (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity")
+    both_ways = F.stack(F.lit(2), "low_item", "high_item", "high_item", "low_item").alias(item, "other")
+    similarity = (F.col("shared") / (F.col("low_size") + F.col("high_size") - F.col("shared"))).alias("similarity")
     scored = overlaps.select(both_ways, "shared", similarity)
     best = top_per_group(scored, [item], [F.desc("similarity"), "other"], count)
     return best.select(item, "place", "other", "shared", "similarity")
 
 
-def _pairs_within(lists: DataFrame) -> DataFrame:
-    """Each of a short list's ``entries`` (``left``) with each before it (``right``)."""
-    placed = lists.where(F.size("entries") > 1).select("entries", F.posexplode("entries").alias("place", "left"))
-    return placed.select("left", F.explode(F.slice("entries", 1, F.col("place"))).alias("right"))
-
-
-def _entry() -> Column:
-    """What an item brings to a pair, so that counted pairs need no further join."""
-    return F.struct("item", "size", "hubs")
-
-
 def _hub_bit(long_lists: DataFrame) -> Column:
     """The member's bit in the hub masks; 0 unless it is a hub."""
     hubs = long_lists.orderBy(F.desc("degree"), "member").limit(HUB_COUNT).collect()
@@ -79,7 +87,7 @@ def _hub_bit(long_lists: DataFrame) -> Column:
 
 
 def _hub_partners(items: DataFrame, min_shared: int, count: int) -> DataFrame:
-    """For each item (``left``), every partner (``right``) that shared hubs alone could put among its best.
+    """Each item paired with every partner that shared hubs alone could put among its best, as in ``_later_ranks``.
 
     Of the items that share equally many hubs with it, the smallest are the most similar. That choice depends
     only on the item's mask, so it is made once for each of the at most 2^``HUB_COUNT`` masks and broadcast.
@@ -97,44 +105,32 @@ def _hub_partners(items: DataFrame, min_shared: int, count: int) -> DataFrame:
         .withColumn("overlap", F.bit_count(F.col("hubs").bitwiseAND(F.col("mask"))))
         .where(F.col("overlap") >= min_shared)
         .transform(smallest, "mask", "overlap")
-        .select(F.col("mask").alias("hubs"), _entry().alias("right"))
+        .select(F.col("mask").alias("hubs"), F.col("rank").alias("partner"))
+    )
+    paired = candidates.join(F.broadcast(partners), "hubs").where(F.col("rank") != F.col("partner"))
+    low, high = F.least("rank", "partner"), F.greatest("rank", "partner")
+    return paired.select(low.alias("low_rank"), F.array(high).alias("high_ranks"))
+
+
+def _tiles(edges: DataFrame) -> DataFrame:
+    """Each stretch of up to ``TILE_SIDE`` of a member's sorted ``ranks``: alone, and with each later stretch."""
+    ranks, start, later_start = F.col("ranks"), F.col("start"), F.col("later_start")
+    stretches = {
+        "ranks": F.slice(ranks, start, TILE_SIDE),
+        "later_ranks": F.when(later_start > start, F.slice(ranks, later_start, TILE_SIDE)),
+    }
+    return (
+        edges.groupBy("member")
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        .where(F.size(ranks) > 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(ranks), F.lit(TILE_SIDE))))
+        .withColumn("later_start", F.explode(F.sequence(start, F.size(ranks), F.lit(TILE_SIDE))))
+        .withColumns(stretches)
     )
-    paired = candidates.join(F.broadcast(partners), "hubs").where(F.col("item") != F.col("right")["item"])
-    return paired.select(_entry().alias("left"), "right")
-
-
-def _chunked(edges: DataFrame, items: DataFrame, long_lists: DataFrame) -> DataFrame:
-    """The entries of all members but the hubs, each in one of its member's ``chunks`` of about ``TILE_SIDE``."""
-    entries = HotKeys.from_sizes(items, ["item"], "size").join(edges.where("hub_bit = 0"), items, spread_by="member")
-    sized = HotKeys.from_sizes(long_lists, ["member"], "degree").join(entries, long_lists, "item", how="left")
-    chunks = F.coalesce(F.ceil(F.col("degree") / TILE_SIDE), F.lit(1))
-    chunk = F.pmod(F.xxhash64("item"), chunks)
-    return sized.select("member", chunk.alias("chunk"), chunks.alias("chunks"), _entry().alias("entry"))
-
 
-def _meetings(entries: DataFrame, tasks: int) -> DataFrame:
-    """The entries (``left``, ``right``) that meet in a member, from tiles of one chunk with itself or a later one.
 
-    The number of ``tasks`` is explicit, because adaptive execution would merge these small but costly rows.
-    """
-    chunks = (
-        entries.repartition(tasks, "member", "chunk")
-        .groupBy("member", "chunk", "chunks")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    chunk, last_chunk = F.col("chunk"), F.col("chunks") - 1
-    earlier = chunks.where(chunk < last_chunk).withColumn("later_chunk", F.explode(F.sequence(chunk + 1, last_chunk)))
-    later = chunks.where(chunk > 0).select(
-        "member",
-        chunk.alias("later_chunk"),
-        F.col("entries").alias("later_entries"),
-        F.explode(F.sequence(F.lit(0), chunk - 1)).alias("chunk"),
-    )
-    tile = ["member", "chunk", "later_chunk"]
-    across = (
-        earlier.repartition(tasks, *tile)
-        .join(later.repartition(tasks, *tile).hint("merge"), tile)
-        .select(F.explode("entries").alias("left"), "later_entries")
-        .select("left", F.explode("later_entries").alias("right"))
-    )
-    return _pairs_within(chunks).unionByName(across)
+def _later_ranks(tiles: DataFrame) -> DataFrame:
+    """Each ``low_rank`` of a tile with the ``high_ranks`` that it meets there."""
+    met = F.coalesce("later_ranks", F.slice("ranks", F.col("place") + 2, TILE_SIDE))
+    placed = tiles.select("ranks", "later_ranks", F.posexplode("ranks").alias("place", "low_rank"))
+    return placed.select("low_rank", met.alias("high_ranks")).where(F.size("high_ranks") > 0)

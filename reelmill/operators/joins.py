@@ -6,7 +6,7 @@ side has usually just been grouped by the join key, so hot keys are salted expli
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,25 +29,30 @@ class HotKeys:
 
     There can't be more such keys than shuffle partitions, and ``slices`` holds two numbers for each, so it is
     safe to collect and broadcast at any table size. It is None if no key is hot.
+
+    With ``tasks``, a join runs in that many partitions instead of the session's, and holds only its lookup rows.
     """
 
     keys: Sequence[str]
     slices: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
-    def count(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def count(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> "HotKeys":
         """Find the hot keys of ``rows`` by counting its key columns."""
-        return cls._among(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size")), keys)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+        return replace(cls._among(sizes, keys, tasks), tasks=tasks)
 
     @classmethod
-    def from_sizes(cls, lookup: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+    def from_sizes(cls, lookup: DataFrame, keys: Sequence[str], size: str, tasks: int | None = None) -> "HotKeys":
         """Find the hot keys in a table whose column ``size`` already gives each key's number of rows."""
-        return cls._among(lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size")), keys)
+        sizes = lookup.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size"))
+        return replace(cls._among(sizes, keys, tasks), tasks=tasks)
 
     @classmethod
-    def _among(cls, sizes: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def _among(cls, sizes: DataFrame, keys: Sequence[str], tasks: int | None) -> "HotKeys":
         spark = sizes.sparkSession
-        tasks = shuffle_partitions(spark)
+        tasks = tasks or shuffle_partitions(spark)
         # One pass gives the largest keys and two rows without a key: the sum of the small keys, and the total.
         large_key = F.when(F.col("size") > MIN_HOT_ROWS, F.col("key_hash")).alias("large_key")
         sums = sizes.select(large_key, "size").rollup("large_key").agg(F.sum("size").alias("rows"))
@@ -76,11 +81,13 @@ class HotKeys:
         """An inner, left, semi or anti join of ``rows``, which has these hot keys, with ``lookup``."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
-        if self.slices is None:
-            return rows.join(lookup, self.join_keys, how)
-        if rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
+        if self.slices is not None and rows.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
             raise TypeError(f"the key columns {list(self.keys)} must have the same types on both sides")
-        return self.scatter(rows, spread_by).join(self.replicate(lookup), self.join_keys, how).drop(SLICE)
+        rows, lookup = self.scatter(rows, spread_by), self.replicate(lookup)
+        if self.tasks:
+            rows = rows.repartition(self.tasks, *self.join_keys)
+            lookup = lookup.repartition(self.tasks, *self.join_keys).hint("shuffle_hash")
+        return rows.join(lookup, self.join_keys, how).drop(SLICE)
 
     def _with_slice(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self.slices is None:

@@ -1,7 +1,11 @@
 """How a table is, or should be, cut into tasks."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
@@ -15,6 +19,15 @@ def task_count(df: DataFrame, rows_per_task: int) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions that each gets about ``ROWS_PER_TASK`` of the rows at most, however many there are.
+
+    An aggregate over nearly unique keys holds all of its task's rows in memory. Shuffling into this many
+    partitions first bounds that, which splits and shuffle partitions sized by compressed bytes don't.
+    """
+    return max(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), math.ceil(rows / ROWS_PER_TASK))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the table's size, which takes no job to get."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,6 +8,8 @@ however many events a key has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.columns import is_true
+
 GAPS_PER_BLOCK = 2048
 
 
@@ -28,7 +30,8 @@ def stitch_fragments(fragments: DataFrame, key: str, gap: int) -> DataFrame:
     """Whole sessions (key, start, end, event_count). Only fragments at a block's edge are shuffled."""
     block_start = F.col("block") * (gap * GAPS_PER_BLOCK)
     at_edge = (F.col("start") < block_start + gap) | (F.col("end") >= block_start + gap * (GAPS_PER_BLOCK - 1))
-    complete = fragments.where(~at_edge).drop("block")
+    # A plain negation would push a null check into one branch only, and the two couldn't share earlier shuffles.
+    complete = fragments.where(~is_true(at_edge)).drop("block")
     return _merge_spans(fragments.where(at_edge), [key], gap).unionByName(complete)
 
 

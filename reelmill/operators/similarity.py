@@ -2,15 +2,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.functions.columns import evaluated_once
 from reelmill.functions.patterns import trigrams
 from reelmill.functions.statistics import jaccard
 from reelmill.operators.joins import HotKeys
-from reelmill.scratch import checkpoint
+from reelmill.scratch import checkpoint, checkpoint_table
 
 PARTNERS_PER_SLICE = 2_000
+BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -18,7 +20,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
     Gives block, left_text, right_text and similarity, once per pair however often the texts occur. Texts are
     never compared all against all: by prefix filtering (Xiao, Wang, Lin and Yu, 2008), two that are similar
-    enough share one of their few rarest trigrams, so only those are joined.
+    enough share one of their few rarest trigrams, so only those are joined. Most texts that meet this way are
+    still unlike, and are told apart inside the join by bitmaps of their trigrams, before any pair is shuffled.
     """
     texts = checkpoint(
         left.select("block", "text", F.lit(True).alias("is_left"))
@@ -26,25 +29,43 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         .dropna()
         .distinct()
         .withColumns({"text_id": F.monotonically_increasing_id(), "grams": trigrams(F.col("text"))})
+        .withColumns(_bitmap(F.col("grams")))
     )
 
     def side(name: str, *others: str) -> DataFrame:
-        return texts.select(*others, *[F.col(part).alias(f"{name}_{part}") for part in ("text_id", "text", "grams")])
+        return texts.select(*others, *[F.col(part).alias(f"{name}_{part}") for part in ("text_id", "text")])
 
+    # Trigrams take many times the room of their text, so they are cut again after the shuffles.
     return (
         _candidates(texts, Fraction(threshold).limit_denominator(10_000))
         .join(side("left", "block"), "left_text_id")
         .join(side("right"), "right_text_id")
+        .withColumn("left_grams", evaluated_once(trigrams(F.col("left_text"))))
+        .withColumn("right_grams", evaluated_once(trigrams(F.col("right_text"))))
         .select("block", "left_text", "right_text", jaccard("left_grams", "right_grams").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _bitmap(grams: Column) -> dict[str, Column]:
+    """``BITMAP_WORDS``, in which each trigram sets one bit by its hash."""
+
+    def word(number: int) -> Column:
+        def with_gram(bits: Column, gram: Column) -> Column:
+            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(gram).bitwiseAND(63)))
+
+        own = F.filter(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(len(BITMAP_WORDS))) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), with_gram)
+
+    return {name: word(number) for number, name in enumerate(BITMAP_WORDS)}
+
+
 def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of text ids whose prefixes meet early enough for the rest to reach the threshold.
 
     ``rest`` counts a text's trigrams from this one on, rarest first. A trigram that many texts still share
-    is cut into slices, so that no task pairs them all.
+    is cut into slices, so that no task pairs them all. Each bit in which two bitmaps differ proves a trigram that
+    only one text has (Sandes, Teodoro and Melo, 2020), so the test on them loses no pair.
     """
     gram = ["block", "gram"]
     grams = texts.select("block", "is_left", "text_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
@@ -53,25 +74,30 @@ def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
     rarest_first = Window.partitionBy("text_id").orderBy(lefts.cast("double") * rights, "gram")
     prefixes = (
         HotKeys.from_sizes(usage, gram, "uses")
-        .join(grams, usage, spread_by="text_id")
+        .join(grams, usage.hint("shuffle_hash"), spread_by="text_id")
         .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
         .where((lefts > 0) & (rights > 0))
         .withColumn("slices", F.ceil(rights / PARTNERS_PER_SLICE))
-        .transform(checkpoint)
+        .select(*gram, "is_left", "text_id", "size", "rest", "slices")
+        .join(texts.select("text_id", *BITMAP_WORDS).hint("shuffle_hash"), "text_id")
+        .transform(checkpoint_table)
     )
 
     def side(name: str, is_left: bool, slices) -> DataFrame:
-        own = [F.col(part).alias(f"{name}_{part}") for part in ("text_id", "size", "rest")]
+        own = [F.col(part).alias(f"{name}_{part}") for part in ("text_id", "size", "rest", *BITMAP_WORDS)]
         return prefixes.where(F.col("is_left") == is_left).select(*gram, *own, slices.alias("slice"))
 
     in_every_slice = side("left", True, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     in_one_slice = side("right", False, F.pmod(F.xxhash64("text_id"), "slices"))
     most_shared = F.least("left_rest", "right_rest")
-    fewest_in_all = F.col("left_size") + F.col("right_size") - most_shared
+    sizes = F.col("left_size") + F.col("right_size")
+    fewest_in_all = sizes - most_shared
+    fewest_apart = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in BITMAP_WORDS)
     return (
-        in_every_slice.join(in_one_slice, [*gram, "slice"])
+        in_every_slice.join(in_one_slice.hint("merge"), [*gram, "slice"])
         .where(most_shared * threshold.denominator >= fewest_in_all * threshold.numerator)
+        .where((sizes - fewest_apart) * threshold.denominator >= (sizes + fewest_apart) * threshold.numerator)
         .select("left_text_id", "right_text_id")
         .distinct()
     )

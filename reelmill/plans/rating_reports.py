@@ -9,11 +9,10 @@ from reelmill.functions.casts import utc_date, whole_number
 from reelmill.functions.columns import named
 from reelmill.functions.statistics import count_total, sums
 from reelmill.operators import sketches
-from reelmill.operators.dedup import keep_first, last_with_totals, top_per_group
-from reelmill.operators.joins import salted_join
+from reelmill.operators.dedup import last_with_totals, top_per_group
+from reelmill.operators.partitioning import tasks_for
 from reelmill.operators.profiling import aggregate_rows
-from reelmill.plans.ratings import has_ids, is_dated, is_on_scale, valid_ratings
-from reelmill.scratch import checkpoint_table
+from reelmill.plans.ratings import has_ids, is_dated, is_on_scale, pairs_by_user, valid_ratings
 
 
 def plausibility_checks(ratings: DataFrame, catalog_rows: DataFrame) -> DataFrame:
@@ -77,10 +76,19 @@ def bursts(ratings: DataFrame, min_ratings: int = 20, factor: int = 10, prior_da
 
 def trending_films(ratings: DataFrame, count: int = 10) -> DataFrame:
     """For each UTC month, the films that gained the most distinct raters over the month before."""
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
+    month_start = F.trunc(utc_date(F.col("rated_epoch")), "month").alias("month_start")
+    # Each user is in one cohort, so the cohorts' distinct raters add up, and a popular film is spread over the tasks.
+    cohort = F.pmod(F.xxhash64("user_id"), F.lit(tasks)).alias("cohort")
     months = (
         ratings.where(has_ids() & is_dated())
-        .groupBy("movie_id", F.trunc(utc_date(F.col("rated_epoch")), "month").alias("month_start"))
+        .select("movie_id", "user_id", month_start, cohort)
+        .repartition(tasks, "movie_id", "month_start", "cohort")
+        .groupBy("movie_id", "month_start", "cohort")
         .agg(F.count_distinct("user_id").alias("raters"))
+        .repartition(tasks, "movie_id")
+        .groupBy("movie_id", "month_start")
+        .agg(*sums("raters"))
     )
     # One row per film and month: the calendar bounds each window.
     month_no = F.year("month_start") * 12 + F.month("month_start")
@@ -96,21 +104,23 @@ def trending_films(ratings: DataFrame, count: int = 10) -> DataFrame:
 
 def user_profiles(ratings: DataFrame, film_genres: DataFrame) -> DataFrame:
     """Each user's number of valid ratings and films, mean rating, and the genre they rated most."""
-    pairs = valid_ratings(ratings).groupBy("user_id", "movie_id")
-    rated = checkpoint_table(pairs.agg(F.count("*").alias("rows"), *sums("rating")))
-    activity = rated.groupBy("user_id").agg(
-        F.sum("rows").alias("rating_count"),
-        F.count("*").alias("film_count"),
-        (F.sum("rating") / F.sum("rows")).alias("mean_rating"),
+    rated = pairs_by_user(valid_ratings(ratings), film_genres, how="left")
+    listed = rated.select("user_id", "rows", "stars", F.posexplode_outer("genres").alias("place", "genre"))
+    # A film adds to its user's totals only under its first genre, or under none.
+    once = F.zeroifnull("place") == 0
+    per_genre = listed.groupBy("user_id", "genre").agg(
+        F.sum("rows").alias("genre_rows"),
+        F.count_if(once).alias("films"),
+        *[F.sum(F.when(once, F.col(name))).alias(name) for name in ("rows", "stars")],
     )
-    genre_counts = (
-        salted_join(rated, film_genres, ["movie_id"], spread_by="user_id")
-        .select("user_id", "rows", F.explode("genres").alias("top_genre"))
-        .groupBy("user_id", "top_genre")
-        .agg(F.sum("rows").alias("top_genre_count"))
+    favourite = F.min(F.when(F.isnotnull("genre"), F.struct((-F.col("genre_rows")).alias("negated_rows"), "genre")))
+    return per_genre.groupBy("user_id").agg(
+        F.sum("rows").alias("rating_count"),
+        F.sum("films").alias("film_count"),
+        (F.sum("stars") / F.sum("rows")).alias("mean_rating"),
+        favourite["genre"].alias("top_genre"),
+        (-favourite["negated_rows"]).alias("top_genre_count"),
     )
-    favourites = keep_first(genre_counts, ["user_id"], [F.desc("top_genre_count"), "top_genre"])
-    return activity.join(favourites, "user_id", "left")
 
 
 def yearly_audiences(ratings: DataFrame) -> DataFrame:

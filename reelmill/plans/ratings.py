@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.casts import utc_timestamp
 from reelmill.operators import reshape
+from reelmill.operators.joins import SLICE, HotKeys
+from reelmill.operators.partitioning import tasks_for
 from reelmill.sources import csv_files
 from reelmill.sources.tables import RATING_FIELDS
 
@@ -64,3 +66,23 @@ def film_means(ratings: DataFrame) -> DataFrame:
     """``rating_count`` and ``mean_rating`` of each film's valid ratings."""
     per_film = valid_ratings(ratings).groupBy("movie_id")
     return per_film.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
+
+
+def pairs_by_user(ratings: DataFrame, films: DataFrame, how: str = "inner") -> DataFrame:
+    """The ``rows`` and summed ``stars`` of each user and film, joined with ``films``, which has one row per film.
+
+    The result is partitioned by user into tasks of bounded size, so grouping by user takes no further shuffle.
+    Even the most active user brings only one row per film.
+    """
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
+    hot = HotKeys.count(ratings, ["movie_id"], tasks)
+    films = films.withColumn("movie_id", F.col("movie_id").try_cast(ratings.schema["movie_id"].dataType))
+    return (
+        hot.scatter(ratings, "user_id")
+        .repartition(tasks, *hot.join_keys)
+        .groupBy(*hot.join_keys, "user_id")
+        .agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
+        .join(hot.replicate(films).repartition(tasks, *hot.join_keys).hint("shuffle_hash"), hot.join_keys, how)
+        .drop(SLICE)
+        .repartition(tasks, "user_id")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.columns import column
 from reelmill.functions.statistics import count_total
 from reelmill.operators.joins import salted_join
-from reelmill.operators.partitioning import use_all_cores
+from reelmill.operators.partitioning import tasks_for, use_all_cores
 from reelmill.operators.reshape import union_all
 from reelmill.plans import catalog, infobox, movies
 from reelmill.plans.rating_loads import Piece, append_export, read_export, with_row_ranges
@@ -125,7 +125,8 @@ def summarize_pieces(destination: Destination) -> DataFrame:
     """
     stored = destination.table("ratings").read_numbered().withColumn("is_stored", F.lit(True))
     even_if_empty = destination.spark.range(1, numPartitions=1).toDF("write_no")
-    pieces = union_all([stored, even_if_empty]).groupBy(F.col("write_no").alias("piece_no"))
+    rows = union_all([stored, even_if_empty]).withColumnRenamed("write_no", "piece_no")
+    pieces = rows.repartition(tasks_for(destination.spark, stored.count()), "piece_no", "movie_id").groupBy("piece_no")
     measured = pieces.agg(
         F.count("is_stored").alias("rows_loaded"),
         F.count_distinct("movie_id").alias("film_count"),

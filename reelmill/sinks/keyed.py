@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import null_safe_join
-from reelmill.operators.partitioning import estimated_bytes, shuffle_partitions
+from reelmill.operators.partitioning import estimated_bytes, shuffle_partitions, tasks_for
 from reelmill.scratch import cached
 from reelmill.sinks.folder import FolderTable, Write
 from reelmill.sinks.table import LoadReport
@@ -19,6 +19,9 @@ CHANGED_SHARE = 0.25
 
 BUCKET_BITS = 14
 
+# Larger changes can't be broadcast. Joining on their keys would add a shuffle, so all versions meet in a single one.
+SMALL_CHANGE_BYTES = 8 * 2**20
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -44,21 +47,15 @@ class KeyedTable(FolderTable):
         if not later:
             return stored
         changes = self.read_writes(later).drop("_bucket")
+        if estimated_bytes(changes) > SMALL_CHANGE_BYTES:
+            return self._live_rows(self._by_key(_as_oldest(stored).unionByName(changes)), versions=1 + len(later))
         untouched = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
         return untouched.unionByName(self._live_rows(changes, versions=len(later)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which is read twice and should have few rows per key."""
-        whole, *later = self._current()
-        stored = self.read_writes([whole])
-        wanted = wanted.select(*[F.col(key).cast(stored.schema[key].dataType).alias(key) for key in self.keys])
-        buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
-        parts = {_part(bucket, bits) for bucket in buckets for bits in range(BUCKET_BITS + 1)}
-        rows = stored.where(_is_in("_part", parts)).drop("_part").withColumns({"_live": F.lit(True), "_change": F.lit(0)})
-        if later:
-            rows = rows.unionByName(self.read_writes(later))
-        touched = null_safe_join(rows.where(_is_in("_bucket", buckets)).drop("_bucket"), wanted, self.keys, "semi")
-        return self._live_rows(touched, versions=1 + len(later))
+        rows, versions = self._versions_near(wanted)
+        return self._live_rows(null_safe_join(rows, self._keys_like(wanted, rows), self.keys, "semi"), versions)
 
     def upsert(self, rows: DataFrame, step: str | None = None, clearing: DataFrame | None = None) -> LoadReport:
         """Insert or replace ``rows``. Keys in ``clearing`` that get no new row are deleted."""
@@ -80,7 +77,7 @@ class KeyedTable(FolderTable):
         if not self.exists():
             return self.replace(combine(changes), step)
         with cached(changes):
-            return self.upsert(combine(self.lookup(changes).unionByName(changes)), step)
+            return self.upsert(combine(self._with_stored(changes)), step)
 
     def merge_files(self, files: DataFrame, changes_of: Transform, combine: Transform) -> LoadReport:
         """``merge`` the changes of those delivered files whose ``file_no`` hasn't been merged before.
@@ -96,6 +93,33 @@ class KeyedTable(FolderTable):
         self._merged_files.append(files.select("file_no"), step)
         return self.merge(changes_of(files), combine, step)
 
+    def _keys_like(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+        return wanted.select(*[F.col(key).cast(stored.schema[key].dataType).alias(key) for key in self.keys])
+
+    def _versions_near(self, wanted: DataFrame) -> tuple[DataFrame, int]:
+        """Every version of the rows in the buckets of the wanted keys, and how many versions a key can have."""
+        whole, *later = self._current()
+        stored = self.read_writes([whole])
+        buckets = self._keys_like(wanted, stored).agg(F.collect_set(self._bucket)).first()[0]
+        parts = {_part(bucket, bits) for bucket in buckets for bits in range(BUCKET_BITS + 1)}
+        rows = _as_oldest(stored.where(_is_in("_part", parts)).drop("_part"))
+        if later:
+            rows = rows.unionByName(self.read_writes(later))
+        return rows.where(_is_in("_bucket", buckets)).drop("_bucket"), 1 + len(later)
+
+    def _with_stored(self, changes: DataFrame) -> DataFrame:
+        """The cached ``changes`` and the stored rows of their keys."""
+        if estimated_bytes(changes.select("*")) <= SMALL_CHANGE_BYTES:
+            return self.lookup(changes).unionByName(changes)
+        stored, _ = self._versions_near(changes)
+        rows = self._by_key(stored.unionByName(changes.withColumns({"_live": F.lit(True), "_change": F.lit(None)})))
+        per_key, is_new = Window.partitionBy(*self.keys), F.isnull("_change")
+        is_touched = F.bool_or(is_new).over(per_key) & (F.col("_change") == F.max("_change").over(per_key))
+        return rows.withColumn("_live", F.col("_live") & (is_new | is_touched)).where("_live").drop("_change", "_live")
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks_for(self.spark, rows.count()), *self.keys)
+
     def _live_rows(self, changes: DataFrame, versions: int) -> DataFrame:
         if versions > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change"))
@@ -120,6 +144,11 @@ class KeyedTable(FolderTable):
         return len(later) >= MOST_CHANGES or changed_bytes >= CHANGED_SHARE * whole_bytes
 
 
+def _as_oldest(whole: DataFrame) -> DataFrame:
+    """A whole version's rows as the change that comes before all others."""
+    return whole.withColumns({"_live": F.lit(True), "_change": F.lit(0)})
+
+
 def _part(bucket, bits: int):
     """A bucket's partition among 2**bits. The number tells ``bits`` too, so each version may have its own."""
     return bucket % 2**bits + 2**bits

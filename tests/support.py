@@ -114,6 +114,29 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(df: DataFrame) -> list[tuple[int, int]]:
+    """Run the plan, and give the rows and the partitions of each of its shuffles."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan()))
+
+
+def rows_per_task(df: DataFrame) -> float:
+    """The mean rows of a partition in the plan's most crowded shuffle."""
+    return max(rows / partitions for rows, partitions in shuffles_of(df))
+
+
 def assert_scalable(df: DataFrame) -> None:
     """The plan has no join without keys, no window over the whole table and no Python evaluation."""
     plan = plan_of(df)
