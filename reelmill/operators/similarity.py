@@ -68,19 +68,22 @@ def _candidates(texts: DataFrame, threshold: Fraction) -> DataFrame:
     only one text has (Sandes, Teodoro and Melo, 2020), so the test on them loses no pair.
     """
     gram = ["block", "gram"]
-    grams = texts.select("block", "is_left", "text_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    usage = checkpoint(grams.groupBy(*gram).agg(F.count("*").alias("uses"), F.count_if("is_left").alias("lefts")))
+    grams = texts.select("block", "is_left", "text_id", F.explode("grams").alias("gram"))
     lefts, rights = F.col("lefts"), F.col("uses") - F.col("lefts")
-    rarest_first = Window.partitionBy("text_id").orderBy(lefts.cast("double") * rights, "gram")
+    usage = grams.groupBy(*gram).agg(F.count("*").alias("uses"), F.count_if("is_left").alias("lefts"))
+    # Trigrams that only one side has are the rarest of all, so ``rest`` can be counted without them.
+    usage = checkpoint_table(usage.where((lefts > 0) & (rights > 0)))
+    rarest_last = Window.partitionBy("text_id").orderBy(F.desc("meetings"), F.desc("gram"))
+    slices = F.ceil(rights / PARTNERS_PER_SLICE).alias("slices")
+    described = texts.select("text_id", "block", "is_left", F.size("grams").alias("size"), *BITMAP_WORDS)
     prefixes = (
         HotKeys.from_sizes(usage, gram, "uses")
         .join(grams, usage.hint("shuffle_hash"), spread_by="text_id")
-        .withColumn("rest", F.col("size") - F.row_number().over(rarest_first) + 1)
+        .select("text_id", "gram", (lefts * rights).alias("meetings"), slices)
+        .withColumn("rest", F.row_number().over(rarest_last))
+        .join(described.hint("shuffle_hash"), "text_id")
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .where((lefts > 0) & (rights > 0))
-        .withColumn("slices", F.ceil(rights / PARTNERS_PER_SLICE))
-        .select(*gram, "is_left", "text_id", "size", "rest", "slices")
-        .join(texts.select("text_id", *BITMAP_WORDS).hint("shuffle_hash"), "text_id")
+        .drop("meetings")
         .transform(checkpoint_table)
     )
 

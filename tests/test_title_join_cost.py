@@ -2,7 +2,9 @@
 
 import random
 
+from reelmill.operators import similarity
 from reelmill.operators.similarity import similar_texts
+from reelmill.scratch import checkpoint_table
 from tests.support import assert_rows, frame, shuffles_of
 
 
@@ -15,3 +17,18 @@ def test_unlike_texts_that_share_rare_trigrams_are_not_shuffled(spark, like_a_cl
     matches = similar_texts(side, side, 0.5)
     assert max(rows for rows, _ in shuffles_of(matches)) < 15 * len(texts)
     assert_rows(matches, [pair for pair in scored if pair[3] >= 0.5])
+
+
+def test_trigrams_of_one_side_alone_are_shuffled_once(spark, like_a_cluster, monkeypatch):
+    chance, shuffled = random.Random(3), []
+
+    def counting(df):
+        shuffled.extend(rows for rows, _ in shuffles_of(df))
+        return checkpoint_table(df)
+
+    monkeypatch.setattr(similarity, "checkpoint_table", counting)
+    sides = [["".join(chance.choices(letters, k=40)) for _ in range(300)] for letters in ("abcde", "vwxyz")]
+    gram_count = sum(len({text[start : start + 3] for start in range(38)}) for texts in sides for text in texts)
+    left, right = (frame(spark, [(0, text) for text in [*texts, "kin"]], "block INT, text STRING") for texts in sides)
+    assert_rows(similar_texts(left, right, 0.5), [(0, "kin", "kin", 1.0)])
+    assert sum(shuffled) < 1.5 * gram_count
