@@ -1,6 +1,6 @@
 """Film recommendations from what the fans of a user's films also liked, backed by popularity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.cooccurrence import most_similar
@@ -9,12 +9,15 @@ from reelmill.operators.joins import HotKeys, salted_join
 from reelmill.operators.ordering import number_rows
 from reelmill.operators.partitioning import task_count, tasks_for
 from reelmill.operators.reshape import union_all
-from reelmill.scratch import checkpoint, checkpoint_table
+from reelmill.scratch import checkpoint_table
 
 LIKED_RATINGS = (4.0, 4.5, 5.0)
 MIN_SHARED_FANS = 3
 NEIGHBOURS = 10
 PLACES_PER_ROW = 1_000
+# Similarities are summed as whole numbers, so that the order of addition can't turn a tie into a win.
+SIMILARITY_UNITS = 10**7
+OFFER = ("movie_id", "raters", "similarity")
 
 
 def similar_films(ratings: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -36,46 +39,65 @@ def recommend(history: DataFrame, count: int = 10, min_films: int = 5) -> DataFr
     marked = history.select("user_id", "movie_id", F.col("rating").isin(*LIKED_RATINGS).alias("liked"))
     per_pair = marked.repartition(tasks, "user_id", "movie_id").groupBy("user_id", "movie_id")
     rated = checkpoint_table(per_pair.agg(F.bool_or("liked").alias("liked")))
-    users = checkpoint(rated.repartition(tasks, "user_id").groupBy("user_id").agg(F.count("*").alias("films_seen")))
+    per_user = rated.repartition(tasks, "user_id").groupBy("user_id")
+    users = checkpoint_table(per_user.agg(F.count("*").alias("films_seen")))
     audiences = rated.groupBy("movie_id").agg(F.count("*").alias("raters"))
     chart = checkpoint_table(number_rows(audiences, [F.desc("raters"), "movie_id"], "chart_place"))
-    chart = chart.withColumn("popularity", F.col("raters") / max(users.count(), 1))
 
-    active = users.where(F.col("films_seen") >= min_films)
-    seen = HotKeys.from_sizes(active, ["user_id"], "films_seen", tasks).join(rated, active, "movie_id", how="semi")
-    popularity = chart.select(F.col("movie_id").alias("similar_id"), "popularity")
-    neighbours = checkpoint_table(similar_films(history).select("movie_id", "similar_id", "similarity"))
-    neighbours = checkpoint_table(salted_join(neighbours, popularity, ["similar_id"], spread_by="movie_id"))
+    active = users.where(F.col("films_seen") >= min_films).withColumn("reach", F.col("films_seen") + count)
+    hot_users = HotKeys.from_sizes(active, ["user_id"], "films_seen", tasks)
+    likes = hot_users.join(rated.where("liked"), active, spread_by="movie_id", how="semi")
     hot_films = HotKeys.from_sizes(chart, ["movie_id"], "raters", tasks)
-    near_liked = hot_films.join(seen.where("liked"), neighbours, spread_by="user_id")
+    near_liked = hot_films.join(likes, _neighbour_lists(history, chart), spread_by="user_id")
 
+    # Offers far outnumber the ratings, so they travel as lists, and the top of the chart joins them after the shuffle.
+    # A film that comes without its raters is one that the user has seen.
     evidence = [
-        _chart_toppers(active, chart, count),
-        near_liked.select("user_id", F.col("similar_id").alias("movie_id"), "popularity", "similarity"),
-        seen.select("user_id", "movie_id", F.lit(True).alias("seen")),
+        active.select("user_id", F.least("reach", F.lit(PLACES_PER_ROW)).cast("int").alias("reach")),
+        _further_down(active, chart).select("user_id", *[F.array(name).alias(name) for name in ("movie_id", "raters")]),
+        near_liked.select("user_id", "offers.*"),
+        rated.select("user_id", F.array("movie_id").alias("movie_id")),
     ]
-    # Summed as decimals, so that the order of addition can't turn a tie into a win.
-    affinity = F.zeroifnull(F.sum(F.col("similarity").cast("decimal(8,7)"))).cast("double")
+    toppers = F.slice(_chart_top(chart), 1, F.col("reach"))
+    score = F.max("raters") / max(users.count(), 1) + F.zeroifnull(F.sum("similarity")) / SIMILARITY_UNITS
     scored = (
         union_all(evidence)
         # About half of all ratings are likes, which bring their neighbours. One shuffle serves the sums and the ranks.
         .repartition(tasks_for(spark, row_count * NEIGHBOURS // 2), "user_id")
+        .withColumns({name: F.coalesce(name, toppers[name], F.array()) for name in OFFER})
+        .select("user_id", F.inline(F.arrays_zip(*OFFER)))
         .groupBy("user_id", "movie_id")
-        .agg((F.max("popularity") + affinity).alias("score"), F.max("seen").alias("seen"))
-        .where(F.isnull("seen"))
+        .agg(score.alias("score"), F.bool_or(F.isnull("raters")).alias("seen"))
+        .where(~F.col("seen"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _chart_toppers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the most popular films that ``count`` of them are unseen."""
-    last, first = F.col("films_seen") + count, F.col("first")
-    stretches = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
-    places = F.explode(F.sequence(first, F.least(last, first + PLACES_PER_ROW - 1))).alias("chart_place")
-    # Everyone needs the top of the chart, whose size is fixed; only the most active users reach further.
-    top = F.broadcast(chart.where(F.col("chart_place") <= PLACES_PER_ROW))
-    near = stretches.where(first == 1).select("user_id", places).join(top, "chart_place")
-    further = stretches.where(first > 1).repartition(task_count(chart, PLACES_PER_ROW), "user_id", "first")
-    far = salted_join(further.select("user_id", places), chart, ["chart_place"], spread_by="user_id")
-    return near.unionByName(far).select("user_id", "movie_id", "popularity")
+def _neighbour_lists(history: DataFrame, chart: DataFrame) -> DataFrame:
+    """One row per film, whose ``offers`` hold its similar films as one list for each field of ``OFFER``."""
+    similarity = (F.col("similarity").cast("decimal(8,7)") * SIMILARITY_UNITS).cast("int").alias("similarity")
+    neighbours = checkpoint_table(similar_films(history).select("movie_id", "similar_id", similarity))
+    audiences = chart.select(F.col("movie_id").alias("similar_id"), "raters")
+    offers = F.collect_list(F.struct(F.col("similar_id").alias("movie_id"), "raters", "similarity"))
+    return checkpoint_table(
+        salted_join(neighbours, audiences, ["similar_id"], spread_by="movie_id")
+        .groupBy("movie_id")
+        .agg(F.struct(*[offers[name].alias(name) for name in OFFER]).alias("offers"))
+    )
+
+
+def _chart_top(chart: DataFrame) -> Column:
+    """The first ``PLACES_PER_ROW`` films of the chart as one list of offers, in order."""
+    offer = F.struct("chart_place", "movie_id", "raters", F.lit(0).alias("similarity"))
+    return chart.where(F.col("chart_place") <= PLACES_PER_ROW).agg(F.sort_array(F.collect_list(offer))).scalar()
+
+
+def _further_down(users: DataFrame, chart: DataFrame) -> DataFrame:
+    """For the few users whose ``reach`` goes beyond ``_chart_top``, the films from there down to it."""
+    reach, first = F.col("reach"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(PLACES_PER_ROW + 1), reach, F.lit(PLACES_PER_ROW)))
+    places = F.explode(F.sequence(first, F.least(reach, first + PLACES_PER_ROW - 1))).alias("chart_place")
+    stretches = users.where(reach > PLACES_PER_ROW).withColumn("first", firsts)
+    spread = stretches.repartition(task_count(chart, PLACES_PER_ROW), "user_id", "first")
+    return salted_join(spread.select("user_id", places), chart, ["chart_place"], spread_by="user_id")

@@ -1,7 +1,7 @@
 """Recommending takes more tasks for more ratings, not larger ones."""
 
 from reelmill.models.recommender import recommend
-from tests.support import assert_rows, rows_of, rows_per_task
+from tests.support import assert_rows, rows_of, rows_per_task, shuffles_of
 
 
 def test_no_task_scores_more_than_its_share(spark, like_a_cluster, monkeypatch):
@@ -12,3 +12,10 @@ def test_no_task_scores_more_than_its_share(spark, like_a_cluster, monkeypatch):
     offers = recommend(history)
     assert rows_per_task(offers) <= 400
     assert_rows(offers, expected)
+
+
+def test_a_like_is_shuffled_with_all_its_neighbours_in_one_row(spark, like_a_cluster):
+    columns = ["id % 100 AS user_id", "pmod(hash(id), 60) AS movie_id", "5D AS rating"]
+    offers = recommend(spark.range(2_000).selectExpr(*columns))
+    assert max(rows for rows, _ in shuffles_of(offers)) <= 2 * 2_000 + 100
+    assert len(rows_of(offers)) == 100 * 10
