@@ -1,5 +1,6 @@
 """Ratings explained as the overall mean plus a film's offset plus a user's offset (Koren, 2008)."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ from reelmill.scratch import checkpoint, checkpoint_table
 FILM_DAMPING = 10
 USER_DAMPING = 5
 MAX_BROADCAST_FILMS = MAX_BROADCAST_BYTES // 8
+FILMS_PER_ROW = 1_024
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,9 @@ def _alternate_by_broadcast(
 
 def _fit_users(histories: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The user offsets that follow from those of the films, and what they take from each film's ``left_over``."""
+    context = films.sparkSession.sparkContext
     in_order = films.select("film_no", "film_offset").toArrow().sort_by("film_no")
-    film_offsets = films.sparkSession.sparkContext.broadcast(in_order["film_offset"].to_numpy())
+    film_offsets = context.broadcast(in_order["film_offset"].to_numpy())
 
     def fitted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         film, repeats = (batch[name].flatten().to_numpy() for name in ("film_no", "repeats"))
@@ -97,15 +100,31 @@ def _fit_users(histories: DataFrame, films: DataFrame) -> tuple[DataFrame, DataF
         for batch in batches:
             yield pa.record_batch({"user_id": batch["user_id"], "user_offset": fitted(batch)[0]})
 
-    def per_film(batches):
-        taken = np.zeros(len(film_offsets.value))
+    # Each task meets most films, so its sums travel as blocks of consecutive films instead of a row for each.
+    width, block_count = FILMS_PER_ROW, math.ceil(len(in_order) / FILMS_PER_ROW)
+
+    def per_block(batches):
+        taken = np.zeros(block_count * width)
         for _, film, amounts in map(fitted, batches):
             np.add.at(taken, film, amounts)
-        touched = np.flatnonzero(taken)
-        yield pa.record_batch({"film_no": touched.astype(np.int32), "left_over": -taken[touched]})
-
+        bounds = np.arange(block_count + 1, dtype=np.int32) * np.int32(width)
+        yield pa.record_batch({"first": bounds[:-1], "taken": pa.ListArray.from_arrays(bounds, taken)})
+
+    def add_block(total: Column, block: Column) -> Column:
+        return F.zip_with(total, block, lambda so_far, amount: so_far + amount)
+
+    corrections = (
+        histories.drop("user_id")
+        # More tasks for more ratings would make the shuffled sums grow with ratings times films.
+        .coalesce(context.defaultParallelism)
+        .mapInArrow(per_block, "first INT, taken ARRAY<DOUBLE>")
+        .groupBy("first")
+        .agg(F.aggregate(F.collect_list("taken"), F.array_repeat(F.lit(0.0), width), add_block).alias("taken"))
+        .select("first", F.posexplode("taken").alias("place", "amount"))
+        .where(F.col("amount") != 0)
+        .select((F.col("first") + F.col("place")).alias("film_no"), (-F.col("amount")).alias("left_over"))
+    )
     user_columns = histories.select("user_id").schema.add("user_offset", "double")
-    corrections = histories.drop("user_id").mapInArrow(per_film, "film_no INT, left_over DOUBLE")
     return histories.mapInArrow(per_user, user_columns), corrections
 
 

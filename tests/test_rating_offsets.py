@@ -2,7 +2,8 @@
 
 from reelmill.models import rating_offsets
 from reelmill.models.rating_offsets import RatingOffsets
-from tests.support import assert_rows, frame
+from reelmill.scratch import checkpoint_table
+from tests.support import assert_rows, frame, shuffles_of
 
 
 def test_iterations_need_no_joins_while_the_film_offsets_can_be_broadcast(spark, like_a_cluster, monkeypatch):
@@ -15,3 +16,21 @@ def test_iterations_need_no_joins_while_the_film_offsets_can_be_broadcast(spark,
     joined = RatingOffsets.fit(ratings, 3)
     assert_rows(broadcast.films, joined.films)
     assert_rows(broadcast.users, joined.users)
+
+
+def test_an_iteration_shuffles_no_row_per_task_and_film(spark, like_a_cluster, monkeypatch):
+    film_count, shuffled = 2_500, []
+
+    def counting(df):
+        if "film_offset" in df.columns:
+            shuffled.extend(rows for rows, _ in shuffles_of(df))
+        return checkpoint_table(df)
+
+    columns = ["pmod(hash(id), 900) AS user_id", f"id % {film_count} AS movie_id", "1D + id % 9 / 2 AS rating"]
+    ratings = spark.range(20 * film_count).selectExpr(*columns)
+    with monkeypatch.context() as patch:
+        patch.setattr(rating_offsets, "checkpoint_table", counting)
+        broadcast = RatingOffsets.fit(ratings, 2)
+    assert sum(shuffled) < 2.5 * film_count
+    monkeypatch.setattr(rating_offsets, "MAX_BROADCAST_FILMS", 0)
+    assert_rows(broadcast.films, RatingOffsets.fit(ratings, 2).films)
