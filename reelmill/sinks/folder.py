@@ -77,7 +77,8 @@ class FolderTable(Table):
     def read_numbered(self) -> DataFrame:
         """The stored rows with ``write_no``: 0 for those of the last whole write, then 1 and up for each append."""
         writes = self._current()
-        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*\z", 1).cast("bigint")
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder_and_file, "-", 1).cast("bigint")
         return self.read_writes(writes).withColumn("write_no", number - writes[0].number)
 
     def append_each(self, pieces: Iterable[tuple[DataFrame, str]]) -> Iterator[LoadReport]:
