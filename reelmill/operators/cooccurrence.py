@@ -6,16 +6,19 @@ the square of their number, least of all in one task:
 - Items with too few members and members with a single item can't matter and are dropped first.
 - The ``HUB_COUNT`` most active members are never expanded into pairs. Each item carries a bit mask of its hubs,
   from which shared hubs are counted, and partners that share only hubs are found from the masks alone.
-- Any other long list is cut into tiles, which different tasks work on.
 
-Most pairs meet only once, so pairs aren't shuffled to be counted. Items are ranked by size, each is sent the packed
-ranks of the larger items that it meets, and its task unpacks and counts them. A popular item thus gets few rows.
+Most pairs meet only once, so pairs aren't shuffled to be counted. Items are ranked roughly by size and dealt into
+bands, one per task. A member's sorted ranks are sent once to each band that they touch, and the band counts its own
+items' pairs with the later ones. A long list is thus shared by all tasks, and a popular item brings little work.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.statistics import count_total
 from reelmill.operators.dedup import top_per_group
 from reelmill.operators.joins import HotKeys
 from reelmill.operators.ordering import number_rows
@@ -23,6 +26,7 @@ from reelmill.operators.partitioning import tasks_for
 from reelmill.scratch import checkpoint_table
 
 HUB_COUNT = 10
+# A task counts about the square of this many pairs at a time. Only a member with more items can be a hub.
 TILE_SIDE = 256
 # About so many packed ranks take the room of one row.
 RANKS_PER_ROW = 16
@@ -40,33 +44,27 @@ def most_similar(df: DataFrame, item: str, member: str, min_shared: int, count:
     degree = F.col("degree")
     hub_bit = _hub_bit(degrees.where(degree > TILE_SIDE))
     items = edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs"))
-    items = number_rows(items.where(F.col("size") >= min_shared), ["size", "item"], "rank")
+    items = items.where(F.col("size") >= min_shared).withColumn("size_class", F.floor(F.log2("size")))
+    items = number_rows(items, ["size_class", "hubs", "item"], "rank")
     items = checkpoint_table(items.withColumn("rank", F.col("rank").cast("int")))
 
-    meetings = degrees.where(hub_bit == 0).agg(count_total(degree * (degree - 1))).first()[0] // 2
+    bands = _band_count(degrees.where(hub_bit == 0))
     ranked = HotKeys.from_sizes(items, ["item"], "size", tasks).join(edges.where(hub_bit == 0), items, "member")
-    tiles = _tiles(ranked.repartition(tasks, "member"))
-    tile_tasks = max(tasks, tasks_for(spark, meetings // RANKS_PER_ROW))
-    through_members = _later_ranks(tiles.repartition(tile_tasks, "member", "start", "later_start"))
-    through_hubs = _hub_partners(items, min_shared, count)
-    partners = through_members.withColumn("counts", F.lit(True)).unionByName(through_hubs, allowMissingColumns=True)
-
-    def beside(pairs: DataFrame, side: str, partitions: int) -> DataFrame:
-        described = items.toDF(*[f"{side}_{name}" for name in items.columns]).repartition(partitions, f"{side}_rank")
+    lists = _band_lists(ranked.repartition(tasks, "member"), bands)
+
+    def beside(pairs: DataFrame, side: str) -> DataFrame:
+        described = items.toDF(*[f"{side}_{name}" for name in items.columns]).repartition(tasks, f"{side}_rank")
         return pairs.join(described.hint("shuffle_hash"), f"{side}_rank")
 
-    pair_tasks = tasks_for(spark, meetings // 2)
     overlaps = (
-        partners.repartition(pair_tasks, "low_rank")
-        .withColumn("high_rank", F.explode("high_ranks"))
+        _member_partners(lists, items, bands, min_shared)
+        .unionByName(_hub_partners(items, min_shared, count))
+        .repartition(tasks, "low_rank")
         .groupBy("low_rank", "high_rank")
-        .agg(F.count("counts").alias("met"))
-        .transform(beside, "low", pair_tasks)
-        .where(F.col("met") + F.bit_count("low_hubs") >= min_shared)
+        .agg(F.max("shared").alias("shared"))
+        .transform(beside, "low")
         .repartition(tasks, "high_rank")
-        .transform(beside, "high", tasks)
-        .withColumn("shared", F.col("met") + F.bit_count(F.col("low_hubs").bitwiseAND(F.col("high_hubs"))))
-        .where(F.col("shared") >= min_shared)
+        .transform(beside, "high")
     )
     return _best_partners(overlaps, item, count)
 
@@ -87,7 +85,7 @@ def _hub_bit(long_lists: DataFrame) -> Column:
 
 
 def _hub_partners(items: DataFrame, min_shared: int, count: int) -> DataFrame:
-    """Each item paired with every partner that shared hubs alone could put among its best, as in ``_later_ranks``.
+    """Each item paired with every partner that shared hubs alone could put among its best; ``shared`` counts hubs.
 
     Of the items that share equally many hubs with it, the smallest are the most similar. That choice depends
     only on the item's mask, so it is made once for each of the at most 2^``HUB_COUNT`` masks and broadcast.
@@ -105,32 +103,71 @@ def _hub_partners(items: DataFrame, min_shared: int, count: int) -> DataFrame:
         .withColumn("overlap", F.bit_count(F.col("hubs").bitwiseAND(F.col("mask"))))
         .where(F.col("overlap") >= min_shared)
         .transform(smallest, "mask", "overlap")
-        .select(F.col("mask").alias("hubs"), F.col("rank").alias("partner"))
+        .select(F.col("mask").alias("hubs"), F.col("rank").alias("partner"), "overlap")
     )
     paired = candidates.join(F.broadcast(partners), "hubs").where(F.col("rank") != F.col("partner"))
     low, high = F.least("rank", "partner"), F.greatest("rank", "partner")
-    return paired.select(low.alias("low_rank"), F.array(high).alias("high_ranks"))
+    return paired.select(low.alias("low_rank"), high.alias("high_rank"), F.col("overlap").alias("shared"))
+
+
+def _band_count(degrees: DataFrame) -> int:
+    """Enough bands to use all cores and to bound the ranks that each gets, but no more, since each costs copies."""
+    spark, degree = degrees.sparkSession, F.col("degree")
+    classes = degrees.groupBy(F.floor(F.log2(degree))).agg(F.sum(degree), F.sum(degree * (degree + 1))).collect()
+
+    def ranks_sent(bands: int) -> int:
+        return sum(min(edges * bands, squares // 2) for _, edges, squares in classes)
+
+    bands = tasks_for(spark, 0)
+    while tasks_for(spark, ranks_sent(bands) // RANKS_PER_ROW) > bands:
+        bands *= 2
+    return bands
 
 
-def _tiles(edges: DataFrame) -> DataFrame:
-    """Each stretch of up to ``TILE_SIDE`` of a member's sorted ``ranks``: alone, and with each later stretch."""
-    ranks, start, later_start = F.col("ranks"), F.col("start"), F.col("later_start")
-    stretches = {
-        "ranks": F.slice(ranks, start, TILE_SIDE),
-        "later_ranks": F.when(later_start > start, F.slice(ranks, later_start, TILE_SIDE)),
-    }
+def _band_lists(edges: DataFrame, bands: int) -> DataFrame:
+    """In the partition of each band, every member's sorted ``ranks`` from its first one in that band."""
+    first = F.array_position("bands", F.col("band")).cast("int")
     return (
         edges.groupBy("member")
         .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        .where(F.size(ranks) > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(ranks), F.lit(TILE_SIDE))))
-        .withColumn("later_start", F.explode(F.sequence(start, F.size(ranks), F.lit(TILE_SIDE))))
-        .withColumns(stretches)
+        .withColumn("bands", F.transform("ranks", lambda rank: rank % bands))
+        .withColumn("band", F.explode(F.array_distinct("bands")))
+        .select("band", F.slice("ranks", first, F.size("ranks")).alias("ranks"))
+        .where(F.size("ranks") > 1)
+        .repartitionById(bands, "band")
+        .select("ranks")
     )
 
 
-def _later_ranks(tiles: DataFrame) -> DataFrame:
-    """Each ``low_rank`` of a tile with the ``high_ranks`` that it meets there."""
-    met = F.coalesce("later_ranks", F.slice("ranks", F.col("place") + 2, TILE_SIDE))
-    placed = tiles.select("ranks", "later_ranks", F.posexplode("ranks").alias("place", "low_rank"))
-    return placed.select("low_rank", met.alias("high_ranks")).where(F.size("high_ranks") > 0)
+def _member_partners(lists: DataFrame, items: DataFrame, bands: int, min_shared: int) -> DataFrame:
+    """The pairs that meet in ``_band_lists`` and have at least ``min_shared`` members in common, hubs included."""
+    # Within a size class, ranks follow the hub masks, so one row per class and mask tells every item's mask.
+    runs = items.groupBy("size_class", "hubs").agg(F.min("rank").alias("first")).toArrow().sort_by("first")
+    firsts, masks = runs["first"].to_numpy(), runs["hubs"].to_numpy()
+    hubs_in = np.array([mask.bit_count() for mask in range(2**HUB_COUNT)])
+
+    def count_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [batch["ranks"] for batch in batches]
+        if not columns:
+            return
+        ranks = np.concatenate([column.flatten().to_numpy() for column in columns])
+        lengths = np.concatenate([column.value_lengths().to_numpy() for column in columns])
+        ends = np.cumsum(lengths)
+        own = np.flatnonzero(ranks % bands == np.repeat(ranks[ends - lengths] % bands, lengths))
+        later = ends[np.searchsorted(ends, own, "right")] - own - 1
+        by_rank = np.argsort(ranks[own])
+        own, later = own[by_rank], later[by_rank]
+        # A tile begins where an item does, so all meetings of a pair fall into the same tile.
+        filled = np.searchsorted(np.cumsum(later), np.arange(0, later.sum(), TILE_SIDE**2), "right")
+        cuts = np.unique(np.searchsorted(ranks[own], ranks[own[filled]]))
+        for places, counts in zip(np.split(own, cuts), np.split(later, cuts)):
+            partners = ranks[np.repeat(places + 1 + counts - np.cumsum(counts), counts) + np.arange(counts.sum())]
+            meetings = np.repeat(ranks[places].astype(np.int64) << 32, counts) | partners
+            pairs, met = np.unique(meetings, return_counts=True)
+            low, high = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+            low_hubs, high_hubs = (masks[np.searchsorted(firsts, side, "right") - 1] for side in (low, high))
+            shared = met + hubs_in[low_hubs & high_hubs]
+            kept = shared >= min_shared
+            yield pa.record_batch({"low_rank": low[kept], "high_rank": high[kept], "shared": shared[kept]})
+
+    return lists.mapInArrow(count_band, "low_rank INT, high_rank INT, shared BIGINT")

@@ -1,7 +1,7 @@
 """Shared members are counted without shuffling the pairs that meet too seldom."""
 
 from reelmill.operators.cooccurrence import most_similar
-from tests.support import assert_rows, frame, shuffles_of
+from tests.support import assert_rows, frame, rows_of, shuffles_of
 
 
 def test_shuffled_rows_follow_the_edges_and_not_the_pairs(spark, like_a_cluster):
@@ -10,3 +10,25 @@ def test_shuffled_rows_follow_the_edges_and_not_the_pairs(spark, like_a_cluster)
     nearest = most_similar(frame(spark, edges, "film INT, fan INT"), "film", "fan", 3, 10)
     assert sum(rows for rows, _ in shuffles_of(nearest)) < 4 * len(edges)
     assert_rows(nearest, [(-1, 1, -2, 30, 1.0), (-2, 1, -1, 30, 1.0)])
+
+
+def test_ten_times_longer_lists_shuffle_at_most_ten_times_the_rows(spark, like_a_cluster):
+    def shuffled(length: int) -> int:
+        fans = f"explode(array(id DIV {length}, -1 - 2 * id, -2 - 2 * id)) AS fan"
+        edges = spark.range(20 * length).selectExpr("id AS film", fans)
+        favourites = spark.range(20).selectExpr("explode(array(-1L, -2L)) AS film", "id AS fan")
+        nearest = most_similar(edges.union(favourites), "film", "fan", 3, 10)
+        total = sum(rows for rows, _ in shuffles_of(nearest))
+        assert_rows(nearest, [(-1, 1, -2, 20, 1.0), (-2, 1, -1, 20, 1.0)])
+        return total
+
+    assert shuffled(3_000) <= 10 * shuffled(300)
+
+
+def test_lists_that_overfill_the_bands_get_more_bands_and_the_same_result(spark, like_a_cluster, monkeypatch):
+    edges = spark.range(6_000).selectExpr("pmod(hash(id), 900) AS film", "id % 30 AS fan")
+    expected = rows_of(most_similar(edges, "film", "fan", 3, 10))
+    monkeypatch.setattr("reelmill.operators.partitioning.ROWS_PER_TASK", 300)
+    nearest = most_similar(edges, "film", "fan", 3, 10)
+    assert max(partitions for _, partitions in shuffles_of(nearest)) > 6_000 / 300
+    assert_rows(nearest, expected)
