@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from reelmill.scratch import new_folder, shared_folder
 from reelmill.sinks.folder import FolderTable
 from reelmill.sinks.jdbc import JdbcTable
-from reelmill.sinks.keyed import KeyedTable
+from reelmill.sinks.keyed import CombiningTable, KeyedTable, Transform
 from reelmill.sinks.table import BATCH_ROWS, Table, step_name
 
 
@@ -41,9 +41,13 @@ class Destination:
 
     def keyed_table(self, name: str, keys: Sequence[str], locality: Column | None = None) -> KeyedTable:
         """The table of that name, to be updated by ``keys``."""
-        if self.is_database:
-            raise ValueError(f"{name} is updated by key, which needs a folder as the destination")
-        return KeyedTable(self.spark, self.address, name, keys, locality)
+        return KeyedTable(self.spark, self._folder_for(name), name, keys, locality)
+
+    def combining_table(
+        self, name: str, keys: Sequence[str], combine: Transform, locality: Column | None = None
+    ) -> CombiningTable:
+        """The keyed table of that name, whose partial rows are put together by ``combine``."""
+        return CombiningTable(self.spark, self._folder_for(name), name, keys, combine, locality)
 
     def progress_folder(self, job: str) -> str:
         """Where the stream that feeds these tables records its progress."""
@@ -51,5 +55,10 @@ class Destination:
             return f"{shared_folder(self.spark)}/progress-{step_name(self.address)}/{job}"
         return f"{self.address}/_progress/{job}"
 
+    def _folder_for(self, keyed_table: str) -> str:
+        if self.is_database:
+            raise ValueError(f"{keyed_table} is updated by key, which needs a folder as the destination")
+        return self.address
+
 
 Target = Destination | str | None

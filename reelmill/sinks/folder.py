@@ -127,7 +127,7 @@ class FolderTable(Table):
         writes = []
         for write in self._newest_first():
             writes.append(write)
-            if write.mode != "append":
+            if write.mode in ("create", "replace"):
                 break
         if not writes:
             raise FileNotFoundError(f"no table at {self.path}")

@@ -42,15 +42,7 @@ class KeyedTable(FolderTable):
         self._merged_files = FolderTable(spark, root, f"{name}_files")
 
     def read(self) -> DataFrame:
-        whole, *later = self._current()
-        stored = self.read_writes([whole]).drop("_part", "_bucket")
-        if not later:
-            return stored
-        changes = self.read_writes(later).drop("_bucket")
-        if estimated_bytes(changes) > SMALL_CHANGE_BYTES:
-            return self._live_rows(self._by_key(_as_oldest(stored).unionByName(changes)), versions=1 + len(later))
-        untouched = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(self._live_rows(changes, versions=len(later)))
+        return self._rows_after(self._current())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``wanted``, which is read twice and should have few rows per key."""
@@ -93,6 +85,18 @@ class KeyedTable(FolderTable):
         self._merged_files.append(files.select("file_no"), step)
         return self.merge(changes_of(files), combine, step)
 
+    def _rows_after(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows that a whole write and the upserts after it leave."""
+        whole, *later = writes
+        stored = self.read_writes([whole]).drop("_part", "_bucket")
+        if not later:
+            return stored
+        changes = self.read_writes(later).drop("_bucket")
+        if estimated_bytes(changes) > SMALL_CHANGE_BYTES:
+            return self._live_rows(self._by_key(_as_oldest(stored).unionByName(changes)), versions=1 + len(later))
+        untouched = null_safe_join(stored, changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(self._live_rows(changes, versions=len(later)))
+
     def _keys_like(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
         return wanted.select(*[F.col(key).cast(stored.schema[key].dataType).alias(key) for key in self.keys])
 
@@ -144,6 +148,59 @@ class KeyedTable(FolderTable):
         return len(later) >= MOST_CHANGES or changed_bytes >= CHANGED_SHARE * whole_bytes
 
 
+class CombiningTable(KeyedTable):
+    """A keyed table that also takes partial rows, and applies ``combine`` to a key's rows when they are read.
+
+    Where most changes touch most keys, ``merge`` shuffles and writes the stored rows again each time. ``add`` leaves
+    them alone until the table is due to be written whole. ``combine`` must give the same result however the rows
+    were combined before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        keys: Sequence[str],
+        combine: Transform,
+        locality: Column | None = None,
+    ):
+        super().__init__(spark, root, name, keys, locality)
+        self._combine = combine
+
+    def read(self) -> DataFrame:
+        writes = self._current()
+        added = [write for write in writes if write.mode == "add"]
+        if not added:
+            return self._rows_after(writes)
+        rows, earlier = self.read_writes(added), writes[: -len(added)]
+        return self._combine(self._by_key(self._rows_after(earlier).unionByName(rows) if earlier else rows))
+
+    def add(self, rows: DataFrame, step: str | None = None) -> LoadReport:
+        """Store ``rows``, which have the table's columns, beside the earlier rows of their keys."""
+        report = self._load(rows, "add", step)
+        if self._is_due_for_rewrite():
+            self.replace(self.read())
+        return report
+
+    def upsert(self, rows: DataFrame, step: str | None = None, clearing: DataFrame | None = None) -> LoadReport:
+        """Partial rows are combined first, so that they never come before an upsert."""
+        if self._has_partial_rows():
+            self.replace(self.read())
+        return super().upsert(rows, step, clearing)
+
+    def _has_partial_rows(self) -> bool:
+        return next((write.mode == "add" for write in self._newest_first()), False)
+
+    def _versions_near(self, wanted: DataFrame) -> tuple[DataFrame, int]:
+        return (_as_oldest(self.read()), 1) if self._has_partial_rows() else super()._versions_near(wanted)
+
+    def _save_files(self, df: DataFrame, write: Write, folders_by: Sequence[str] = ()) -> int:
+        if write.mode == "add":
+            return FolderTable._save_files(self, df.sortWithinPartitions(*self.keys), write)
+        return super()._save_files(df, write, folders_by)
+
+
 def _as_oldest(whole: DataFrame) -> DataFrame:
     """A whole version's rows as the change that comes before all others."""
     return whole.withColumns({"_live": F.lit(True), "_change": F.lit(0)})

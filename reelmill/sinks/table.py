@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 BATCH_ROWS = 1_000_000
 
-Mode = Literal["create", "replace", "append"]
+Mode = Literal["create", "replace", "append", "add"]
 
 log = logging.getLogger(__name__)
 

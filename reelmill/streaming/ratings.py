@@ -105,13 +105,17 @@ class GenreActivity:
 class RatingSessions:
     """Groups each user's ratings into sittings with pauses of at most ``gap`` seconds.
 
-    ``session_window`` needs a watermark and would drop late rows. Here a batch is merged into the stored
-    fragments of the users and time blocks that it touches, so a late row can still join two sittings.
+    ``session_window`` needs a watermark and would drop late rows. Here each batch stores its own spans of activity,
+    at a cost that follows the batch alone. They are merged with all earlier ones when the table is read or
+    rewritten, so a late row can still join two sittings.
     """
 
     def __init__(self, destination: Destination, gap: int = SESSION_GAP_SECONDS):
-        # A batch has most users but few time blocks.
-        self.table = destination.keyed_table(f"session_fragments_{gap}s", ["user_id", "block"], F.col("block"))
+        def merged(spans: DataFrame) -> DataFrame:
+            return sessions.merge_fragments(spans, "user_id", gap)
+
+        name, keys = f"session_fragments_{gap}s", ["user_id", "block"]
+        self.table = destination.combining_table(name, keys, merged, F.col("block"))
         self._progress = destination.progress_folder(self.table.name)
         self._gap = gap
 
@@ -119,8 +123,7 @@ class RatingSessions:
         """Start or resume grouping the stream."""
 
         def write(batch: DataFrame, step: str) -> None:
-            spans = sessions.event_spans(batch, "user_id", "rated_epoch", self._gap)
-            self.table.merge(spans, lambda rows: sessions.merge_fragments(rows, "user_id", self._gap), step)
+            self.table.add(sessions.event_spans(batch, "user_id", "rated_epoch", self._gap), step)
 
         events = ratings.where(F.isnotnull("user_id") & is_dated()).select("user_id", "rated_epoch")
         return start_batches(events, self._progress, write, every)
