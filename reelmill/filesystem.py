load_film_warehouse: read only the header line of each CSV file

Symptom: The ratings and catalog files were read in full twice, once only to learn each file's column order.
Fix: Open each listed file, 32 at a time, and stop at its first non-empty line. Every header is still validated before any write, and the error now lists only the columns that are really absent.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2440 -> 2126 s, shuffle 4.83 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 9.36 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 9832 -> 8708 s, shuffle 29.32 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 83.01 -> 57.41 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2374 -> 2115 s, shuffle 4.81 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 9.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -1,9 +1,16 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop storage."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import batched
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+PARALLEL_READS = 32
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -38,6 +45,44 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
 
 
+def first_lines(scan: DataFrame) -> Iterator[tuple[str, str]]:
+    """The ``_metadata.file_path`` and the first non-empty line of each file of a scan that has one, by path.
+
+    A scan can't stop early in each file, so the files are opened here, several at a time. Compression, line ends
+    and a byte order mark are treated as by Spark's text reader.
+    """
+    spark = scan.sparkSession
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    uri, path = _java_class(spark, "java.net.URI"), _java_class(spark, "org.apache.hadoop.fs.Path")
+    unpacked = _java_class(spark, "org.apache.spark.sql.execution.datasources.CodecStreams").createInputStream
+    decoded, buffered = _java_class(spark, "java.io.InputStreamReader"), _java_class(spark, "java.io.BufferedReader")
+
+    def first_line(address: str) -> str | None:
+        location = path(uri(address))
+        try:
+            with closing(buffered(decoded(unpacked(settings, location), "UTF-8"))) as text:
+                lines = iter(text.readLine, None)
+                return next(lines, "").removeprefix("\ufeff") or next(filter(None, lines), None)
+        except Py4JJavaError as error:
+            # A zero-byte file can't be decompressed, and no scan opens one.
+            if _scans_ignore(spark, error) or location.getFileSystem(settings).getFileStatus(location).getLen() == 0:
+                return None
+            error.add_note(f"while reading {address}")
+            raise
+
+    addresses = sorted(re.sub(r"^([^:/]+):///", r"\1:/", address) for address in scan.inputFiles())
+    with ThreadPoolExecutor(PARALLEL_READS) as pool:
+        for group in batched(addresses, PARALLEL_READS):
+            yield from ((address, line) for address, line in zip(group, pool.map(first_line, group)) if line)
+
+
+def _scans_ignore(spark: SparkSession, error: Py4JJavaError) -> bool:
+    """Whether the session is set to skip a file that fails in this way."""
+    settings = spark._jsparkSession.sessionState().conf()
+    is_missing = error.java_exception.getClass().getName() == "java.io.FileNotFoundException"
+    return settings.ignoreMissingFiles() if is_missing else settings.ignoreCorruptFiles()
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a zero-byte file; fails if it exists."""
     storage, location = _resolve(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from reelmill import filesystem
 from reelmill.functions import casts
 from reelmill.functions.columns import all_of, evaluated_once, first_label, is_true, quoted
 from reelmill.operators.reshape import union_all
@@ -109,7 +110,7 @@ class _Layout(NamedTuple):
 
 def _layouts(spark: SparkSession, path: str, names: Sequence[str]) -> list[_Layout]:
     """One layout per distinct header. Names match exactly, others are ignored, and a lacking one raises at once."""
-    by_header, layouts = _files_by_header(spark, path, names) or {tuple(names): []}, []
+    by_header, layouts = _files_by_header(spark, path) or {tuple(names): []}, []
     for header, files in by_header.items():
         if absent := [name for name in names if name not in header]:
             raise HeaderError(f"{files[0]} lacks the columns {', '.join(absent)}")
@@ -119,21 +120,10 @@ def _layouts(spark: SparkSession, path: str, names: Sequence[str]) -> list[_Layo
     return layouts
 
 
-def _files_by_header(spark: SparkSession, path: str, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files that start with each header. The driver gets their addresses, as it does for any scan."""
-    line = F.col("value")
-    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (line != ""))
-    # All lines that can't be a header fall into one group, so a file is reduced to a few rows where it is read.
-    maybe_header = F.when(line.contains(names[0]) | line.contains(names[-1]), line).otherwise("").alias("line")
-    first_lines = (
-        lines.select("_metadata.file_path", maybe_header, F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path", "line")
-        .agg(F.min("place").alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place"))
-    )
     layouts = {}
-    for file_path, first_line in sorted(first_lines.collect()):
+    for file_path, first_line in filesystem.first_lines(spark.read.text(path)):
         layouts.setdefault(tuple(next(csv.reader([first_line]))), []).append(file_path)
     return layouts
 

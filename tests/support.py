@@ -109,6 +109,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, result.fetchall())
 
 
+def bytes_read(spark: SparkSession, action) -> int:
+    """Run the action, and give the bytes that a local session read from files meanwhile, in tasks or outside them."""
+    local_files = spark._jvm.org.apache.hadoop.fs.FileSystem
+    local_files.getLocal(spark._jsc.hadoopConfiguration())
+    statistics = local_files.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    action()
+    return statistics.getLong("bytesRead") - before
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,8 @@
 """Reading JSON and CSV files."""
 
+import bz2
 import csv
+import gzip
 import io
 import json
 import random
@@ -13,10 +15,22 @@ from reelmill.plans import intake
 from reelmill.queries.shared_sql import RATING_LINES
 from reelmill.sources import csv_files, deliveries, json_files
 from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS, RATING_HEADER
-from tests.support import assert_matches_sql, assert_rows, delivered_files, evaluate, lay_out, rows_of
+from tests.support import assert_matches_sql, assert_rows, bytes_read, delivered_files, evaluate, lay_out, rows_of
 
 each_dataset = pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 
+# Two small exports in different column orders, with a repeated row and a row of nulls.
+USUAL_CSV = b"userId,movieId,rating,timestamp\n1,2,3.0,4\n1,2,3.0,4\n,,,\n"
+USUAL_ROWS = [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (None, None, None, None)]
+REVERSED_CSV = b"timestamp,rating,movieId,userId\n8,7.0,,5\n"
+REVERSED_ROWS = [(5, None, 7.0, 8)]
+
+
+def _read_ratings(spark, folder, files: dict[str, bytes]):
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return csv_files.read_typed_export(spark, str(folder), RATING_FIELDS, RATING_HEADER).drop(*csv_files.SPLIT)
+
 
 def _elements(text: str) -> list | None:
     try:
@@ -128,6 +142,50 @@ def test_a_large_export_is_split_and_a_bad_line_stops_it(spark, tmp_path, sessio
         csv_files.read_typed_export(spark, str(path), RATING_FIELDS, RATING_HEADER).collect()
 
 
+def test_headers_are_found_without_reading_the_rows(spark, tmp_path):
+    content = USUAL_CSV + b"1,2,3.0,4\n" * 200_000
+    (tmp_path / "ratings.csv").write_bytes(content)
+    assert 0 < bytes_read(spark, lambda: _read_ratings(spark, tmp_path, {})) < len(content) / 10
+    assert bytes_read(spark, lambda: csv_files.read_text_export(spark, str(tmp_path), ["rating"])) < len(content) / 10
+
+
+def test_headers_are_found_in_compressed_and_untidy_files(spark, tmp_path):
+    mark = "\ufeff".encode()
+    without_rows = {
+        "empty.csv": b"",
+        "empty.csv.gz": b"",
+        "empty.csv.bz2": b"",
+        "nothing.csv.gz": gzip.compress(b""),
+        "blank.csv": mark + b"\n\r\n",
+    }
+    assert_rows(_read_ratings(spark, tmp_path, without_rows), [])
+    files = {
+        "header.csv": b"rating,userId,movieId,timestamp",
+        "usual.csv.gz": gzip.compress(USUAL_CSV),
+        "marked.csv": mark + USUAL_CSV,
+        "cr.csv": USUAL_CSV.replace(b"\n", b"\r"),
+        "reversed.csv.bz2": bz2.compress(REVERSED_CSV),
+        "late.csv": mark + b"\n\r\n" + REVERSED_CSV,
+        "crlf.csv": REVERSED_CSV.replace(b"\n", b"\r\n"),
+    }
+    assert_rows(_read_ratings(spark, tmp_path, files), 3 * (USUAL_ROWS + REVERSED_ROWS))
+
+
+def test_no_file_is_lost_for_its_name(spark, tmp_path):
+    names = [f"{name} {no}" for name in ("100%", "%20", "[1]{a,b}*", "?#+&=", "é日本", "a\\b") for no in range(6)]
+    files = {f"{name} a.csv": USUAL_CSV for name in names} | {f"{name} b.csv": REVERSED_CSV for name in names}
+    assert_rows(_read_ratings(spark, tmp_path, files), len(names) * (USUAL_ROWS + REVERSED_ROWS))
+
+
+def test_an_unreadable_file_is_named_unless_the_session_ignores_it(spark, tmp_path, session_settings):
+    # The second file is corrupted on purpose, made up for the test.
+    files = {"good.csv": USUAL_CSV, "broken.csv.gz": b"not compressed"}
+    with pytest.raises((PySparkException, Py4JJavaError), match="broken.csv.gz"):
+        _read_ratings(spark, tmp_path, files)
+    session_settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    assert_rows(_read_ratings(spark, tmp_path, files), USUAL_ROWS)
+
+
 def test_file_numbers(spark):
     names = ["ratings_000017.csv", "2025-03.json", "x_-0004.csv", "part2_5.tar.gz", "latest.csv"]
     assert evaluate(spark, deliveries.file_number, names) == [17, 3, -4, 5, None]
