load_exports_by_header: share one catalog scan among column orders

Symptom: Every distinct catalog header got its own scan, folder listing and copy of the row splitting, so the plan grew with the number of column orders.
Evidence: Three catalog layouts made 3 of the load's 6 CSV scans, although two of them differ only in order.
Fix: Read all files with equally many columns in one scan and pick each row's fields by its file's header. Other widths keep their own scan, so ragged rows are cut as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1618 -> 1490 s, shuffle 2.71 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 15.07 -> 10.29 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 839 -> 772 MB; at 6 GB of input CPU 8240 -> 7241 s, shuffle 19.79 -> 19.01 GB, spill 0.00 -> 0.00 GB, read 93.05 -> 63.09 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1737 -> 1444 s, shuffle 2.20 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 14.73 -> 10.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -49,11 +49,18 @@ def read_text_csv(
 def read_text_export(
     spark: SparkSession, path: str, columns: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS
 ) -> DataFrame:
-    """Like ``read_text_csv``, but each file's header says where the ``columns`` are. Gives them and ``SPLIT``."""
-    tables = []
-    for layout in _layouts(spark, path, columns):
-        rows = _split_text_rows(_scan_text_rows(spark, path, layout.width).where(layout.files), _ORIGIN, missing_marks)
-        tables.append(rows.selectExpr(*_fields_named(columns, layout.places), *SPLIT))
+    """Like ``read_text_csv``, but each file's header says where the ``columns`` are. Gives them and ``SPLIT``.
+
+    Files with equally many columns share one scan, whatever the order of those columns.
+    """
+    layouts, tables = _layouts(spark, path, columns), []
+    wanted = _fields_named(columns, [f"places[{no}]" for no in range(len(columns))])
+    for width in sorted({layout.width for layout in layouts}):
+        alike = [layout for layout in layouts if layout.width == width]
+        places = F.coalesce(*[F.when(layout.files, F.lit(layout.places)) for layout in alike])
+        scan = _scan_text_rows(spark, path, width).where(F.isnotnull(places))
+        rows = _split_text_rows(scan, [*_ORIGIN, places.alias("places")], missing_marks)
+        tables.append(rows.selectExpr(*wanted, *SPLIT))
     return union_all(tables)
 
 
@@ -96,7 +103,7 @@ def _split_text_rows(scan: DataFrame, origin: Sequence[Column | str], missing_ma
     )
 
 
-def _fields_named(names: Sequence[str], places: Sequence[int]) -> list[str]:
+def _fields_named(names: Sequence[str], places: Sequence[int | str]) -> list[str]:
     return [f"fields[{place}] AS {quoted(name)}" for name, place in zip(names, places)]
 
 

@@ -6,6 +6,7 @@ import gzip
 import io
 import json
 import random
+from itertools import permutations
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from reelmill.plans import intake
 from reelmill.queries.shared_sql import RATING_LINES
 from reelmill.sources import csv_files, deliveries, json_files
 from reelmill.sources.tables import CATALOG_COLUMNS, RATING_FIELDS, RATING_HEADER
-from tests.support import assert_matches_sql, assert_rows, bytes_read, delivered_files, evaluate, lay_out, rows_of
+from tests.support import assert_matches_sql, assert_rows, bytes_read, delivered_files, evaluate, lay_out, plan_of, rows_of
 
 each_dataset = pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 
@@ -115,6 +116,26 @@ def test_missing_marks_are_a_parameter(spark, tmp_path):
     assert rows_of(csv_files.read_text_csv(spark, folder, header, [])) == [(1, "NA", "", None, "-")]
 
 
+def test_column_orders_share_a_scan_and_no_file_is_read_twice(spark, tmp_path):
+    headers = [*permutations("abc"), *permutations("abcd")]
+    texts = [",".join(header) + "\n" + (",".join(100 * name for name in header) + "\n") * 2_000 for header in headers]
+    rows = csv_files.read_text_export(spark, lay_out(tmp_path, enumerate(texts), "csv"), ["c", "a"])
+    assert plan_of(rows).count("FileScan csv") == 2
+    counts = rows.groupBy("c", "a").count()
+    expected = [(100 * "c", 100 * "a", 2_000 * len(headers))]
+    assert bytes_read(spark, lambda: assert_rows(counts, expected)) < 1.1 * sum(map(len, texts))
+
+
+def test_odd_rows_are_read_by_the_header_of_their_own_file(spark, tmp_path):
+    # Short, long, blank and repeated rows, made up for the test.
+    body = '1,2,3\r\n1,2,3\n4\r\n\r\n,,\nNA,5,""\n"x\ny",6,"z\r"\r\n7,8,9,10,11\n'
+    texts = [f"a,b,c\r\n{body}", f"c,b,a\n{body}", f"note,a,b,c\n{body}", "b,a,c\n", ""]
+    rows = csv_files.read_text_export(spark, lay_out(tmp_path, enumerate(texts), "csv"), ["a", "c"])
+    usual = [("1", "3"), ("1", "3"), ("4", None), (None, None), (None, None), ("x\ny", "z\r"), ("7", "9")]
+    noted = [("2", None), ("2", None), (None, None), (None, None), ("5", None), ("6", None), ("8", "10")]
+    assert_rows(rows.select("a", "c"), [*usual, *[row[::-1] for row in usual], *noted])
+
+
 @each_dataset
 def test_rating_files_split_into_good_and_bad_lines(request, tmp_path, destination, dataset):
     data_dir = request.getfixturevalue(dataset)
