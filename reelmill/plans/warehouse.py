load_film_warehouse: drop repeated pages before typing them

Symptom: The amounts, dates and lists of a film were worked out again for every repeated scrape, and then thrown away.
Evidence: With 95,858 pages, typing ahead of the shuffle by title id was the second costliest stage and sent 47 MB.
Fix: Keep the first parsed page of each film, then type only those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2440 -> 2126 s, shuffle 4.83 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 9.36 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 9832 -> 8708 s, shuffle 29.32 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 83.01 -> 57.41 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2374 -> 2115 s, shuffle 4.81 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 9.19 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -172,6 +172,5 @@ def _typed_infoboxes(elements: DataFrame) -> DataFrame:
     pages = json_files.records_of(elements)
     place = F.struct(*pages.drop("record_json").columns)
     pages = use_all_cores(pages.select(place.alias("src_order"), "record_json"), "src_order")
-    films = infobox.film_pages(pages, *infobox.TYPED_KEYS)
-    typed = films.select("src_order", "imdb_id", *infobox.typed_columns(), infobox.raw_texts())
-    return checkpoint(infobox.first_per_film(typed))
+    films = infobox.first_per_film(infobox.film_pages(pages, *infobox.TYPED_KEYS))
+    return checkpoint(films.select("src_order", "imdb_id", *infobox.typed_columns(), infobox.raw_texts()))

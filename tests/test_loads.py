@@ -13,11 +13,12 @@ from reelmill.operators.validation import ValidationError
 from reelmill.plans import rating_loads, warehouse
 from reelmill.queries import films_sql, stored_sql
 from reelmill.queries.shared_sql import RATED_AT
+from reelmill.scratch import checkpoint
 from reelmill.sinks.table import TableExistsError
 from reelmill.sources.csv_files import HeaderError
 from reelmill.sources.tables import CATALOG_COLUMNS, read_table
 from tests.awkward_rows import CATALOG_ROWS, RATING_FILES, RATINGS, RATINGS_HEADER, film, page
-from tests.support import assert_matches_sql, assert_rows, lay_out, query, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, lay_out, plan_of, query, rows_of, write_tables
 
 LOADED_RATINGS = f"SELECT user_id, movie_id, rating, {RATED_AT} AS rated_at FROM ratings"
 # Made-up pages; six films are scraped twice, at another address.
@@ -89,6 +90,26 @@ def test_pages_may_come_as_lines_split_across_tasks(paths, data_dir, destination
     assert_rows(destination.table("page_rejects").read().select("raw_text"), [("[{}]",), ("7",), ('{"cut',)])
 
 
+def test_only_the_first_page_of_a_film_is_typed(paths, destination, tmp_path, monkeypatch):
+    plans = []
+
+    def noted_checkpoint(df):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(warehouse, "checkpoint", noted_checkpoint)
+    # Made-up pages: two films scraped twice, two pages without a title id, and an empty one.
+    budgets = [(1, "unknown"), (1, "$2 million"), (2, None), (2, "secret")]
+    pages = [page(no, Budget=text) for no, text in budgets]
+    pages += [{**page(3, Budget=text), "imdb_link": "no id"} for text in ("small", "large")]
+    warehouse.load_warehouse(lay_out(tmp_path / "in", [(0, json.dumps([*pages, {}]))], "json"), *paths[1:], destination)
+
+    rejects = destination.table("infobox_rejects").read().where("field = 'Budget'")
+    assert_rows(rejects.select("src_order.record_no", "raw_text"), [(0, "unknown"), (4, "small")])
+    after_shuffle, before_shuffle = plans[-1].split("Exchange hashpartitioning(imdb_id")
+    assert "AS running_time" in after_shuffle and "running_time" not in before_shuffle
+
+
 def test_loading_into_a_database(paths, data_dir, database):
     warehouse.load_warehouse(*paths, database, missing_marks=())
     assert_matches_sql(database.table("movies").read(), stored_sql.LOAD_MOVIES_TABLE, data_dir)
