load_exports_by_header: count each film's ratings once

Symptom: The summary counted the ratings twice, for their number and inside their average, and shuffled both counts with every pair of film and rater.
Evidence: With 10.2 million ratings, that shuffle has 10,076,109 rows and is the load's largest.
Fix: Take the mean as the sum over the count that is already there. Half stars add up exactly, so the values are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1618 -> 1490 s, shuffle 2.71 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 15.07 -> 10.29 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 839 -> 772 MB; at 6 GB of input CPU 8240 -> 7241 s, shuffle 19.79 -> 19.01 GB, spill 0.00 -> 0.00 GB, read 93.05 -> 63.09 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1737 -> 1444 s, shuffle 2.20 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 14.73 -> 10.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -109,7 +109,8 @@ def summarize_exports(destination: Destination) -> DataFrame:
     counts = per_film.agg(
         F.count("*").alias("rating_count"),
         F.count_distinct("user_id").alias("rater_count"),
-        F.avg("rating").alias("mean_rating"),
+        # An average would carry a second count through the shuffle, which has a row for each film and rater.
+        (F.sum("rating") / F.count("*")).alias("mean_rating"),
         F.max("rated_at").alias("last_rated_at"),
     )
     films = destination.table("clean_catalog").read()

@@ -3,6 +3,7 @@
 import csv
 import datetime
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -166,6 +167,21 @@ def test_every_file_is_read_by_its_own_header(tmp_path, destination):
     assert not (tmp_path / "refused").exists()
 
 
+def test_a_films_ratings_are_counted_once_for_their_number_and_mean(tmp_path, destination):
+    films = [film(no, film_id) for no, film_id in enumerate([1, 1, 2, 3])] + [{**film(4, 4), "id": None}]
+    # Made-up ratings: a repeat, an unknown user, an unknown film, and two values that aren't on the scale.
+    ratings = 2 * [(7, 1, 4.0, 0)] + [(None, 1, 0.5, None), (7, None, 3.0, 9), (8, 1, None, 9), (8, 2, 6.0, 9)]
+    warehouse.load_exports(
+        write_csv(tmp_path / "catalog.csv", CATALOG_COLUMNS, [map(row.get, CATALOG_COLUMNS) for row in films]),
+        write_csv(tmp_path / "ratings.csv", RATINGS_HEADER.split(","), ratings),
+        destination,
+    )
+    summary = warehouse.summarize_exports(destination).select("id", "rating_count", "rater_count", "mean_rating")
+    before_shuffle = re.findall(r"functions=\[(partial_.*?)\]", plan_of(summary))
+    assert [re.findall(r"partial_(\w+)", functions) for functions in before_shuffle] == [["count", "sum"]]
+    assert rows_of(summary) == [(1, 3, 1, 8.5 / 3)] * 2 + [(film_id, 0, 0, None) for film_id in (2, 3, None)]
+
+
 def test_a_stopped_load_starts_afresh_if_a_file_has_changed(paths, tmp_path, destination, stop_before_publishing):
     ratings_path = write_csv(tmp_path / "ratings.csv", RATINGS_HEADER.split(","), [(1, 1, 1.0, 5)])
     stop_before_publishing("movies_with_ratings")
