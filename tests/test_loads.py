@@ -19,7 +19,7 @@ from reelmill.sinks.table import TableExistsError
 from reelmill.sources.csv_files import HeaderError
 from reelmill.sources.tables import CATALOG_COLUMNS, read_table
 from tests.awkward_rows import CATALOG_ROWS, RATING_FILES, RATINGS, RATINGS_HEADER, film, page
-from tests.support import assert_matches_sql, assert_rows, lay_out, plan_of, query, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, bytes_read, lay_out, plan_of, query, rows_of, write_tables
 
 LOADED_RATINGS = f"SELECT user_id, movie_id, rating, {RATED_AT} AS rated_at FROM ratings"
 # Made-up pages; six films are scraped twice, at another address.
@@ -146,6 +146,18 @@ def test_every_batch_of_a_replacing_load_survives(paths, data_dir, destination):
         assert_matches_sql(destination.table("ratings").read(), LOADED_RATINGS, data_dir)
 
 
+def test_a_replacing_load_reads_its_file_once(tmp_path, destination, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "2m"})
+    rows = [(1, 2, 3.5, 86_400), (None, None, None, None), (1, 2, 9.0, 10**12)] * 100_000
+    path = write_csv(tmp_path / "ratings.csv", RATINGS_HEADER.split(","), rows)
+    size = (tmp_path / "ratings.csv").stat().st_size
+    assert size <= bytes_read(destination.spark, lambda: rating_loads.load_ratings(path, destination)) < 1.2 * size
+
+    stored = destination.table("ratings").read()
+    expected = [(1, 2, 3.5, datetime.datetime(1970, 1, 2)), (None, None, None, None), (1, 2, 9.0, None)]
+    assert_rows(stored.groupBy(*stored.columns).count(), [(*row, 100_000) for row in expected])
+
+
 def test_every_file_is_read_by_its_own_header(tmp_path, destination):
     rows = [film(no, no, budget="111", revenue="999", title="NA" if no else "Two\nlines") for no in range(3)]
     rating = {"userId": 5, "rating": 4.0, "timestamp": 86_400, "note": 'a "quoted", note'}
